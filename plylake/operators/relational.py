@@ -1,0 +1,50 @@
+"""General building blocks that stay parallel when one key holds much of a table."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def computed_once(expression: Column) -> Column:
+    """`expression` as a column that later filters read instead of computing it again.
+
+    Catalyst pushes a filter through projections by copying in every expression behind it, however
+    costly. It does not do so through a generator, not even one that yields a single row.
+    """
+    return F.explode(F.array(expression))
+
+
+def top_per_key(
+    rows: DataFrame, keys: list[str], order: list[Column | str], limit: int
+) -> DataFrame:
+    """The first `limit` rows of each key, numbered from 1 in `position`.
+
+    Spark applies the limit in every task before the shuffle too, so a hot key arrives small.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {limit}")
+
+
+def first_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """The first row of each key."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def top(rows: DataFrame, order: list[Column | str], limit: int) -> DataFrame:
+    """The first `limit` rows, numbered from 1 in `position`. Only those rows meet in one task."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(limit).withColumn("position", position)
+
+
+def stored_keys(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of `stored` that occur in `rows`.
+
+    With the new rows on the right, Spark can broadcast their keys if they are few enough. The
+    stored table, usually far larger, is then scanned but not shuffled.
+    """
+    return stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+
+
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows, one per key, whose keys `stored` lacks."""
+    return rows.join(stored_keys(rows, stored, keys), keys, "left_anti").select(*rows.columns)

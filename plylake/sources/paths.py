@@ -1,0 +1,95 @@
+"""Single files on any file system that both Spark and Arrow know. Usable inside tasks."""
+
+import functools
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """`path` as Spark spells it, with its scheme, so that Spark and Arrow mean the same place."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop_path).toString()
+
+
+@functools.cache
+def _remote_system(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of `location` and its path there. Names are taken literally, not unquoted."""
+    uri = _URI.fullmatch(location)
+    if uri is None:
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    if uri["scheme"] == "file":
+        return fs.LocalFileSystem(), uri["path"]
+    system, root = _remote_system(uri["scheme"], uri["host"] or "")
+    return system, root.rstrip("/") + (uri["path"] or "")
+
+
+def info(location: str) -> fs.FileInfo:
+    system, path = resolve(location)
+    return system.get_file_info(path)
+
+
+def exists(location: str) -> bool:
+    return info(location).type != fs.FileType.NotFound
+
+
+def make_folder(location: str) -> None:
+    system, path = resolve(location)
+    system.create_dir(path)
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """The file, opened for reading at any offset."""
+    system, path = resolve(location)
+    return system.open_input_file(path)
+
+
+def read_bytes(location: str) -> bytes:
+    with open_file(location) as file:
+        return file.read()
+
+
+def move(location: str, target: str) -> None:
+    """Move a file within its file system, creating the target's folder."""
+    system, path = resolve(location)
+    make_folder(target.rpartition("/")[0])
+    system.move(path, resolve(target)[1])
+
+
+@contextmanager
+def atomic_output(location: str, staging: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear at `location` all at once, or not at all.
+
+    Each attempt writes a draft of its own in `staging`, so a retried or speculative task cannot
+    mix its bytes with another's, and a lost executor leaves nothing in the target's folder.
+    """
+    make_folder(staging)
+    draft = f"{staging}/{uuid.uuid4().hex}.draft"
+    system, draft_path = resolve(draft)
+    try:
+        with system.open_output_stream(draft_path, buffer_size=1 << 16) as stream:
+            yield stream
+        move(draft, location)
+    except BaseException:
+        if exists(draft):
+            system.delete_file(draft_path)
+        raise
+
+
+def write_bytes(location: str, content: bytes, staging: str) -> None:
+    with atomic_output(location, staging) as stream:
+        stream.write(content)

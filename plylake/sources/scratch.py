@@ -1,0 +1,83 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from plylake.sources import paths
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="plylake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return paths.qualify(spark, folder)
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused name in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _observed(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
+    return frame.observe(observation, *columns), observation
+
+
+def write_measured(
+    frame: DataFrame, folder: str, mode: str = "errorifexists", **metrics: str
+) -> dict[str, Any]:
+    """Write Parquet and return `rows` and the SQL aggregates in `metrics`, all in one pass."""
+    frame, observation = _observed(frame, metrics)
+    frame.write.mode(mode).parquet(folder)
+    return observation.get
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` now and cut its lineage with a reliable checkpoint."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+class Scratch:
+    """A fresh folder for one job's intermediate tables.
+
+    Unlike a checkpoint, a written table can be read by column and has a true size, on which
+    Spark bases its choice of joins. Used as a context manager, the folder goes when the job
+    ends; otherwise it stays, because a returned DataFrame may still read from it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = new_folder(spark, label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the tables that this object wrote."""
+        if paths.exists(self._folder):
+            system, path = paths.resolve(self._folder)
+            system.delete_dir(path)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once and return it as read from a written table."""
+        return self.keep_measured(frame)[0]
+
+    def keep_measured(self, frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """As `keep`, with the figures of `write_measured`."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        figures = write_measured(frame, folder, **metrics)
+        return frame.sparkSession.read.schema(frame.schema).parquet(folder), figures
