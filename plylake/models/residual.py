@@ -1,0 +1,123 @@
+"""The full network: a tower of residual convolutions under a policy head and a value head."""
+
+from collections.abc import Callable
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from plylake.kernels.encoding import STATE_SHAPE
+from plylake.models.network import POLICY_UNITS, Network, batch_loss, linear, linear_backward
+
+_VALUE_UNITS = 256
+_NORM_MOMENTUM = 0.1
+_NORM_EPSILON = 1e-5
+
+Backward = Callable[[np.ndarray], np.ndarray]
+
+
+def _patches(squares: np.ndarray, size: int) -> np.ndarray:
+    """For each row of [boards x 64, channels], the channels of its size x size neighbourhood."""
+    if size == 1:
+        return squares
+    padded = np.pad(squares.reshape(-1, 8, 8, squares.shape[1]), [(0, 0), (1, 1), (1, 1), (0, 0)])
+    windows = sliding_window_view(padded, (size, size), axis=(1, 2))
+    return windows.transpose(0, 1, 2, 4, 5, 3).reshape(len(squares), -1)
+
+
+def _convolve(
+    parts: dict, gradients: dict | None, layer: str, inputs: np.ndarray
+) -> tuple[np.ndarray, Backward]:
+    """Convolution and batch normalisation, by the batch's own statistics if there are `gradients`.
+
+    Also returns a function from the slopes at the output to those at the input.
+    """
+    weights, scale, mean, variance = (
+        parts[f"{layer}.{name}"] for name in ("weights", "scale", "mean", "variance")
+    )
+    filters, size, _, channels = weights.shape
+    patches = _patches(inputs, size)
+    sums = patches @ weights.reshape(filters, -1).T
+    if gradients is not None:
+        seen = sums.mean(axis=0), sums.var(axis=0)
+        mean += _NORM_MOMENTUM * (seen[0] - mean)
+        variance += _NORM_MOMENTUM * (seen[1] - variance)
+        mean, variance = seen
+    spread = np.sqrt(variance + _NORM_EPSILON)
+    normal = (sums - mean) / spread
+
+    def backward(slopes: np.ndarray) -> np.ndarray:
+        of_bias = slopes.sum(axis=0, out=gradients[f"{layer}.bias"])
+        of_scale = (slopes * normal).sum(axis=0, out=gradients[f"{layer}.scale"])
+        slopes = (slopes - (of_bias + normal * of_scale) / len(slopes)) * (scale / spread)
+        np.matmul(slopes.T, patches, out=gradients[f"{layer}.weights"].reshape(filters, -1))
+        mirrored = weights[:, ::-1, ::-1].transpose(1, 2, 0, 3).reshape(-1, channels)
+        return _patches(slopes, size) @ mirrored
+
+    return normal * scale + parts[f"{layer}.bias"], backward
+
+
+class ResidualNetwork(Network):
+    def __init__(self, blocks: int = 5, filters: int = 128, seed: int = 0):
+        self.blocks = blocks
+        convolutions = {
+            "stem": (filters, 3, 3, STATE_SHAPE[0]),
+            **{f"block{n}{half}": (filters, 3, 3, filters) for n in range(blocks) for half in "ab"},
+            "policy_planes": (2, 1, 1, filters),
+            "value_plane": (1, 1, 1, filters),
+        }
+        dense = {
+            "policy": (POLICY_UNITS, 2 * 64),
+            "value_hidden": (_VALUE_UNITS, 64),
+            "value": (1, _VALUE_UNITS),
+        }
+        shapes = {}
+        for layer, shape in (convolutions | dense).items():
+            per_unit = ("bias", "scale", "mean", "variance") if layer in convolutions else ("bias",)
+            shapes |= {f"{layer}.weights": shape} | {f"{layer}.{x}": shape[:1] for x in per_unit}
+        super().__init__(shapes, seed)
+
+    def _forward(self, states: np.ndarray, gradients: dict | None) -> tuple[dict, dict]:
+        """Each layer's output, and each convolution's backward function."""
+        parts, out, backward = self.parts(self.vector), {}, {}
+
+        def rectified(layer: str, inputs: np.ndarray, shortcut: np.ndarray | int = 0) -> np.ndarray:
+            sums, backward[layer] = _convolve(parts, gradients, layer, inputs)
+            out[layer] = np.maximum(sums + shortcut, 0)
+            return out[layer]
+
+        tower = rectified("stem", states.transpose(0, 2, 3, 1).reshape(-1, STATE_SHAPE[0]))
+        for n in range(self.blocks):
+            tower = rectified(f"block{n}b", rectified(f"block{n}a", tower), shortcut=tower)
+        planes = rectified("policy_planes", tower).reshape(len(states), -1)
+        plane = rectified("value_plane", tower).reshape(len(states), -1)
+        out["policy"] = linear(parts, "policy", planes)
+        out["value_hidden"] = np.maximum(linear(parts, "value_hidden", plane), 0)
+        out["value"] = linear(parts, "value", out["value_hidden"])
+        return out, backward
+
+    def __call__(self, states):
+        out, _ = self._forward(states, gradients=None)
+        return out["policy"], np.tanh(out["value"][:, 0])
+
+    def loss_and_gradient(self, states, policies, values):
+        gradient = np.zeros_like(self.vector)
+        parts, gradients = self.parts(self.vector), self.parts(gradient)
+        out, backward = self._forward(states, gradients)
+        loss, logit_slopes, value_slopes = batch_loss(out["policy"], out["value"], policies, values)
+
+        def before_rectifier(layer: str, slopes: np.ndarray) -> np.ndarray:
+            return slopes.reshape(out[layer].shape) * (out[layer] > 0)
+
+        def through_dense(layer: str, below: str, slopes: np.ndarray) -> np.ndarray:
+            inputs = out[below].reshape(len(states), -1)
+            return before_rectifier(below, linear_backward(parts, gradients, layer, inputs, slopes))
+
+        value_slopes = through_dense("value", "value_hidden", value_slopes)
+        slopes = backward["value_plane"](through_dense("value_hidden", "value_plane", value_slopes))
+        slopes += backward["policy_planes"](through_dense("policy", "policy_planes", logit_slopes))
+        for n in reversed(range(self.blocks)):
+            slopes = before_rectifier(f"block{n}b", slopes)
+            inner = before_rectifier(f"block{n}a", backward[f"block{n}b"](slopes))
+            slopes += backward[f"block{n}a"](inner)
+        backward["stem"](before_rectifier("stem", slopes))
+        return loss, gradient
