@@ -47,7 +47,7 @@ def best_move_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def principal_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of most played moves from every well-known position."""
-    return book.principal_variations(best_move_per_position(spark, data_dir))
+    return book.principal_variations(games_to_replay(spark, data_dir))
 
 
 def frequent_positions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
