@@ -5,3 +5,32 @@ folder. A query that runs a job does so in a trial lake of its own, in the share
 `spark.checkpoint.dir` names. Modules that end in `_sql` state the same results in DuckDB's SQL,
 for the tests to compare.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "ingestion",
+    "statistics",
+    "positions",
+    "selfplay",
+    "training",
+    "models",
+    "registry",
+    "tracking",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

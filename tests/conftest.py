@@ -49,3 +49,17 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / BUCKET))
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets Spark options that are otherwise unset, for one test."""
+    keys = []
+
+    def apply(key: str, value: str) -> None:
+        keys.append(key)
+        spark.conf.set(key, value)
+
+    yield apply
+    for key in keys:
+        spark.conf.unset(key)

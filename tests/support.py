@@ -2,6 +2,8 @@
 
 import io
 import math
+import re
+import zipfile
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -105,6 +107,13 @@ def files_in(folder: str) -> dict[str, bytes]:
     return {str(x.relative_to(root)): x.read_bytes() for x in root.rglob("*") if x.is_file()}
 
 
+def put_files(folder: str, contents: dict[str, str | bytes]) -> None:
+    for name, content in contents.items():
+        path = local(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def pgn(moves: str = "1. e4 e5 1-0", **tags: str) -> str:
     return "".join(f'[{name} "{value}"]\n' for name, value in tags.items()) + f"\n{moves}\n\n"
 
@@ -126,3 +135,26 @@ def shard_bytes(**arrays: np.ndarray) -> bytes:
     content = io.BytesIO()
     np.savez_compressed(content, **arrays)
     return content.getvalue()
+
+
+def _open_shard(content: bytes | None) -> tuple[str, list[tuple] | None]:
+    try:
+        arrays = dict(np.load(io.BytesIO(content)))
+    except (EOFError, zipfile.BadZipFile):
+        return "unreadable", None
+    if not arrays.keys() >= {"states", "policies", "values"}:
+        return "missing_array", None
+    states, policies, values = arrays["states"], arrays["policies"], arrays["values"]
+    if states.shape[1:] != (12, 8, 8) or not states.shape[:1] == policies.shape == values.shape:
+        return "bad_shape", None
+    samples = list(zip(states, policies.tolist(), values.tolist(), strict=True))
+    return "ok" if samples else "empty", samples
+
+
+def opened_shards(data_dir: str) -> dict[str, tuple[str, list[tuple] | None]]:
+    """Each shard's status and its samples as (state, policy, value), according to NumPy."""
+    return {
+        found["path"]: _open_shard(found["content"])
+        for found in sorted(stored(data_dir, "store_objects"), key=lambda row: row["path"])
+        if re.fullmatch(r"game-lake/gold/tensors/[^/]*\.npz", found["path"])
+    }
