@@ -1,14 +1,12 @@
-"""Boards, moves and move ids as Column expressions.
+"""Boards from FEN records, as Column expressions.
 
 Squares are numbered a1 = 0, b1 = 1, ..., h8 = 63. A board is 64 characters in that order:
-PNBRQK for White, lower case for Black and "." for an empty square. A move is written in UCI
-notation: from-square, to-square and any promotion letter.
+PNBRQK for White, lower case for Black and "." for an empty square.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-START_FEN = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq - 0 1"
 START_BOARD = "RNBQKBNR" + "P" * 8 + "." * 32 + "p" * 8 + "rnbqkbnr"
 
 _FEN = (
@@ -33,60 +31,6 @@ def fen_board(fen: Column) -> Column:
     return F.array_join(F.reverse(F.split(checked, "/")), "")
 
 
-def plies_before(fen: Column) -> Column:
-    """How many plies led to a FEN position, by its move number; 0 without a readable record."""
-    move_number = F.greatest(fen_field(fen, "move_number").try_cast("smallint"), F.lit(1))
-    return 2 * (move_number - 1) + F.when(fen_field(fen, "side") == "b", 1).otherwise(0)
-
-
-def _square(uci: Column, position: int) -> Column:
-    file, rank = (F.ascii(F.substring(uci, at, 1)) for at in (position, position + 1))
-    return 8 * rank + file - (8 * ord("1") + ord("a"))
-
-
-def policy_id(uci: Column) -> Column:
-    """The id of a move, 0 to 4407, or null if the vocabulary lacks the move.
-
-    Ids 0 to 4031 number all pairs of different squares. The rest number promotions: from each
-    square of ranks 2 and 7, to the squares 7, 8 or 9 numbers away, to q, r, b and n. The first
-    such step, 9 back from a2, leaves the board and has no id.
-    """
-    origin, target = _square(uci, 1), _square(uci, 3)
-    plain = 63 * origin + target - (target > origin).cast("int")
-
-    pawn = origin % 8 + F.when(origin >= 48, 8).otherwise(0)
-    step = F.nullifzero(F.array_position(F.expr("array(-9, -8, -7, 7, 8, 9)"), target - origin)) - 1
-    piece = F.position(F.substring(uci, 5, 1), F.lit("qrbn")) - 1
-    promotion = 4032 + 4 * (6 * pawn + step - 1) + piece
-
-    return F.when(uci.rlike(r"\A([a-h][1-8])(?!\1)[a-h][1-8]\z"), plain).when(
-        uci.rlike(r"\A[a-h][27][a-h][1-8][qrbn]\z"), promotion.cast("int")
-    )
-
-
-def board_after(board: Column, uci: Column) -> Column:
-    """The board after a legal move, including castling, en passant and promotion."""
-
-    def at(square: Column) -> Column:
-        return F.substr(board, square + 1, F.lit(1))
-
-    origin, target = _square(uci, 1), _square(uci, 3)
-    piece, letter = at(origin), F.substring(uci, 5, 1)
-    placed = F.when(letter == "", piece).when(piece == "P", F.upper(letter)).otherwise(letter)
-    moved = F.overlay(F.overlay(board, F.lit("."), origin + 1), placed, target + 1)
-
-    is_king = piece.isin("K", "k")
-    rook = F.translate(piece, "Kk", "Rr")
-    in_passing = piece.isin("P", "p") & ((target - origin) % 8 != 0) & (at(target) == ".")
-    return (
-        F.when(in_passing, F.overlay(moved, F.lit("."), origin - origin % 8 + target % 8 + 1))
-        .when(
-            is_king & (target == origin + 2),
-            F.overlay(moved, F.concat(rook, piece, F.lit(".")), target),
-        )
-        .when(
-            is_king & (target == origin - 2),
-            F.overlay(moved, F.concat(F.lit(".."), piece, rook), target - 1),
-        )
-        .otherwise(moved)
-    )
+def move_number(fen: Column) -> Column:
+    """The number of the next move by a FEN record; 1 without a readable one."""
+    return F.greatest(fen_field(fen, "move_number").try_cast("smallint"), F.lit(1))

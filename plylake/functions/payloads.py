@@ -26,8 +26,16 @@ def object_members(payload: Column, members: dict[str, DataType]) -> Column:
     return F.get(F.transform(F.array(F.from_json(sealed, schema, _STRICT)), checked), 0)
 
 
-def string_member(payload: Column, name: str) -> Column:
-    """The top-level member `name` if it is a JSON string, else null."""
-    value = object_members(payload, {name: VariantType()})[name]
+def _if_string(value: Column) -> Column:
     strings = F.filter(F.array(value), lambda found: F.schema_of_variant(found) == "STRING")
     return F.get(strings, 0).cast("string")
+
+
+def string_member(payload: Column, name: str) -> Column:
+    """The member `name` if `payload` is exactly one JSON object and that is a string, else null."""
+    return _if_string(object_members(payload, {name: VariantType()})[name])
+
+
+def nested_string_member(element: Column, name: str) -> Column:
+    """As `string_member`, for a part of a payload that has already been checked as a whole."""
+    return _if_string(F.from_json(element, StructType([StructField(name, VariantType())]))[name])

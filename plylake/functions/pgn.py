@@ -8,13 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RESULT_TOKENS = ("1-0", "0-1", "1/2-1/2", "*")
-TAG_PAIR = r'\[[A-Za-z0-9_]++ "[^\n]*"\][ \t]*+'
+TAG_PAIR = r'\[[A-Za-z0-9_]+ ".*"\][ \t]*'
 
-_TAG_LINE = rf"{TAG_PAIR}(?:\n|\z)"
-_GAME = rf"(?!\z)(?:{_TAG_LINE})*+(?:(?!{_TAG_LINE})[^\n]*+\n?)*+"
+# Annotation signs, numeric annotations and move numbers.
+ANNOTATION = r"[!?]|\$[0-9]++|(?<![0-9])[0-9]++\.++"
+
+# Under (?d), only LF ends a line.
+_TAG_LINE = rf"(?d){TAG_PAIR}(?:\n|\z)"
+_GAME = rf"(?d)(?!\z)(?:{_TAG_LINE})*+(?:(?!{_TAG_LINE}).*\n?)*+"
 _LEADING_BLANK_LINES = r"\A\x{FEFF}?(?:[ \t\r\f\x0B]*+(?:\n|\z))*+"
 _COMMENT = r"\{[^}]*+\}?|;[^\n]*+"
-_BETWEEN_TOKENS = r"(?:[\s!?]|\$\d++|(?<!\d)\d++\.++)++"
 _RESULT = r" (1-0|0-1|1/2-1/2|\*) "
 
 
@@ -34,8 +37,8 @@ def header(game: Column) -> Column:
 
 
 def movetext(game: Column, game_header: Column) -> Column:
-    """What follows the header, without surrounding white space."""
-    return F.btrim(F.substr(game, F.length(game_header) + 1), F.lit(" \t\n\r\f\v"))
+    """What follows the header. Cutting by bytes spares a walk over all characters."""
+    return F.substr(game.cast("binary"), F.octet_length(game_header) + 1).cast("string")
 
 
 def tag_index(game_header: Column) -> Column:
@@ -55,8 +58,8 @@ def tag_lines(index: Column) -> Column:
     return F.regexp_extract_all(index, F.lit(r"\n\[([^\n]*+)"), 1)
 
 
-def _outside_variations(text: Column) -> Column:
-    """The stretches of `text` that no parenthesis encloses, each after a space."""
+def outside_asides(game_movetext: Column) -> Column:
+    """The stretches of a movetext that lie in no comment and no variation, each after a space."""
 
     def state(depth: Column, kept: Column) -> Column:
         return F.named_struct(F.lit("depth"), depth, F.lit("kept"), kept)
@@ -70,17 +73,23 @@ def _outside_variations(text: Column) -> Column:
             .otherwise(so_far)
         )
 
-    pieces = F.regexp_extract_all(text, F.lit(r"[^()]++|[()]"), 0)
+    text = F.regexp_replace(game_movetext, _COMMENT, " ")
+    pieces = F.regexp_extract_all(text, F.lit(r"[^()]+|[()]"), 0)
     return F.aggregate(pieces, state(F.lit(0), F.lit("")), step)["kept"]
 
 
+def may_have_asides(game_movetext: Column) -> Column:
+    """A quick test: where it is false, `outside_asides` has nothing to remove."""
+    return game_movetext.rlike("[{;()]")
+
+
 def main_line_tokens(game_movetext: Column) -> Column:
     """The main line without comments, variations, annotations and move numbers.
 
     Every token has one space on either side, which `moves` and `end_token` rely on.
     """
-    main_line = _outside_variations(F.regexp_replace(game_movetext, _COMMENT, " "))
-    return F.regexp_replace(F.concat(main_line, F.lit(" ")), _BETWEEN_TOKENS, " ")
+    main_line = F.concat(outside_asides(game_movetext), F.lit(" "))
+    return F.regexp_replace(main_line, rf"(?:\s+|{ANNOTATION})++", " ")
 
 
 def moves(tokens: Column) -> Column:
@@ -93,24 +102,23 @@ def end_token(tokens: Column) -> Column:
     return F.trim(F.regexp_substr(tokens, F.lit(_RESULT)))
 
 
-def move_list(game_moves: Column) -> Column:
-    return F.array_remove(F.split(game_moves, " "), "")
-
-
 def ply_count(game_moves: Column) -> Column:
-    return F.size(move_list(game_moves)).cast("bigint")
+    return F.size(F.array_remove(F.split(game_moves, " "), "")).cast("bigint")
 
 
-def render(game_header: Column, game_moves: Column, result: Column, plies_before: Column) -> Column:
-    """A game as PGN again: its tags, its numbered main line and a result token.
+def numbered(game_moves: Column, first_number: Column, black_starts: Column) -> Column:
+    """Bare moves as an array of numbered moves: "1. e4 e5", or "7... Kd7" if Black starts."""
+    padded = F.concat_ws(" ", F.when(black_starts, "..."), game_moves)
+    pairs = F.regexp_extract_all(padded, F.lit("[^ ]+(?: [^ ]+)?"), 0)
 
-    `plies_before` is the number of plies that led to the start position.
-    """
+    def with_number(pair: Column, index: Column) -> Column:
+        dot = F.when(black_starts & (index == 0), "").otherwise(". ")
+        return F.concat((first_number + index).cast("string"), dot, pair)
+
+    return F.transform(pairs, with_number)
 
-    def numbered(move: Column, index: Column) -> Column:
-        ply = plies_before + index
-        dots = F.when(ply % 2 == 0, ". ").when(index == 0, "... ")
-        return F.concat_ws("", F.concat((F.shiftright(ply, 1) + 1).cast("string"), dots), move)
 
-    line = F.concat_ws(" ", F.transform(move_list(game_moves), numbered), result)
+def render(game_header: Column, numbered_moves: Column, result: Column) -> Column:
+    """A game as PGN again: its tags, a blank line, and its moves and result token on one line."""
+    line = F.concat_ws(" ", numbered_moves, result)
     return F.concat(F.rtrim(game_header, F.lit("\n")), F.lit("\n\n"), line)

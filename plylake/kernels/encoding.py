@@ -19,7 +19,8 @@ SQUARE_NAMES = [file + rank for rank in "12345678" for file in "abcdefgh"]
 
 _SQUARE_PAIRS = list(itertools.permutations(range(64), 2))
 
-# (from-square, to-square, promotion letter) of every move id, in order.
+# (from-square, to-square, promotion letter) of the 4,408 move ids, in order: all pairs of squares,
+# then promotions from ranks 2 and 7 to any square 7, 8 or 9 numbers away.
 VOCABULARY = [(origin, target, "") for origin, target in _SQUARE_PAIRS] + [
     (origin, target, letter)
     for origin, target in _SQUARE_PAIRS
@@ -73,8 +74,10 @@ def states_of_packed(packed: pa.Array) -> np.ndarray:
 
 def set_cells(states: np.ndarray) -> pa.ListArray:
     """For each state, the ascending numbers of its set cells."""
-    rows, cells = np.divmod(np.flatnonzero(states), STATE_CELLS)
-    return as_lists(cells.astype(np.int32), np.bincount(rows, minlength=len(states)))
+    found, starts = np.flatnonzero(states), np.arange(len(states) + 1) * STATE_CELLS
+    counts = np.diff(found.searchsorted(starts))
+    found -= starts[:-1].repeat(counts)
+    return as_lists(found.astype(np.int32), counts)
 
 
 def network_input(states: np.ndarray) -> np.ndarray:

@@ -36,10 +36,15 @@ _POLICY = _policy_table()
 
 
 class Playback(NamedTuple):
-    plies: np.ndarray  # per game: the plies played before its end or its first bad token
-    boards: np.ndarray  # per played ply, game after game: the board before the move
-    policies: np.ndarray  # per played ply: the move's id
+    plies: np.ndarray  # per game: the plies played before its first token that is no legal move
+    policies: np.ndarray  # per played ply, game after game: the move's id
     final: Positions
+    steps: list[np.ndarray]  # the boards that each step started from
+    order: np.ndarray  # per played ply: its place among those
+
+    def boards(self) -> np.ndarray:
+        """Per played ply, the board before the move."""
+        return np.concatenate(self.steps).take(self.order, axis=0)
 
 
 @functools.lru_cache(maxsize=1 << 16)
@@ -70,22 +75,22 @@ def _castlings(positions: Positions, row: np.ndarray, wing: np.ndarray) -> Moves
         & ~rules.is_attacked(board, king, 1 - side)
         & ~rules.is_attacked(board, king + step, 1 - side)
     )
-    return Moves(row, king, king + 2 * step).take(allowed)
+    return Moves(row, king, king + 2 * step).where(allowed)
 
 
 def _play_one_ply(now: Positions, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, Positions]:
     """The rows whose token denotes exactly one legal move, those moves' ids, and what follows."""
-    kind, files, ranks, target, promotion, wing = tokens.T
+    kind, files, ranks, target, promotion, wing = tokens
     moves = rules.moves_to(now, kind, target)
     hinted = (files[moves.row] >> (moves.origin & 7)) & (ranks[moves.row] >> (moves.origin >> 3))
-    moves = moves.take(hinted & 1 == 1)
+    moves = moves.where(hinted & 1 == 1)
     if len(castling := np.flatnonzero(wing != _NO_WING)):
         castlings = _castlings(now, castling, wing[castling])
         moves = Moves(*map(np.append, moves, castlings))
 
     boards, legal = rules.boards_after(now, moves)
     unique = legal & (np.bincount(moves.row[legal], minlength=len(kind))[moves.row] == 1)
-    board, (row, origin, target) = boards[unique], moves.take(unique)
+    board, (row, origin, target) = boards.compress(unique, axis=0), moves.where(unique)
     side, promotion = now.side[row], promotion[row]
     if (promotes := promotion > 0).any():
         board[promotes, target[promotes]] = (promotion | COLOUR[side])[promotes]
@@ -96,26 +101,26 @@ def _play_one_ply(now: Positions, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def play(start: Positions, tokens: pa.ListArray) -> Playback:
-    """Play each game's tokens, in standard algebraic notation, as far as they are legal."""
-    lengths = tokens.value_lengths().to_numpy()
-    first = np.cumsum(lengths) - lengths
-    spelled = tokens.flatten().dictionary_encode()
-    meanings = np.array([_read_token(token) for token in spelled.dictionary.to_pylist()])
-    spelling = spelled.indices.to_numpy()
-
-    boards = np.empty((len(spelling), 64), np.uint8)
-    policies = np.full(len(spelling), -1, np.int32)
-    plies = np.zeros(len(lengths), np.int32)
-    positions = Positions(*(field.copy() for field in start))
-    going = np.flatnonzero(lengths)
-    while len(going):
-        now, at = positions.take(going), first[going] + plies[going]
-        moved, played, following = _play_one_ply(now, meanings[spelling[at]])
-        boards[at], policies[at[moved]] = now.board, played
-        going = going[moved]
-        for field, changed in zip(positions, following, strict=True):
-            field[going] = changed
-        plies[going] += 1
-        going = going[plies[going] < lengths[going]]
+    """Play each game's dictionary-encoded tokens of algebraic notation as far as they are legal."""
+    lengths, spelled = tokens.value_lengths().to_numpy(), tokens.flatten()
+    spellings = [*spelled.dictionary.to_pylist(), "no further move"]
+    meanings = np.array([_read_token(token) for token in spellings]).T.copy()
+    script = np.insert(spelled.indices.to_numpy(), np.cumsum(lengths), len(spellings) - 1)
+    first = np.cumsum(lengths + 1) - lengths - 1
+
+    policies, order = np.full((2, len(script)), -1, np.int32)
+    plies, final = np.zeros(len(lengths), np.int32), Positions(*map(np.empty_like, start))
+    games, now, steps, earlier = np.arange(len(lengths)), start, [], 0
+    while len(games):
+        at = first[games] + len(steps)
+        moved, played, following = _play_one_ply(now, meanings.take(script[at], axis=1))
+        policies[at[moved]], order[at[moved]] = played, earlier + moved
+        if len(moved) < len(games):
+            stopped = np.delete(np.arange(len(games)), moved)
+            plies[games[stopped]] = len(steps)
+            for field, reached in zip(final, now.take(stopped), strict=True):
+                field[games[stopped]] = reached
+        steps.append(now.board)
+        games, now, earlier = games[moved], following, earlier + len(games)
     was_played = policies >= 0
-    return Playback(plies, boards[was_played], policies[was_played], positions)
+    return Playback(plies, policies[was_played], final, steps, order[was_played])

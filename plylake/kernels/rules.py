@@ -14,6 +14,7 @@ PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING = KINDS = (1, 2, 4, 8, 16, 32)
 COLOUR = np.array([64, 128], np.uint8)
 NO_SQUARE = -1
 
+_BOTH_COLOURS = 64 | 128
 _LETTERS = f".{PIECE_LETTERS}".encode()
 _CODES = bytes([0, *(colour | kind for colour in COLOUR for kind in KINDS)])
 
@@ -25,7 +26,7 @@ class Positions(NamedTuple):
     passant: np.ndarray  # the square that a pawn has just skipped, or NO_SQUARE
 
     def take(self, rows: np.ndarray) -> "Positions":
-        return Positions(*(field[rows] for field in self))
+        return Positions(*(field.take(rows, axis=0) for field in self))
 
 
 class Moves(NamedTuple):
@@ -33,8 +34,9 @@ class Moves(NamedTuple):
     origin: np.ndarray
     target: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Moves":
-        return Moves(*(field[rows] for field in self))
+    def where(self, keep: np.ndarray) -> "Moves":
+        (kept,) = keep.nonzero()
+        return Moves(self.row[kept], self.origin[kept], self.target[kept])
 
 
 def _translate(matrix: np.ndarray, old: bytes, new: bytes) -> np.ndarray:
@@ -70,69 +72,81 @@ def _geometry() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         square = (origin + steps * (8 * np.sign(ranks) + np.sign(files))) % 64
         crossed = (straight | diagonal) & (steps < distance)
         between |= crossed.astype(np.uint64) << square.astype(np.uint64)
-    return attacks, reach, between
+    return attacks.reshape(128, 64), reach.reshape(128, 64), between.ravel()
 
 
-# [side, target, origin]: the pieces that attack, or can move to, a square on an empty board.
-# [target, origin]: one bit for each square between the two.
+# Row 64 * side + target: the pieces on each square that attack, or can move to, the target on an
+# empty board. Entry 64 * target + origin: one bit for each square between the two.
 _ATTACKS, _REACH, _BETWEEN = _geometry()
-_REACH_FROM = np.ascontiguousarray(_REACH.transpose(0, 2, 1))
+_REACH_FROM = _REACH.reshape(2, 64, 64).transpose(0, 2, 1).reshape(128, 64)
 
 
 def _squares(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found = np.flatnonzero(mask)
+    (found,) = mask.ravel().nonzero()
     return found >> 6, found & 63
 
 
+def _bearing(table: np.ndarray, side: np.ndarray, square: np.ndarray, on: np.ndarray) -> np.ndarray:
+    rows = table.take(64 * side + square, axis=0)
+    return np.bitwise_and(rows, on, out=rows)
+
+
+def piece_at(board: np.ndarray, row: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return board.take(64 * row + square)
+
+
 def is_path_clear(board: np.ndarray, moves: Moves) -> np.ndarray:
     occupied = np.packbits(board, bitorder="little").view("<u8")
-    return _BETWEEN[moves.target, moves.origin] & occupied[moves.row] == 0
+    return _BETWEEN[64 * moves.target + moves.origin] & occupied[moves.row] == 0
 
 
 def is_attacked(board: np.ndarray, square: np.ndarray, by_side: np.ndarray) -> np.ndarray:
-    row, origin = _squares((board & _ATTACKS[by_side, square]) > COLOUR[by_side][:, None])
+    row, origin = _squares(_bearing(_ATTACKS, by_side, square, board) > COLOUR[by_side][:, None])
     attacked = np.zeros(len(board), bool)
     attacked[row[is_path_clear(board, Moves(row, origin, square[row]))]] = True
     return attacked
 
 
 def is_in_check(board: np.ndarray, side: np.ndarray) -> np.ndarray:
-    king = np.argmax(board == (KING | COLOUR[side])[:, None], axis=1)
+    king = (board == (KING | COLOUR[side])[:, None]).argmax(axis=1)
     return is_attacked(board, king, 1 - side)
 
 
 def _unobstructed(positions: Positions, moves: Moves) -> Moves:
-    board, (row, origin, target) = positions.board, moves
-    side, victim = positions.side[row], board[row, target]
-    beside = board[row, (origin & 56) | (target & 7)]
-    in_passing = (target == positions.passant[row]) & (beside == PAWN | COLOUR[1 - side])
-    suits_pawn = np.where((origin ^ target) & 7, (victim > 0) | in_passing, victim == 0)
-    suits_piece = (board[row, origin] & PAWN == 0) | suits_pawn
-    can_land = victim & (COLOUR[side] | KING) == 0
-    return moves.take(suits_piece & can_land & is_path_clear(board, moves))
+    board = positions.board
+    row, origin, target = moves = moves.where(is_path_clear(board, moves))
+    piece, victim = piece_at(board, row, origin), piece_at(board, row, target)
+    captures, sideways = victim > 0, (origin ^ target) & 7 > 0
+    if len(passing := np.flatnonzero(sideways & (target == positions.passant[row]))):
+        beside = piece_at(board, row[passing], (origin[passing] & 56) | (target[passing] & 7))
+        captures[passing] |= beside == piece[passing] ^ _BOTH_COLOURS
+    can_land = victim & (piece & _BOTH_COLOURS | KING) == 0
+    return moves.where(can_land & ((piece & PAWN == 0) | (sideways == captures)))
 
 
 def moves_to(positions: Positions, kind: np.ndarray, target: np.ndarray) -> Moves:
     """The mover's ways to bring a `kind` of piece to `target`, whether or not its king is safe."""
-    piece = kind.astype(np.uint8) | COLOUR[positions.side]
-    row, origin = _squares((positions.board & _REACH[positions.side, target]) == piece[:, None])
+    piece = (kind.astype(np.uint8) | COLOUR[positions.side])[:, None]
+    row, origin = _squares(_bearing(_REACH, positions.side, target, positions.board) == piece)
     return _unobstructed(positions, Moves(row, origin, target[row]))
 
 
 def all_moves(positions: Positions) -> Moves:
     """All the mover's moves except castling, whether or not its king is safe."""
-    row, origin = _squares((positions.board & COLOUR[positions.side][:, None]) > 0)
-    piece = positions.board[row, origin][:, None]
-    mover, target = _squares((_REACH_FROM[positions.side[row], origin] & piece) == piece)
+    own = (positions.board & COLOUR[positions.side][:, None]) > 0
+    row, origin = _squares(own)
+    piece = piece_at(positions.board, row, origin)[:, None]
+    in_reach = _bearing(_REACH_FROM, positions.side[row], origin, piece) == piece
+    mover, target = _squares(in_reach & (~own).take(row, axis=0))
     return _unobstructed(positions, Moves(row[mover], origin[mover], target))
 
 
 def boards_after(positions: Positions, moves: Moves) -> tuple[np.ndarray, np.ndarray]:
     """The board after each move, short of promotion, and whether the mover's king is safe there."""
-    board, (row, origin, target) = positions.board[moves.row], moves
+    board, (row, origin, target) = positions.board.take(moves.row, axis=0), moves
     each = np.arange(len(board))
-    piece = board[each, origin]
-    in_passing = (piece & PAWN > 0) & (board[each, target] == 0) & ((origin ^ target) & 7 > 0)
+    piece, victim = piece_at(board, each, origin), piece_at(board, each, target)
+    in_passing = (piece & PAWN > 0) & (victim == 0) & ((origin ^ target) & 7 > 0)
     board[each, origin] = 0
     board[each, target] = piece
     if in_passing.any():

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plylake.functions import boards
 from plylake.kernels import encoding, rules
-from plylake.operators import book, replay
+from plylake.operators import book, replay, samples
 from plylake.operators.book import POSITION
 from plylake.runtime import Batches, extended_schema, map_batches
 
@@ -28,9 +27,13 @@ _PRIOR_CHANCES = 20
 # Side to move, moving kind, captured kind or none, from-square, to-square.
 _PATTERN_SHAPE = (2, 7, 7, 64, 64)
 _PATTERNS = math.prod(_PATTERN_SHAPE)
-_POSITIONS_AT_ONCE = 1024
+_POSITIONS_AT_ONCE = 512
+
+# For the bits of each piece: its kind, and what it adds to a pattern's number in either role.
+_KIND_NUMBER = np.array([(bits & sum(rules.KINDS)).bit_length() for bits in range(256)])
+_AS_VICTIM = 64 * 64 * _KIND_NUMBER
+_AS_MOVER = 7 * 64 * 64 * (_KIND_NUMBER + 7 * (np.arange(256) >= rules.COLOUR[1]))
 
-_KIND_NUMBER = np.array([(code & 63).bit_length() for code in range(256)])
 _SQUARES_OF_POLICY = np.array([64 * origin + target for origin, target, _ in encoding.VOCABULARY])
 
 
@@ -40,11 +43,10 @@ def _available(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
     side = 1 - batch["white_to_move"].to_numpy(zero_copy_only=False)
     positions = rules.Positions(board, side, np.zeros_like(side), np.full_like(side, -1))
     for start in range(0, len(batch), _POSITIONS_AT_ONCE):
-        some = positions.take(slice(start, start + _POSITIONS_AT_ONCE))
+        some = positions.take(np.arange(start, min(start + _POSITIONS_AT_ONCE, len(batch))))
         row, origin, target = rules.all_moves(some)
-        kinds = (_KIND_NUMBER[some.board[row, square]] for square in (origin, target))
-        pattern = np.ravel_multi_index((some.side[row], *kinds, origin, target), _PATTERN_SHAPE)
-        yield start + row, pattern
+        piece, victim = (rules.piece_at(some.board, row, square) for square in (origin, target))
+        yield start + row, _AS_MOVER.take(piece) + _AS_VICTIM.take(victim) + 64 * origin + target
 
 
 def _count_patterns(batches: Batches) -> Batches:
@@ -53,16 +55,19 @@ def _count_patterns(batches: Batches) -> Batches:
         played = _SQUARES_OF_POLICY[batch["policy"].to_numpy()]
         for row, pattern in _available(batch):
             np.add.at(chances, pattern, 1)
-            np.add.at(taken, pattern[pattern % 4096 == played[row]], 1)
+            np.add.at(taken, pattern[pattern & 4095 == played[row]], 1)
     seen = np.flatnonzero(chances)
     yield pa.record_batch({"pattern": seen, "chances": chances[seen], "taken": taken[seen]})
 
 
 def fit(games: DataFrame, path: str) -> None:
     """Learn from stored games and save the model's two tables below `path`, which must be new."""
-    best = book.best_moves(book.move_visits(games))
-    trusted = F.when(F.col("visits") >= BOOK_VISITS, boards.policy_id(F.col("uci")))
-    best.select(*POSITION, trusted.alias("book_policy")).write.parquet(f"{path}/book")
+    # One number that orders a position's moves by visits, then by id, keeps this a hash aggregate.
+    moves = len(encoding.VOCABULARY)
+    best = f"max(if(visits >= {BOOK_VISITS}, visits * {moves} + policy, NULL))"
+    visits = samples.with_policy(book.move_visits(games))
+    known = visits.groupBy(*POSITION).agg(F.expr(f"int({best} % {moves}) AS book_policy"))
+    known.write.parquet(f"{path}/book")
 
     positions = replay.labelled_positions(games).select(*POSITION, "policy")
     counts = map_batches(positions, _count_patterns, "pattern bigint, chances bigint, taken bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from plylake.functions import fields, payloads
+from plylake.operators.parsing import with_archive_fields
 
 REQUEST_KEY = ["username", "year", "month"]
 
@@ -39,7 +40,7 @@ def top_players(snapshots: DataFrame, selection: Selection) -> DataFrame:
     entries = members[category]
     names = F.transform(
         F.slice(entries, 1, selection.limit),
-        lambda entry: payloads.string_member(entry, "username"),
+        lambda entry: payloads.nested_string_member(entry, "username"),
     )
     lacks_category = members.isNotNull() & ~F.array_contains(F.json_object_keys("payload"), category)
     listed = parsed.withColumn("names", F.coalesce(names, F.when(lacks_category, F.array())))
@@ -83,7 +84,7 @@ def backfill_plan(
         "month",
         "true AS is_game",
     )
-    files = waiting.withColumns(fields.archive_fields(F.col("source_file"))).selectExpr(
+    files = with_archive_fields(waiting).selectExpr(
         "lower(username) AS player", "year", "month", "true AS is_file"
     )
     return (

@@ -1,7 +1,5 @@
 """The tree of opening lines, and minimax values on it."""
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,8 @@ from plylake.sources.scratch import Scratch
 
 OPENING_PLIES = 19
 
+_LEVELS_PER_SHUFFLE = 3
+
 
 def opening_tree(games: DataFrame, min_games: int = 5, max_depth: int = OPENING_PLIES) -> DataFrame:
     """Games and outcomes behind each line of first moves from the standard start."""
@@ -26,39 +26,34 @@ def opening_tree(games: DataFrame, min_games: int = 5, max_depth: int = OPENING_
     return counts.where(f"games >= {min_games}")
 
 
+def _settle(lines: DataFrame, depth: int) -> DataFrame:
+    """Give each line of this depth the best value among its children, if it has any."""
+    regret = "-backed_value" if depth % 2 == 0 else "backed_value"
+    offer = f"struct({regret} AS regret, substring_index(line, ' ', -1) AS reply, backed_value)"
+    family = f"if(depth = {depth + 1}, substring_index(line, ' ', {depth}), line)"
+    best = f"min(if(depth = {depth + 1}, {offer}, NULL)) OVER (PARTITION BY branch, {family})"
+    return lines.selectExpr("*", f"if(depth = {depth}, {best}, NULL) AS best").selectExpr(
+        "* EXCEPT (backed_value, best_reply, best)",
+        "coalesce(best.backed_value, backed_value) AS backed_value",
+        "coalesce(best.reply, best_reply) AS best_reply",
+    )
+
+
 def back_up_values(tree: DataFrame) -> DataFrame:
     """Each line's value for White if both sides choose their best listed continuation.
 
-    Levels are settled from the deepest upwards: every line offers its value to its parent, which
-    takes the best offer for the side to move, or keeps its own value if it gets none.
+    Levels are settled from the deepest upwards, a few for each shuffle. A branch of so few levels
+    is bounded by the number of legal moves, however popular its first line is.
     """
     lines, figures = Scratch(tree.sparkSession, "tree").keep_measured(
         tree.selectExpr("line", "depth", "(white_wins - black_wins) / games AS own_value"),
         deepest="coalesce(max(depth), 1)",
     )
-    level = lines.where(f"depth = {figures['deepest']}").selectExpr(
-        "*", "own_value AS backed_value", "string(NULL) AS best_reply"
-    )
-    levels = [level]
-    for depth in reversed(range(1, figures["deepest"])):
-        regret = "-backed_value" if depth % 2 == 0 else "backed_value"
-        offers = level.selectExpr(
-            f"substring_index(line, ' ', {depth}) AS line",
-            f"""struct({regret} AS regret, substring_index(line, ' ', -1) AS reply, backed_value)
-                AS offer""",
-        )
-        level = (
-            lines.where(f"depth = {depth}")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("line")
-            .agg(F.expr("max(own_value) AS own_value"), F.expr("min(offer) AS best"))
-            .selectExpr(
-                "line",
-                f"{depth} AS depth",
-                "own_value",
-                "coalesce(best.backed_value, own_value) AS backed_value",
-                "best.reply AS best_reply",
-            )
-        )
-        levels.append(level)
-    return functools.reduce(DataFrame.union, levels)
+    lines = lines.selectExpr("*", "own_value AS backed_value", "string(NULL) AS best_reply")
+    for bottom in range(figures["deepest"], 1, -_LEVELS_PER_SHUFFLE):
+        top = max(bottom - _LEVELS_PER_SHUFFLE, 1)
+        branch = F.expr(f"if(depth <= {bottom}, substring_index(line, ' ', {top}), line)")
+        lines = lines.withColumn("branch", branch).repartition("branch")
+        for depth in reversed(range(top, bottom)):
+            lines = _settle(lines, depth)
+    return lines.drop("branch")

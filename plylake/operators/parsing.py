@@ -4,11 +4,19 @@
 number of `games_before` it.
 """
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plylake.functions import boards, fields, pgn
-from plylake.operators.relational import computed_once, first_per_key, stored_keys
+from plylake.operators.relational import (
+    Steps,
+    column_steps,
+    computed_once,
+    first_per_key,
+    stored_keys,
+)
 from plylake.schemas import GAME_COLUMNS
 from plylake.sources.scratch import Scratch
 
@@ -16,6 +24,14 @@ GAME_KEY = ["source_file", "game_index"]
 PARSED_COLUMNS = [name for name in GAME_COLUMNS if name != "ingested_at"]
 
 
+@column_steps
+def with_sections() -> Steps:
+    """Add header, tags and movetext to rows with one game's `raw_text`."""
+    text, header = F.col("raw_text"), F.col("header")
+    yield {"header": pgn.header(text)}
+    yield {"tags": pgn.tag_index(header), "movetext": pgn.movetext(text, header)}
+
+
 def split_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per game, with its game_index, raw_text, header, tags and movetext.
 
@@ -27,18 +43,16 @@ def split_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     )
     if "games_before" in files.columns:
         games = games.withColumn("game_index", F.expr("CAST(games_before + game_index AS int)"))
-    text, header = F.col("raw_text"), F.col("header")
-    return (
-        games.drop("content", "games_before")
-        .withColumn("header", pgn.header(text))
-        .withColumns({"tags": pgn.tag_index(header), "movetext": pgn.movetext(text, header)})
-    )
+    return with_sections(games.drop("content", "games_before"))
 
 
 def game_sections(files: DataFrame) -> DataFrame:
-    """Each game's number of tag lines and its movetext."""
-    tag_lines = F.size(pgn.tag_lines(F.col("tags")))
-    return split_games(files).select(*GAME_KEY, tag_lines.alias("tag_lines"), "movetext")
+    """Each game's number of tag lines, and its movetext without surrounding white space."""
+    return split_games(files).select(
+        *GAME_KEY,
+        F.size(pgn.tag_lines(F.col("tags"))).alias("tag_lines"),
+        F.btrim("movetext", F.lit(string.whitespace)).alias("movetext"),
+    )
 
 
 def game_tags(files: DataFrame) -> DataFrame:
@@ -56,15 +70,12 @@ def game_tags(files: DataFrame) -> DataFrame:
     return last_of_each_name.selectExpr(*GAME_KEY, "tag", "substr(line, length(tag) + 3) AS value")
 
 
-def with_main_line(games: DataFrame) -> DataFrame:
+@column_steps
+def with_main_line() -> Steps:
     """Add moves, ply_count and end_token to rows with a `movetext`."""
-    tokens = F.col("tokens")
-    return (
-        games.withColumn("tokens", pgn.main_line_tokens(F.col("movetext")))
-        .withColumns({"moves": pgn.moves(tokens), "end_token": pgn.end_token(tokens)})
-        .withColumn("ply_count", pgn.ply_count(F.col("moves")))
-        .drop("tokens")
-    )
+    yield {"tokens": pgn.main_line_tokens(F.col("movetext"))}
+    yield {"moves": pgn.moves(F.col("tokens")), "end_token": pgn.end_token(F.col("tokens"))}
+    yield {"ply_count": pgn.ply_count(F.col("moves"))}
 
 
 def main_lines(files: DataFrame) -> DataFrame:
@@ -72,28 +83,33 @@ def main_lines(files: DataFrame) -> DataFrame:
     return with_main_line(split_games(files)).select(*GAME_KEY, "moves", "ply_count", "end_token")
 
 
-def judge_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """`split_games` with each game's link, game_id and the `reason` to reject it, if any."""
+@column_steps
+def with_archive_fields() -> Steps:
+    """Add username, year and month to rows with a `source_file`."""
+    yield fields.archive_fields(F.col("source_file"))
+
+
+@column_steps
+def _with_verdict() -> Steps:
     tags = F.col("tags")
-    named = files.withColumns(fields.archive_fields(F.col("source_file")))
-    games = (
-        split_games(named, keep_empty_files)
-        .withColumns(
-            {
-                "link": pgn.tag(tags, "Link"),
-                "white_rating": pgn.tag(tags, "WhiteElo"),
-                "black_rating": pgn.tag(tags, "BlackElo"),
-            }
-        )
-        .withColumn("game_id", fields.game_id(F.col("link")))
-    )
+    yield {
+        "link": pgn.tag(tags, "Link"),
+        "white_rating": pgn.tag(tags, "WhiteElo"),
+        "black_rating": pgn.tag(tags, "BlackElo"),
+    }
+    yield {"game_id": fields.game_id(F.col("link"))}
     reason = (
         F.when(F.isnull("year"), "bad_file_name")
         .when(F.expr("coalesce(game_id, '') = ''"), "no_link")
         .when(fields.is_bad_rating(F.col("white_rating")), "bad_rating")
         .when(fields.is_bad_rating(F.col("black_rating")), "bad_rating")
     )
-    return games.withColumn("reason", computed_once(reason))
+    yield {"reason": computed_once(reason)}
+
+
+def judge_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+    """`split_games` with each game's link, game_id and the `reason` to reject it, if any."""
+    return _with_verdict(split_games(with_archive_fields(files), keep_empty_files))
 
 
 def rejected_games(judged: DataFrame) -> DataFrame:
@@ -101,29 +117,40 @@ def rejected_games(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select(*GAME_KEY, "reason", "link", "raw_text")
 
 
-def with_game_columns(judged: DataFrame) -> DataFrame:
-    """Add the remaining columns of the game table, except ingested_at, to judged games."""
-    tags, result, unfinished = F.col("tags"), F.col("result"), F.lit("*")
-    unknown = F.lit(fields.UNKNOWN_PLAYER)
-    games = with_main_line(judged).withColumns(
-        {
-            "game_date": fields.game_date(pgn.tag(tags, "UTCDate"), pgn.tag(tags, "Date")),
-            "white": F.coalesce(pgn.tag(tags, "White"), unknown),
-            "black": F.coalesce(pgn.tag(tags, "Black"), unknown),
-            "white_elo": fields.rating(F.col("white_rating")),
-            "black_elo": fields.rating(F.col("black_rating")),
-            "result": F.coalesce(pgn.tag(tags, "Result"), "end_token", unfinished),
-            "time_control": pgn.tag(tags, "TimeControl"),
-            "eco": pgn.tag(tags, "ECO"),
-            "eco_url": pgn.tag(tags, "ECOUrl"),
-            "termination": pgn.tag(tags, "Termination"),
-            "plies_before": boards.plies_before(pgn.tag(tags, "FEN")),
-        }
-    )
+@column_steps
+def _with_tag_columns() -> Steps:
+    tags, unknown = F.col("tags"), F.lit(fields.UNKNOWN_PLAYER)
+    yield {
+        "game_date": fields.game_date(pgn.tag(tags, "UTCDate"), pgn.tag(tags, "Date")),
+        "white": F.coalesce(pgn.tag(tags, "White"), unknown),
+        "black": F.coalesce(pgn.tag(tags, "Black"), unknown),
+        "white_elo": fields.rating(F.col("white_rating")),
+        "black_elo": fields.rating(F.col("black_rating")),
+        "result": pgn.tag(tags, "Result"),
+        "time_control": pgn.tag(tags, "TimeControl"),
+        "eco": pgn.tag(tags, "ECO"),
+        "eco_url": pgn.tag(tags, "ECOUrl"),
+        "termination": pgn.tag(tags, "Termination"),
+        "fen": pgn.tag(tags, "FEN"),
+    }
+
+
+@column_steps
+def _with_result_and_text() -> Steps:
+    result, fen, unfinished = F.col("result"), F.col("fen"), F.lit("*")
     # A Result tag may hold any text, which would read as one more move if it ended the line.
     closing = F.coalesce(F.when(result.isin(*pgn.RESULT_TOKENS), result), "end_token", unfinished)
-    full_pgn = pgn.render(F.col("header"), F.col("moves"), closing, F.col("plies_before"))
-    return games.withColumn("full_pgn", full_pgn)
+    black_starts = boards.fen_field(fen, "side") == "b"
+    line = pgn.numbered(F.col("moves"), boards.move_number(fen), black_starts)
+    yield {
+        "result": F.coalesce(result, "end_token", unfinished),
+        "full_pgn": pgn.render(F.col("header"), line, closing),
+    }
+
+
+def with_game_columns(judged: DataFrame) -> DataFrame:
+    """Add the remaining columns of the game table, except ingested_at, to judged games."""
+    return _with_result_and_text(with_main_line(_with_tag_columns(judged)))
 
 
 def parsed_games(files: DataFrame) -> DataFrame:

@@ -1,8 +1,33 @@
-"""General building blocks that stay parallel when one key holds much of a table."""
+"""General building blocks. They stay parallel when one key holds much of a table."""
+
+import weakref
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Steps = Iterator[dict[str, Column]]
+
+
+def column_steps(build: Callable[[], Steps]) -> Callable[[DataFrame], DataFrame]:
+    """Turn a generator of column dicts into a function that adds them to a DataFrame in turn.
+
+    Every node of an expression costs several calls into the JVM, which for the PGN expressions
+    comes to a second per micro-batch. So they are built once per Spark context and then reused.
+    """
+    built = weakref.WeakKeyDictionary()
+
+    def add_columns(rows: DataFrame) -> DataFrame:
+        context = rows.sparkSession.sparkContext
+        if context not in built:
+            built[context] = list(build())
+        for columns in built[context]:
+            rows = rows.withColumns(columns)
+        return rows
+
+    add_columns.__name__, add_columns.__doc__ = build.__name__, build.__doc__
+    return add_columns
+
 
 def computed_once(expression: Column) -> Column:
     """`expression` as a column that later filters read instead of computing it again.

@@ -1,10 +1,12 @@
 """Replay of stored games by the rules of chess.
 
-Spark reduces each game to a start position and bare moves, tasks play whole Arrow batches of games
+Spark reduces each game to a start position and a main line, tasks play whole Arrow batches of games
 at once, and Spark expands the resulting arrays to plies. Nothing is shuffled.
 """
 
+import functools
 import itertools
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from plylake.functions import boards, features, pgn
 from plylake.kernels import encoding, playback, rules
+from plylake.operators.parsing import with_sections
+from plylake.operators.relational import Steps, column_steps
 from plylake.runtime import Batches, extended_schema, map_batches
 
 PLAYABLE_VARIANTS = ("standard", "from position")
@@ -35,28 +39,29 @@ OUTPUTS = {
 _PLIES_AT_ONCE = 500_000
 
 
+@column_steps
+def _with_setup() -> Steps:
+    """Add each game's start position and main line, or the `setup_error` that rules it out."""
+    tags, fen, written = F.col("tags"), F.col("fen"), F.col("movetext")
+    yield {"fen": pgn.tag(tags, "FEN"), "variant": pgn.tag(tags, "Variant")}
+    yield {"fen_board": boards.fen_board(fen)}
+    unplayable = ~F.lower("variant").isin(*PLAYABLE_VARIANTS)
+    unreadable = F.expr("fen IS NOT NULL AND fen_board IS NULL")
+    yield {"setup_error": F.when(unplayable, "variant").when(unreadable, "bad_fen")}
+    main_line = F.when(pgn.may_have_asides(written), pgn.outside_asides(written)).otherwise(written)
+    yield {
+        "white_starts": F.coalesce(boards.fen_field(fen, "side") == "w", F.lit(True)),
+        "start_board": F.coalesce("fen_board", F.lit(boards.START_BOARD)),
+        "castling": F.coalesce(boards.fen_field(fen, "castling"), F.lit(playback.CASTLING_RIGHTS)),
+        "en_passant": boards.fen_field(fen, "en_passant"),
+        "main_line": F.when(F.isnull("setup_error"), main_line).otherwise(""),
+    }
+
+
 def _setups(games: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each game's start position and moves, or the `setup_error` that makes it unplayable."""
-    text, header, tags, fen = (F.col(name) for name in ("text", "header", "tags", "fen"))
-    parsed = (
-        games.select(*keep, pgn.normalized(F.col("full_pgn")).alias("text"))
-        .withColumn("header", pgn.header(text))
-        .withColumn("tags", pgn.tag_index(header))
-        .withColumns({"fen": pgn.tag(tags, "FEN"), "variant": pgn.tag(tags, "Variant")})
-        .withColumn("fen_board", boards.fen_board(fen))
-    )
-    error = F.when(~F.lower("variant").isin(*PLAYABLE_VARIANTS), "variant").when(
-        F.expr("fen IS NOT NULL AND fen_board IS NULL"), "bad_fen"
-    )
-    moves = pgn.moves(pgn.main_line_tokens(pgn.movetext(text, header)))
-    return parsed.withColumn("setup_error", error).select(
-        *keep,
-        "setup_error",
-        F.coalesce(boards.fen_field(fen, "side") == "w", F.lit(True)).alias("white_starts"),
-        F.coalesce("fen_board", F.lit(boards.START_BOARD)).alias("start_board"),
-        F.coalesce(boards.fen_field(fen, "castling"), F.lit("KQkq")).alias("castling"),
-        boards.fen_field(fen, "en_passant").alias("en_passant"),
-        F.when(F.isnull("setup_error"), moves).alias("moves"),
+    texts = games.select(*keep, pgn.normalized(F.col("full_pgn")).alias("raw_text"))
+    return _with_setup(with_sections(texts)).select(
+        *keep, "setup_error", "white_starts", "start_board", "castling", "en_passant", "main_line"
     )
 
 
@@ -90,10 +95,11 @@ class PlayedGames(NamedTuple):
     def bad_token(self) -> pa.Array:
         lengths, plies = self.tokens.value_lengths().to_numpy(), self.played.plies
         places = pa.array(np.cumsum(lengths) - lengths + plies, mask=plies == lengths)
-        return self.tokens.flatten().take(places)
+        stoppers = self.tokens.flatten().take(places).cast(pa.string())
+        return pc.if_else(pc.is_in(stoppers, pa.array(pgn.RESULT_TOKENS)), None, stoppers)
 
     def boards(self) -> pa.ListArray:
-        letters = encoding.from_matrix(rules.to_letters(self.played.boards), pa.string())
+        letters = encoding.from_matrix(rules.to_letters(self.played.boards()), pa.string())
         return encoding.as_lists(letters, self.played.plies)
 
     def ucis(self) -> pa.ListArray:
@@ -111,11 +117,24 @@ class PlayedGames(NamedTuple):
         return pa.array(np.where(rules.has_legal_move(final), "open", stuck))
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def _without_annotations(word: str) -> list[str]:
+    return [token for token in re.split(pgn.ANNOTATION, word) if token]
+
+
+def _tokens(main_lines: pa.Array) -> pa.ListArray:
+    """Each game's moves and result, dictionary-encoded. A batch has few different words."""
+    words = pc.ascii_split_whitespace(main_lines)
+    spelled = words.flatten().dictionary_encode()
+    cleaned = [_without_annotations(word) for word in spelled.dictionary.to_pylist()]
+    cleaned = pa.array(cleaned, pa.list_(pa.dictionary(pa.int32(), pa.string())))
+    per_word = cleaned.take(spelled.indices)
+    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+
 def _play_batch(setups: pa.RecordBatch, max_plies: int | None) -> Iterator[PlayedGames]:
     """Play a batch in slices with a bounded number of plies, each of whole games."""
-    moves = setups["moves"].cast(pa.string())
-    moves = pc.if_else(pc.equal(moves, ""), None, moves)
-    tokens = pc.split_pattern(moves, " ").fill_null([])
+    tokens = _tokens(setups["main_line"])
     if max_plies is not None:
         tokens = pc.list_slice(tokens, 0, max_plies)
     slices = np.cumsum(tokens.value_lengths().to_numpy()) // _PLIES_AT_ONCE

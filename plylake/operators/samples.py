@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plylake.functions import boards, features
+from plylake.functions import features
 from plylake.kernels import encoding
 from plylake.operators import replay
 from plylake.operators.numbering import with_row_number
@@ -15,17 +15,14 @@ from plylake.runtime import busy_partitions, ship_package
 
 
 def action_vocabulary(spark: SparkSession) -> DataFrame:
-    """All 4,408 moves as rows of (policy, uci)."""
+    """All 4,408 moves as rows of (policy, uci). Its fixed size makes it safe to broadcast."""
+    names = F.split(F.lit(" ".join(encoding.UCI_NAMES.to_pylist())), " ")
+    return spark.range(1, numPartitions=1).select(F.posexplode(names).alias("policy", "uci"))
 
-    def name(square: str) -> str:
-        return f"char(ascii('a') + {square} % 8) || char(ascii('1') + {square} div 8)"
 
-    spellings = spark.range(64 * 64, numPartitions=1).selectExpr(
-        f"{name('(id div 64)')} || {name('(id % 64)')} AS squares",
-        "explode(array('', 'q', 'r', 'b', 'n')) AS letter",
-    )
-    moves = spellings.selectExpr("squares || letter AS uci")
-    return moves.select(boards.policy_id(F.col("uci")).alias("policy"), "uci").dropna()
+def with_policy(moves: DataFrame) -> DataFrame:
+    """Add `policy`: the id of the move `uci`, or null if the vocabulary lacks it."""
+    return moves.join(F.broadcast(action_vocabulary(moves.sparkSession)), "uci", "left")
 
 
 def _with_encoded(

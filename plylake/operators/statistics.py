@@ -4,14 +4,15 @@ Distributions first count the games per distinct value. That step combines befor
 bins and exact quartiles then come from a few thousand counts, however many games there are.
 """
 
-import functools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.functions import features, fields
 from plylake.operators.relational import top
 
+RATING_BINS = 40
+LENGTH_BINS = 50
+TOP_OPENINGS = 20
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -75,9 +76,13 @@ def avg_elo_by_eco(games: DataFrame) -> DataFrame:
     return opening_stats(games).select("eco", "games", "avg_elo")
 
 
-def top_eco_codes(games: DataFrame, limit: int = 20) -> DataFrame:
-    counts = _games_per(games.where("eco IS NOT NULL"), "eco")
-    return top(counts, [F.desc("games"), "eco"], limit)
+def most_played(openings: DataFrame, limit: int = TOP_OPENINGS) -> DataFrame:
+    """The rows of `opening_stats` with the most games; the smaller code wins a tie."""
+    return top(openings.select("eco", "games"), [F.desc("games"), "eco"], limit)
+
+
+def top_eco_codes(games: DataFrame, limit: int = TOP_OPENINGS) -> DataFrame:
+    return most_played(opening_stats(games), limit)
 
 
 def opening_win_rates(games: DataFrame) -> DataFrame:
@@ -95,9 +100,9 @@ def opening_win_rates(games: DataFrame) -> DataFrame:
     )
 
 
-def histogram(rows: DataFrame, value: Column, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, value: Column, bins: int, weight: str = "1") -> DataFrame:
     """Counts of an integer `value` in equal bins between its extremes; empty bins are left out."""
-    counts = rows.select(value.alias("value")).groupBy("value").agg(F.expr("count(*) AS frequency"))
+    counts = rows.groupBy(value.alias("value")).agg(F.expr(f"sum({weight}) AS frequency"))
     # Reading `frequency` as well makes the subquery share the shuffle instead of scanning again.
     extremes = counts.agg(F.expr("struct(min(value) AS low, max(value) AS high, sum(frequency))"))
     placed = counts.withColumn("extremes", extremes.scalar()).selectExpr(
@@ -124,15 +129,15 @@ def elo_series(games: DataFrame) -> DataFrame:
     return games.selectExpr("stack(2, white_elo, black_elo) AS elo")
 
 
-def elo_histogram(games: DataFrame, bins: int = 40) -> DataFrame:
+def elo_histogram(games: DataFrame, bins: int = RATING_BINS) -> DataFrame:
     return histogram(elo_series(games), F.col("elo"), bins)
 
 
-def elo_diff_histogram(games: DataFrame, bins: int = 40) -> DataFrame:
+def elo_diff_histogram(games: DataFrame, bins: int = RATING_BINS) -> DataFrame:
     return histogram(games, features.elo_diff(*_ratings()), bins)
 
 
-def ply_count_histogram(games: DataFrame, bins: int = 50) -> DataFrame:
+def ply_count_histogram(games: DataFrame, bins: int = LENGTH_BINS) -> DataFrame:
     return histogram(games, F.col("ply_count"), bins)
 
 
@@ -146,12 +151,12 @@ def _quantile(share: float) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * ({place} - floor({place}))")
 
 
-def box_by_termination(games: DataFrame, value: Column) -> DataFrame:
-    """Exact quartiles, whiskers at 1.5 times their range, and outliers, per way of ending."""
+def box_plot(rows: DataFrame, value: Column, weight: str = "1") -> DataFrame:
+    """Exact quartiles, whiskers at 1.5 times their range, and outliers, per termination_type."""
     group = Window.partitionBy("termination_type")
     counts = (
-        games.groupBy(_termination_type(), value.cast("double").alias("value"))
-        .agg(F.expr("count(*) AS frequency"))
+        rows.groupBy("termination_type", value.cast("double").alias("value"))
+        .agg(F.expr(f"sum({weight}) AS frequency"))
         .withColumns(
             {
                 "games": F.sum("frequency").over(group),
@@ -170,11 +175,11 @@ def box_by_termination(games: DataFrame, value: Column) -> DataFrame:
 
 
 def ply_box_by_termination(games: DataFrame) -> DataFrame:
-    return box_by_termination(games, F.col("ply_count"))
+    return box_plot(games.select("*", _termination_type()), F.col("ply_count"))
 
 
 def elo_box_by_termination(games: DataFrame) -> DataFrame:
-    return box_by_termination(games, features.avg_elo(*_ratings()))
+    return box_plot(games.select("*", _termination_type()), features.avg_elo(*_ratings()))
 
 
 def approximate_quartiles(games: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -226,37 +231,3 @@ def quality_report(games: DataFrame) -> DataFrame:
         F.expr("count(*) AS games"),
         *[F.count_if(defect).alias(name) for name, defect in defects.items()],
     )
-
-
-def dataset_report(games: DataFrame) -> DataFrame:
-    """All dashboard statistics as rows of (section, label, value). No games give no rows."""
-
-    def listed(statistic, label: str, value: str) -> DataFrame:
-        return section(statistic.__name__, statistic(games), label, value)
-
-    def section(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{name}' AS section", f"string({label}) AS label", f"double({value}) AS value"
-        )
-
-    def box(statistic) -> DataFrame:
-        figures = [*QUARTILES, "low_whisker", "high_whisker", "outliers"]
-        rows = statistic(games).unpivot("termination_type", figures, "figure", "value")
-        return section(statistic.__name__, rows, "termination_type || ':' || figure", "value")
-
-    results = result_distribution(games).where("games > 0").unpivot([], None, "label", "value")
-    sections = [
-        section("result_distribution", results, "label", "value"),
-        listed(termination_distribution, "termination_type", "games"),
-        listed(time_control_counts, "time_control", "games"),
-        listed(eco_volume_counts, "volume", "games"),
-        listed(top_eco_codes, "eco", "games"),
-        listed(elo_histogram, "bin", "frequency"),
-        listed(elo_diff_histogram, "bin", "frequency"),
-        listed(ply_count_histogram, "bin", "frequency"),
-        listed(white_win_rate_by_eco, "eco", "white_win_rate"),
-        listed(avg_elo_by_eco, "eco", "avg_elo"),
-        box(ply_box_by_termination),
-        box(elo_box_by_termination),
-    ]
-    return functools.reduce(DataFrame.union, sections)

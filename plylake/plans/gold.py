@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plylake.kernels import npz
-from plylake.operators import replay, samples, statistics
+from plylake.operators import replay, report, samples, statistics
 from plylake.sources import files, shards
 from plylake.sources.lake import Lake
+from plylake.sources.scratch import Scratch
 from plylake.sources.tables import empty
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,9 @@ def update_features(lake: Lake, games: DataFrame) -> int:
 
 def publish_report(lake: Lake) -> DataFrame:
     """Publish the dashboard's statistics, all from one state of the feature table."""
-    return lake.publish("reports/dataset", statistics.dataset_report(lake.features.read()))
+    with Scratch(lake.spark, "report") as scratch:
+        counts = scratch.keep_compact(report.dashboard_counts(lake.features.read()))
+        return lake.publish("reports/dataset", report.dataset_report(counts))
 
 
 def publish_samples(lake: Lake, games: DataFrame) -> DataFrame:

@@ -10,19 +10,20 @@ from plylake.queries.inputs import RUN_TIME, raw_files, trial_lake
 from plylake.sources import inbox
 from plylake.sources.scratch import Scratch
 from plylake.sources.site import RecordedSite
-from plylake.sources.tables import load
+from plylake.sources.tables import load, spread
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "leaderboards"))
 
 
 def _recorded_site(spark: SparkSession, data_dir: str) -> RecordedSite:
-    return RecordedSite(
-        load(spark, data_dir, "leaderboards"), load(spark, data_dir, "archive_responses")
-    )
+    return RecordedSite(_snapshots(spark, data_dir), load(spark, data_dir, "archive_responses"))
 
 
 def leaderboard_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rapid players of each leaderboard snapshot, or the fallback list."""
-    snapshots = load(spark, data_dir, "leaderboards")
-    return leaderboards.top_players(snapshots, Selection()).drop("fetched_at")
+    return leaderboards.top_players(_snapshots(spark, data_dir), Selection()).drop("fetched_at")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def archive_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ranked player's months, and whether they are neither stored nor waiting."""
     lake = trial_lake(spark, data_dir)
     waiting = load(spark, data_dir, "bronze_files")
-    return bronze.plan_backfill(lake, lake.leaderboards.read(), waiting, Selection())
+    return bronze.plan_backfill(lake, _snapshots(spark, data_dir), waiting, Selection())
 
 
 def pgn_split_games(spark: SparkSession, data_dir: str) -> DataFrame:

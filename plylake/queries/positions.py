@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plylake.operators import book, openings, replay, samples
+from plylake.operators import book, openings, replay, samples, variations
 from plylake.plans import gold, refresh
 from plylake.queries.inputs import RUN_TIME, games_to_replay, trial_lake
 
@@ -47,7 +47,7 @@ def best_move_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def principal_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of most played moves from every well-known position."""
-    return book.principal_variations(games_to_replay(spark, data_dir))
+    return variations.principal_variations(games_to_replay(spark, data_dir))
 
 
 def frequent_positions_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import tempfile
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +30,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For a while, apply those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -39,7 +58,7 @@ def busy_partitions(spark: SparkSession) -> int:
 
     Left to itself, adaptive execution sizes partitions by their bytes alone and leaves cores idle.
     """
-    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
 def ship_package(spark: SparkSession) -> None:

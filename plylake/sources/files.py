@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plylake.runtime import Batches, extended_schema, map_batches, parallelism
 from plylake.sources import paths
+from plylake.sources.scratch import run_measured
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +102,7 @@ def write_files(files: DataFrame, staging: str) -> DataFrame:
 def write_all_files(files: DataFrame, staging: str) -> None:
     """Write files now, as `write_files` does, and fail if any of them could not be written."""
     written = write_files(files.select("location", "content"), staging)
-    if error := written.agg(F.min("write_error")).first()[0]:
+    if error := run_measured(written, error="min(write_error)")["error"]:
         raise OSError(error)
 
 
@@ -141,4 +142,4 @@ def move_files(listing: DataFrame, folder: str) -> int:
             yield pa.record_batch({"moved": [sum(moved)]})
 
     counts = map_batches(listing.select("name", "location"), move_all, "moved bigint")
-    return counts.agg(F.sum("moved")).first()[0] or 0
+    return run_measured(counts, moved="coalesce(sum(moved), 0)")["moved"]

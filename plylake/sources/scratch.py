@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import functools
 import tempfile
 import uuid
 from typing import Any, Self
@@ -7,20 +8,23 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plylake.runtime import is_local
 from plylake.sources import paths
 
+_FEW_ROWS = 100_000
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="plylake-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="plylake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return paths.qualify(spark, folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return paths.qualify(spark, folder or _local_folder())
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -43,10 +47,11 @@ def write_measured(
     return observation.get
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and cut its lineage with a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def run_measured(frame: DataFrame, **metrics: str) -> dict[str, Any]:
+    """Compute `frame` for what its tasks do, and return the figures of `write_measured`."""
+    frame, observation = _observed(frame, metrics)
+    frame.write.format("noop").mode("append").save()
+    return observation.get
 
 
 class Scratch:
@@ -76,6 +81,11 @@ class Scratch:
         """Compute `frame` once and return it as read from a written table."""
         return self.keep_measured(frame)[0]
 
+    def keep_compact(self, frame: DataFrame) -> DataFrame:
+        """As `keep`. A result that turns out small is read as one partition and needs no shuffles."""
+        kept, figures = self.keep_measured(frame)
+        return kept.coalesce(1) if figures["rows"] <= _FEW_ROWS else kept
+
     def keep_measured(self, frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
         """As `keep`, with the figures of `write_measured`."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"

@@ -19,6 +19,7 @@ from plylake.kernels import encoding, npz
 from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
 from plylake.sources import files, paths
 from plylake.sources.lake import BUCKET, SHARDS, Lake
+from plylake.sources.scratch import run_measured
 
 SHARD_FOLDER = f"{BUCKET}/{SHARDS}/"
 SELFPLAY_PREFIX = "selfplay_"
@@ -245,4 +246,4 @@ def write_scattered(lake: Lake, runs: DataFrame, order: list[str], types: tuple[
         .withColumn("samples", samples.over(Window.partitionBy("file_name")))
         .sortWithinPartitions("file_name", "array", *order, "portion")
     )
-    return map_batches(ordered, write_all, "file_name string").count()
+    return run_measured(map_batches(ordered, write_all, "file_name string"))["rows"]

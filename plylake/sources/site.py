@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plylake import schemas
 from plylake.operators.leaderboards import REQUEST_KEY
 from plylake.operators.relational import first_per_key
-from plylake.runtime import Batches, extended_schema, map_batches
+from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
 
 Answer = tuple[int | None, str | None]
 
@@ -43,9 +43,9 @@ class RecordedSite:
         key = ["account", "year", "month"]
         asked = requests.withColumn("account", F.lower("username"))
         responses = self.responses.withColumn("account", F.lower("username")).drop("username")
-        wanted = responses.join(asked, key, "left_semi")
-        latest = first_per_key(wanted, key, [F.desc("fetched_at"), F.desc("response_id")])
-        return asked.join(latest, key, "left").select(*REQUEST_KEY, "fetched_at", "status", "body")
+        latest = first_per_key(responses, key, [F.desc("fetched_at"), F.desc("response_id")])
+        queue = asked.repartition(busy_partitions(requests.sparkSession), *key)
+        return queue.join(latest, key, "left").select(*REQUEST_KEY, "fetched_at", "status", "body")
 
 
 def http_get(url: str, timeout: float = 15) -> Answer:

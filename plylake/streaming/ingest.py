@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plylake.plans import silver
+from plylake.runtime import default_settings, parallelism
 from plylake.sources import inbox, paths
 from plylake.sources.lake import Lake
 from plylake.streaming.micro_batches import bounded_reader, start
 
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The files that Spark's file source passes over.
@@ -50,5 +52,8 @@ def drain_inbox(lake: Lake, clock: Callable[[], str] = utc_now) -> None:
 
     Those are overlooked files that came alone, and files under a name that the stream has seen.
     """
-    follow_inbox(lake, clock=clock).awaitTermination()
+    # Spark would otherwise look up each of a batch's small files in a task of its own.
+    lookups = {_LOOKUP_TASKS: str(parallelism(lake.spark))}
+    with default_settings(lake.spark, lookups):
+        follow_inbox(lake, clock=clock).awaitTermination()
     silver.ingest_inbox(lake, clock())

@@ -4,13 +4,12 @@ Each takes `every`, an interval such as "1 minute". Without it the job handles w
 and stops.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from plylake.runtime import parallelism
+from plylake.runtime import default_settings, is_local, parallelism
 from plylake.sources import paths
 from plylake.sources.tables import AppendTable, PublishedTable
 
@@ -36,19 +35,6 @@ def appends_to(table: AppendTable) -> DataFrame:
     return bounded_reader(table.spark).schema(table.schema).parquet(table.path)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(
     stream: DataFrame,
     checkpoint: str,
@@ -58,7 +44,11 @@ def start(
     """Pass each batch's new or changed rows to `handle`, which must tolerate a repeated batch."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(parallelism(spark))
+    with default_settings(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
 

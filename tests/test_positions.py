@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from plylake.operators import book, openings, sketches
+from plylake.operators import openings, sketches, variations
 from plylake.queries import positions, selfplay, streams
 from tests import slow_chess
 from tests.support import assert_same_rows, export, pgn, rows, stored, table
@@ -143,7 +143,7 @@ def test_variations_through_cycles_and_transpositions(spark, min_visits, max_pli
     ]
     games = table(spark, "silver_games", [{"full_pgn": text} for text in texts])
     expected = list(_variations(map(slow_chess.replay, texts), min_visits, max_plies))
-    assert_same_rows(book.principal_variations(games, min_visits, max_plies), expected)
+    assert_same_rows(variations.principal_variations(games, min_visits, max_plies), expected)
 
 
 def test_frequent_positions_keep_their_error_bound(spark, medium_dir, outcomes):

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from plylake.functions import boards
 from plylake.kernels import encoding
@@ -145,11 +144,8 @@ def test_random_games_match_the_slow_program(spark):
     expected = {f"{n:04d}": slow_chess.replay(text) for n, text in enumerate(texts)}
     games = games_of(spark, texts, result="1-0").repartition(3)
 
-    positions = replay.game_positions(games).withColumn(
-        "after", boards.board_after(F.col("board"), F.col("uci"))
-    )
-    assert rows(positions) == [
-        (game_id, ply, white, uci, board, [*(p[0] for p in game.plies), game.final.board()][ply + 1])
+    assert rows(replay.game_positions(games)) == [
+        (game_id, ply, white, uci, board)
         for game_id, game in expected.items()
         for ply, (board, white, uci) in enumerate(game.plies)
     ]
@@ -199,7 +195,7 @@ def test_both_state_encodings_describe_the_board(spark):
         assert state == bytes(cell in ones for cell in range(768))
 
 
-def test_the_formula_and_the_table_number_moves_alike(spark):
+def test_the_vocabulary_numbers_all_moves(spark):
     expected = list(slow_chess.move_ids())
     assert rows(samples.action_vocabulary(spark)) == list(enumerate(expected))
     assert encoding.UCI_NAMES.to_pylist() == expected
