@@ -21,7 +21,7 @@ from plylake.runtime import build_session
 from plylake.sources import inbox
 from plylake.sources.lake import Lake
 from plylake.sources.site import HttpSite, RecordedSite, Site
-from plylake.sources.tables import MissingTableError
+from plylake.sources.tables import MissingTableError, from_records
 from plylake.streaming import aggregates, ingest, rewards, window
 
 log = logging.getLogger(__name__)
@@ -133,6 +133,13 @@ def _register(lake: Lake, options: Options) -> DataFrame:
     return registry.register_due_runs(lake, lake.training_runs.read())
 
 
+def _assign(lake: Lake, options: Options) -> DataFrame:
+    """Point an alias at a version by hand, as for a model's first champion or a rollback."""
+    wanted = from_records(lake.spark, [vars(options)], "model string, alias string, version bigint")
+    registry.assign_aliases(lake, wanted)
+    return lake.aliases.read()
+
+
 def _judge(lake: Lake, options: Options) -> DataFrame:
     """Promote the challengers that have won enough arena games."""
     return registry.judge_challengers(lake, options.threshold)
@@ -200,6 +207,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("train-residual", _train_residual, "feed")
     command("generation", _generation, "feed").add_argument("--model", default=MAIN_MODEL)
     command("register", _register)
+    assign = command("assign", _assign)
+    assign.add_argument("alias")
+    assign.add_argument("version", type=int)
+    assign.add_argument("--model", default=MAIN_MODEL)
     command("judge", _judge).add_argument("--threshold", type=float, default=PROMOTION_WIN_RATE)
     command("plan-cleanup", _plan_cleanup)
     stream = command("stream", _stream)

@@ -49,8 +49,8 @@ def game_length_cat(ply_count: Column) -> Column:
 def termination_type(termination: Column) -> Column:
     """The class of a free-text termination; "Other" for null and for unknown wording."""
     text = F.lower(termination)
-    matches = [F.when(F.contains(text, F.lit(phrase)), name) for phrase, name in TERMINATION_CLASSES]
-    return F.coalesce(*matches, F.lit("Other"))
+    found = [F.when(F.contains(text, F.lit(phrase)), name) for phrase, name in TERMINATION_CLASSES]
+    return F.coalesce(*found, F.lit("Other"))
 
 
 def eco_volume(eco: Column) -> Column:
@@ -81,3 +81,8 @@ def outcome_counts() -> list[Column]:
         F.expr(f"count_if(result = '{BLACK_WINS}') AS black_wins"),
         F.expr(f"count_if(result = '{DRAW}') AS draws"),
     ]
+
+
+def white_win_rate() -> Column:
+    """An aggregate over a `result` column. Draws, unfinished games and nulls count as games."""
+    return F.expr(f"count_if(result = '{WHITE_WINS}') / count(*) AS white_win_rate")

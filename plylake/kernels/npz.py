@@ -49,7 +49,7 @@ _FINAL_BLOCK = Segment(0, 0, b"\x03\x00")
 
 def segment(content: bytes | np.ndarray) -> Segment:
     raw = memoryview(content).cast("B")
-    deflater = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS)
+    deflater = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS, memLevel=4)
     deflated = deflater.compress(raw) + deflater.flush(zlib.Z_SYNC_FLUSH)
     return Segment(len(raw), zlib.crc32(raw), deflated)
 

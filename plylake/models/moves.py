@@ -81,7 +81,8 @@ def _pattern_rates(counts: pa.Table) -> np.ndarray:
     taken.flat[counts["pattern"].to_numpy()] = counts["taken"].to_numpy()
     anywhere = {"axis": (0, 3, 4), "keepdims": True}
     prior = taken.sum(**anywhere) / (chances.sum(**anywhere) + _PRIOR_CHANCES)
-    return ((taken + _PRIOR_CHANCES * prior) / (chances + _PRIOR_CHANCES)).astype(np.float32).ravel()
+    rates = (taken + _PRIOR_CHANCES * prior) / (chances + _PRIOR_CHANCES)
+    return rates.astype(np.float32).ravel()
 
 
 def _pattern_policies() -> np.ndarray:

@@ -158,10 +158,10 @@ class DenseNetwork(Network):
                     "layer": [layer] * count,
                     "unit": np.arange(count, dtype=np.int32),
                     "bias": parts[f"{layer}.bias"],
-                    "weights": encoding.as_lists(parts[f"{layer}.weights"].ravel(), [inputs] * count),
+                    "weights": list(parts[f"{layer}.weights"]),
                 }
             )
-            for layer, (count, inputs) in self.LAYERS.items()
+            for layer, (count, _) in self.LAYERS.items()
         )
 
 

@@ -19,7 +19,7 @@ PROBABILITIES = {
 }
 
 _INPUTS = {
-    "lead": "round(least(greatest(white_elo - black_elo, -1200), 1200), -1) / 400",
+    "lead": "round(least(greatest(elo_diff, -1200), 1200), -1) / 400",
     "level": "round(least(white_elo + black_elo, 8000), -2) / 4000 - 1",
     "pace": """CASE WHEN contains(time_control, '/') THEN 3
                     ELSE round(ln(least(greatest(coalesce(
@@ -29,7 +29,7 @@ _INPUTS = {
 
 
 def rated_results(games: DataFrame) -> DataFrame:
-    """The games that the model is about: finished, and with both ratings known."""
+    """The rows of the feature table that the model is about: finished, with both ratings known."""
     rated = games.where("white_elo > 0 AND black_elo > 0")
     return rated.where(features.is_finished(F.col("result")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from plylake.functions import features, fields
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 BASE_RATING = 1500
 RATING_SCALE = 400 / math.log(10)

@@ -10,7 +10,6 @@ import io
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.kernels import encoding
 from plylake.models.network import Network
 from plylake.operators.feed import FeedSettings
 from plylake.runtime import Batches, map_batches
-from plylake.sources import paths
 
 LEARNING_RATE = 0.0001
 
@@ -48,7 +47,7 @@ def best_epoch(history: list[EpochReport]) -> int:
 
 
 def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
-    """Update the rows (weights, mean gradient, mean squared gradient) in place; `step` is from 1."""
+    """Update the rows (weights, mean gradient, its mean square) in place. Steps count from 1."""
     weights, mean, square = state
     mean *= _MEAN_DECAY
     mean += (1 - _MEAN_DECAY) * gradient
@@ -109,12 +108,15 @@ def _run_epoch(
         start.unpersist()
 
 
-@dataclass(frozen=True)
 class Checkpoints:
-    """The checkpoints of one training run, and the file that says how far the run has got."""
+    """The checkpoints of one training run, and the file that says how far the run has got.
 
-    folder: str
-    staging: str
+    Of the checkpoints that this object has saved, it keeps the best and the latest.
+    """
+
+    def __init__(self, folder: str, staging: str):
+        self.folder, self.staging = folder, staging
+        self._saved: dict[int, str] = {}
 
     def uri(self, epoch: int) -> str:
         return f"{self.folder}/checkpoint_{epoch:06d}"
@@ -135,6 +137,15 @@ class Checkpoints:
         paths.write_bytes(location, content.getvalue(), self.staging)
         progress = json.dumps([report._asdict() for report in history]).encode()
         paths.write_bytes(f"{self.folder}/progress.json", progress, self.staging)
+        for epoch in self._saved.keys() - {best_epoch(history)}:
+            system, superseded = paths.resolve(self._saved.pop(epoch))
+            system.delete_file(superseded)
+        self._saved[history[-1].epoch] = location
+
+    def restore_best(self, network: Network) -> Network:
+        """Give `network` the weights of the run's best epoch."""
+        network.vector = self.load(best_epoch(self.history()))[0]
+        return network
 
 
 def fit(
@@ -167,5 +178,5 @@ def fit(
         batches, samples, loss = (blocks[x][0].as_py() for x in ("batches", "samples", "loss_sum"))
         history.append(EpochReport(epoch, batches, samples, loss / batches))
         checkpoints.save(state, history)
-    network.vector = checkpoints.load(best_epoch(history))[0]
+    checkpoints.restore_best(network)
     return history

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plylake.kernels import encoding
 from plylake.runtime import ship_package
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 # The customary worth of each piece, in pawns.
 PIECE_WORTH = {"P": 1, "N": 3, "B": 3, "R": 5, "Q": 9}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.kernels import encoding
-from plylake.operators.relational import top
+from plylake.relational import top
 from plylake.runtime import parallelism, ship_package
 
 

@@ -9,8 +9,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from plylake.functions import fields, payloads
 from plylake.operators.parsing import with_archive_fields
-
-REQUEST_KEY = ["username", "year", "month"]
+from plylake.schemas import REQUEST_KEY
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,8 @@ def top_players(snapshots: DataFrame, selection: Selection) -> DataFrame:
         F.slice(entries, 1, selection.limit),
         lambda entry: payloads.nested_string_member(entry, "username"),
     )
-    lacks_category = members.isNotNull() & ~F.array_contains(F.json_object_keys("payload"), category)
+    categories = F.json_object_keys("payload")
+    lacks_category = members.isNotNull() & ~F.array_contains(categories, category)
     listed = parsed.withColumn("names", F.coalesce(names, F.when(lacks_category, F.array())))
     judged = listed.withColumn(
         "fallback", F.expr("names IS NULL OR exists(names, name -> name IS NULL)")

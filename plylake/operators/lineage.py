@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plylake.operators import arena
 from plylake.operators.registry import VERSION_KEY
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 BASE_ELO = 1500
 

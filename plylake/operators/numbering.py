@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 
 def with_row_number(
-    rows: DataFrame, order: list[Column | str], within: Sequence[str] = ()
+    rows: DataFrame, order: list[Column | str], scratch: Scratch, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add `row_number`, counting from 0 in the unique `order`, separately for each group `within`.
 
     The rows are sorted into ranges and written, which fixes the borders that Spark draws from a
     random sample. A running total over one row per range and group then gives the offsets.
     """
-    ranged = Scratch(rows.sparkSession, "numbering").keep(
+    ranged = scratch.keep(
         rows.orderBy(*within, *order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
@@ -25,4 +25,7 @@ def with_row_number(
     sizes = ranged.groupBy(*key).agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first"))
     through = F.sum("size").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = sizes.select(*key, (through - F.expr("size + first")).alias("_shift"))
+    if not within:
+        # Without groups there is one row per shuffle partition, whatever the size of the table.
+        shifts = F.broadcast(shifts)
     return ranged.join(shifts, key).select(*rows.columns, F.expr("_serial + _shift AS row_number"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plylake.functions import features, pgn
 from plylake.operators import replay
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 OPENING_PLIES = 19
 
@@ -19,8 +19,10 @@ def opening_tree(games: DataFrame, min_games: int = 5, max_depth: int = OPENING_
     standard = games.where(~text.contains("[FEN ") | F.isnull(fen))
     lines = (
         replay.replay(standard, ["result"], ["ucis"], max_plies=max_depth)
-        .selectExpr("result", "ucis", "posexplode(ucis) AS (ply, uci)")
-        .selectExpr("result", "array_join(slice(ucis, 1, ply + 1), ' ') AS line", "ply + 1 AS depth")
+        .selectExpr("result", "concat_ws(' ', ucis) AS opening", "size(ucis) AS plies")
+        .where("plies > 0")
+        .withColumn("depth", F.expr("explode(sequence(1, plies))"))
+        .withColumn("line", F.expr("substring_index(opening, ' ', depth)"))
     )
     counts = lines.groupBy("line", "depth").agg(*features.outcome_counts())
     return counts.where(f"games >= {min_games}")

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plylake.functions import boards, fields, pgn
-from plylake.operators.relational import (
+from plylake.relational import (
     Steps,
     column_steps,
     computed_once,
     first_per_key,
+    not_yet_in,
     stored_keys,
 )
 from plylake.schemas import GAME_COLUMNS
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 GAME_KEY = ["source_file", "game_index"]
 PARSED_COLUMNS = [name for name in GAME_COLUMNS if name != "ingested_at"]
@@ -153,6 +154,11 @@ def with_game_columns(judged: DataFrame) -> DataFrame:
     return _with_result_and_text(with_main_line(_with_tag_columns(judged)))
 
 
+def clean_texts(files: DataFrame) -> DataFrame:
+    """The full_pgn of every game, also of those that would be rejected."""
+    return with_game_columns(judge_games(files)).select(*GAME_KEY, "full_pgn")
+
+
 def parsed_games(files: DataFrame) -> DataFrame:
     """Every accepted game with the game table's columns and its game_index. Copies stay."""
     accepted = judge_games(files).where("reason IS NULL")
@@ -164,6 +170,12 @@ def first_copies(games: DataFrame) -> DataFrame:
     return first_per_key(games, ["game_id"], GAME_KEY)
 
 
+def new_games(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first copy of each parsed game whose id is not stored."""
+    firsts = Scratch(parsed.sparkSession, "parsed").keep(first_copies(parsed))
+    return not_yet_in(firsts, stored, ["game_id"])
+
+
 def ingest_audit(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file, how many games an ingestion would find, reject, skip and append."""
     judged = Scratch(files.sparkSession, "audit").keep(

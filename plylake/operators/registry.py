@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.functions import pointers
+from plylake.layout import BUCKET, MODELS, TRAINER_FOLDER_PREFIX
 from plylake.operators.numbering import with_row_number
-from plylake.operators.relational import first_per_key
 from plylake.operators.tracking import with_best_checkpoint
-from plylake.sources.lake import BUCKET, MODELS, TRAINER_FOLDER_PREFIX
+from plylake.scratch import Scratch
 
 ROLES = ("champion", "challenger")
 ALIAS_KEY = ["model", "alias"]
@@ -77,7 +77,9 @@ def resolve_roles(
     return follow_aliases(roles, versions, models_folder)
 
 
-def due_versions(runs: DataFrame, versions: DataFrame, alias_events: DataFrame) -> DataFrame:
+def due_versions(
+    runs: DataFrame, versions: DataFrame, alias_events: DataFrame, scratch: Scratch
+) -> DataFrame:
     """New registry rows for the finished runs with a checkpoint that are not registered yet.
 
     Numbers continue after the highest that a version or an alias ever had, in order of the runs'
@@ -92,7 +94,7 @@ def due_versions(runs: DataFrame, versions: DataFrame, alias_events: DataFrame)
     )
     used = versions.select(*VERSION_KEY).union(alias_events.select(*VERSION_KEY))
     highest = used.groupBy("model").agg(F.expr("max(version) AS highest"))
-    numbered = with_row_number(due, [F.asc_nulls_last("end_time"), "run_id"], within=["model"])
+    numbered = with_row_number(due, [F.asc_nulls_last("end_time"), "run_id"], scratch, ["model"])
     return numbered.join(highest, "model", "left").select(
         "model",
         F.expr("coalesce(highest, 0) + row_number + 1 AS version"),
@@ -102,11 +104,6 @@ def due_versions(runs: DataFrame, versions: DataFrame, alias_events: DataFrame)
     )
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The row with each model's highest version."""
-    return first_per_key(versions, ["model"], [F.desc("version")])
-
-
 def version_retention(
     versions: DataFrame, alias_events: DataFrame, models_folder: str = MODELS_FOLDER
 ) -> DataFrame:

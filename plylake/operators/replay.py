@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from plylake.functions import boards, features, pgn
 from plylake.kernels import encoding, playback, rules
 from plylake.operators.parsing import with_sections
-from plylake.operators.relational import Steps, column_steps
+from plylake.relational import Steps, column_steps
 from plylake.runtime import Batches, extended_schema, map_batches
 
 PLAYABLE_VARIANTS = ("standard", "from position")

@@ -13,6 +13,7 @@ from plylake.operators.statistics import LENGTH_BINS, QUARTILES, RATING_BINS
 _ALONE = ("eco", "time_control", "white_elo", "black_elo", "elo_diff")
 _PER_ENDING = ("ply_count", "mean_elo")
 
+_OUTCOMES = ["games", "white_wins", "black_wins", "draws"]
 _BOX_FIGURES = [*QUARTILES, "low_whisker", "high_whisker", "outliers"]
 
 
@@ -52,7 +53,7 @@ def dataset_report(counts: DataFrame) -> DataFrame:
     by = {name: counts.where(f"counted_by = '{name}'") for name in _ALONE + _PER_ENDING}
     ratings = counts.where("counted_by IN ('white_elo', 'black_elo')")
     openings = by["eco"].where("eco IS NOT NULL")
-    outcomes = by["eco"].unpivot([], ["games", "white_wins", "black_wins", "draws"], "kind", "games")
+    outcomes = by["eco"].unpivot([], _OUTCOMES, "kind", "games")
     sections = {
         "result_distribution": _games_per(outcomes, F.col("kind")),
         "termination_distribution": _games_per(by["ply_count"], F.col("termination_type")),

@@ -12,6 +12,9 @@ from plylake.kernels import encoding
 from plylake.operators import replay
 from plylake.operators.numbering import with_row_number
 from plylake.runtime import busy_partitions, ship_package
+from plylake.scratch import Scratch
+
+GAMES_PER_CHUNK = 100
 
 
 def action_vocabulary(spark: SparkSession) -> DataFrame:
@@ -52,23 +55,23 @@ def with_state_ones(rows: DataFrame) -> DataFrame:
     return _with_encoded(rows, "state_ones", "array<int>", encoding.set_cells)
 
 
-def with_chunk(games: DataFrame, games_per_chunk: int = 100) -> DataFrame:
-    """Add `chunk`, which numbers consecutive groups of games in order of game_id."""
-    numbered = with_row_number(games, ["game_id"])
-    return numbered.selectExpr("* EXCEPT (row_number)", f"row_number div {games_per_chunk} AS chunk")
+def with_chunk(games: DataFrame, scratch: Scratch, size: int = GAMES_PER_CHUNK) -> DataFrame:
+    """Add `chunk`, which numbers consecutive groups of `size` games in order of game_id."""
+    numbered = with_row_number(games, ["game_id"], scratch)
+    return numbered.selectExpr("* EXCEPT (row_number)", f"row_number div {size} AS chunk")
 
 
-def chunked_sample_runs(games: DataFrame, games_per_chunk: int = 100) -> DataFrame:
+def chunked_runs(games: DataFrame, scratch: Scratch, size: int = GAMES_PER_CHUNK) -> DataFrame:
     """One row per game with its chunk and its samples as arrays: boards, policies and values.
 
     A chunk's games follow each other in one partition. They are shuffled as text, before their
     replay makes them many times larger.
     """
     keep = ["game_id", "year", "month", "score"]
-    chunked = with_chunk(replay.with_score(games).select(*keep, "full_pgn"), games_per_chunk)
-    ordered = chunked.repartitionById(
-        busy_partitions(games.sparkSession), F.expr(f"int(chunk % {1 << 30})")
-    ).sortWithinPartitions("chunk", "game_id")
+    chunked = with_chunk(replay.with_score(games).select(*keep, "full_pgn"), scratch, size)
+    partitions = busy_partitions(games.sparkSession)
+    dealt = chunked.repartitionById(partitions, F.expr(f"int(chunk % {partitions})"))
+    ordered = dealt.sortWithinPartitions("chunk", "game_id")
     played = replay.replay(ordered, [*keep, "chunk"], ["plies", "bad_token", "boards", "policies"])
     first_value = features.seen_by(F.col("score"), F.col("white_starts"))
     return played.withColumn("score", first_value).selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.functions import features, fields
-from plylake.operators.relational import top
+from plylake.relational import top
 
 RATING_BINS = 40
 LENGTH_BINS = 50
@@ -60,12 +60,15 @@ def eco_volume_counts(games: DataFrame) -> DataFrame:
 
 def opening_stats(games: DataFrame) -> DataFrame:
     """Outcomes, White's win rate and the mean rating per opening code. Also takes a stream."""
-    totals = (
+    return (
         games.where("eco IS NOT NULL")
         .groupBy("eco")
-        .agg(*features.outcome_counts(), F.avg(features.avg_elo(*_ratings())).alias("avg_elo"))
+        .agg(
+            *features.outcome_counts(),
+            features.white_win_rate(),
+            F.avg(features.avg_elo(*_ratings())).alias("avg_elo"),
+        )
     )
-    return totals.selectExpr("* EXCEPT (avg_elo)", "white_wins / games AS white_win_rate", "avg_elo")
 
 
 def white_win_rate_by_eco(games: DataFrame) -> DataFrame:
@@ -87,16 +90,15 @@ def top_eco_codes(games: DataFrame, limit: int = TOP_OPENINGS) -> DataFrame:
 
 def opening_win_rates(games: DataFrame) -> DataFrame:
     """White's wins and the mean game length per opening code."""
-    white_wins = f"count_if(result = '{features.WHITE_WINS}')"
     return (
         games.where("eco IS NOT NULL")
         .groupBy("eco")
         .agg(
-            F.expr("count(*) AS games"),
-            F.expr(f"{white_wins} AS white_wins"),
-            F.expr(f"{white_wins} / count(*) AS white_win_rate"),
+            *features.outcome_counts(),
+            features.white_win_rate(),
             F.expr("avg(ply_count) AS avg_plies"),
         )
+        .drop("black_wins", "draws")
     )
 
 
@@ -207,8 +209,7 @@ def rating_advantage_outcomes(games: DataFrame, band: int = 100) -> DataFrame:
             (difference - F.pmod(difference, band)).alias("diff_band"),
             features.game_length_cat(F.col("ply_count")).alias("game_length_cat"),
         )
-        .agg(*features.outcome_counts())
-        .withColumn("white_win_rate", F.expr("white_wins / games"))
+        .agg(*features.outcome_counts(), features.white_win_rate())
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from plylake.functions import payloads
-from plylake.operators.relational import first_per_key, top_per_key
+from plylake.relational import first_per_key, top_per_key
 
 JOB_FIELDS = ("job_id", "status", "entrypoint", "start_time", "end_time")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.operators import replay
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
 
 
 def _games_with_boards(games: DataFrame) -> DataFrame:
@@ -28,15 +28,17 @@ def _games_with_boards(games: DataFrame) -> DataFrame:
     )
 
 
-def _junction_plies(played: DataFrame, least_occurrences: int) -> DataFrame:
+def _junction_plies(played: DataFrame, least_occurrences: int, scratch: Scratch) -> DataFrame:
     """Per game, the plies at which it stands in a junction.
 
-    Hashes are enough here: a collision only adds a junction, which changes no variation.
+    Hashes are enough here: a collision only adds a junction, which changes no variation. The
+    repeated ones are written first, because adaptive execution splits the start position's
+    partition only in a join of two plain shuffles.
     """
     plies = played.selectExpr("game", "posexplode(hashes) AS (ply, hash)")
     repeated = plies.groupBy("hash").count().where(f"count >= {least_occurrences}")
     return (
-        plies.join(repeated, "hash", "left_semi")
+        plies.join(scratch.keep(repeated.select("hash")), "hash", "left_semi")
         .groupBy("game")
         .agg(F.expr("sort_array(collect_list(ply)) AS junctions"))
     )
@@ -113,7 +115,7 @@ def principal_variations(games: DataFrame, min_visits: int = 10, max_plies: int
     spark, longest = games.sparkSession, max_plies + 1
     with Scratch(spark, "walks") as scratch:
         played = scratch.keep(_games_with_boards(games))
-        junctions = _junction_plies(played, least_occurrences=min(2, min_visits))
+        junctions = _junction_plies(played, min(2, min_visits), scratch)
         # `path` has an entry for each move of `line`: the junction it is made from, or null.
         walks = _best_stretches(played, junctions, longest).selectExpr(
             "position",

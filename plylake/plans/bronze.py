@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.functions import fields
+from plylake.layout import INBOX
 from plylake.operators import leaderboards
-from plylake.operators.leaderboards import REQUEST_KEY, Selection
-from plylake.sources import files, inbox, paths
-from plylake.sources.lake import INBOX, Lake
+from plylake.operators.leaderboards import Selection
+from plylake.schemas import REQUEST_KEY
+from plylake.sources import files, inbox
+from plylake.sources.lake import Lake
 from plylake.sources.site import Site
 
 FETCH_REPORT = "reports/fetches"

@@ -6,12 +6,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.models.network import MAIN_MODEL
 from plylake.models.trainer import LEARNING_RATE
 from plylake.operators.feed import FeedSettings
 from plylake.plans import registry, selfplay, training
 from plylake.plans.stages import stage
-from plylake.sources import paths, shards
+from plylake.sources import shards
 from plylake.sources.lake import Lake
 from plylake.sources.tables import from_records
 

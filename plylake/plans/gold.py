@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from plylake.kernels import npz
 from plylake.operators import replay, report, samples, statistics
+from plylake.operators.samples import GAMES_PER_CHUNK
+from plylake.scratch import Scratch
 from plylake.sources import files, shards
 from plylake.sources.lake import Lake
-from plylake.sources.scratch import Scratch
 from plylake.sources.tables import empty
 
 log = logging.getLogger(__name__)
@@ -81,7 +82,7 @@ def _retire_other_chunks(lake: Lake, index: DataFrame) -> int:
     return files.move_files(chunks.join(current, "name", "left_anti"), lake.retired_shards)
 
 
-def rebuild_shards(lake: Lake, run_id: str, games_per_chunk: int = 100) -> DataFrame:
+def rebuild_shards(lake: Lake, run_id: str, games_per_chunk: int = GAMES_PER_CHUNK) -> DataFrame:
     """Write all games' samples as `<run_id>_chunk_<n>.npz`, then retire earlier runs' chunks.
 
     Returns the published index: each game with its chunk, file_name and number of samples
@@ -92,10 +93,10 @@ def rebuild_shards(lake: Lake, run_id: str, games_per_chunk: int = 100) -> DataF
     if games.isEmpty():
         log.warning("The game table is empty; the shards stay as they are.")
         return empty(lake.spark, _SHARD_INDEX_SCHEMA)
-    runs = samples.chunked_sample_runs(games, games_per_chunk).withColumn(
-        "file_name", F.concat(F.lit(f"{run_id}_chunk_"), F.expr("string(chunk)"), F.lit(".npz"))
-    )
-    index = lake.publish(SHARD_INDEX, shards.write_adjacent(lake, runs, npz.GAME_TYPES))
+    name = F.format_string("%s_chunk_%d.npz", F.lit(run_id), "chunk")
+    with Scratch(lake.spark, "chunks") as scratch:
+        runs = samples.chunked_runs(games, scratch, games_per_chunk).withColumn("file_name", name)
+        index = lake.publish(SHARD_INDEX, shards.write_adjacent(lake, runs, npz.GAME_TYPES))
     lake.report_problems("replay_failures", replay.failures(index))
     log.info("Retired %d chunk files.", _retire_other_chunks(lake, index))
     return index

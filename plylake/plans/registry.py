@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plylake.functions import pointers
 from plylake.operators import arena, registry
+from plylake.scratch import Scratch
 from plylake.sources.lake import Lake
 
 REGISTRATIONS = "reports/registrations"
@@ -43,8 +44,9 @@ def register_due_runs(lake: Lake, runs: DataFrame) -> DataFrame:
     table = lake.table(REGISTRATIONS)
     if table.marks().get("pending"):
         _apply_registrations(lake)
-    due = registry.due_versions(runs, lake.model_versions.read(), lake.alias_events.read())
-    table.replace(due, pending=True)
+    with Scratch(lake.spark, "registrations") as scratch:
+        known = lake.model_versions.read(), lake.alias_events.read()
+        table.replace(registry.due_versions(runs, *known, scratch), pending=True)
     new = _apply_registrations(lake)
 
     challengers = lake.aliases.read().where("alias = 'challenger'")
@@ -74,8 +76,8 @@ def judge_challengers(
     verdicts = lake.publish("reports/arena", verdicts)
     unpaired = verdicts.where("champion IS NULL OR challenger IS NULL")
     lake.report_problems("models_without_pairing", unpaired.select("model", *registry.ROLES))
-    promoted = verdicts.where("promoted")
-    assign_aliases(lake, promoted.selectExpr("model", "'champion' AS alias", "challenger AS version"))
+    promoted = verdicts.where("promoted").selectExpr("model", "challenger AS version")
+    assign_aliases(lake, promoted.withColumn("alias", F.lit("champion")))
     return verdicts
 
 

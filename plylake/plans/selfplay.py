@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plylake.kernels import npz
+from plylake.layout import SELFPLAY_PREFIX
 from plylake.operators import selfplay
+from plylake.scratch import Scratch
 from plylake.sources import shards
 from plylake.sources.lake import Lake
-from plylake.sources.scratch import Scratch
 
 SELFPLAY_INDEX = "gold/selfplay_index"
 
@@ -21,7 +22,7 @@ def export_selfplay(lake: Lake) -> DataFrame:
     index = lake.table(SELFPLAY_INDEX)
     rewards = selfplay.trajectory_rewards(lake.selfplay_positions.read(), lake.engine_games.read())
     # A slash in a batch's name must not lead out of the shard folder.
-    name = F.expr(f"'{shards.SELFPLAY_PREFIX}' || replace(batch, '/', '%2F') || '.npz'")
+    name = F.expr(f"'{SELFPLAY_PREFIX}' || replace(batch, '/', '%2F') || '.npz'")
     named = rewards.where("batch IS NOT NULL").withColumn("file_name", name)
     with Scratch(lake.spark, "selfplay") as scratch:
         runs = scratch.keep(selfplay.sample_runs(named))

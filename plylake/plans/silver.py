@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plylake.operators import parsing
-from plylake.operators.relational import stored_keys
+from plylake.relational import stored_keys
+from plylake.scratch import Scratch
 from plylake.sources import files, inbox
 from plylake.sources.lake import Lake
-from plylake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,9 @@ def store_games(lake: Lake, claimed: inbox.Claim, run_time: str, scratch: Scratc
     return replace(report, appended=lake.games.append(rows))
 
 
-def ingest_files(lake: Lake, listing: DataFrame, run_time: str, archive: bool = True) -> IngestReport:
+def ingest_files(
+    lake: Lake, listing: DataFrame, run_time: str, archive: bool = True
+) -> IngestReport:
     """Store the games of the listed inbox files and then, if `archive`, move the files away."""
     with Scratch(lake.spark, "ingest") as scratch:
         claimed = inbox.claim(listing, scratch)

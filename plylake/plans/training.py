@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plylake import schemas
 from plylake.functions import pointers
+from plylake.layout import TRAINER_FOLDER_PREFIX
 from plylake.models import trainer
 from plylake.models.network import MAIN_MODEL, DenseNetwork, load_networks
 from plylake.models.residual import ResidualNetwork
@@ -16,9 +17,9 @@ from plylake.models.trainer import LEARNING_RATE, Checkpoints, EpochReport
 from plylake.operators import feed
 from plylake.operators.feed import FeedSettings
 from plylake.plans import registry
+from plylake.scratch import Scratch
 from plylake.sources import shards
-from plylake.sources.lake import TRAINER_FOLDER_PREFIX, Lake
-from plylake.sources.scratch import Scratch
+from plylake.sources.lake import Lake
 from plylake.sources.tables import from_records
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,12 @@ def _champion_or_random(lake: Lake, model: str, seed: int) -> DenseNetwork:
     return networks.get("champion") or DenseNetwork(seed)
 
 
+def _store_weights(lake: Lake, network: DenseNetwork, checkpoint_uri: str) -> None:
+    key = pointers.weights_path(F.lit(checkpoint_uri)).alias("weights_path")
+    units = lake.spark.createDataFrame(network.to_units()).select(key, "*")
+    lake.model_weights.append_new(units.coalesce(1), ["weights_path", "layer", "unit"])
+
+
 def train_challenger(
     lake: Lake,
     available: DataFrame,
@@ -81,10 +88,8 @@ def train_challenger(
     batches = publish_feed(lake, available, settings)
     history = trainer.fit(network, batches, settings, checkpoints, learning_rate)
 
-    kept = pointers.weights_path(F.lit(checkpoints.uri(trainer.best_epoch(history))))
-    units = lake.spark.createDataFrame(network.to_units()).select(kept.alias("weights_path"), "*")
-    lake.model_weights.append_new(units.coalesce(1), ["weights_path", "layer", "unit"])
-
+    best = trainer.best_epoch(history)
+    _store_weights(lake, network, checkpoints.uri(best))
     parameters = asdict(settings) | {"learning_rate": learning_rate}
     record = {
         "run_id": run_id,
@@ -96,11 +101,9 @@ def train_challenger(
         "end_time": datetime.now(UTC),
         "params": {name: str(value) for name, value in parameters.items()},
         "metrics": {"final_loss": history[-1].loss},
-        "epochs": [
-            {"epoch": epoch, "loss": loss, "checkpoint_uri": checkpoints.uri(epoch)}
-            for epoch, _, _, loss in history
-        ],
+        "epochs": [{"epoch": report.epoch, "loss": report.loss} for report in history],
     }
+    record["epochs"][best]["checkpoint_uri"] = checkpoints.uri(best)
     run = from_records(lake.spark, [record], schemas.TABLES["training_runs"])
     lake.training_runs.append_new(run, ["run_id"])
     registry.register_due_runs(lake, run)

@@ -7,8 +7,8 @@ from plylake.operators.leaderboards import Selection
 from plylake.plans import bronze, refresh, silver
 from plylake.queries import inputs
 from plylake.queries.inputs import RUN_TIME, raw_files, trial_lake
+from plylake.scratch import Scratch
 from plylake.sources import inbox
-from plylake.sources.scratch import Scratch
 from plylake.sources.site import RecordedSite
 from plylake.sources.tables import load, spread
 
@@ -57,6 +57,11 @@ def pgn_main_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.main_lines(raw_files(spark, data_dir))
 
 
+def pgn_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw game rewritten as PGN with only its tags, its numbered main line and its result."""
+    return parsing.clean_texts(raw_files(spark, data_dir))
+
+
 def parsed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted raw game in typed columns, before copies are removed."""
     return parsing.parsed_games(raw_files(spark, data_dir)).drop("full_pgn")
@@ -74,6 +79,12 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.ingest_audit(raw_files(spark, data_dir), inputs.games(spark, data_dir))
 
 
+def new_games_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that an ingestion would append, found without an inbox or a game table to write."""
+    parsed = parsing.parsed_games(raw_files(spark, data_dir)).drop("full_pgn")
+    return parsing.new_games(parsed, inputs.games(spark, data_dir)).drop("game_index")
+
+
 def opening_win_rate_from_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often White wins in each opening, straight from the raw files."""
     games = parsing.first_copies(parsing.parsed_games(raw_files(spark, data_dir)))

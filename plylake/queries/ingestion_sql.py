@@ -20,8 +20,9 @@ lines AS (
     FROM starts WINDOW file AS (PARTITION BY source_file ORDER BY number)
 ), raw_games AS (
     SELECT source_file, game_index, count_if(is_tag)::INTEGER AS tag_lines,
-           regexp_replace(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT is_tag), ''),
-                          '^[\s\v]+|[\s\v]+$', '', 'g') AS movetext
+           regexp_replace(
+               coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT is_tag), ''),
+               '^[\s\v]+|[\s\v]+$', '', 'g') AS movetext
     FROM game_lines GROUP BY source_file, game_index
 ), tags AS (
     SELECT source_file, game_index, regexp_extract(line, '\w+') AS tag,
@@ -128,7 +129,8 @@ WITH {TOP_PLAYERS}, answers AS (
 )
 SELECT username, year, month, outcome,
        CASE WHEN outcome = 'saved' THEN printf('bronze/raw_pgn/%s_%d_%02d_%s.pgn', username, year,
-           month, strftime(make_timestamp(epoch_us(fetched_at)), '%Y%m%d%H%M%S')) END AS source_file,
+           month, strftime(make_timestamp(epoch_us(fetched_at)), '%Y%m%d%H%M%S'))
+       END AS source_file,
        CASE WHEN outcome = 'saved' THEN strlen(body) END AS size_bytes,
        CASE WHEN outcome = 'saved' THEN sha256(body) END AS sha256
 FROM outcomes"""
@@ -152,10 +154,32 @@ PGN_TAGS = f"WITH {RAW_GAMES} SELECT * FROM tags"
 PGN_MAIN_LINE = f"""
 WITH {RAW_GAMES} SELECT source_file, game_index, moves, ply_count, end_token FROM main_lines"""
 
+PGN_CLEAN = rf"""
+WITH {RAW_GAMES}, headers AS (
+    SELECT source_file, game_index,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_tag), '') AS header
+    FROM game_lines GROUP BY ALL
+), starts_at AS (
+    SELECT *, regexp_extract(tag['FEN'], '^\S+ ([wb]) [-KQkq]+ \S+ \d+ (\d+)$',
+                             ['side', 'number']) AS fen,
+           coalesce(2 * try_cast(fen['number'] AS INTEGER) + (fen['side'] = 'b')::INTEGER, 2) - 1
+               AS shift
+    FROM judged
+)
+SELECT source_file, game_index, header || repeat(chr(10), 2) || array_to_string(list_append(
+           list_transform(regexp_extract_all(moves, '[^ ]+'), lambda move, n: concat(
+               (shift + n) // 2 || CASE WHEN (shift + n) % 2 = 0 THEN '. '
+                                        WHEN n = 1 THEN '... ' END,
+               move)),
+           CASE WHEN tag['Result'] IN ('1-0', '0-1', '1/2-1/2', '*') THEN tag['Result']
+                ELSE coalesce(end_token, '*') END), ' ') AS full_pgn
+FROM starts_at JOIN headers USING (source_file, game_index)"""
+
 PARSED_GAMES = f"WITH {RAW_GAMES} SELECT * FROM parsed"
 
 QUARANTINE_BAD_INPUT = f"""
-WITH {RAW_GAMES} SELECT source_file, game_index, reason, link FROM judged WHERE reason IS NOT NULL"""
+WITH {RAW_GAMES}
+SELECT source_file, game_index, reason, link FROM judged WHERE reason IS NOT NULL"""
 
 INGEST_AUDIT = f"""
 WITH {RAW_GAMES}, fates AS (
@@ -193,7 +217,6 @@ WITH {RAW_GAMES}, candidates AS (
 SELECT game_id, source_file, ply_count, ingested_at FROM candidates
 QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY run, source_file, game_index) = 1"""
 
-# What an ingestion appends, without the freely laid out full_pgn and the run's time stamp.
-NEW_GAMES = f"""
+NEW_GAMES_ANTI_JOIN = f"""
 WITH {RAW_GAMES}
 SELECT * EXCLUDE (game_index) FROM first_copies ANTI JOIN silver_games USING (game_id)"""

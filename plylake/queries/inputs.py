@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plylake.layout import BUCKET
+from plylake.scratch import new_folder
 from plylake.sources import shards
-from plylake.sources.lake import BUCKET, Lake
-from plylake.sources.scratch import new_folder
+from plylake.sources.lake import Lake
 from plylake.sources.tables import load, spread
 
 # The time at which trial runs take place. A fixed one makes their results repeatable.

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plylake.models import moves, outcome, strength, value
 from plylake.models.holdout import split_games
 from plylake.operators import replay
+from plylake.operators.statistics import game_features
 from plylake.queries.inputs import games, games_to_replay
-from plylake.sources.scratch import new_folder
+from plylake.scratch import new_folder
 
 
 def player_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def player_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chances of each result in every held-out game."""
-    training, held_out = split_games(outcome.rated_results(games(spark, data_dir)))
+    training, held_out = split_games(outcome.rated_results(game_features(games(spark, data_dir))))
     path = new_folder(spark, "outcome-model")
     outcome.fit(training, path)
     predicted = outcome.predict(held_out, path)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plylake.operators import book, openings, replay, samples, variations
 from plylake.plans import gold, refresh
-from plylake.queries.inputs import RUN_TIME, games_to_replay, trial_lake
+from plylake.queries.inputs import RUN_TIME, games, games_to_replay, trial_lake
+from plylake.scratch import Scratch
 
 
 def game_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +15,8 @@ def game_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the games that cannot be replayed to their end; each with the move at fault."""
-    games = games_to_replay(spark, data_dir)
-    return gold.publish_replay_rejects(trial_lake(spark), games).drop("full_pgn")
+    rejects = gold.publish_replay_rejects(trial_lake(spark), games_to_replay(spark, data_dir))
+    return rejects.drop("full_pgn")
 
 
 def final_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,13 @@ def final_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one training sample per ply; each with its set cells, move id and outcome."""
     written = gold.publish_samples(trial_lake(spark), games_to_replay(spark, data_dir))
-    return samples.with_state_ones(written).select("game_id", "ply", "state_ones", "policy", "value")
+    encoded = samples.with_state_ones(written)
+    return encoded.select("game_id", "ply", "state_ones", "policy", "value")
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunk of 100 games in which each game's samples lie."""
+    return samples.with_chunk(games(spark, data_dir).select("game_id"), Scratch(spark, "chunks"))
 
 
 def gold_tensors(spark: SparkSession, data_dir: str) -> DataFrame:

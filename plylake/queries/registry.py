@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plylake.operators import arena, lineage
-from plylake.operators.registry import resolve_roles
-from plylake.plans import registry
+from plylake.operators import arena, lineage, registry
+from plylake.plans.registry import judge_challengers, plan_cleanup, register_due_runs
 from plylake.queries.inputs import trial_lake
 from plylake.sources.tables import load
 
@@ -13,16 +12,21 @@ def _versions_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return load(spark, data_dir, "model_versions"), load(spark, data_dir, "alias_events")
 
 
+def current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alias that is assigned now, with the write that assigned it."""
+    return registry.current_aliases(load(spark, data_dir, "alias_events"))
+
+
 def resolve_model_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's champion and challenger with their run, checkpoint and weights."""
     versions, events = _versions_and_events(spark, data_dir)
-    return resolve_roles(events, versions)
+    return registry.resolve_roles(events, versions)
 
 
 def register_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the finished runs and move the challenger aliases; the new versions."""
     lake = trial_lake(spark, data_dir)
-    return registry.register_due_runs(lake, lake.training_runs.read())
+    return register_due_runs(lake, lake.training_runs.read())
 
 
 def match_tally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +36,13 @@ def match_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arena_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote each challenger that wins 55 percent of its arena games; the verdicts."""
-    return registry.judge_challengers(trial_lake(spark, data_dir))
+    return judge_challengers(trial_lake(spark, data_dir))
 
 
 def registry_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model versions and checkpoint folders to keep, and which to delete."""
     lake = trial_lake(spark, data_dir)
-    return registry.plan_cleanup(lake, lake.store_objects.read())
+    return plan_cleanup(lake, lake.store_objects.read())
 
 
 def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

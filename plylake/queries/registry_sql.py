@@ -19,16 +19,22 @@ latest AS (
     LEFT JOIN latest USING (model, alias) LEFT JOIN model_versions USING (model, version)
 )"""
 
+CURRENT_ALIASES = f"""
+WITH {_ROLES}
+SELECT model, alias, version, seq, make_timestamp(epoch_us(set_at)) AS set_at
+FROM latest WHERE version IS NOT NULL"""
+
 RESOLVE_MODEL_ALIAS = f"WITH {_ROLES} SELECT * EXCLUDE (pointer) FROM roles"
 
 REGISTER_CHALLENGER = f"""
 WITH highest AS (
     SELECT model, max(version) AS highest
-    FROM (SELECT model, version FROM model_versions UNION ALL SELECT model, version FROM alias_events)
+    FROM (SELECT model, version FROM model_versions
+          UNION ALL SELECT model, version FROM alias_events)
     GROUP BY model
 ), due AS (
-    SELECT model, coalesce(highest, 0)
-               + row_number() OVER (PARTITION BY model ORDER BY end_time NULLS LAST, run_id) AS version,
+    SELECT model, coalesce(highest, 0) + row_number()
+               OVER (PARTITION BY model ORDER BY end_time NULLS LAST, run_id) AS version,
            run_id, checkpoint_uri
     FROM training_runs JOIN ({BEST_CHECKPOINT}) USING (run_id) LEFT JOIN highest USING (model)
     ANTI JOIN model_versions USING (run_id)
@@ -92,7 +98,8 @@ parents AS (
           FROM model_versions v)
 ), links AS (
     SELECT p.*, coalesce(games, 0) AS games,
-           coalesce(400 * log10((wins + draws / 2 + 0.5) / (losses + draws / 2 + 0.5)), 0) AS elo_gain
+           coalesce(400 * log10((wins + draws / 2 + 0.5) / (losses + draws / 2 + 0.5)), 0)
+               AS elo_gain
     FROM parents p LEFT JOIN ({MATCH_TALLY}) t
       ON t.model = p.model AND challenger = version AND champion = parent_version
 ), walks AS (

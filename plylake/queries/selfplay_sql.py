@@ -18,7 +18,8 @@ _REWARDS = f"""
 {VOCABULARY}, rewards AS (
     SELECT DISTINCT game_id, ply, board, white_to_move, policy, batch,
            CASE result WHEN '1-0' THEN 1 WHEN '0-1' THEN -1 ELSE 0 END AS score,
-           score::FLOAT AS reward, (CASE WHEN white_to_move THEN score ELSE -score END)::FLOAT AS value
+           score::FLOAT AS reward,
+           (CASE WHEN white_to_move THEN score ELSE -score END)::FLOAT AS value
     FROM selfplay_positions JOIN vocabulary USING (uci) JOIN engine_games USING (game_id)
     WHERE kind = 'selfplay'
 )"""
@@ -36,8 +37,8 @@ SELFPLAY_EXPORT = f"""
 WITH {_REWARDS}, placed AS (
     SELECT *, row_number() OVER (PARTITION BY batch ORDER BY game_id, ply) AS place,
            list_sum(list_transform(range(64), lambda square:
-               64 * (list_position(string_split('PNBRQKpnbrqk', ''), board[square + 1]) - 1) + square
-           )) AS cells
+               64 * (list_position(string_split('PNBRQKpnbrqk', ''), board[square + 1]) - 1)
+               + square)) AS cells
     FROM rewards WHERE batch IS NOT NULL
 )
 SELECT 'selfplay_' || batch || '.npz' AS file_name, count(DISTINCT game_id) AS games,

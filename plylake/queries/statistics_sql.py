@@ -51,7 +51,8 @@ ELO_DIFF_HISTOGRAM = _HISTOGRAM.format(value="white_elo - black_elo", bins=40)
 PLY_COUNT_HISTOGRAM = _HISTOGRAM.format(value="ply_count", bins=50)
 
 TIME_CONTROL_COUNTS = """
-SELECT time_control, count(*) AS games FROM silver_games WHERE time_control IS NOT NULL GROUP BY ALL"""
+SELECT time_control, count(*) AS games
+FROM silver_games WHERE time_control IS NOT NULL GROUP BY ALL"""
 
 ECO_VOLUME_COUNTS = """
 SELECT eco[1] AS volume, count(*) AS games FROM silver_games WHERE eco != '' GROUP BY ALL"""
@@ -73,7 +74,8 @@ _BOX = """
 SELECT termination_type, count(*) AS games, q1, median, q3,
        min(x) FILTER (inside) AS low_whisker, max(x) FILTER (inside) AS high_whisker,
        count(*) FILTER (NOT inside) AS outliers
-FROM (SELECT *, quantile_cont(x, 0.25) OVER ending AS q1, quantile_cont(x, 0.5) OVER ending AS median,
+FROM (SELECT *, quantile_cont(x, 0.25) OVER ending AS q1,
+             quantile_cont(x, 0.5) OVER ending AS median,
              quantile_cont(x, 0.75) OVER ending AS q3,
              x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
       FROM (SELECT {type} AS termination_type, ({value})::DOUBLE AS x FROM silver_games)
@@ -136,7 +138,8 @@ WITH appearances AS (
     FROM silver_games
 ), months AS (
     SELECT player, year, month, count(*) AS games, count(*) FILTER (result = '1-0') AS wins,
-           count(*) FILTER (result = '0-1') AS losses, count(*) FILTER (result = '1/2-1/2') AS draws,
+           count(*) FILTER (result = '0-1') AS losses,
+           count(*) FILTER (result = '1/2-1/2') AS draws,
            avg(elo) FILTER (elo > 0) AS avg_elo
     FROM appearances WHERE player NOT IN ('?', '') GROUP BY ALL
 )

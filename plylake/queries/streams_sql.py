@@ -1,6 +1,6 @@
 """The final state of the streaming jobs in DuckDB's SQL."""
 
-from plylake.queries.registry_sql import PAIRING_TALLIES
+from plylake.queries.registry_sql import CURRENT_ALIASES, PAIRING_TALLIES
 from plylake.queries.selfplay_sql import TRAJECTORY_REWARDS
 from plylake.queries.statistics_sql import OPENING_STATS
 
@@ -18,6 +18,4 @@ SELECT kind, date_trunc('hour', make_timestamp(epoch_us(finished_at))) AS hour_s
        count(*) FILTER (result = '1/2-1/2') AS drawn, games - decisive - drawn AS unfinished
 FROM (SELECT DISTINCT * FROM engine_games) GROUP BY kind, hour_start"""
 
-CURRENT_ALIASES_STREAM = """
-SELECT model, alias, version, seq, make_timestamp(epoch_us(set_at)) AS set_at FROM alias_events
-QUALIFY row_number() OVER (PARTITION BY model, alias ORDER BY seq DESC) = 1 AND version IS NOT NULL"""
+CURRENT_ALIASES_STREAM = CURRENT_ALIASES

@@ -43,8 +43,8 @@ def replay_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish five epochs of mini-batches for four workers; each with the sums of its labels."""
-    batches = training.publish_feed(trial_lake(spark), listed_shards(spark, data_dir), FeedSettings())
-    return batches.selectExpr(
+    lake, available = trial_lake(spark), listed_shards(spark, data_dir)
+    return training.publish_feed(lake, available, FeedSettings()).selectExpr(
         "epoch",
         "path",
         "batch_index",

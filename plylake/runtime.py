@@ -18,7 +18,9 @@ Batches = Iterator[pa.RecordBatch]
 _contexts_with_package = weakref.WeakSet()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs. Without `master`, spark-submit's choice stands."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -89,5 +91,5 @@ def map_batches(
 
 
 def extended_schema(frame: DataFrame, keep: list[str], added: str) -> StructType:
-    """The schema of the columns `keep` of `frame`, followed by the columns that `added` declares."""
+    """The schema of the columns `keep` of `frame`, followed by those that `added` declares."""
     return StructType([frame.schema[name] for name in keep] + StructType.fromDDL(added).fields)

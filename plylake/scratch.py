@@ -8,8 +8,8 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.runtime import is_local
-from plylake.sources import paths
 
 _FEW_ROWS = 100_000
 
@@ -82,7 +82,7 @@ class Scratch:
         return self.keep_measured(frame)[0]
 
     def keep_compact(self, frame: DataFrame) -> DataFrame:
-        """As `keep`. A result that turns out small is read as one partition and needs no shuffles."""
+        """As `keep`. A result that proves small is read as one partition, which spares shuffles."""
         kept, figures = self.keep_measured(frame)
         return kept.coalesce(1) if figures["rows"] <= _FEW_ROWS else kept
 

@@ -14,9 +14,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.runtime import Batches, extended_schema, map_batches, parallelism
-from plylake.sources import paths
-from plylake.sources.scratch import run_measured
+from plylake.scratch import run_measured
 
 log = logging.getLogger(__name__)
 

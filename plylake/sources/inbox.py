@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.functions import pgn
+from plylake.layout import INBOX
 from plylake.runtime import Batches, map_batches
-from plylake.sources import files, paths
-from plylake.sources.lake import INBOX, Lake
-from plylake.sources.scratch import Scratch
+from plylake.scratch import Scratch
+from plylake.sources import files
+from plylake.sources.lake import Lake
 
 PIECE_BYTES = 16 << 20
 

@@ -4,20 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plylake import schemas
-from plylake.sources import paths
+from plylake import paths, schemas
+from plylake.layout import ARCHIVE, INBOX, MODELS, SHARDS
 from plylake.sources.tables import AppendTable, PublishedTable, exported_path
 
 log = logging.getLogger(__name__)
 
-# Names in the object store, as listings and checkpoint addresses spell them.
-BUCKET = "game-lake"
-INBOX = "bronze/raw_pgn"
-ARCHIVE = "bronze/archive_pgn"
-SHARDS = "gold/tensors"
-MODELS = "models"
-TRAINER_FOLDER_PREFIX = "TorchTrainer_"
-
 
 class Lake:
     """The folders and tables below `root`.

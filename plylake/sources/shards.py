@@ -15,14 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plylake import paths
 from plylake.kernels import encoding, npz
+from plylake.layout import BUCKET, SELFPLAY_PREFIX, SHARDS
 from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
-from plylake.sources import files, paths
-from plylake.sources.lake import BUCKET, SHARDS, Lake
-from plylake.sources.scratch import run_measured
+from plylake.scratch import run_measured
+from plylake.sources import files
+from plylake.sources.lake import Lake
 
 SHARD_FOLDER = f"{BUCKET}/{SHARDS}/"
-SELFPLAY_PREFIX = "selfplay_"
 CHECKSUMS = ("samples", "state_checksum", "policy_checksum", "value_sum")
 
 _RUN_ARRAYS = ["boards", "policies", "values"]
@@ -69,7 +70,7 @@ def deliver(lake: Lake, shards: DataFrame) -> None:
 
 
 def _sources(shards: DataFrame) -> DataFrame:
-    return shards.select("path", *(name for name in ("content", "location") if name in shards.columns))
+    return shards.select([x for x in ("path", "content", "location") if x in shards.columns])
 
 
 def _open_each(batch: pa.RecordBatch) -> Iterator[tuple[str, npz.Shard]]:

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake import schemas
-from plylake.operators.leaderboards import REQUEST_KEY
-from plylake.operators.relational import first_per_key
+from plylake.relational import first_per_key
 from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
+from plylake.schemas import REQUEST_KEY
 
 Answer = tuple[int | None, str | None]
 
+_ANSWER = pa.schema(
+    {"fetched_at": pa.timestamp("us", "UTC"), "status": pa.int32(), "body": pa.string()}
+)
+
 
 class Site(Protocol):
     def snapshots(self) -> DataFrame:
@@ -80,15 +84,17 @@ class HttpSite:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         get, archive_url = self.get, self.archive_url
-        answer = {"fetched_at": pa.timestamp("us", "UTC"), "status": pa.int32(), "body": pa.string()}
+
+        def answered(request: dict) -> dict:
+            account = quote(request["username"], safe="")
+            status, body = get(archive_url.format_map(request | {"username": account}))
+            return request | {"fetched_at": datetime.now(UTC), "status": status, "body": body}
 
         def fetch_all(batches: Batches) -> Batches:
             for batch in batches:
-                schema = pa.schema([*batch.schema, *answer.items()])
-                for row in batch.to_pylist():
-                    url = archive_url.format_map(row | {"username": quote(row["username"], safe="")})
-                    row["status"], row["body"] = get(url)
-                    yield pa.RecordBatch.from_pylist([row | {"fetched_at": datetime.now(UTC)}], schema)
+                schema = pa.unify_schemas([batch.schema, _ANSWER])
+                for request in batch.to_pylist():
+                    yield pa.RecordBatch.from_pylist([answered(request)], schema)
 
         added = "fetched_at timestamp, status int, body string"
         queue = requests.select(*REQUEST_KEY).repartition(self.connections)

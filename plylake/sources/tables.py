@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plylake import schemas
-from plylake.operators.relational import first_per_key, not_yet_in
+from plylake import paths, schemas
+from plylake.relational import first_per_key, not_yet_in
 from plylake.runtime import parallelism
-from plylake.sources import paths
-from plylake.sources.scratch import write_measured
+from plylake.scratch import write_measured
 
 _SPREAD_BYTES_PER_CORE = 128 << 20
 

@@ -16,7 +16,8 @@ def opening_stats(lake: Lake) -> PublishedTable:
 
 def follow_opening_stats(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the outcomes and the mean rating of each opening current as games are appended."""
-    return keep_current(opening_stats(lake), statistics.opening_stats(appends_to(lake.games)), every)
+    totals = statistics.opening_stats(appends_to(lake.games))
+    return keep_current(opening_stats(lake), totals, every)
 
 
 def position_book(lake: Lake) -> PublishedTable:
@@ -63,6 +64,6 @@ def follow_game_rates(lake: Lake, every: str | None = None) -> StreamingQuery:
 
 
 def follow_aliases(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the alias table current. The state remembers removals, so old events cannot undo them."""
+    """Keep the alias table current. The state remembers removals, so no old event undoes one."""
     latest = registry.latest_assignments(appends_to(lake.alias_events))
     return keep_current(lake.aliases, latest, every)

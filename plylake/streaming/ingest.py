@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plylake import paths
 from plylake.plans import silver
 from plylake.runtime import default_settings, parallelism
-from plylake.sources import inbox, paths
+from plylake.sources import inbox
 from plylake.sources.lake import Lake
 from plylake.streaming.micro_batches import bounded_reader, start
 

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from plylake import paths
 from plylake.runtime import default_settings, is_local, parallelism
-from plylake.sources import paths
 from plylake.sources.tables import AppendTable, PublishedTable
 
 _BYTES_PER_CORE = 64 << 20
@@ -30,9 +30,15 @@ def bounded_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def appends_to(table: AppendTable) -> DataFrame:
-    """The rows that are appended to `table`, as a stream."""
+    """The rows that `table` has and those that will be appended to it, as a stream."""
     paths.make_folder(table.path)
-    return bounded_reader(table.spark).schema(table.schema).parquet(table.path)
+    reader = bounded_reader(table.spark).schema(table.schema)
+    stream = reader.parquet(table.path)
+    if table.base and paths.exists(table.base):
+        # A file stream takes a single file only by way of a pattern.
+        folder, _, name = table.base.rpartition("/")
+        stream = stream.union(reader.parquet(f"{folder}/{{{name}}}"))
+    return stream
 
 
 def start(

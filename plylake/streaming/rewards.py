@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plylake import schemas
 from plylake.operators import selfplay
-from plylake.operators.relational import not_yet_in
 from plylake.operators.selfplay import PLY_KEY
+from plylake.relational import not_yet_in
+from plylake.scratch import Scratch
 from plylake.sources.lake import Lake
-from plylake.sources.scratch import Scratch
 from plylake.sources.tables import AppendTable, PublishedTable
 from plylake.streaming.micro_batches import appends_to, start
 
@@ -35,19 +35,18 @@ def _ended_games(lake: Lake) -> AppendTable:
 
 def _label_batch(lake: Lake, batch: DataFrame, scratch: Scratch) -> None:
     """Positions leave the waiting table last, so a batch can be repeated from any point."""
-    events, ids = scratch.keep_measured(batch.distinct(), low="min(game_id)", high="max(game_id)")
-    if not ids["rows"]:
-        return
+    samples, waiting, ended = labelled_samples(lake), waiting_positions(lake), _ended_games(lake)
+    events = batch.withColumn("new_id", F.col("game_id"))
+    if waiting.exists():
+        events = events.unionByName(waiting.read(), allowMissingColumns=True)
+    distinct = events.groupBy(*batch.columns).agg(F.expr("max(new_id) AS new_id"))
+    events, ids = scratch.keep_measured(distinct, low="min(new_id)", high="max(new_id)")
     # Only this batch's games can change. Their range lets Parquet skip the rest of the history.
     in_range = F.col("game_id").between(ids["low"], ids["high"])
-    samples, waiting, ended = labelled_samples(lake), waiting_positions(lake), _ended_games(lake)
 
     ended.append(events.where("score IS NOT NULL").select("game_id", "score"))
     ends = ended.read().where(in_range).distinct()
-    moves = events.where("score IS NULL").drop("score")
-    if waiting.exists():
-        moves = moves.unionByName(waiting.read()).distinct()
-
+    moves = events.where("score IS NULL").drop("score", "new_id")
     labelled = selfplay.with_rewards(moves.join(ends, "game_id"))
     written = samples.read().where(in_range)
     samples.append(not_yet_in(labelled.select(*written.columns), written, PLY_KEY))

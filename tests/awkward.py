@@ -62,7 +62,10 @@ def _bronze_files(choose) -> list[dict]:
         '1. e4 *\n[White "a "quoted"] name"]\n[Link "5"]\n[link "6"]\n[Result "odd one"]\n\n1. d4',
         pgn(Link="") + pgn(Link="///") + pgn(Event="no link") + '[Link "cut',
         "".join(linked_game(10 + n, moves, ECO="A00") for n, moves in enumerate(MOVETEXTS)),
-        "".join(linked_game(30 + n, WhiteElo=x, BlackElo=choose(ratings)) for n, x in enumerate(ratings)),
+        "".join(
+            linked_game(30 + n, WhiteElo=rating, BlackElo=choose(ratings))
+            for n, rating in enumerate(ratings)
+        ),
         linked_game(50, UTCDate="", Date="2024.03.05") + linked_game(51, Date="", White="Žofie 🏆"),
         linked_game(52, "7... Kd7 8. Kd2 *", FEN="4k3/8/8/8/8/8/8/4K3 b - - 0 7"),
         "".join(linked_game(99, "1. a3 " * n, ECO=f"B0{n % 3}") for n in range(30)),
@@ -90,11 +93,12 @@ def _bronze_files(choose) -> list[dict]:
 def _silver_games(choose) -> list[dict]:
     players = ["Ann", "ann", "ann", "BOB", "cy", "?", "", "_under", "Žofie"]
     endings = ["X WON ON TIME", "abandoned_1 won by checkmate", "drawn by  agreement", "", None]
+    dates = ["2025-01-31", "2024-02-30", "????-??-??", "2025-1-5", "0000-01-01"]
     plies = [0, 1, 19, 20, 29, 30, 59, 60, 69, 70, 500]
     return [
         {
             "game_id": str(7 * n + 1),
-            "game_date": choose(["2025-01-31", "2024-02-30", "????-??-??", "2025-1-5", "0000-01-01"]),
+            "game_date": choose(dates),
             "source_file": "bronze/raw_pgn/old_2024_01_1.pgn",
             "username": choose(players),
             "year": choose([2024, 2025]),
@@ -119,7 +123,7 @@ def _engine_games(choose) -> list[dict]:
     games = [
         {
             "game_id": n,
-            "kind": choose(["selfplay"] * 4 + ["Selfplay"]) if n < 20 else choose(["arena"] * 9 + [""]),
+            "kind": choose(["selfplay"] * 4 + ["Selfplay"] if n < 20 else ["arena"] * 9 + [""]),
             "batch": choose(["00aa", "00aa", "00bb", None]),
             "model": choose(["main_net", "main_net", "team/net", "unregistered"]),
             "champion": choose([1, 2, 3, None]),
@@ -134,7 +138,8 @@ def _engine_games(choose) -> list[dict]:
 
 
 def _selfplay_positions(choose) -> list[dict]:
-    moves = ["e2e4", "e2e4", "a7a8q", "a2a1n", "h7a8b", "a7a8", "e2e2", "e4e5q", "0000", "E2E4", None]
+    moves = ["e2e4", "e2e4", "a7a8q", "a2a1n", "h7a8b", "a7a8", "e2e2", "e4e5q"]
+    moves += ["0000", "E2E4", None, "e2e4\n", "a2b8q", ""]
     boards = [START, START, START[::-1], "." * 64, "K", "é" + START[1:], START + "Q"]
     plies = [
         {
@@ -143,7 +148,7 @@ def _selfplay_positions(choose) -> list[dict]:
             "version": choose([1, 1, 2, None]),
             "white_to_move": choose([True, False]),
             "board": choose(boards),
-            "uci": "e2e4" if game % 4 == 0 else choose([*moves, "e2e4\n", "a2b8q", ""]),
+            "uci": "e2e4" if game % 4 == 0 else choose(moves),
             "logged_at": at(ply),
         }
         for game in range(2, 26)
@@ -155,7 +160,8 @@ def _selfplay_positions(choose) -> list[dict]:
 def _registry(choose) -> dict[str, list[dict]]:
     def pointer(model: str, version: int) -> str | None:
         uri = f"game-lake/models/{model}/TorchTrainer_{version}/checkpoint_1"
-        usable = [json.dumps({"minio_checkpoint_uri": x}) for x in (uri, f"s3://{uri}", "s3://x/s3://y")]
+        addresses = [uri, f"s3://{uri}", "s3://x/s3://y"]
+        usable = [json.dumps({"minio_checkpoint_uri": address}) for address in addresses]
         damaged = [None, usable[0][:-3], usable[0] + "}", "{}", '{"minio_checkpoint_uri": 5}']
         return choose(damaged if model == "damaged" else usable)
 
@@ -205,7 +211,7 @@ def _training_runs(choose) -> list[dict]:
             "start_time": at(choose(range(40))),
             "end_time": choose([None, at(50), at(n)]),
             "params": choose([None, {}, {"batch_size": "8", "learning_rate": None, "LR": "1"}]),
-            "metrics": choose([None, {"policy_loss": choose(losses), "value_loss": choose(losses)}]),
+            "metrics": choose([None, {x: choose(losses) for x in ("policy_loss", "value_loss")}]),
             "epochs": choose([None, [], *[[report(place) for place in range(6)]] * 3]),
         }
         for n in range(260)
@@ -223,7 +229,8 @@ def _store_objects(choose) -> list[dict]:
     shards = [f"1_chunk_{n}.npz" for n in range(55)] + ["selfplay_a.npz", "_x y.npz", ".npz"]
     for n, name in enumerate([*shards, "old/a.npz", "a.NPZ", "a.npz.tmp"]):
         content = shard_bytes(**shard_arrays(choose([0, 1, 8, 9, 20]), seed=n))
-        objects[f"game-lake/gold/tensors/{name}"] = choose([content] * 9 + [content[:-9], b"", None])
+        damaged = [content[:-9], b"", None]
+        objects[f"game-lake/gold/tensors/{name}"] = choose([content] * 9 + damaged)
     objects |= {"Game-Lake/gold/tensors/a.npz": None, "*/star": None}
     return [
         {
@@ -239,16 +246,16 @@ def _store_objects(choose) -> list[dict]:
 
 def write_tables(folder: Path) -> str:
     choose = random.Random(5).choice
+    answers = [(200, body) for body in PAYLOADS * 2] + [(None, PAYLOADS[-1]), (429, PAYLOADS[-1])]
     leaderboards = [
-        {"snapshot_id": n, "fetched_at": at(choose([-1, 0, 1])), "status": status, "payload": payload}
-        for n, (status, payload) in enumerate(
-            [(200, payload) for payload in PAYLOADS * 2] + [(None, PAYLOADS[-1]), (429, PAYLOADS[-1])]
-        )
+        {"snapshot_id": n, "fetched_at": at(choose([-1, 0, 1])), "status": status, "payload": body}
+        for n, (status, body) in enumerate(answers)
     ]
+    accounts = ["ann", "ANN", "_under", "../out", "b ö", "zorvath_bot"]
     responses = [
         {
             "response_id": n,
-            "username": choose(["ann", "ANN", "_under", "../out", "b ö", "zorvath_bot", f"p{n % 20}"]),
+            "username": choose([*accounts, f"p{n % 20}"]),
             **choose([{"year": 2025, "month": 1}, {"year": 2024, "month": 12}]),
             "fetched_at": at(choose([5, 5, 6.505])),
             "status": choose([200] * 6 + [404, None]),

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from plylake.layout import BUCKET
 from plylake.runtime import build_session
-from plylake.sources.lake import BUCKET, Lake
+from plylake.sources.lake import Lake
 from tests import awkward
 
 

@@ -143,7 +143,7 @@ class Replayed(NamedTuple):
 
 def replay(full_pgn: str) -> Replayed:
     """Each ply as (board, white_to_move, uci), for a game without comments or variations."""
-    tags = dict(re.findall(r'(?m)^\[(\w+) "(.*)"\]$', full_pgn))
+    tags = dict(re.findall(r'(?m)^\[(\w+) "(.*)"\][ \t]*$', full_pgn))
     if tags.get("Variant", "standard").lower() not in ("standard", "from position"):
         return Replayed([], None, ("variant", None, None))
     if len(tags.get("FEN", START).split()) != 6:

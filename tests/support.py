@@ -13,8 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from plylake import schemas
-from plylake.sources import paths
+from plylake import paths, schemas
 from plylake.sources.tables import from_records
 
 _TYPES = {
@@ -52,7 +51,8 @@ def export(folder: Path, **tables: list[dict]) -> str:
         flat, has_nested, _ = declared.partition(", params ")
         columns = {column: _TYPES[kind] for column, kind in map(str.split, flat.split(", "))}
         schema = pa.schema(columns | (_NESTED_COLUMNS if has_nested else {}))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        records = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(records, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -74,7 +74,7 @@ def _plain(value):
 
 
 def _order(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(x is None, round(x, 6) if isinstance(x, float) else x) for x in row]
 
 
 def rows(result: DataFrame | pa.Table | list[tuple], *columns: str) -> list[tuple]:
@@ -87,12 +87,12 @@ def rows(result: DataFrame | pa.Table | list[tuple], *columns: str) -> list[tupl
     return sorted((tuple(map(_plain, row)) for row in result), key=_order)
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual, expected) -> None:
     actual, expected = rows(actual), rows(expected)
     for got, wanted in zip(actual, expected, strict=False):
         for left, right in zip(got, wanted, strict=True):
             if isinstance(left, float) and right is not None:
-                assert math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance), (got, wanted)
+                assert math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9), (got, wanted)
             else:
                 assert left == right, (got, wanted)
     assert len(actual) == len(expected)

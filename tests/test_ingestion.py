@@ -1,25 +1,30 @@
 """Fetching, landing and ingesting. The games and the damaged files are made up for the tests."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from plylake.operators import parsing
-from plylake.operators.leaderboards import REQUEST_KEY, Selection
+from plylake.operators.leaderboards import Selection
 from plylake.plans import bronze, gold, refresh, silver
 from plylake.plans.silver import IngestReport
 from plylake.plans.stages import StageError
 from plylake.queries import ingestion, ingestion_sql, streams
+from plylake.queries.ingestion_sql import NEW_GAMES_ANTI_JOIN
+from plylake.schemas import REQUEST_KEY
+from plylake.scratch import Scratch
 from plylake.sources import inbox
-from plylake.sources.scratch import Scratch
 from plylake.sources.site import HttpSite
 from plylake.sources.tables import load
 from plylake.streaming.ingest import drain_inbox, follow_inbox
+from tests import slow_chess
 from tests.awkward import MOVETEXTS
 from tests.support import (
     assert_same_rows,
+    export,
     files_in,
     linked_game,
     local,
@@ -27,6 +32,7 @@ from tests.support import (
     put_files,
     rows,
     run_sql,
+    stored,
     table,
 )
 
@@ -111,7 +117,7 @@ def test_appended_games_and_their_text(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     appended = ingestion.silver_ingest(spark, data_dir)
     assert rows(appended.select("ingested_at").distinct()) == [(NOW,)]
-    expected = run_sql(data_dir, ingestion_sql.NEW_GAMES)
+    expected = run_sql(data_dir, NEW_GAMES_ANTI_JOIN)
     assert_same_rows(appended.drop("full_pgn", "ingested_at"), expected)
 
     def contents(files):
@@ -234,7 +240,7 @@ def test_a_repeated_stream_batch_doubles_nothing(lake, monkeypatch, archived):
 def test_the_stream_stores_one_copy_of_each_new_game(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     appended = streams.silver_ingest_stream(spark, data_dir)
-    assert rows(appended, "game_id") == rows(run_sql(data_dir, ingestion_sql.NEW_GAMES), "game_id")
+    assert rows(appended, "game_id") == rows(run_sql(data_dir, NEW_GAMES_ANTI_JOIN), "game_id")
     copies = rows(run_sql(data_dir, ingestion_sql.PARSED_GAMES), *appended.columns)
     assert set(rows(appended)) <= set(copies)
 
@@ -252,11 +258,25 @@ def test_a_refresh_stops_at_the_stage_that_fails(lake, site):
     assert not local(lake.shards).exists()
 
 
-def test_a_refresh_of_the_exported_tables_adds_up(spark, small_dir):
-    months = ingestion.lakehouse_refresh(spark, small_dir)
-    assert rows(months, "year", "month", "games") == rows(months, "year", "month", "feature_rows")
-    stored = load(spark, small_dir, "silver_games").groupBy("year", "month").count()
-    earlier = months.selectExpr("year", "month", "games - new_games AS games").where("games > 0")
-    assert rows(earlier) == rows(stored)
-    from_the_inbox = len(run_sql(small_dir, ingestion_sql.NEW_GAMES))
-    assert months.agg(F.sum("new_games")).first()[0] > from_the_inbox
+def test_a_refresh_of_the_exported_tables_matches_its_steps_in_sql(spark, small_dir, tmp_path):
+    landed = f"""SELECT DISTINCT source_file, body AS content
+                 FROM ({ingestion_sql.BRONZE_INGEST})
+                 JOIN archive_responses ON sha256(body) = sha256"""
+    files = stored(small_dir, "bronze_files") + run_sql(small_dir, landed).to_pylist()
+    old = stored(small_dir, "silver_games")
+    inbox_files = list({file["source_file"]: file for file in files}.values())
+    new = run_sql(
+        export(tmp_path, bronze_files=inbox_files, silver_games=old),
+        f"""WITH {ingestion_sql.RAW_GAMES}
+            SELECT * FROM first_copies ANTI JOIN silver_games USING (game_id)
+            JOIN ({ingestion_sql.PGN_CLEAN}) USING (source_file, game_index)""",
+    ).to_pylist()
+    assert len(new) > len(run_sql(small_dir, NEW_GAMES_ANTI_JOIN))
+
+    months = defaultdict(list)
+    for game in old + new:
+        samples = len(slow_chess.replay(game["full_pgn"]).plies)
+        counts = 1, game in new, 1, game["ply_count"] >= 70, samples
+        months[game["year"], game["month"]].append(counts)
+    expected = [(*month, *np.sum(games, axis=0)) for month, games in months.items()]
+    assert_same_rows(ingestion.lakehouse_refresh(spark, small_dir), expected)

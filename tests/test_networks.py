@@ -7,7 +7,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from plylake.layout import BUCKET
 from plylake.models import trainer
+from plylake.models.exported import OnnxModel
 from plylake.models.network import DenseNetwork, load_networks
 from plylake.models.residual import ResidualNetwork
 from plylake.operators import scoring
@@ -17,11 +19,12 @@ from plylake.plans import training as jobs
 from plylake.plans.stages import StageError
 from plylake.queries import registry_sql, training
 from plylake.sources import shards
-from plylake.sources.lake import BUCKET, Lake
+from plylake.sources.lake import Lake
 from plylake.sources.tables import load
 from tests import slow_chess
 from tests.support import (
     assert_same_rows,
+    files_in,
     opened_shards,
     put_files,
     rows,
@@ -94,6 +97,34 @@ def test_a_callers_model_with_huge_tied_logits_on_odd_boards(spark, awkward_dir)
     }
 
 
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """A protocol buffer whose field numbers, integers and lengths all fit into one byte."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += bytes([number << 3, value])
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += bytes([number << 3 | 2, len(content)]) + content
+    return encoded
+
+
+def test_an_onnx_graph_scores_positions(spark):
+    pytest.importorskip("onnxruntime")
+    floats = (2, _message((1, _message((1, 1)))))
+    over_cells = _message((1, "axes"), (8, 1)) + b"\xa0\x01\x07"
+    graph = _message(
+        (1, _message((1, "x"), (2, "l"), (4, "Flatten"))),
+        (1, _message((1, "l"), (2, "v"), (4, "ReduceMean"), (5, over_cells))),
+        (2, "cells as logits"),
+        (11, _message((1, "x"), floats)),
+        *[(12, _message((1, name), floats)) for name in "lv"],
+    )
+    model = OnnxModel(_message((1, 8), (7, graph), (8, _message((2, 13)))))
+    scored = scoring.score_positions(spark.sql("SELECT '..N' AS board"), model)
+    assert rows(scored) == [pytest.approx((66, math.e / (math.e + 767), 1 / 768))]
+
+
 def test_sample_and_epoch_losses(spark, small_dir):
     champion, challenger = (plain_losses(small_dir, x) for x in ("champion", "challenger"))
     assert_same_rows(training.sample_losses(spark, small_dir), champion + challenger)
@@ -195,6 +226,16 @@ def test_training_fails_clearly_without_a_usable_shard(lake):
     assert not lake.model_versions.exists()
 
 
+def test_only_the_best_and_the_latest_checkpoint_are_kept(lake):
+    checkpoints, history = jobs.checkpoints_of(lake, "m", "run"), []
+    for epoch, loss in enumerate([3.0, 1.0, 1.0, 2.0, 4.0]):
+        history.append(trainer.EpochReport(epoch, 1, 1, loss))
+        checkpoints.save(np.full((3, 2), epoch), history)
+    kept = {"checkpoint_000001/state.npy", "checkpoint_000004/state.npy", "progress.json"}
+    assert files_in(checkpoints.folder).keys() == kept
+    assert checkpoints.restore_best(DenseNetwork()).vector.tolist() == [1, 1]
+
+
 def test_a_resumed_run_ends_like_an_uninterrupted_one(lake):
     put_files(lake.shards, {f"{n}.npz": shard_bytes(**shard_arrays(17 * n, n)) for n in (1, 2, 3)})
 

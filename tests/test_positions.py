@@ -7,7 +7,7 @@ import pytest
 from plylake.operators import openings, sketches, variations
 from plylake.queries import positions, selfplay, streams
 from tests import slow_chess
-from tests.support import assert_same_rows, export, pgn, rows, stored, table
+from tests.support import assert_same_rows, export, rows, stored, table
 
 SCORES = {"1-0": 1, "0-1": -1}
 
@@ -60,7 +60,8 @@ def test_final_positions(spark, medium_dir, replayed):
             if not final.legal_moves():
                 mated = ("checkmate", "0-1" if final.white else "1-0")
                 ending, due = mated if final.in_check() else ("stalemate", "1/2-1/2")
-            expected.append((game["game_id"], final.board(), final.white, ending, due != game["result"]))
+            conflict = due != game["result"]
+            expected.append((game["game_id"], final.board(), final.white, ending, conflict))
     assert rows(positions.final_position_check(spark, medium_dir)) == expected
 
 
@@ -91,14 +92,16 @@ def test_position_book_in_batch_and_as_a_stream(spark, medium_dir, outcomes):
         for uci, seen in moves.items()
     ]
     assert_same_rows(positions.position_move_stats(spark, medium_dir), expected)
-    assert_same_rows(streams.position_stats_stream(spark, medium_dir), [row[:5] for row in expected])
+    streamed = streams.position_stats_stream(spark, medium_dir)
+    assert_same_rows(streamed, [row[:5] for row in expected])
 
 
 def test_best_moves(spark, medium_dir, outcomes):
     expected = []
     for position, moves in outcomes.items():
         seen = moves[best := _most_played(moves)]
-        expected.append((*position, best, len(seen), sum(seen) / len(seen), _visits(moves), len(moves)))
+        mean = sum(seen) / len(seen)
+        expected.append((*position, best, len(seen), mean, _visits(moves), len(moves)))
     assert_same_rows(positions.best_move_per_position(spark, medium_dir), expected)
 
 
@@ -149,7 +152,8 @@ def test_variations_through_cycles_and_transpositions(spark, min_visits, max_pli
 def test_frequent_positions_keep_their_error_bound(spark, medium_dir, outcomes):
     counts = {position: _visits(moves) for position, moves in outcomes.items()}
     error = 0.0001 * sum(counts.values())
-    found = {row[:2]: row[2] for row in rows(positions.frequent_positions_approx(spark, medium_dir))}
+    frequent = positions.frequent_positions_approx(spark, medium_dir)
+    found = {row[:2]: row[2] for row in rows(frequent)}
     assert found.keys() >= {position for position, count in counts.items() if count >= 2 * error}
     assert all(counts[key] >= error and abs(counts[key] - n) <= error for key, n in found.items())
 
@@ -173,7 +177,10 @@ def test_opening_tree_and_its_values(spark, medium_dir, replayed):
     tree = {line: Counter(found) for line, found in results.items() if len(found) >= 5}
     assert_same_rows(
         positions.opening_tree(spark, medium_dir),
-        [(" ".join(x), len(x), n.total(), n["1-0"], n["0-1"], n["1/2-1/2"]) for x, n in tree.items()],
+        [
+            (" ".join(line), len(line), n.total(), n["1-0"], n["0-1"], n["1/2-1/2"])
+            for line, n in tree.items()
+        ],
     )
 
     def values(line):
@@ -191,7 +198,7 @@ def test_opening_tree_and_its_values(spark, medium_dir, replayed):
 def test_values_pass_up_through_all_nineteen_levels(spark):
     trunk = "Nf3 Nf6 Ng1 Ng8 " * 4 + "e4 e5"
     endings = [("d4", "1-0"), ("a3", "1-0"), ("h3", "0-1"), ("g3", "0-1"), ("f3", "0-1")]
-    records = [{"full_pgn": pgn(f"{trunk} {move} a6"), "result": result} for move, result in endings]
+    records = [{"full_pgn": f"{trunk} {move} a6", "result": result} for move, result in endings]
     tree = openings.opening_tree(table(spark, "silver_games", records), min_games=1)
     values = rows(openings.back_up_values(tree), "depth", "own_value", "backed_value", "best_reply")
     assert [row[:3] for row in values[:18]] == [(depth, -0.2, 1.0) for depth in range(1, 19)]
@@ -206,14 +213,12 @@ def test_agreement_with_the_book(spark, medium_dir, outcomes):
         moves = outcomes.get((row["board"], row["white_to_move"]))
         agreed = bool(moves) and _most_played(moves) == row["uci"]
         tally[row["version"]].update(all=1, known=bool(moves), agreed=agreed)
-    assert_same_rows(
-        selfplay.selfplay_human_agreement(spark, medium_dir),
-        [
-            (version, n["all"], n["known"], n["agreed"], n["agreed"] / n["known"] if n["known"] else None)
-            for version, n in tally.items()
-            if version is not None
-        ],
-    )
+    tally.pop(None)
+    expected = []
+    for version, n in tally.items():
+        rate = n["agreed"] / n["known"] if n["known"] else None
+        expected.append((version, n["all"], n["known"], n["agreed"], rate))
+    assert_same_rows(selfplay.selfplay_human_agreement(spark, medium_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -227,6 +232,6 @@ def test_agreement_with_the_book(spark, medium_dir, outcomes):
         streams.position_stats_stream,
     ],
 )
-@pytest.mark.parametrize("games", [[], [{"game_id": "1", "full_pgn": ""}]], ids=["none", "moveless"])
+@pytest.mark.parametrize("games", [[], [{"game_id": "1", "full_pgn": ""}]], ids=["none", "blank"])
 def test_no_plies_give_no_rows(spark, tmp_path, query, games):
     assert rows(query(spark, export(tmp_path, silver_games=games))) == []

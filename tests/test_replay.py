@@ -76,13 +76,15 @@ UNREADABLE_FENS = [
 
 
 def games_of(spark, texts, result=None):
-    records = [{"game_id": f"{n:04d}", "full_pgn": x, "result": result} for n, x in enumerate(texts)]
-    return table(spark, "silver_games", records)
+    games = [{"game_id": f"{n:04d}", "full_pgn": x, "result": result} for n, x in enumerate(texts)]
+    return table(spark, "silver_games", games)
 
 
 def _sequences(position: Position, plies: int) -> int:
     moves = position.legal_moves()
-    return len(moves) if plies == 1 else sum(_sequences(position.after(m), plies - 1) for m in moves)
+    if plies == 1:
+        return len(moves)
+    return sum(_sequences(position.after(move), plies - 1) for move in moves)
 
 
 @pytest.mark.parametrize("fen", BUSY_POSITIONS)
@@ -105,8 +107,8 @@ def test_a_game_stops_at_its_first_bad_token(spark):
 
 def test_variants_and_unreadable_starts_give_no_positions(spark):
     texts = [pgn(FEN=fen) for fen in UNREADABLE_FENS]
-    texts += [pgn(Variant="Chess960", FEN="x"), pgn(Variant=""), pgn(Variant="FROM position"), pgn("")]
-    games = games_of(spark, texts)
+    texts += [pgn(Variant="Chess960", FEN="x"), pgn(Variant="")]
+    games = games_of(spark, [*texts, pgn(Variant="FROM position"), pgn("")])
     assert [row[1:] for row in rows(replay.replay_rejects(games).drop("full_pgn"))] == (
         [("bad_fen", None, None)] * len(UNREADABLE_FENS) + [("variant", None, None)] * 2
     )
@@ -114,7 +116,7 @@ def test_variants_and_unreadable_starts_give_no_positions(spark):
 
 
 def test_comments_and_variations_are_not_played(spark):
-    text = '[Event "x"] \r\n\r\n1.e4! {[%clk 0:01]} (1. d4 (1. c4)) 1... e5 $2 ; Nf3\r\n2. d4 1-0 d5'
+    text = '[Event "x"] \r\n\r\n1.e4! {[%clk 1]} (1. d4 (1. c4)) 1... e5 $2 ; Nf3\r\n2. d4 1-0 d5'
     assert rows(replay.game_positions(games_of(spark, [text])), "ply", "uci") == [
         (0, "e2e4"),
         (1, "e7e5"),

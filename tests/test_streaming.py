@@ -2,10 +2,12 @@
 
 import pytest
 
+from plylake.operators import statistics
+from plylake.sources.lake import Lake
 from plylake.sources.shards import SHARD_FOLDER
 from plylake.sources.tables import PublishedTable
 from plylake.streaming import aggregates, rewards, window
-from tests.support import at, rows, shard_arrays, shard_bytes, table
+from tests.support import assert_same_rows, at, rows, shard_arrays, shard_bytes, table
 
 
 @pytest.fixture(params=["stop before publishing", "stop after publishing"])
@@ -105,3 +107,12 @@ def test_a_running_stream_picks_up_new_rows_and_leaves_the_session_as_it_was(spa
             assert rows(aggregates.opening_stats(lake).read(), "games") == [(games,)]
     finally:
         query.stop()
+
+
+def test_a_stream_starts_with_the_exported_rows(spark, lake, small_dir):
+    lake = Lake(spark, lake.root, export=small_dir)
+    for _ in range(2):
+        lake.games.append(table(spark, "silver_games", [{"eco": "A00"}]))
+        aggregates.follow_opening_stats(lake).awaitTermination()
+    expected = statistics.opening_stats(lake.games.read())
+    assert_same_rows(aggregates.opening_stats(lake).read(), expected)

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from plylake import paths, scratch
 from plylake.operators.numbering import with_row_number
 from plylake.plans import gold
-from plylake.sources import paths, scratch
 from plylake.sources.tables import MissingTableError
 from tests.support import files_in, local, rows, table
 
@@ -74,7 +74,8 @@ def test_a_cluster_gets_no_machine_local_scratch(master):
 def test_row_numbers_run_through_a_group_that_spans_many_ranges(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 2, 2) AS group")
-    numbered = rows(with_row_number(values, [F.desc("id")], ["group"]), "group", "row_number", "id")
+    numbered = with_row_number(values, [F.desc("id")], scratch.Scratch(spark, "test"), ["group"])
+    numbered = rows(numbered, "group", "row_number", "id")
     for group in range(3):
         members = [n for n in reversed(range(3000)) if (2 if n % 3 else n % 2) == group]
         assert [row[1:] for row in numbered if row[0] == group] == list(enumerate(members))
