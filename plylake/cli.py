@@ -5,6 +5,7 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,11 @@ STREAMS = {
 Options = argparse.Namespace
 
 
+def _iso_time(text: str) -> str:
+    """Time stamps are compared as text, so they all need one spelling."""
+    return datetime.fromisoformat(text).isoformat()
+
+
 def _selection(options: Options) -> Selection:
     return Selection(options.category, options.limit, options.fallback, options.year, options.month)
 
@@ -162,7 +168,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     lake, site, time, feed = (group.add_argument for group in groups.values())
     lake("--lake", required=True, help="root folder of the lake")
     lake("--export", help="read-only folder of exported tables that the lake starts from")
-    time("--run-time", default=ingest.utc_now(), help="ISO time of this run (default: now, UTC)")
+    time("--run-time", type=_iso_time, default=ingest.utc_now(), help="default: now, in UTC")
 
     site("--category", default=Selection.category)
     site("--limit", type=int, default=Selection.limit)

@@ -103,6 +103,7 @@ def end_token(tokens: Column) -> Column:
 
 
 def ply_count(game_moves: Column) -> Column:
+    """The number of moves in a result of `moves`."""
     return F.size(F.array_remove(F.split(game_moves, " "), "")).cast("bigint")
 
 

@@ -11,6 +11,7 @@ WEIGHTS_FILE = "model_latest.pt"
 
 
 def pointer_json(uri: Column) -> Column:
+    """A pointer to the checkpoint at `uri`."""
     return F.to_json(F.struct(uri.alias(POINTER_KEY)))
 
 

@@ -64,6 +64,7 @@ def _read_token(token: str) -> tuple[int, ...]:
 
 
 def _castlings(positions: Positions, row: np.ndarray, wing: np.ndarray) -> Moves:
+    """The king's moves for the rows that may castle; `wing` is 1 for the queen's side."""
     board, side, rights, _ = positions.take(row)
     each, king, step = np.arange(len(row)), 4 + 56 * side, 1 - 2 * wing
     corner = king + 3 - 7 * wing

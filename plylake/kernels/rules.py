@@ -45,6 +45,7 @@ def _translate(matrix: np.ndarray, old: bytes, new: bytes) -> np.ndarray:
 
 
 def from_letters(letters: np.ndarray) -> np.ndarray:
+    """Boards of letters as boards of piece bits."""
     return _translate(letters, _LETTERS, _CODES)
 
 
@@ -96,11 +97,13 @@ def piece_at(board: np.ndarray, row: np.ndarray, square: np.ndarray) -> np.ndarr
 
 
 def is_path_clear(board: np.ndarray, moves: Moves) -> np.ndarray:
+    """Whether the squares between each move's two ends are empty."""
     occupied = np.packbits(board, bitorder="little").view("<u8")
     return _BETWEEN[64 * moves.target + moves.origin] & occupied[moves.row] == 0
 
 
 def is_attacked(board: np.ndarray, square: np.ndarray, by_side: np.ndarray) -> np.ndarray:
+    """Whether a side attacks the given square of each board."""
     row, origin = _squares(_bearing(_ATTACKS, by_side, square, board) > COLOUR[by_side][:, None])
     attacked = np.zeros(len(board), bool)
     attacked[row[is_path_clear(board, Moves(row, origin, square[row]))]] = True
@@ -113,6 +116,7 @@ def is_in_check(board: np.ndarray, side: np.ndarray) -> np.ndarray:
 
 
 def _unobstructed(positions: Positions, moves: Moves) -> Moves:
+    """Those of the geometrically possible moves that the other pieces allow."""
     board = positions.board
     row, origin, target = moves = moves.where(is_path_clear(board, moves))
     piece, victim = piece_at(board, row, origin), piece_at(board, row, target)

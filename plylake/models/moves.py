@@ -17,6 +17,7 @@ from plylake.kernels import encoding, rules
 from plylake.operators import book, replay, samples
 from plylake.operators.book import POSITION
 from plylake.runtime import Batches, extended_schema, map_batches
+from plylake.scratch import write_measured
 
 # A position's most played move is trusted once it has been played this often.
 BOOK_VISITS = 2
@@ -67,12 +68,12 @@ def fit(games: DataFrame, path: str) -> None:
     best = f"max(if(visits >= {BOOK_VISITS}, visits * {moves} + policy, NULL))"
     visits = samples.with_policy(book.move_visits(games))
     known = visits.groupBy(*POSITION).agg(F.expr(f"int({best} % {moves}) AS book_policy"))
-    known.write.parquet(f"{path}/book")
+    write_measured(known, f"{path}/book")
 
     positions = replay.labelled_positions(games).select(*POSITION, "policy")
     counts = map_batches(positions, _count_patterns, "pattern bigint, chances bigint, taken bigint")
     totals = [F.sum(name).alias(name) for name in ("chances", "taken")]
-    counts.groupBy("pattern").agg(*totals).write.parquet(f"{path}/patterns")
+    write_measured(counts.groupBy("pattern").agg(*totals), f"{path}/patterns")
 
 
 def _pattern_rates(counts: pa.Table) -> np.ndarray:

@@ -77,6 +77,7 @@ def batch_loss(
 
 
 def linear(parts: dict[str, np.ndarray], layer: str, inputs: np.ndarray) -> np.ndarray:
+    """The sums of a fully connected layer."""
     sums = inputs @ parts[f"{layer}.weights"].T
     sums += parts[f"{layer}.bias"]
     return sums

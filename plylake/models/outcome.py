@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plylake.functions import features
+from plylake.scratch import Scratch
 
 PROBABILITIES = {
     features.WHITE_WINS: "p_white",
@@ -49,13 +50,11 @@ def fit(games: DataFrame, path: str) -> None:
     prior = games.sparkSession.range(1, numPartitions=1).select(
         *[F.lit(0.0)] * len(_INPUTS), F.explode(F.lit(list(PROBABILITIES))), F.lit(1)
     )
-    examples = counts.union(prior).select(
-        _vector().alias("features"),
-        (F.array_position(F.lit(list(PROBABILITIES)), F.col("result")) - 1).alias("label"),
-        "count",
-    )
+    label = F.array_position(F.lit(list(PROBABILITIES)), F.col("result")) - 1
     learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.005, tol=1e-5)
-    learner.fit(examples).save(path)
+    with Scratch(games.sparkSession, "outcome-model") as scratch:
+        examples = scratch.keep_compact(counts.union(prior))
+        learner.fit(examples.withColumns({"features": _vector(), "label": label})).save(path)
 
 
 def predict(games: DataFrame, path: str) -> DataFrame:

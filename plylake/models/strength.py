@@ -47,9 +47,9 @@ def _with_both_players(pairs: DataFrame, players: DataFrame, column: str) -> Dat
     return pairs
 
 
-def _regression_start(pairs: DataFrame, players: DataFrame, count: int, games: int) -> DataFrame:
-    """`players` with the `strength` from a logistic regression that has one weight per player."""
-    numbered = players.withColumn("id", F.row_number().over(Window.orderBy("player")) - 1)
+def _regression_start(pairs: DataFrame, numbered: DataFrame, count: int, games: int) -> DataFrame:
+    """The players, `numbered` in order of name, with the weights of a logistic regression."""
+    # JSON is the one way to build a sparse vector without leaving the JVM.
     sparse = '{"vector": {"type": 0, "size": %d, "indices": [%d, %d], "values": [1, -1]}}'
     vector = F.from_json(
         F.format_string(sparse, F.lit(count), "first_id", "second_id"),
@@ -136,7 +136,9 @@ def fit_strengths(
             .agg(F.expr("sum(games) AS games"), F.expr("sum(points) AS points"))
         )
         if 0 < of_players["rows"] <= max_broadcast_players:
-            start = _regression_start(pairs, players, of_players["rows"], of_pairs["games"])
+            place = F.row_number().over(Window.orderBy("player")) - 1
+            numbered = scratch.keep(players.withColumn("id", place))
+            start = _regression_start(pairs, numbered, of_players["rows"], of_pairs["games"])
         else:
             start = players.withColumn("strength", F.lit(0.0))
         fitted = _descend(pairs, start, tolerance / RATING_SCALE, max_passes)

@@ -61,7 +61,7 @@ def fit(positions: DataFrame, path: str) -> None:
     )
     with Scratch(spark, "value-model") as scratch:
         learner = LinearRegression(weightCol="plies", solver="normal", regParam=0.001)
-        learner.fit(scratch.keep(means).withColumn("features", _vector())).save(path)
+        learner.fit(scratch.keep_compact(means).withColumn("features", _vector())).save(path)
 
 
 def predict(positions: DataFrame, path: str) -> DataFrame:

@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from plylake.functions import features
 from plylake.operators import registry
+from plylake.relational import without_copies
 
 PAIRING = ["model", "challenger", "champion"]
 PROMOTION_WIN_RATE = 0.55
 
 
-def _once_per_game(games: DataFrame) -> DataFrame:
-    """Rows with one game_id are copies. A stream remembers the id alone; a batch hashes rows."""
-    return games.dropDuplicates(["game_id"]) if games.isStreaming else games.distinct()
-
-
 def match_tally(engine_games: DataFrame) -> DataFrame:
     """The challenger's record in each pairing; a game without a winner is a draw.
 
@@ -27,7 +23,7 @@ def match_tally(engine_games: DataFrame) -> DataFrame:
         "kind = 'arena' AND challenger IS NOT NULL AND champion IS NOT NULL"
     ).select("game_id", *PAIRING, score.alias("score"), "finished_at")
     return (
-        _once_per_game(games)
+        without_copies(games, ["game_id"])
         .groupBy(*PAIRING)
         .agg(
             F.expr("count(*) AS games"),
@@ -75,7 +71,7 @@ def hourly_game_counts(engine_games: DataFrame) -> DataFrame:
         features.result_score(F.col("result")).alias("score"),
     )
     return (
-        _once_per_game(games)
+        without_copies(games, ["game_id"])
         .groupBy("kind", "hour_start")
         .agg(
             F.expr("count(*) AS games"),

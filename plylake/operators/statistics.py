@@ -43,18 +43,22 @@ def _games_per(games: DataFrame, key: Column | str) -> DataFrame:
 
 
 def result_distribution(games: DataFrame) -> DataFrame:
+    """One row: all games, White's wins, Black's wins and draws."""
     return games.agg(*features.outcome_counts())
 
 
 def termination_distribution(games: DataFrame) -> DataFrame:
+    """Games per way of ending."""
     return _games_per(games, _termination_type())
 
 
 def time_control_counts(games: DataFrame) -> DataFrame:
+    """Games per time control, taken as written."""
     return _games_per(games.where("time_control IS NOT NULL"), "time_control")
 
 
 def eco_volume_counts(games: DataFrame) -> DataFrame:
+    """Games per first character of the opening code."""
     return _games_per(games.where("eco != ''"), features.eco_volume(F.col("eco")).alias("volume"))
 
 
@@ -72,10 +76,12 @@ def opening_stats(games: DataFrame) -> DataFrame:
 
 
 def white_win_rate_by_eco(games: DataFrame) -> DataFrame:
+    """Games and White's win rate per opening code."""
     return opening_stats(games).select("eco", "games", "white_win_rate")
 
 
 def avg_elo_by_eco(games: DataFrame) -> DataFrame:
+    """Games and mean rating per opening code; an unknown rating counts as 0."""
     return opening_stats(games).select("eco", "games", "avg_elo")
 
 
@@ -85,6 +91,7 @@ def most_played(openings: DataFrame, limit: int = TOP_OPENINGS) -> DataFrame:
 
 
 def top_eco_codes(games: DataFrame, limit: int = TOP_OPENINGS) -> DataFrame:
+    """The most played opening codes, numbered from 1 in `position`."""
     return most_played(opening_stats(games), limit)
 
 
@@ -132,14 +139,17 @@ def elo_series(games: DataFrame) -> DataFrame:
 
 
 def elo_histogram(games: DataFrame, bins: int = RATING_BINS) -> DataFrame:
+    """The distribution of both sides' ratings."""
     return histogram(elo_series(games), F.col("elo"), bins)
 
 
 def elo_diff_histogram(games: DataFrame, bins: int = RATING_BINS) -> DataFrame:
+    """The distribution of White's rating minus Black's."""
     return histogram(games, features.elo_diff(*_ratings()), bins)
 
 
 def ply_count_histogram(games: DataFrame, bins: int = LENGTH_BINS) -> DataFrame:
+    """The distribution of game lengths."""
     return histogram(games, F.col("ply_count"), bins)
 
 
@@ -177,10 +187,12 @@ def box_plot(rows: DataFrame, value: Column, weight: str = "1") -> DataFrame:
 
 
 def ply_box_by_termination(games: DataFrame) -> DataFrame:
+    """A box plot of game length per way of ending."""
     return box_plot(games.select("*", _termination_type()), F.col("ply_count"))
 
 
 def elo_box_by_termination(games: DataFrame) -> DataFrame:
+    """A box plot of the players' mean rating per way of ending."""
     return box_plot(games.select("*", _termination_type()), features.avg_elo(*_ratings()))
 
 

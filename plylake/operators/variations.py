@@ -3,9 +3,11 @@
 Following the book move by move would join the whole book once per ply. But a position that occurs
 only once can be entered and left only along its own game. So each game is cut at its junctions,
 the few positions that occur again, and whole stretches between them become the edges of a much
-smaller graph. Walks on that graph double in length with every join.
+smaller graph. Walks first combine a few edges into strides, and then a few strides into a line.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,21 +73,21 @@ def _best_stretches(played: DataFrame, junctions: DataFrame, longest: int) -> Da
     )
 
 
-def _doubled(walks: DataFrame, longest: int) -> DataFrame:
-    """Continue each open walk by the walk that starts at its `next` junction."""
-    onward = walks.selectExpr("position AS next", "struct(line, path, next) AS more")
-    continued = (
-        walks.where("open")
-        .join(onward, "next", "left")
-        .selectExpr(
+def _continued(walks: DataFrame, steps: DataFrame, times: int, longest: int) -> DataFrame:
+    """Continue each walk so many times by the one of `steps` that starts at its `next` junction."""
+    onward = steps.selectExpr("position AS start", "struct(line, path, next) AS more")
+    for _ in range(times):
+        # An ended walk looks up its own start, so that ended walks do not gather under one key.
+        walks = walks.join(onward, F.expr("coalesce(next, position) = start"), "left").selectExpr(
             "position",
             "well_known",
-            f"coalesce(slice(concat(line, more.line), 1, {longest}), line) AS line",
-            f"coalesce(slice(concat(path, more.path), 1, {longest}), path) AS path",
-            "more.next",
+            *[
+                f"if(start = next, slice(concat({x}, more.{x}), 1, {longest}), {x}) AS {x}"
+                for x in ("line", "path")
+            ],
+            "if(start = next, more.next, NULL) AS next",
         )
-    )
-    return continued.unionByName(walks.where("NOT open").drop("open"))
+    return walks
 
 
 def _variations(walks: DataFrame, max_plies: int) -> DataFrame:
@@ -113,11 +115,12 @@ def principal_variations(games: DataFrame, min_visits: int = 10, max_plies: int
     """
     # One move more tells whether the last position of a full-length line is still in the book.
     spark, longest = games.sparkSession, max_plies + 1
-    with Scratch(spark, "walks") as scratch:
+    stride = math.ceil(math.sqrt(longest))
+    with Scratch(spark, "junctions") as scratch:
         played = scratch.keep(_games_with_boards(games))
         junctions = _junction_plies(played, min(2, min_visits), scratch)
         # `path` has an entry for each move of `line`: the junction it is made from, or null.
-        walks = _best_stretches(played, junctions, longest).selectExpr(
+        edges = _best_stretches(played, junctions, longest).selectExpr(
             "position",
             f"visits >= {min_visits} AS well_known",
             "split(line, ' ') AS line",
@@ -125,12 +128,7 @@ def principal_variations(games: DataFrame, min_visits: int = 10, max_plies: int
                       array_repeat(bigint(NULL), regexp_count(line, ' '))) AS path""",
             "next",
         )
-        while True:
-            walks, figures = scratch.keep_measured(
-                walks.withColumn("open", F.expr(f"next IS NOT NULL AND size(line) < {longest}")),
-                unfinished="count_if(open AND well_known)",
-            )
-            if not figures["unfinished"]:
-                finished = _variations(walks.where("well_known"), max_plies)
-                return Scratch(spark, "variations").keep(finished)
-            walks = _doubled(walks, longest)
+        edges = scratch.keep(edges)
+        strides = Scratch(spark, "strides").keep(_continued(edges, edges, stride - 1, longest))
+    walks = _continued(strides.where("well_known"), strides, stride - 1, longest)
+    return _variations(walks, max_plies)

@@ -52,6 +52,13 @@ def make_folder(location: str) -> None:
     system.create_dir(path)
 
 
+def _make_parent(location: str) -> None:
+    """Object stores need no folders, and making one would cost a request for every file."""
+    system, path = resolve(location)
+    if system.type_name not in ("s3", "gcs"):
+        system.create_dir(path.rpartition("/")[0])
+
+
 def open_file(location: str) -> pa.NativeFile:
     """The file, opened for reading at any offset."""
     system, path = resolve(location)
@@ -66,7 +73,7 @@ def read_bytes(location: str) -> bytes:
 def move(location: str, target: str) -> None:
     """Move a file within its file system, creating the target's folder."""
     system, path = resolve(location)
-    make_folder(target.rpartition("/")[0])
+    _make_parent(target)
     system.move(path, resolve(target)[1])
 
 
@@ -77,8 +84,8 @@ def atomic_output(location: str, staging: str) -> Iterator[pa.NativeFile]:
     Each attempt writes a draft of its own in `staging`, so a retried or speculative task cannot
     mix its bytes with another's, and a lost executor leaves nothing in the target's folder.
     """
-    make_folder(staging)
     draft = f"{staging}/{uuid.uuid4().hex}.draft"
+    _make_parent(draft)
     system, draft_path = resolve(draft)
     try:
         with system.open_output_stream(draft_path, buffer_size=1 << 16) as stream:

@@ -32,7 +32,7 @@ def export_selfplay(lake: Lake) -> DataFrame:
             F.expr("max(finished_at) AS finished_at"),
         )
         if index.exists():
-            present = shards.in_lake(lake).selectExpr("name AS file_name")
+            present = scratch.keep(shards.in_lake(lake).selectExpr("name AS file_name"))
             current = index.read().join(present, "file_name", "left_semi")
             stale = contents.join(current, ["file_name", "samples"], "left_anti")
             runs = runs.join(stale, "file_name", "left_semi")

@@ -18,6 +18,7 @@ class StageError(RuntimeError):
 
 @contextmanager
 def stage(name: str) -> Iterator[None]:
+    """Log how long the block takes, and turn its failure into a StageError."""
     started = time.monotonic()
     try:
         yield

@@ -35,14 +35,19 @@ def publish_pool(lake: Lake) -> DataFrame:
 
 
 def publish_feed(lake: Lake, available: DataFrame, settings: FeedSettings) -> DataFrame:
-    """Publish the mini-batches of the newest `available` shards, and report the unusable ones."""
+    """Publish the mini-batches of the newest `available` shards, and report the unusable ones.
+
+    Each is returned with float states, 64-bit policies and float values. States are stored packed.
+    """
     with Scratch(lake.spark, "feed") as scratch:
         decoded = scratch.keep(shards.decode(feed.window_shards(available, settings.window)))
         lake.report_problems("skipped_shards", shards.skipped_of(decoded))
-        return lake.publish("gold/feed", feed.training_feed(shards.samples_of(decoded), settings))
+        batches = feed.training_feed(shards.samples_of(decoded), settings)
+        return feed.with_float_states(lake.publish("gold/feed", batches))
 
 
 def checkpoints_of(lake: Lake, model: str, run_id: str) -> Checkpoints:
+    """The checkpoints of a run, in its folder below the model's."""
     return Checkpoints(f"{lake.models}/{model}/{TRAINER_FOLDER_PREFIX}{run_id}", lake.staging)
 
 

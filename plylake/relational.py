@@ -3,9 +3,12 @@
 import weakref
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plylake.runtime import Batches, map_batches
+
 Steps = Iterator[dict[str, Column]]
 
 
@@ -38,6 +41,23 @@ def computed_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def without_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, from a table or a stream in which rows with equal keys are copies.
+
+    A stream remembers only the keys. Spark does not thin out its copies before the shuffle, as it
+    does for a table, so that is done here for each Arrow batch.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return map_batches(rows, thin_out, rows.schema).dropDuplicates(keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: list[str], order: list[Column | str], limit: int
 ) -> DataFrame:

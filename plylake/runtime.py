@@ -27,6 +27,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job has more stages than the default cache holds, and streams repeat them every batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("plylake").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -43,7 +43,9 @@ def write_measured(
 ) -> dict[str, Any]:
     """Write Parquet and return `rows` and the SQL aggregates in `metrics`, all in one pass."""
     frame, observation = _observed(frame, metrics)
-    frame.write.mode(mode).parquet(folder)
+    # Boards and states come out several times smaller with Zstandard than with Spark's default.
+    codec = frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    frame.write.parquet(folder, mode=mode, compression=codec)
     return observation.get
 
 

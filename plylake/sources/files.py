@@ -21,13 +21,15 @@ from plylake.scratch import run_measured
 log = logging.getLogger(__name__)
 
 _BYTES_PER_TASK = 64 << 20
+_OPENING_COST_BYTES = 32 << 10
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY = "name string, size_bytes bigint, modified_micros bigint, is_folder boolean"
 
 
-def tasks_for(spark: SparkSession, size_bytes: int | None) -> int:
-    """How many tasks should share files of this total size."""
-    return max(parallelism(spark), math.ceil((size_bytes or 0) / _BYTES_PER_TASK))
+def tasks_for(spark: SparkSession, files: int, size_bytes: int) -> int:
+    """How many tasks should share so many files of this total size."""
+    work = size_bytes + files * _OPENING_COST_BYTES
+    return max(parallelism(spark), math.ceil(work / _BYTES_PER_TASK))
 
 
 def _entries(folder: str, below: str, recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -49,7 +51,8 @@ def _entries(folder: str, below: str, recursive: bool) -> Iterator[pa.RecordBatc
 def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """(name, location, size_bytes, modified_at) of each file; `name` is relative to `folder`.
 
-    Sub-folders are listed in parallel. A missing folder is an empty one.
+    Sub-folders are listed in parallel. A missing folder is an empty one. Spark cannot estimate a
+    listing's size, so write it down before a join that might broadcast it.
     """
 
     def list_top(batches: Batches) -> Batches:

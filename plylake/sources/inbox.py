@@ -120,7 +120,7 @@ def read_text(claimed: Claim, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     A file above `piece_bytes` is read by several tasks, in pieces that end where a game ends.
     Such files are read twice, first to count the games before each piece.
     """
-    tasks = files.tasks_for(claimed.listing.sparkSession, claimed.total_bytes)
+    tasks = files.tasks_for(claimed.listing.sparkSession, claimed.files, claimed.total_bytes)
     pieces = claimed.listing.selectExpr(
         "location",
         "source_file",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plylake import paths, schemas
 from plylake.layout import ARCHIVE, INBOX, MODELS, SHARDS
-from plylake.sources.tables import AppendTable, PublishedTable, exported_path
+from plylake.sources.tables import AppendTable, MissingTableError, PublishedTable, exported_path
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,8 @@ class Lake:
         self.spark = spark
         self.root = paths.qualify(spark, root)
         self.export = export and paths.qualify(spark, export)
+        if self.export and not paths.exists(self.export):
+            raise MissingTableError(f"There are no exported tables at {self.export}.")
 
         self.staging = f"{self.root}/_staging"
         self.inbox = f"{self.root}/{INBOX}"

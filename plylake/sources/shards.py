@@ -41,6 +41,7 @@ _SAMPLE = pa.schema(
 
 
 def file_name() -> Column:
+    """The last segment of a shard's `path`."""
     return F.substring_index("path", "/", -1)
 
 
@@ -159,10 +160,12 @@ def decode(shards: DataFrame) -> DataFrame:
 
 
 def samples_of(decoded: DataFrame) -> DataFrame:
+    """The samples among the rows of `decode`."""
     return decoded.where("status = 'ok'").drop("status")
 
 
 def skipped_of(decoded: DataFrame) -> DataFrame:
+    """The unusable shards among the rows of `decode`, with their status."""
     return decoded.where("status != 'ok'").select("path", "status")
 
 

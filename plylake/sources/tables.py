@@ -21,6 +21,7 @@ from plylake.relational import first_per_key, not_yet_in
 from plylake.runtime import parallelism
 from plylake.scratch import write_measured
 
+_SPREAD_FILES = 64
 _SPREAD_BYTES_PER_CORE = 128 << 20
 
 
@@ -45,7 +46,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = parallelism(scan.sparkSession)
     files = scan.inputFiles()
-    if not 0 < len(files) < cores:
+    if not 0 < len(files) < min(cores, _SPREAD_FILES):
         return scan
     size = sum(paths.info(unquote(file)).size for file in files)
     return scan.repartition(cores) if size < cores * _SPREAD_BYTES_PER_CORE else scan

@@ -11,6 +11,7 @@ from plylake.streaming.micro_batches import appends_to, keep_current, start
 
 
 def opening_stats(lake: Lake) -> PublishedTable:
+    """The table that `follow_opening_stats` keeps."""
     return lake.table("live/opening_stats", keys=("eco",))
 
 
@@ -21,6 +22,7 @@ def follow_opening_stats(lake: Lake, every: str | None = None) -> StreamingQuery
 
 
 def position_book(lake: Lake) -> PublishedTable:
+    """The table that `follow_position_book` keeps."""
     return lake.table("live/position_book", keys=(*book.POSITION, "uci"), additive=True)
 
 
@@ -41,6 +43,7 @@ def follow_position_book(lake: Lake, every: str | None = None) -> StreamingQuery
 
 
 def scoreboard(lake: Lake) -> PublishedTable:
+    """The table that `follow_scoreboard` keeps."""
     return lake.table("live/scoreboard", keys=tuple(arena.PAIRING))
 
 
@@ -54,6 +57,7 @@ def follow_scoreboard(
 
 
 def game_rates(lake: Lake) -> PublishedTable:
+    """The table that `follow_game_rates` keeps."""
     return lake.table("live/game_rates", keys=("kind", "hour_start"))
 
 

@@ -21,6 +21,7 @@ _OVERLOOKED = r"size_bytes = 0 OR name RLIKE '(^|/)[_.]'"
 
 
 def utc_now() -> str:
+    """The present time as a value for ingested_at."""
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
 
 

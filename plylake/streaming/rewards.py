@@ -22,10 +22,12 @@ _FOLDER = "live/selfplay"
 
 
 def labelled_samples(lake: Lake) -> AppendTable:
+    """The table to which `follow_selfplay` appends."""
     return AppendTable(lake.spark, f"{lake.root}/{_FOLDER}/samples", schemas.SELFPLAY_SAMPLES)
 
 
 def waiting_positions(lake: Lake) -> PublishedTable:
+    """The positions whose game has not been reported as ended."""
     return lake.table(f"{_FOLDER}/waiting")
 
 

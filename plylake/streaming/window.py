@@ -18,6 +18,7 @@ _MANIFEST = (
 
 
 def window_manifest(lake: Lake) -> PublishedTable:
+    """The table that `follow_window` keeps."""
     return lake.table("live/replay_window")
 
 
