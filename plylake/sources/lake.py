@@ -15,17 +15,15 @@ class Lake:
     """The folders and tables below `root`.
 
     `export` may name a read-only folder of exported tables. The lake's append-only tables then
-    start with the exported rows, which stay where they are.
+    start with the exported rows, which stay where they are. The lake remembers that folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, export: str | None = None):
         self.spark = spark
         self.root = paths.qualify(spark, root)
-        self.export = export and paths.qualify(spark, export)
-        if self.export and not paths.exists(self.export):
-            raise MissingTableError(f"There are no exported tables at {self.export}.")
-
         self.staging = f"{self.root}/_staging"
+        self.export = self._settle_export(export and paths.qualify(spark, export))
+
         self.inbox = f"{self.root}/{INBOX}"
         self.archive = f"{self.root}/{ARCHIVE}"
         self.shards = f"{self.root}/{SHARDS}"
@@ -53,6 +51,19 @@ class Lake:
             max_layers=1,
         )
 
+    def _settle_export(self, given: str | None) -> str | None:
+        """A lake that lost sight of its export would take stored games for new ones."""
+        note = f"{self.root}/_export"
+        remembered = paths.read_bytes(note).decode() if paths.exists(note) else None
+        if given and remembered and given != remembered:
+            raise ValueError(f"The lake at {self.root} starts from {remembered}, not from {given}.")
+        export = given or remembered
+        if export and not paths.exists(export):
+            raise MissingTableError(f"There are no exported tables at {export}.")
+        if export != remembered:
+            paths.write_bytes(note, export.encode(), self.staging)
+        return export
+
     def _input(self, folder: str, name: str) -> AppendTable:
         base = self.export and exported_path(self.export, name)
         return AppendTable(self.spark, f"{self.root}/{folder}", schemas.TABLES[name], base)

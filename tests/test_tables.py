@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plylake import paths, scratch
 from plylake.operators.numbering import with_row_number
 from plylake.plans import gold
+from plylake.sources.lake import Lake
 from plylake.sources.tables import MissingTableError
 from tests.support import files_in, local, rows, table
 
@@ -81,6 +82,15 @@ def test_row_numbers_run_through_a_group_that_spans_many_ranges(spark, settings)
         assert [row[1:] for row in numbered if row[0] == group] == list(enumerate(members))
 
 
+def test_a_lake_keeps_to_its_export(spark, lake, small_dir, medium_dir):
+    with pytest.raises(MissingTableError):
+        Lake(spark, lake.root, f"{small_dir}-missing")
+    games = Lake(spark, lake.root, small_dir).games.read().count()
+    assert Lake(spark, lake.root).games.read().count() == games > 0
+    with pytest.raises(ValueError, match="starts from"):
+        Lake(spark, lake.root, medium_dir)
+
+
 def test_a_missing_game_table_is_an_error(lake):
     with pytest.raises(MissingTableError):
         gold.rebuild_features(lake)
