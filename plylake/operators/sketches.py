@@ -41,7 +41,7 @@ def frequent_keys(rows: DataFrame, keys: list[str], weight: str, error: float) -
             tally = pa.table({"total": [total]})
             yield from pa.concat_tables([summary, tally], promote_options="default").to_batches()
 
-    schema = extended_schema(rows, [*keys, weight], "total bigint").toNullable()
+    schema = extended_schema(rows, [*keys, weight], "total bigint")
     merged = (
         map_batches(rows.select(*keys, weight), summarise, schema)
         .groupBy(*keys, F.expr("total IS NOT NULL AS is_total"))

@@ -87,9 +87,9 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for functions that use this package."""
+    """`mapInArrow` for functions that use this package. All columns of the result are nullable."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(function, schema if isinstance(schema, str) else schema.toNullable())
 
 
 def extended_schema(frame: DataFrame, keep: list[str], added: str) -> StructType:

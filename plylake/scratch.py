@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import functools
+import secrets
 import tempfile
 import uuid
 from typing import Any, Self
@@ -45,7 +46,10 @@ def write_measured(
     frame, observation = _observed(frame, metrics)
     # Boards and states come out several times smaller with Zstandard than with Spark's default.
     codec = frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
-    frame.write.parquet(folder, mode=mode, compression=codec)
+    # Hadoop commits every finished task that it finds under the attempt's number, 0 by default.
+    # That would include those of an append that was killed, whose rows are being written again.
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    frame.write.options(**attempt).parquet(folder, mode=mode, compression=codec)
     return observation.get
 
 

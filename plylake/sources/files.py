@@ -117,13 +117,16 @@ def _digest(location: str) -> str:
     return digest.hexdigest()
 
 
-def _move_without_loss(location: str, target: str) -> bool:
+def _move_without_loss(listed: dict, folder: str) -> bool:
+    location, target = listed["location"], f"{folder}/{listed['name']}"
     try:
-        if paths.exists(target):
-            if not paths.exists(location):
-                return True
-            if (digest := _digest(location)) != _digest(target):
-                target = f"{target}.{digest[:16]}"
+        now = paths.info(location)
+        if now.type == fs.FileType.NotFound:
+            return paths.exists(target)
+        if now.size != listed["size_bytes"] or now.mtime_ns // 1000 > listed["modified_micros"]:
+            return False
+        if paths.exists(target) and (digest := _digest(location)) != _digest(target):
+            target = f"{target}.{digest[:16]}"
         paths.move(location, target)
     except OSError as error:
         log.warning("Could not move %s: %s", location, error)
@@ -135,14 +138,17 @@ def move_files(listing: DataFrame, folder: str) -> int:
     """Move the listed files into `folder` under their names, and return how many got there.
 
     A different file of the same name is never replaced: the newcomer gets its digest as a suffix.
-    A file that an earlier attempt has moved counts as moved, and one that cannot be moved stays.
+    A file that an earlier attempt has moved counts as moved. One that has changed since it was
+    listed, or cannot be moved, stays where it is.
     """
 
     def move_all(batches: Batches) -> Batches:
         for batch in batches:
-            files = batch.to_pylist()
-            moved = [_move_without_loss(f["location"], f"{folder}/{f['name']}") for f in files]
-            yield pa.record_batch({"moved": [sum(moved)]})
+            moved = sum(_move_without_loss(listed, folder) for listed in batch.to_pylist())
+            yield pa.record_batch({"moved": [moved]})
 
-    counts = map_batches(listing.select("name", "location"), move_all, "moved bigint")
+    files = listing.selectExpr(
+        "name", "location", "size_bytes", "unix_micros(modified_at) AS modified_micros"
+    )
+    counts = map_batches(files, move_all, "moved bigint")
     return run_measured(counts, moved="coalesce(sum(moved), 0)")["moved"]

@@ -11,6 +11,7 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,7 +46,8 @@ def spread(scan: DataFrame) -> DataFrame:
     A larger table has enough splits already and is not shuffled.
     """
     cores = parallelism(scan.sparkSession)
-    files = scan.inputFiles()
+    # The Python method would fetch every one of a large table's file names from the JVM.
+    files = scan._jdf.inputFiles()
     if not 0 < len(files) < min(cores, _SPREAD_FILES):
         return scan
     size = sum(paths.info(unquote(file)).size for file in files)
@@ -104,10 +106,14 @@ class AppendTable:
         if not locations:
             raise MissingTableError(f"There is no table at {self.path}.")
         declared = empty(self.spark, self.schema)
-        if not self._scan(locations).inputFiles():
-            return declared
-        stored = self.spark.read.options(mergeSchema=True, ignoreCorruptFiles=False)
-        stored = stored.parquet(*locations)
+        reader = self.spark.read.options(mergeSchema=True, ignoreCorruptFiles=False)
+        try:
+            stored = reader.parquet(*locations)
+        except AnalysisException as error:
+            # A first append that stopped leaves a folder without any data file.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return declared
+            raise
         if absent := sorted(set(required) - set(stored.columns)):
             raise ValueError(f"The table at {self.path} lacks the columns {absent}.")
         return declared.unionByName(stored, allowMissingColumns=True)

@@ -16,8 +16,9 @@ from plylake.streaming.micro_batches import bounded_reader, start
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The files that Spark's file source passes over.
-_OVERLOOKED = r"size_bytes = 0 OR name RLIKE '(^|/)[_.]'"
+# The files that Spark's file source passes over. It works from the oldest to the newest, so one
+# that is older than the present batch is too old for it, or has a name that it has seen before.
+_OVERLOOKED = "size_bytes = 0 OR name RLIKE '(^|/)[_.]' OR modified_at < batch_start"
 
 
 def utc_now() -> str:
@@ -39,12 +40,17 @@ def follow_inbox(
         bounded_reader(lake.spark)
         .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(lake.inbox, format="binaryFile", schema=_FILES)
-        .selectExpr("path AS location", "true AS announced")
+        .selectExpr("path AS location", "modificationTime AS announced_at")
     )
 
     def ingest(announced: DataFrame, _: int) -> None:
-        waiting = inbox.waiting_files(lake).join(announced, "location", "left")
-        silver.ingest_files(lake, waiting.where(f"announced OR {_OVERLOOKED}"), clock())
+        waiting = (
+            inbox.waiting_files(lake)
+            .join(announced, "location", "left")
+            .withColumn("batch_start", announced.selectExpr("min(announced_at)").scalar())
+        )
+        due = waiting.where(f"announced_at IS NOT NULL OR {_OVERLOOKED}")
+        silver.ingest_files(lake, due.drop("announced_at", "batch_start"), clock())
 
     return start(arrivals, f"{lake.root}/silver/_ingest_checkpoint", ingest, every)
 

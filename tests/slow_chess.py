@@ -84,9 +84,11 @@ class Position(NamedTuple):
             ):
                 yield crossed[-1], y
 
-    def _tries(self) -> Iterator[Move]:
+    def _tries(self, kinds: str = "pnbrqk") -> Iterator[Move]:
         own = {at: c.lower() for at, c in self.pieces.items() if c.isupper() == self.white}
         for origin, kind in own.items():
+            if kind not in kinds:
+                continue
             targets = list(self._pawn_targets(*origin) if kind == "p" else self._rays(origin, kind))
             if kind == "k":
                 targets += self._castling_targets(origin[1])
@@ -132,7 +134,8 @@ class Position(NamedTuple):
 
     def named_by(self, token: str) -> list[Move]:
         bare = re.sub(r"x(?=[a-h][1-8])|[+#]$", "", token).replace("0", "O")
-        return [m for m in self._tries() if bare in self.spellings(m) and self._is_legal(m)]
+        kind = {"N": "n", "B": "b", "R": "r", "Q": "q", "K": "k", "O": "k"}.get(bare[:1], "p")
+        return [m for m in self._tries(kind) if bare in self.spellings(m) and self._is_legal(m)]
 
 
 class Replayed(NamedTuple):

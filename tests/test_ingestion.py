@@ -1,6 +1,7 @@
 """Fetching, landing and ingesting. The games and the damaged files are made up for the tests."""
 
 import json
+import os
 from collections import defaultdict
 from dataclasses import replace
 
@@ -176,6 +177,36 @@ def test_a_stop_before_archiving_doubles_nothing(lake):
     assert (len(files_in(lake.inbox)), len(files_in(lake.archive))) == (0, 4)
 
 
+def test_the_remains_of_a_stopped_first_append_count_as_no_games(lake):
+    put_files(lake.games.path, {"_temporary/0/part-0.parquet": "half a file"})
+    put_files(lake.inbox, INBOX)
+    assert silver.ingest_inbox(lake, NOW).appended == 2
+
+
+def test_the_finished_tasks_of_a_killed_append_are_not_published_later(spark, lake):
+    finished_task = f"{lake.games.path}/_temporary/0/task_202501150200_0001_m_000000"
+    table(spark, "silver_games", [{"game_id": "1"}]).write.parquet(finished_task)
+    put_files(lake.inbox, INBOX)
+    silver.ingest_inbox(lake, NOW)
+    assert rows(lake.games.read(), "game_id") == [("1",), ("2",)]
+
+
+def test_a_file_that_is_replaced_during_a_run_waits_for_the_next(lake, monkeypatch):
+    store_games = silver.store_games
+
+    def store_and_replace(*arguments):
+        report = store_games(*arguments)
+        put_files(lake.inbox, {"a_2024_01_1.pgn": linked_game(2)})
+        return report
+
+    put_files(lake.inbox, {"a_2024_01_1.pgn": linked_game(1)})
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "store_games", store_and_replace)
+        assert silver.ingest_inbox(lake, NOW).archived == 0
+    assert silver.ingest_inbox(lake, NOW).archived == 1
+    assert rows(lake.games.read(), "game_id") == [("1",), ("2",)]
+
+
 def test_old_rows_read_new_columns_as_null(spark, lake):
     lake.games.append(spark.sql("SELECT '1' AS game_id, 'kept' AS note"))
     put_files(lake.inbox, INBOX)
@@ -219,6 +250,15 @@ def test_the_stream_takes_every_kind_of_file_once(lake):
     assert (len(files_in(lake.inbox)), len(files_in(lake.archive))) == (0, 5)
 
 
+def test_a_batch_takes_along_a_file_that_is_too_old_for_the_file_source(lake):
+    put_files(lake.inbox, {"a_2024_01_1.pgn": linked_game(1)})
+    follow_inbox(lake).awaitTermination()
+    put_files(lake.inbox, {"old_2024_01_1.pgn": linked_game(2), "b_2024_01_1.pgn": linked_game(3)})
+    os.utime(local(lake.inbox) / "old_2024_01_1.pgn", (1e9, 1e9))
+    follow_inbox(lake).awaitTermination()
+    assert rows(lake.games.read(), "game_id") == [("1",), ("2",), ("3",)]
+
+
 @pytest.mark.parametrize("archived", [False, True])
 def test_a_repeated_stream_batch_doubles_nothing(lake, monkeypatch, archived):
     ingest_files = silver.ingest_files
