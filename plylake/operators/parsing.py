@@ -1,7 +1,7 @@
 """From raw PGN files to rows of the game table. Parsing stays in the JVM and needs no shuffle.
 
-`files` are rows of (source_file, content). A large file may come as several rows, each with the
-number of `games_before` it.
+`split_games` turns files into `raw_games`, which the other operators take. A caller can deal the
+games out anew in between, so that one large file does not keep one task busy.
 """
 
 import string
@@ -34,9 +34,10 @@ def with_sections() -> Steps:
 
 
 def split_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per game, with its game_index, raw_text, header, tags and movetext.
+    """Rows of (source_file, content) as one row per game, with its game_index and raw_text.
 
-    With `keep_empty_files`, a file without games gives one row in which all of these are null.
+    A large file may come as several rows, each with the number of `games_before` it. With
+    `keep_empty_files`, a file without games gives one row with a null game_index.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     games = files.select(
@@ -44,21 +45,21 @@ def split_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     )
     if "games_before" in files.columns:
         games = games.withColumn("game_index", F.expr("CAST(games_before + game_index AS int)"))
-    return with_sections(games.drop("content", "games_before"))
+    return games.select(*GAME_KEY, "raw_text")
 
 
-def game_sections(files: DataFrame) -> DataFrame:
+def game_sections(raw_games: DataFrame) -> DataFrame:
     """Each game's number of tag lines, and its movetext without surrounding white space."""
-    return split_games(files).select(
+    return with_sections(raw_games).select(
         *GAME_KEY,
         F.size(pgn.tag_lines(F.col("tags"))).alias("tag_lines"),
         F.btrim("movetext", F.lit(string.whitespace)).alias("movetext"),
     )
 
 
-def game_tags(files: DataFrame) -> DataFrame:
+def game_tags(raw_games: DataFrame) -> DataFrame:
     """One row per game and tag name, with the last value given for that name."""
-    games = split_games(files).withColumn("lines", pgn.tag_lines(F.col("tags")))
+    games = with_sections(raw_games).withColumn("lines", pgn.tag_lines(F.col("tags")))
     by_name = games.selectExpr(
         *GAME_KEY,
         """sort_array(transform(lines, (line, place) ->
@@ -79,9 +80,10 @@ def with_main_line() -> Steps:
     yield {"ply_count": pgn.ply_count(F.col("moves"))}
 
 
-def main_lines(files: DataFrame) -> DataFrame:
+def main_lines(raw_games: DataFrame) -> DataFrame:
     """Each game's bare moves, their number and the result token that ends them."""
-    return with_main_line(split_games(files)).select(*GAME_KEY, "moves", "ply_count", "end_token")
+    games = with_main_line(with_sections(raw_games))
+    return games.select(*GAME_KEY, "moves", "ply_count", "end_token")
 
 
 @column_steps
@@ -108,9 +110,9 @@ def _with_verdict() -> Steps:
     yield {"reason": computed_once(reason)}
 
 
-def judge_games(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """`split_games` with each game's link, game_id and the `reason` to reject it, if any."""
-    return _with_verdict(split_games(with_archive_fields(files), keep_empty_files))
+def judge_games(raw_games: DataFrame) -> DataFrame:
+    """Add each game's sections, its link, its game_id and the `reason` to reject it, if any."""
+    return _with_verdict(with_sections(with_archive_fields(raw_games)))
 
 
 def rejected_games(judged: DataFrame) -> DataFrame:
@@ -154,14 +156,14 @@ def with_game_columns(judged: DataFrame) -> DataFrame:
     return _with_result_and_text(with_main_line(_with_tag_columns(judged)))
 
 
-def clean_texts(files: DataFrame) -> DataFrame:
+def clean_texts(raw_games: DataFrame) -> DataFrame:
     """The full_pgn of every game, also of those that would be rejected."""
-    return with_game_columns(judge_games(files)).select(*GAME_KEY, "full_pgn")
+    return with_game_columns(judge_games(raw_games)).select(*GAME_KEY, "full_pgn")
 
 
-def parsed_games(files: DataFrame) -> DataFrame:
+def parsed_games(raw_games: DataFrame) -> DataFrame:
     """Every accepted game with the game table's columns and its game_index. Copies stay."""
-    accepted = judge_games(files).where("reason IS NULL")
+    accepted = judge_games(raw_games).where("reason IS NULL")
     return with_game_columns(accepted).select(*PARSED_COLUMNS, "game_index")
 
 
@@ -176,10 +178,10 @@ def new_games(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return not_yet_in(firsts, stored, ["game_id"])
 
 
-def ingest_audit(files: DataFrame, stored: DataFrame) -> DataFrame:
+def ingest_audit(raw_games: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file, how many games an ingestion would find, reject, skip and append."""
-    judged = Scratch(files.sparkSession, "audit").keep(
-        judge_games(files, keep_empty_files=True).selectExpr(
+    judged = Scratch(raw_games.sparkSession, "audit").keep(
+        judge_games(raw_games).selectExpr(
             *GAME_KEY, "if(reason IS NULL, game_id, NULL) AS game_id"
         )
     )

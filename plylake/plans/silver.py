@@ -43,9 +43,9 @@ def store_games(lake: Lake, claimed: inbox.Claim, run_time: str, scratch: Scratc
         return IngestReport()
     stored = lake.games.read_checked("game_id") if lake.games.exists() else lake.games.read()
 
-    texts = inbox.read_text(claimed)
+    raw_games = parsing.split_games(inbox.read_text(claimed))
     judged, counts = scratch.keep_measured(
-        parsing.with_game_columns(parsing.judge_games(texts)).selectExpr(
+        parsing.with_game_columns(parsing.judge_games(raw_games)).selectExpr(
             *parsing.PARSED_COLUMNS,
             "game_index",
             "reason",

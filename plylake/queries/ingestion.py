@@ -21,6 +21,10 @@ def _recorded_site(spark: SparkSession, data_dir: str) -> RecordedSite:
     return RecordedSite(_snapshots(spark, data_dir), load(spark, data_dir, "archive_responses"))
 
 
+def _raw_games(spark: SparkSession, data_dir: str, keep_empty_files: bool = False) -> DataFrame:
+    return spread(parsing.split_games(load(spark, data_dir, "bronze_files"), keep_empty_files))
+
+
 def leaderboard_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rapid players of each leaderboard snapshot, or the fallback list."""
     return leaderboards.top_players(_snapshots(spark, data_dir), Selection()).drop("fetched_at")
@@ -44,50 +48,51 @@ def pgn_split_games(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = trial_lake(spark)
     inbox.deliver(lake, raw_files(spark, data_dir))
     claimed = inbox.claim(inbox.waiting_files(lake), Scratch(spark, "inbox"))
-    return parsing.game_sections(inbox.read_text(claimed))
+    return parsing.game_sections(parsing.split_games(inbox.read_text(claimed)))
 
 
 def pgn_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag of every raw game."""
-    return parsing.game_tags(raw_files(spark, data_dir))
+    return parsing.game_tags(_raw_games(spark, data_dir))
 
 
 def pgn_main_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw game's moves without comments, variations and annotations."""
-    return parsing.main_lines(raw_files(spark, data_dir))
+    return parsing.main_lines(_raw_games(spark, data_dir))
 
 
 def pgn_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw game rewritten as PGN with only its tags, its numbered main line and its result."""
-    return parsing.clean_texts(raw_files(spark, data_dir))
+    return parsing.clean_texts(_raw_games(spark, data_dir))
 
 
 def parsed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted raw game in typed columns, before copies are removed."""
-    return parsing.parsed_games(raw_files(spark, data_dir)).drop("full_pgn")
+    return parsing.parsed_games(_raw_games(spark, data_dir)).drop("full_pgn")
 
 
 def quarantine_bad_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw games that cannot be ingested; each with its reason."""
     quarantine = trial_lake(spark).quarantine
-    quarantine.append(parsing.rejected_games(parsing.judge_games(raw_files(spark, data_dir))))
+    quarantine.append(parsing.rejected_games(parsing.judge_games(_raw_games(spark, data_dir))))
     return quarantine.read().drop("raw_text")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw file, its games that are rejected, repeated, stored already or new."""
-    return parsing.ingest_audit(raw_files(spark, data_dir), inputs.games(spark, data_dir))
+    raw_games = _raw_games(spark, data_dir, keep_empty_files=True)
+    return parsing.ingest_audit(raw_games, inputs.games(spark, data_dir))
 
 
 def new_games_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that an ingestion would append, found without an inbox or a game table to write."""
-    parsed = parsing.parsed_games(raw_files(spark, data_dir)).drop("full_pgn")
+    parsed = parsing.parsed_games(_raw_games(spark, data_dir)).drop("full_pgn")
     return parsing.new_games(parsed, inputs.games(spark, data_dir)).drop("game_index")
 
 
 def opening_win_rate_from_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often White wins in each opening, straight from the raw files."""
-    games = parsing.first_copies(parsing.parsed_games(raw_files(spark, data_dir)))
+    games = parsing.first_copies(parsing.parsed_games(_raw_games(spark, data_dir)))
     return statistics.opening_win_rates(games)
 
 

@@ -16,7 +16,7 @@ from plylake.scratch import Scratch
 from plylake.sources import files
 from plylake.sources.lake import Lake
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 8 << 20
 
 # A source_file that is no plain path inside the inbox is stored URL-encoded in this sub-folder.
 _ENCODED = "%encoded/"

@@ -41,7 +41,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table of a few small files out to all cores, ahead of heavy work on each row.
+    """Deal the rows of a few small files out to all cores, ahead of heavy work on each row.
 
     A larger table has enough splits already and is not shuffled.
     """

@@ -109,8 +109,9 @@ def test_long_texts_are_parsed_whole(spark):
     tags = {f"Tag{n}": "x" * 50 for n in range(20_000)}
     moves = "{" + "word\n" * 200_000 + "} e4 " + "( a3 " * 5000 + ")" * 5000 + "\n1. d4 $1" * 30_000
     files = table(spark, "bronze_files", [{"content": "\n" * 100_000 + pgn(f"{moves} *", **tags)}])
-    assert rows(parsing.main_lines(files), "ply_count", "end_token") == [(30_001, "*")]
-    assert parsing.game_tags(files).count() == 20_000
+    games = parsing.split_games(files)
+    assert rows(parsing.main_lines(games), "ply_count", "end_token") == [(30_001, "*")]
+    assert parsing.game_tags(games).count() == 20_000
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -122,7 +123,8 @@ def test_appended_games_and_their_text(spark, request, tables):
     assert_same_rows(appended.drop("full_pgn", "ingested_at"), expected)
 
     def contents(files):
-        games = parsing.with_main_line(parsing.judge_games(files)).where("reason IS NULL")
+        judged = parsing.judge_games(parsing.split_games(files))
+        games = parsing.with_main_line(judged).where("reason IS NULL")
         kept = parsing.first_copies(games).join(appended, "game_id", "left_semi")
         return rows(kept, "game_id", "tags", "moves")
 
@@ -134,7 +136,8 @@ def test_the_stored_text_is_numbered_from_the_start_position(spark):
     fen = "4k3/8/8/8/8/8/8/4K3 b - - 0 7"
     content = linked_game(1, MOVETEXTS[2]) + linked_game(2, "Kd7 Kd2", FEN=fen, Result="odd")
     files = table(spark, "bronze_files", [{"source_file": "a_1_1_x", "content": content}])
-    assert [text for (text,) in rows(parsing.parsed_games(files), "full_pgn")] == [
+    parsed = parsing.parsed_games(parsing.split_games(files))
+    assert [text for (text,) in rows(parsed, "full_pgn")] == [
         linked_game(1, "1. e4 e5 2. d4 d6 0-1").rstrip(),
         linked_game(2, "7... Kd7 8. Kd2 *", FEN=fen, Result="odd").rstrip(),
     ]

@@ -56,9 +56,9 @@ def contents() -> dict[str, str]:
 
 
 @pytest.fixture
-def files(spark, contents):
+def raw_games(spark, contents):
     records = [{"source_file": name, "content": content} for name, content in contents.items()]
-    return table(spark, "bronze_files", records)
+    return parsing.split_games(table(spark, "bronze_files", records))
 
 
 @pytest.fixture(scope="module")
@@ -70,21 +70,21 @@ def games(contents) -> list[tuple]:
     ]
 
 
-def test_games_are_split_alike(files, games):
+def test_games_are_split_alike(raw_games, games):
     expected = [(name, index, len(tags), movetext) for name, index, tags, movetext in games]
-    assert rows(parsing.game_sections(files)) == expected
+    assert rows(parsing.game_sections(raw_games)) == expected
 
 
-def test_tags_are_read_alike(files, games):
+def test_tags_are_read_alike(raw_games, games):
     expected = [(name, index, *tag) for name, index, tags, _ in games for tag in dict(tags).items()]
-    assert rows(parsing.game_tags(files)) == sorted(expected)
+    assert rows(parsing.game_tags(raw_games)) == sorted(expected)
 
 
-def test_main_lines_are_read_alike_and_cleaning_again_changes_nothing(files, games):
+def test_main_lines_are_read_alike_and_cleaning_again_changes_nothing(raw_games, games):
     expected = [(name, index, *plain_main_line(movetext)) for name, index, _, movetext in games]
-    assert rows(parsing.main_lines(files)) == expected
-    cleaned = parsing.clean_texts(files).selectExpr("source_file", "full_pgn AS content")
-    again = rows(parsing.main_lines(cleaned), "source_file", "moves")
+    assert rows(parsing.main_lines(raw_games)) == expected
+    cleaned = parsing.clean_texts(raw_games).selectExpr("source_file", "full_pgn AS content")
+    again = rows(parsing.main_lines(parsing.split_games(cleaned)), "source_file", "moves")
     assert again == sorted((name, moves) for name, _, moves, _, _ in expected)
 
 

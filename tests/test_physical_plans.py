@@ -23,7 +23,8 @@ def plan(capsys, settings):
 
 
 def test_parsing_stays_in_the_jvm_and_reads_each_header_once(spark, small_dir, plan):
-    parsed = plan(parsing.parsed_games(load(spark, small_dir, "bronze_files")))
+    raw_games = parsing.split_games(load(spark, small_dir, "bronze_files"))
+    parsed = plan(parsing.parsed_games(raw_games))
     assert not re.search("Exchange|Python|Arrow", parsed)
     assert parsed.count("regexp_extract(raw_text") == 1
 
