@@ -49,7 +49,7 @@ def _with_both_players(pairs: DataFrame, players: DataFrame, column: str) -> Dat
 
 def _regression_start(pairs: DataFrame, numbered: DataFrame, count: int, games: int) -> DataFrame:
     """The players, `numbered` in order of name, with the weights of a logistic regression."""
-    # JSON is the one way to build a sparse vector without leaving the JVM.
+    # Going through JSON builds the sparse vectors without leaving the JVM.
     sparse = '{"vector": {"type": 0, "size": %d, "indices": [%d, %d], "values": [1, -1]}}'
     vector = F.from_json(
         F.format_string(sparse, F.lit(count), "first_id", "second_id"),

@@ -34,14 +34,13 @@ def _extend(walks: DataFrame, steps: DataFrame) -> DataFrame:
     onward = steps.selectExpr(
         "model", "version AS root_version", "struct(root_version, generation, total, open) AS next"
     )
-    return walks.join(onward, ["model", "root_version"], "left").withColumns(
-        {
-            "root_version": F.expr("coalesce(next.root_version, root_version)"),
-            "generation": F.expr("generation + coalesce(next.generation, 0)"),
-            "total": F.expr("total + coalesce(next.total, 0)"),
-            "open": F.expr("coalesce(next.open, false)"),
-        }
-    ).drop("next")
+    continued = {
+        "root_version": F.expr("coalesce(next.root_version, root_version)"),
+        "generation": F.expr("generation + coalesce(next.generation, 0)"),
+        "total": F.expr("total + coalesce(next.total, 0)"),
+        "open": F.expr("coalesce(next.open, false)"),
+    }
+    return walks.join(onward, ["model", "root_version"], "left").withColumns(continued).drop("next")
 
 
 def trace_to_roots(links: DataFrame, weight: str = "0D", hops: int = 5) -> DataFrame:

@@ -18,9 +18,12 @@ from plylake.sources.lake import Lake
 
 PIECE_BYTES = 8 << 20
 
+# Hadoop gives a file this suffix until its upload is complete.
+_UPLOADING = "._COPYING_"
+
 # A source_file that is no plain path inside the inbox is stored URL-encoded in this sub-folder.
 _ENCODED = "%encoded/"
-_NOT_PLAIN = rf"\A(?!{INBOX}/)|\A{INBOX}/{_ENCODED}|/\.{{0,2}}(?:/|\z)|[:\x00]"
+_NOT_PLAIN = rf"\A(?!{INBOX}/)|\A{INBOX}/{_ENCODED}|/\.{{0,2}}(?:/|\z)|[:\x00]|{_UPLOADING}"
 _TAG_LINE = re.compile(pgn.TAG_PAIR.encode() + rb"(?:\r?\n)?")
 
 
@@ -32,7 +35,7 @@ def location_of(lake: Lake, source_file: Column) -> Column:
     return F.concat(F.lit(f"{lake.inbox}/"), name)
 
 
-def _source_file_of(name: Column) -> Column:
+def _source_of(name: Column) -> Column:
     encoded = F.regexp_substr(name, F.lit(rf"(?<=\A{_ENCODED}).*(?=\.pgn\z)"))
     return F.coalesce(F.try_url_decode(encoded), F.concat(F.lit(f"{INBOX}/"), name))
 
@@ -49,8 +52,8 @@ def deliver(lake: Lake, raw_files: DataFrame) -> None:
 
 def waiting_files(lake: Lake) -> DataFrame:
     """The listing of the inbox at any depth, with the `source_file` of each file."""
-    listing = files.list_files(lake.spark, lake.inbox)
-    return listing.withColumn("source_file", _source_file_of(F.col("name")))
+    listing, name = files.list_files(lake.spark, lake.inbox), F.col("name")
+    return listing.where(~name.endswith(_UPLOADING)).withColumn("source_file", _source_of(name))
 
 
 class Claim(NamedTuple):

@@ -210,6 +210,11 @@ def test_a_file_that_is_replaced_during_a_run_waits_for_the_next(lake, monkeypat
     assert rows(lake.games.read(), "game_id") == [("1",), ("2",)]
 
 
+def test_an_unfinished_upload_is_left_alone(lake):
+    put_files(lake.inbox, {"a_2024_01_1.pgn._COPYING_": linked_game(1)})
+    assert silver.ingest_inbox(lake, NOW) == IngestReport()
+
+
 def test_old_rows_read_new_columns_as_null(spark, lake):
     lake.games.append(spark.sql("SELECT '1' AS game_id, 'kept' AS note"))
     put_files(lake.inbox, INBOX)

@@ -3,16 +3,10 @@
 import subprocess
 import sys
 from pathlib import Path
-
-# Retries are a property of the master, so this needs a Spark context of its own. The process is
-# given the package by its path alone, which also shows that the package reaches the workers.
-SCRIPT = """
-import sys
-
-repository, data_dir, folder = sys.argv[1:]
-sys.path.insert(0, repository)
+from unittest import mock
 
 from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 
 from plylake.operators.leaderboards import Selection
 from plylake.plans import refresh, selfplay
@@ -21,37 +15,41 @@ from plylake.sources.lake import Lake
 from plylake.sources.site import RecordedSite
 from tests.support import files_in, rows
 
-settings = {"spark.checkpoint.dir": f"{folder}/shared", "spark.sql.shuffle.partitions": "2"}
-spark = build_session("local[2, 4]", settings)
-spark.sparkContext.setLogLevel("OFF")
-
 
-def run(name):
-    lake = Lake(spark, f"{folder}/{name}", data_dir)
+def _results_and_files(lake: Lake) -> list:
     site = RecordedSite(lake.leaderboards.read(), lake.archive_responses.read())
     results = refresh.refresh(lake, site, Selection(), "2025-01-15"), selfplay.export_selfplay(lake)
     return [*map(rows, results), *map(files_in, (lake.inbox, lake.archive, lake.shards))]
 
 
-def fail_once_after(function):
+def _map_and_fail_once(frame, function, schema, map_in_arrow=DataFrame.mapInArrow):
     def failing(batches):
         yield from function(batches)
         task = TaskContext.get()
         if task.partitionId() == 0 and task.attemptNumber() == 0:
             raise OSError("lost")
 
-    return failing
+    return map_in_arrow(frame, failing, schema)
 
 
-undisturbed = run("undisturbed")
-frames = type(spark.range(1))
-map_in_arrow = frames.mapInArrow
-frames.mapInArrow = lambda frame, work, schema: map_in_arrow(frame, fail_once_after(work), schema)
-assert run("disturbed") == undisturbed
-"""
+def compare_runs(data_dir: str, folder: str) -> None:
+    settings = {"spark.checkpoint.dir": f"{folder}/shared", "spark.sql.shuffle.partitions": "2"}
+    spark = build_session("local[2, 4]", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    undisturbed = _results_and_files(Lake(spark, f"{folder}/undisturbed", data_dir))
+    with mock.patch.object(DataFrame, "mapInArrow", _map_and_fail_once):
+        assert _results_and_files(Lake(spark, f"{folder}/disturbed", data_dir)) == undisturbed
 
 
 def test_every_python_stage_may_lose_a_task_after_its_work(small_dir, tmp_path):
-    command = [sys.executable, "-c", SCRIPT, Path(__file__).parents[1], small_dir, tmp_path]
+    """Retries are a property of the master, so this needs a process of its own.
+
+    That runs outside the repository, which also shows that the package reaches the workers.
+    """
+    program = (
+        f"import sys; sys.path.insert(0, {str(Path(__file__).parents[1])!r}); "
+        "from tests.test_lost_tasks import compare_runs; compare_runs(*sys.argv[1:])"
+    )
+    command = [sys.executable, "-c", program, small_dir, tmp_path]
     finished = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=900)
     assert finished.returncode == 0, finished.stderr[-3000:]
