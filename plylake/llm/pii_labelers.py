@@ -55,7 +55,7 @@ BASE_KINDS = {
 # The patterns of the learnt kinds are loose on purpose: the classifier decides.
 LEARNT_KINDS = {
     "local_phone": (
-        r"[(0-9](?<![\w+].)(?<![0-9][ .-].)[0-9]{2,3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}\b"
+        r"(?<![\w+])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\b"
     ),
     "national_id": r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}\b",
     "iban": r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
