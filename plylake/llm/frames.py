@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from plylake.llm.arrays import as_binaries, runs
 from plylake.runtime import busy_partitions
+from plylake.scratch import Scratch
+
+# The session setting that bounds `keep_decisions`' broadcasts, and its default.
+BROADCAST_LIMIT = "spark.plylake.decisionBroadcastBytes"
+_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 48
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -21,6 +27,20 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"))
 
 
+def keep_decisions(decisions: DataFrame, row_bytes: int | str) -> tuple[DataFrame, bool]:
+    """Write a narrow table that is to be joined to the texts, and say whether it is broadcast.
+
+    It is if its rows, each of the SQL expression `row_bytes`, are measured to fit the limit. That
+    spares the texts their shuffle, which is worth far more than Spark's own threshold assumes.
+    """
+    spark = decisions.sparkSession
+    kept, figures = Scratch(spark, "decisions").keep_measured(
+        decisions, size=f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {row_bytes}), 0)"
+    )
+    fits = figures["size"] <= int(spark.conf.get(BROADCAST_LIMIT, str(_BROADCAST_BYTES)))
+    return F.broadcast(kept) if fits else kept, fits
+
+
 def join_salted(
     rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:

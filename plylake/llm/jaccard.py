@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from plylake.llm.arrays import as_binaries, as_lists, borders, mix, runs
 from plylake.llm.components import connected_components, local_components
-from plylake.llm.frames import Cells, boxed, join_salted
+from plylake.llm.frames import Cells, boxed, join_salted, keep_decisions
 from plylake.llm.texts import Texts, equal_pairs, slices, word_windows
 from plylake.relational import first_per_key
 from plylake.runtime import Batches, busy_partitions, map_batches
@@ -352,7 +352,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Of several rows with that id, the one with the first text stays. Rows without an id all stay.
     """
     classes = similarity_classes(docs, shingle_words, percent)
-    surplus = classes.where("doc_id != component_id").select("doc_id")
-    named = boxed(docs.where("doc_id IS NOT NULL")).withColumn("doc_id", F.col("row.doc_id"))
-    kept = first_per_key(named.join(surplus, "doc_id", "left_anti"), ["doc_id"], ["row.text"])
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    rows = boxed(docs).withColumn("doc_id", F.col("row.doc_id"))
+    named = rows.where("doc_id IS NOT NULL")
+    # Only the few ids that go, or that have several rows, are joined to the texts.
+    affected, _ = keep_decisions(
+        classes.join(named.groupBy("doc_id").count(), "doc_id")
+        .where("doc_id != component_id OR count > 1")
+        .selectExpr("doc_id", "doc_id = component_id AS stays"),
+        row_bytes=16,
+    )
+    repeated = named.join(affected.where("stays"), "doc_id", "left_semi")
+    return (
+        named.join(affected, "doc_id", "left_anti")
+        .unionByName(first_per_key(repeated, ["doc_id"], ["row.text"]))
+        .unionByName(rows.where("doc_id IS NULL"))
+        .select("row.*")
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plylake.llm.arrays import as_lists, expand, runs
-from plylake.llm.frames import Cells, boxed, join_salted, let
+from plylake.llm.frames import Cells, boxed, join_salted, keep_decisions, let
 from plylake.llm.texts import Texts, slices, text_function
 from plylake.runtime import Batches, map_batches
 from plylake.scratch import Scratch
@@ -138,11 +138,12 @@ def _deduplicated(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> Dat
             .agg(F.expr("min(doc_id) AS owner"), F.expr("max(doc_id) AS last"))
             .where("owner < last")
         )
-        drops = Scratch(docs.sparkSession, "dropped-lines").keep(
+        drops, _ = keep_decisions(
             join_salted(suspects, owners, "digest", "doc_id", "inner")
             .where("doc_id != owner")
             .groupBy("doc_id", "text_hash")
-            .agg(F.collect_set("line").alias("dropped"))
+            .agg(F.collect_set("line").alias("dropped")),
+            row_bytes="40 + 4 * size(dropped)",
         )
     rows = boxed(docs).selectExpr("row", "row.doc_id AS doc_id", "xxhash64(row.text) AS text_hash")
     dropped = F.col("dropped")

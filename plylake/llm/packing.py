@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plylake.llm.arrays import as_binaries, borders, expand
 from plylake.llm.cutting_stock import cutting_plan
+from plylake.llm.frames import keep_decisions
 from plylake.llm.texts import slices
 from plylake.llm.tokens import TOKEN, read_tokenizer, word_encoder
 from plylake.operators.numbering import with_row_number
@@ -79,8 +80,7 @@ def place_pieces(pieces: DataFrame, context: int = 1024, length_classes: int = 2
     """
     step = math.ceil(context / length_classes)
     sizes = context // step
-    scratch = Scratch(pieces.sparkSession, "packing")
-    stored = scratch.keep(
+    stored = Scratch(pieces.sparkSession, "pieces").keep(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial"))
     )
     lengths = stored.select("serial", "piece.length", "piece.doc_id", "piece.start")
@@ -90,12 +90,14 @@ def place_pieces(pieces: DataFrame, context: int = 1024, length_classes: int = 2
     for size, count in histogram.collect():
         demand[size - 1] = count
 
-    ranked = with_row_number(lengths, ["length", "doc_id", "start", "serial"], scratch)
     sequence = _sequence_of_rank(cutting_plan(demand), sizes, "row_number")
     through = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("row_number")))
-    places = ranked.withColumn("sequence_id", sequence).select(
-        "serial", "sequence_id", (through - F.col("length")).alias("offset")
-    )
+    with Scratch(pieces.sparkSession, "ranks") as scratch:
+        ranked = with_row_number(lengths, ["length", "doc_id", "start", "serial"], scratch)
+        places = ranked.withColumn("sequence_id", sequence).select(
+            "serial", "sequence_id", (through - F.col("length")).alias("offset")
+        )
+        places, _ = keep_decisions(places, row_bytes=24)
     return stored.join(places, "serial").select("piece.*", "sequence_id", "offset")
 
 

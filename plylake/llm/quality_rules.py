@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plylake.llm.frames import boxed, join_salted, let
+from plylake.llm.frames import boxed, join_salted, keep_decisions, let
 from plylake.llm.measures import RATIOS, text_counts
 from plylake.scratch import Scratch
 
@@ -115,7 +115,8 @@ def thresholds(sketched: DataFrame, fences: Fences = Fences()) -> DataFrame:
 def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
     """Join `measured` rows to their `thresholds` and add base_failed, broken_rules and kept.
 
-    A row whose origin has no thresholds breaks no rule.
+    A row whose origin has no thresholds breaks no rule. Thresholds too many to broadcast are
+    joined with salt, since one source may hold much of the corpus.
     """
 
     def name_if_broken(ratio: str) -> Column:
@@ -127,17 +128,21 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
         f"counts.n_words < {MIN_WORDS} "
         f"OR 100 * counts.n_repeat_words > {MAX_REPEAT_PERCENT} * counts.n_words"
     )
+    limits, is_broadcast = keep_decisions(limits, "octet_length(to_json(struct(origin, limits)))")
+    if is_broadcast:
+        joined = rows.join(limits, "origin", "left")
+    else:
+        joined = join_salted(rows, limits, "origin", spread_by="row.doc_id")
     return (
-        join_salted(rows, limits, "origin", spread_by="row.doc_id")
-        .withColumns({"base_failed": base_failed, "broken_rules": broken})
+        joined.withColumns({"base_failed": base_failed, "broken_rules": broken})
         .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
         .drop("limits")
     )
 
 
 def _judged_by_own_thresholds(rows: DataFrame, fences: Fences) -> DataFrame:
-    scratch = Scratch(rows.sparkSession, "quality-thresholds")
-    return judged(rows, scratch.keep(thresholds(scratch.keep(sketches(rows)), fences)))
+    with Scratch(rows.sparkSession, "quality-sketches") as scratch:
+        return judged(rows, thresholds(scratch.keep(sketches(rows)), fences))
 
 
 def quality_verdicts(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
