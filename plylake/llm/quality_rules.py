@@ -52,7 +52,6 @@ class Fences:
         Rule("digit_share", 0.06),
         Rule("punctuation_share", 0.02),
         Rule("dup_line_share", 0.1),
-        Rule("repeat_share", 0.07),
         Rule("stutter_share", 0.04),
     )
     reach: float = 4.0

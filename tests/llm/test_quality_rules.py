@@ -82,7 +82,7 @@ def test_odd_rows(spark):
     assert rows(verdicts, "doc_id", *BASE) == rows([(n, *plain_counts(text)) for n, text in docs])
     assert [n for n, failed in rows(verdicts, "doc_id", "base_failed") if failed] == [1, 2, 3, 6, 8]
     kept = quality_rules.drop_low_quality(given_docs)
-    assert rows(kept, "doc_id") == [(4,), (4,), (5,), (None,)]
+    assert rows(kept, "doc_id") == [(4,), (4,), (5,), (7,), (None,)]
     assert_columns_survive(kept, given_docs)
 
 
