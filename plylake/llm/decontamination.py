@@ -30,8 +30,8 @@ _BLANK = ord(" ")
 _BETWEEN_TEXTS = sys.maxunicode + 1
 _GRAM_MULTIPLIER = 0x9E3779B1
 _BUCKET_BITS = 22
-_STRETCH_CHARS = 1 << 17
-_MAX_HITS = 1 << 21
+_STRETCH_CHARS = 1 << 16
+_MAX_HITS = 1 << 19
 _BANDS_AT_ONCE = 4096
 
 
@@ -112,8 +112,12 @@ class PassageIndex:
 
     @functools.cached_property
     def _directory(self) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.bincount(self._grams[0], minlength=1 << _BUCKET_BITS)
-        return sizes > 0, borders(sizes).astype(np.int32)
+        """Whether each bucket holds any q-gram, and where its q-grams start."""
+        buckets = self._grams[0]
+        occupied, first = np.zeros(1 << _BUCKET_BITS, bool), np.zeros(1 + 2**_BUCKET_BITS, np.int32)
+        occupied[buckets] = True
+        np.add.at(first, buckets + 1, 1)
+        return occupied, np.cumsum(first, dtype=np.int32, out=first)
 
     def _bands(self, buckets: np.ndarray, low: int, high: int) -> Iterator[np.ndarray]:
         """Passage and first diagonal of the bands that reach their bound between `low` and `high`.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plylake.llm.arrays import GOLDEN, borders, expand, mix, raw_bytes
 from plylake.runtime import ship_package
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 

@@ -59,13 +59,13 @@ def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """A tokenizer with a memory of fixed size, 32 bytes per slot, for the ids of words.
+    """A tokenizer with a memory of fixed size, at most 32 bytes per slot, for the ids of words.
 
     A word's 64-bit hash names its slot, which points into a pool of ids. A new word takes the slot
     over, and when the pool is full everything is forgotten.
     """
 
-    def __init__(self, definition: str, slots: int = 1 << 22):
+    def __init__(self, definition: str, slots: int = 1 << 21):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -75,7 +75,8 @@ class WordEncoder:
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
         self._slots = np.zeros(slots, _SLOT)
-        self._pool, self._used = np.zeros(_POOL_IDS_PER_SLOT * slots, TOKEN), 0
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
+        self._pool, self._used = np.zeros(_POOL_IDS_PER_SLOT * slots, self._id_type), 0
 
     def _tokenize(self, words: list[str], sizes: np.ndarray) -> np.ndarray:
         """Add the ids of words of so many bytes to the pool, and return their borders there."""
@@ -95,8 +96,8 @@ class WordEncoder:
         data, text_borders = raw_bytes(texts.fill_null(""))
         if self._used + len(data) > len(self._pool):
             self._slots.fill(0)
-            self._pool = np.zeros(max(len(data), _POOL_IDS_PER_SLOT * len(self._slots)), TOKEN)
-            self._used = 0
+            room = max(len(data), _POOL_IDS_PER_SLOT * len(self._slots))
+            self._pool, self._used = np.zeros(room, self._id_type), 0
         edges = _word_borders(data, text_borders)
         hashes = span_hashes(data, edges[:-1], edges[1:])
         slot = (hashes % len(self._slots)).view(np.int64)
@@ -112,7 +113,8 @@ class WordEncoder:
 
         ends = borders(found["size"])
         in_pool = np.repeat(found["start"] - ends[:-1], found["size"]) + np.arange(ends[-1])
-        return self._pool.take(in_pool), np.diff(ends[np.searchsorted(edges, text_borders)])
+        sizes = np.diff(ends[np.searchsorted(edges, text_borders)])
+        return self._pool.take(in_pool).astype(TOKEN), sizes
 
 
 @functools.lru_cache(maxsize=1)
