@@ -53,7 +53,7 @@ def fit(games: DataFrame, path: str) -> None:
     label = F.array_position(F.lit(list(PROBABILITIES)), F.col("result")) - 1
     learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.005, tol=1e-5)
     with Scratch(games.sparkSession, "outcome-model") as scratch:
-        examples = scratch.keep_compact(counts.union(prior))
+        examples = scratch.keep(counts.union(prior))
         learner.fit(examples.withColumns({"features": _vector(), "label": label})).save(path)
 
 

@@ -4,15 +4,11 @@ The model is a least-squares fit on saturating functions of the material balance
 the same material are counted together first, so the fit sees weighted means, not plies.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plylake.kernels import encoding
-from plylake.runtime import ship_package
 from plylake.scratch import Scratch
 
 # The customary worth of each piece, in pawns.
@@ -24,23 +20,17 @@ _TERMS = """array(
     tanh(balance / 6) * material / 78, material / 78, if(white_to_move, 1D, -1D))"""
 
 
-def _material_of(boards: pa.Array) -> pa.Array:
-    letters, sides = encoding.board_letters(boards), {}
-    for side, spell in (("white", str.upper), ("black", str.lower)):
-        worth = np.zeros(256, np.uint8)
-        worth[[ord(spell(letter)) for letter in PIECE_WORTH]] = list(PIECE_WORTH.values())
-        sides[side] = worth[letters].sum(axis=1, dtype=np.int32)
-    return pa.StructArray.from_arrays(sides.values(), names=list(sides))
+def _material(letters: str) -> Column:
+    counts = (f"octet_length(board) - octet_length(replace(board, '{x}', ''))" for x in letters)
+    worths = zip(counts, PIECE_WORTH.values(), strict=True)
+    return F.expr(" + ".join(f"({count}) * {worth}" for count, worth in worths))
 
 
 def _with_inputs(positions: DataFrame) -> DataFrame:
-    ship_package(positions.sparkSession)
-    material = F.arrow_udf(_material_of, "struct<white: int, black: int>")
-    return positions.withColumn("sides", material("board")).selectExpr(
-        "* EXCEPT (sides)",
-        "(sides.white - sides.black) * if(white_to_move, 1, -1) AS balance",
-        "sides.white + sides.black AS material",
-    )
+    letters = "".join(PIECE_WORTH)
+    white, black = _material(letters), _material(letters.lower())
+    sign = F.expr("if(white_to_move, 1, -1)")
+    return positions.withColumns({"balance": (white - black) * sign, "material": white + black})
 
 
 def _vector() -> Column:
@@ -61,7 +51,7 @@ def fit(positions: DataFrame, path: str) -> None:
     )
     with Scratch(spark, "value-model") as scratch:
         learner = LinearRegression(weightCol="plies", solver="normal", regParam=0.001)
-        learner.fit(scratch.keep_compact(means).withColumn("features", _vector())).save(path)
+        learner.fit(scratch.keep(means).withColumn("features", _vector())).save(path)
 
 
 def predict(positions: DataFrame, path: str) -> DataFrame:

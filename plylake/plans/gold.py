@@ -60,7 +60,7 @@ def update_features(lake: Lake, games: DataFrame) -> int:
 def publish_report(lake: Lake) -> DataFrame:
     """Publish the dashboard's statistics, all from one state of the feature table."""
     with Scratch(lake.spark, "report") as scratch:
-        counts = scratch.keep_compact(report.dashboard_counts(lake.features.read()))
+        counts = scratch.keep(report.dashboard_counts(lake.features.read()))
         return lake.publish("reports/dataset", report.dataset_report(counts))
 
 

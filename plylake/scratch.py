@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from plylake import paths
 from plylake.runtime import is_local
 
-_FEW_ROWS = 100_000
-
 
 @functools.cache
 def _local_folder() -> str:
@@ -40,16 +38,22 @@ def _observed(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Obs
 
 
 def write_measured(
-    frame: DataFrame, folder: str, mode: str = "errorifexists", **metrics: str
+    frame: DataFrame,
+    folder: str,
+    mode: str = "errorifexists",
+    file_format: str = "parquet",
+    **metrics: str,
 ) -> dict[str, Any]:
-    """Write Parquet and return `rows` and the SQL aggregates in `metrics`, all in one pass."""
+    """Write a table and return `rows` and the SQL aggregates in `metrics`, all in one pass."""
     frame, observation = _observed(frame, metrics)
-    # Boards and states come out several times smaller with Zstandard than with Spark's default.
-    codec = frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     # Hadoop commits every finished task that it finds under the attempt's number, 0 by default.
     # That would include those of an append that was killed, whose rows are being written again.
-    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-    frame.write.options(**attempt).parquet(folder, mode=mode, compression=codec)
+    options = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    if file_format == "parquet":
+        # Boards and states come out several times smaller with Zstandard than with Spark's default.
+        settings = frame.sparkSession.conf
+        options["compression"] = settings.get("spark.sql.parquet.compression.codec", "zstd")
+    frame.write.save(folder, file_format, mode, **options)
     return observation.get
 
 
@@ -87,11 +91,6 @@ class Scratch:
         """Compute `frame` once and return it as read from a written table."""
         return self.keep_measured(frame)[0]
 
-    def keep_compact(self, frame: DataFrame) -> DataFrame:
-        """As `keep`. A result that proves small is read as one partition, which spares shuffles."""
-        kept, figures = self.keep_measured(frame)
-        return kept.coalesce(1) if figures["rows"] <= _FEW_ROWS else kept
-
     def keep_measured(self, frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
         """As `keep`, with the figures of `write_measured`."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"

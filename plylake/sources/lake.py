@@ -16,9 +16,18 @@ class Lake:
 
     `export` may name a read-only folder of exported tables. The lake's append-only tables then
     start with the exported rows, which stay where they are. The lake remembers that folder.
+
+    `games_format` is the file format of the game table and of its export, Parquet unless the lake
+    was once given another.
     """
 
-    def __init__(self, spark: SparkSession, root: str, export: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        export: str | None = None,
+        games_format: str | None = None,
+    ):
         self.spark = spark
         self.root = paths.qualify(spark, root)
         self.staging = f"{self.root}/_staging"
@@ -29,8 +38,10 @@ class Lake:
         self.shards = f"{self.root}/{SHARDS}"
         self.retired_shards = f"{self.root}/gold/retired_tensors"
         self.models = f"{self.root}/{MODELS}"
+        # How a listing of the store spells that folder: the lake's own folder is its bucket.
+        self.models_prefix = f"{self.root.rstrip('/').rpartition('/')[2]}/{MODELS}/"
 
-        self.games = self._input("silver/games", "silver_games")
+        self.games = self._input("silver/games", "silver_games", self._settle_format(games_format))
         self.quarantine = AppendTable(spark, f"{self.root}/silver/quarantine", schemas.QUARANTINE)
         self.features = self.table("gold/features", keys=("game_id",))
 
@@ -41,6 +52,7 @@ class Lake:
         self.store_objects = self._input("logs/store_objects", "store_objects")
 
         self.training_runs = self._input("registry/runs", "training_runs")
+        self.own_runs = self.table("registry/own_runs", keys=("run_id",))
         self.model_versions = self._input("registry/versions", "model_versions")
         self.model_weights = self._input("registry/weights", "model_weights")
         self.alias_events = self._input("registry/alias_events", "alias_events")
@@ -64,9 +76,30 @@ class Lake:
             paths.write_bytes(note, export.encode(), self.staging)
         return export
 
-    def _input(self, folder: str, name: str) -> AppendTable:
-        base = self.export and exported_path(self.export, name)
-        return AppendTable(self.spark, f"{self.root}/{folder}", schemas.TABLES[name], base)
+    def _settle_format(self, given: str | None) -> str:
+        """One folder cannot hold games in two formats."""
+        note = f"{self.root}/_games_format"
+        remembered = paths.read_bytes(note).decode() if paths.exists(note) else "parquet"
+        if given and given != remembered:
+            if paths.exists(f"{self.root}/silver/games"):
+                raise ValueError(f"The games at {self.root} are {remembered}, not {given}.")
+            if self.export and not paths.exists(exported_path(self.export, "silver_games", given)):
+                raise MissingTableError(f"There are no games as {given} in {self.export}.")
+            paths.write_bytes(note, given.encode(), self.staging)
+        return given or remembered
+
+    def _input(self, folder: str, name: str, file_format: str = "parquet") -> AppendTable:
+        base = self.export and exported_path(self.export, name, file_format)
+        path = f"{self.root}/{folder}"
+        return AppendTable(self.spark, path, schemas.TABLES[name], base, file_format)
+
+    def tracked_runs(self) -> DataFrame:
+        """One row per training run: those that others logged, and this lake's as they stand."""
+        logged = self.training_runs.read()
+        if not self.own_runs.exists():
+            return logged
+        own = self.own_runs.read()
+        return logged.join(own, "run_id", "left_anti").unionByName(own)
 
     def table(self, folder: str, **options) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.root}/{folder}", **options)

@@ -1,11 +1,12 @@
-"""Parquet tables: exported inputs, append-only tables, and tables that are replaced or merged.
+"""Tables of files: exported inputs, append-only tables, and tables that are replaced or merged.
 
-Every table has one writer at a time.
+Every table has one writer at a time. A `file_format` is any that Spark has a source for.
 """
 
 import functools
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -30,14 +31,29 @@ class MissingTableError(FileNotFoundError):
     """A job needs a table that nothing has written yet."""
 
 
-def exported_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def exported_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """The input table `name` from a folder of exported tables."""
-    path = exported_path(data_dir, name)
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    path = exported_path(data_dir, name, file_format)
+    return spark.read.load(path, file_format, schemas.TABLES[name])
+
+
+def data_folders(spark: SparkSession, place: str) -> list[str]:
+    """Where the files of the table at `place` lie, be it a plain or a replaced one."""
+    return PublishedTable(spark, place).folders() or [place]
+
+
+def read_table(spark: SparkSession, place: str, file_format: str, *columns: str) -> DataFrame:
+    """A plain or replaced table, whole or only `columns`. It is an error if it is missing."""
+    place = paths.qualify(spark, place)
+    if not paths.exists(place):
+        raise MissingTableError(f"There is no table at {place}.")
+    published = PublishedTable(spark, place, file_format=file_format)
+    rows = published.read() if published.exists() else spark.read.load(place, file_format)
+    return rows.select(*columns) if columns else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -67,9 +83,9 @@ def from_records(spark: SparkSession, records: list[dict[str, Any]], schema: str
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet folder that only grows.
+    """A plain folder that only grows.
 
-    `base` may name existing Parquet data with the table's earlier rows. It is read in place and
+    `base` may name existing data with the table's earlier rows. It is read in place and
     never written, so a lake can take over a large table without copying it.
     """
 
@@ -77,9 +93,13 @@ class AppendTable:
     path: str
     schema: str
     base: str | None = None
+    file_format: str = "parquet"
+
+    def base_folders(self) -> list[str]:
+        return data_folders(self.spark, self.base) if self.base and paths.exists(self.base) else []
 
     def _locations(self) -> list[str]:
-        return [place for place in (self.base, self.path) if place and paths.exists(place)]
+        return self.base_folders() + ([self.path] if paths.exists(self.path) else [])
 
     def exists(self) -> bool:
         return bool(self._locations())
@@ -87,7 +107,7 @@ class AppendTable:
     def _scan(self, locations: list[str]) -> DataFrame:
         if not locations:
             return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*locations)
+        return self.spark.read.load(locations, self.file_format, self.schema)
 
     def read(self) -> DataFrame:
         """The declared columns of all rows. A table that is not there yet has no rows."""
@@ -97,18 +117,19 @@ class AppendTable:
         """The rows that were appended here, without those of `base`."""
         return self._scan([self.path] if paths.exists(self.path) else [])
 
-    def read_checked(self, *required: str) -> DataFrame:
+    def read_checked(self, *required: str, merge_schema: bool = True) -> DataFrame:
         """All rows with every column that any file has; other files read it as null.
 
-        Fails if the table is missing, a file is not Parquet, or no file has a `required` column.
+        Fails if the table is missing, a file is unreadable, or no file has a `required` column.
+        Without `merge_schema`, one file stands for all, and others fail only when they are read.
         """
         locations = self._locations()
         if not locations:
             raise MissingTableError(f"There is no table at {self.path}.")
         declared = empty(self.spark, self.schema)
-        reader = self.spark.read.options(mergeSchema=True, ignoreCorruptFiles=False)
+        reader = self.spark.read.options(mergeSchema=merge_schema, ignoreCorruptFiles=False)
         try:
-            stored = reader.parquet(*locations)
+            stored = reader.load(locations, self.file_format)
         except AnalysisException as error:
             # A first append that stopped leaves a folder without any data file.
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
@@ -120,7 +141,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows`, which may bring new columns, and return their number."""
-        return write_measured(rows, self.path, mode="append")["rows"]
+        return write_measured(rows, self.path, "append", self.file_format)["rows"]
 
     def append_new(self, rows: DataFrame, keys: list[str]) -> int:
         """Add the rows whose keys are not stored yet, so that repeating the call adds nothing."""
@@ -137,7 +158,9 @@ class PublishedTable:
 
     A merge writes only its own rows, as a layer over the earlier ones. A row replaces the older
     one with the same `keys`, or is added to it if the table is `additive`. A row that meets the
-    SQL condition `removed_when` removes its key. More than `max_layers` are folded into one.
+    SQL condition `removed_when` removes its key. Beyond `max_layers`, the newest are folded into
+    one, together with each older layer that is no larger than they are. So a row is rewritten only
+    a few times, however many merges follow it.
     """
 
     spark: SparkSession
@@ -146,6 +169,7 @@ class PublishedTable:
     additive: bool = False
     removed_when: str | None = None
     max_layers: int = 8
+    file_format: str = "parquet"
 
     @property
     def _pointer(self) -> str:
@@ -156,8 +180,10 @@ class PublishedTable:
 
     def _current(self) -> dict[str, Any]:
         if not self.exists():
-            return {"layers": [], "marks": {}}
-        return json.loads(paths.read_bytes(self._pointer))
+            return {"layers": {}, "marks": {}}
+        current = json.loads(paths.read_bytes(self._pointer))
+        rows = current.get("rows", {})
+        return current | {"layers": {layer: rows.get(layer, 0) for layer in current["layers"]}}
 
     def marks(self) -> dict[str, Any]:
         return self._current()["marks"]
@@ -171,21 +197,21 @@ class PublishedTable:
         current = self._current()
         if not current["layers"]:
             raise MissingTableError(f"There is no table at {self.path}.")
-        return self._combine(current["layers"], StructType.fromJson(current["schema"]))
+        return self._live(self._combine(current["layers"], StructType.fromJson(current["schema"])))
 
     def replace(self, rows: DataFrame, **marks: Any) -> int:
         """Replace rows, schema and marks. Returns the number of rows."""
         layer, count = self._write_layer(rows)
-        self._point_to([layer], rows.schema, marks)
+        self._point_to({layer: count}, rows.schema, marks)
         return count
 
     def merge(self, rows: DataFrame, **marks: Any) -> int:
         """Merge in `rows`, at most one per key, creating the table. Returns their number."""
         current = self._current()
         layer, count = self._write_layer(rows)
-        layers = [*current["layers"], layer]
+        layers = current["layers"] | {layer: count}
         if len(layers) > self.max_layers:
-            layers = [self._write_layer(self._combine(layers, rows.schema))[0]]
+            layers = self._fold_newest(layers, rows.schema)
         self._point_to(layers, rows.schema, current["marks"] | marks)
         return count
 
@@ -197,14 +223,28 @@ class PublishedTable:
 
     def _write_layer(self, rows: DataFrame) -> tuple[str, int]:
         layer = f"rows-{uuid.uuid4().hex}"
-        return layer, write_measured(rows, f"{self.path}/{layer}")["rows"]
-
-    def _point_to(self, layers: list[str], schema: StructType, marks: dict[str, Any]) -> None:
-        pointer = {"layers": layers, "schema": schema.jsonValue(), "marks": marks}
+        figures = write_measured(rows, f"{self.path}/{layer}", file_format=self.file_format)
+        return layer, figures["rows"]
+
+    def _fold_newest(self, layers: dict[str, int], schema: StructType) -> dict[str, int]:
+        names, sizes, first = list(layers), list(layers.values()), self.max_layers - 1
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        # A removal must stay for as long as an older layer may hold its key.
+        rows = self._combine(names[first:], schema)
+        layer, count = self._write_layer(rows if first else self._live(rows))
+        return {name: layers[name] for name in names[:first]} | {layer: count}
+
+    def _point_to(self, layers: dict[str, int], schema: StructType, marks: dict[str, Any]) -> None:
+        pointer = dict(layers=list(layers), rows=layers, schema=schema.jsonValue(), marks=marks)
         paths.write_bytes(self._pointer, json.dumps(pointer).encode(), f"{self.path}/_staging")
 
-    def _combine(self, layers: list[str], schema: StructType) -> DataFrame:
-        rows, *newer = [self.spark.read.schema(schema).parquet(f"{self.path}/{x}") for x in layers]
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"({self.removed_when}) IS NOT TRUE") if self.removed_when else rows
+
+    def _combine(self, layers: Iterable[str], schema: StructType) -> DataFrame:
+        folders = (f"{self.path}/{layer}" for layer in layers)
+        rows, *newer = [self.spark.read.load(x, self.file_format, schema) for x in folders]
         keys = list(self.keys)
         if newer and self.additive:
             totals = [F.sum(name).alias(name) for name in schema.names if name not in keys]
@@ -212,8 +252,6 @@ class PublishedTable:
         elif newer:
             changes = _latest_rows(newer, keys)
             rows = rows.join(changes, keys, "left_anti").unionByName(changes)
-        if self.removed_when:
-            rows = rows.where(f"({self.removed_when}) IS NOT TRUE")
         return rows.select(*schema.names)
 
 

@@ -32,12 +32,12 @@ def bounded_reader(spark: SparkSession) -> DataStreamReader:
 def appends_to(table: AppendTable) -> DataFrame:
     """The rows that `table` has and those that will be appended to it, as a stream."""
     paths.make_folder(table.path)
-    reader = bounded_reader(table.spark).schema(table.schema)
-    stream = reader.parquet(table.path)
-    if table.base and paths.exists(table.base):
+    reader = bounded_reader(table.spark).format(table.file_format).schema(table.schema)
+    stream = reader.load(table.path)
+    for base in table.base_folders():
         # A file stream takes a single file only by way of a pattern.
-        folder, _, name = table.base.rpartition("/")
-        stream = stream.union(reader.parquet(f"{folder}/{{{name}}}"))
+        folder, _, name = base.rpartition("/")
+        stream = stream.union(reader.load(f"{folder}/{{{name}}}"))
     return stream
 
 

@@ -47,6 +47,22 @@ def test_merges_replace_add_and_remove_however_they_are_folded(spark, lake, max_
     assert len(latest.folders()) <= max_layers
 
 
+def test_many_merges_rewrite_a_row_only_a_few_times(spark, lake):
+    summed = lake.table("t", keys=("id",), additive=True)
+    for batch in range(33):
+        summed.merge(spark.range(99 * batch, 99 * batch + 100, 1, 1).selectExpr("id", "1L AS n"))
+    assert rows(summed.read().groupBy("n").count()) == [(1, 3236), (2, 32)]
+    assert spark.read.parquet(f"{summed.path}/rows-*").count() < 2 * 3300
+
+
+def test_a_removal_outlasts_a_fold_that_leaves_older_layers(spark, lake):
+    latest = lake.table("t", keys=("key",), removed_when="amount = 0", max_layers=2)
+    for change in [[(key, 1) for key in "abcde"], [("a", 0)], [("b", 2)]]:
+        latest.merge(pairs(spark, *change))
+    assert len(latest.folders()) == 2
+    assert rows(latest.read()) == [("b", 2), ("c", 1), ("d", 1), ("e", 1)]
+
+
 def test_an_interrupted_file_leaves_the_old_one_and_no_draft(lake):
     paths.write_bytes(f"{lake.root}/file", b"old", lake.staging)
     with pytest.raises(KeyError), paths.atomic_output(f"{lake.root}/file", lake.staging) as stream:
