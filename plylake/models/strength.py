@@ -1,25 +1,18 @@
 """Players' strengths from results alone: a Bradley-Terry model with a standard normal prior.
 
-The fit is an accelerated gradient descent made of joins, which suits any number of players. If
-they are few enough for one number each to be broadcast, MLlib's L-BFGS first finds a start so
-close to the optimum that the joins have little left to do but confirm it.
+The fit is an accelerated gradient descent made of joins, the same for any number of players.
 """
 
 import math
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from plylake.functions import features, fields
 from plylake.scratch import Scratch
 
 BASE_RATING = 1500
 RATING_SCALE = 400 / math.log(10)
-MAX_BROADCAST_PLAYERS = 1_000_000
 
 
 def pairings(games: DataFrame) -> DataFrame:
@@ -47,32 +40,6 @@ def _with_both_players(pairs: DataFrame, players: DataFrame, column: str) -> Dat
     return pairs
 
 
-def _regression_start(pairs: DataFrame, numbered: DataFrame, count: int, games: int) -> DataFrame:
-    """The players, `numbered` in order of name, with the weights of a logistic regression."""
-    # Going through JSON builds the sparse vectors without leaving the JVM.
-    sparse = '{"vector": {"type": 0, "size": %d, "indices": [%d, %d], "values": [1, -1]}}'
-    vector = F.from_json(
-        F.format_string(sparse, F.lit(count), "first_id", "second_id"),
-        StructType([StructField("vector", VectorUDT())]),
-    )
-    examples = _with_both_players(pairs, numbered, "id").select(
-        vector["vector"].alias("features"),
-        F.expr("stack(2, 1D, points, 0D, games - points) AS (label, weight)"),
-    )
-    learner = LogisticRegression(
-        family="binomial",
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=1 / games,
-        maxIter=500,
-        tol=1e-12,
-    )
-    strengths = learner.fit(examples).coefficients.toArray()
-    fitted = pa.table({"id": range(count), "strength": strengths})
-    return numbered.join(pairs.sparkSession.createDataFrame(fitted), "id").drop("id")
-
-
 def _with_slope(pairs: DataFrame, players: DataFrame) -> DataFrame:
     """Add the objective's `slope` at each `strength`, and where a safe step downhill leads."""
     surplus = "games * (1 + tanh((first_strength - second_strength) / 2)) / 2 - points"
@@ -119,28 +86,18 @@ def _descend(pairs: DataFrame, start: DataFrame, tolerance: float, max_passes: i
     raise RuntimeError(f"The strengths did not converge in {max_passes} passes.")
 
 
-def fit_strengths(
-    games: DataFrame,
-    tolerance: float = 0.01,
-    max_passes: int = 2000,
-    max_broadcast_players: int = MAX_BROADCAST_PLAYERS,
-) -> DataFrame:
+def fit_strengths(games: DataFrame, tolerance: float = 0.01, max_passes: int = 2000) -> DataFrame:
     """Each player's games, points and rating, which is within `tolerance` of the exact optimum."""
     with Scratch(games.sparkSession, "pairings") as scratch:
-        pairs, of_pairs = scratch.keep_measured(pairings(games), games="sum(games)")
-        players, of_players = scratch.keep_measured(
+        pairs = scratch.keep(pairings(games))
+        players = scratch.keep(
             pairs.selectExpr(
                 "games", "stack(2, first, points, second, games - points) AS (player, points)"
             )
             .groupBy("player")
             .agg(F.expr("sum(games) AS games"), F.expr("sum(points) AS points"))
         )
-        if 0 < of_players["rows"] <= max_broadcast_players:
-            place = F.row_number().over(Window.orderBy("player")) - 1
-            numbered = scratch.keep(players.withColumn("id", place))
-            start = _regression_start(pairs, numbered, of_players["rows"], of_pairs["games"])
-        else:
-            start = players.withColumn("strength", F.lit(0.0))
+        start = players.withColumn("strength", F.lit(0.0))
         fitted = _descend(pairs, start, tolerance / RATING_SCALE, max_passes)
     return fitted.selectExpr(
         "player", "games", "points", f"{BASE_RATING} + {RATING_SCALE}D * strength AS rating"

@@ -6,10 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from plylake.models import strength
 from plylake.queries import models, positions, selfplay, statistics
 from plylake.queries.statistics_sql import TERMINATION_TYPE
-from plylake.sources.tables import load
 from tests.support import export, rows, run_sql, stored
 
 POINTS = {"1-0": 1.0, "1/2-1/2": 0.5, "0-1": 0.0}
@@ -43,9 +41,14 @@ def test_strengths_are_the_optimum(spark, request, tables):
     assert_ratings(models.player_strength_fit(spark, data_dir), data_dir)
 
 
-def test_joins_alone_reach_the_same_strengths(spark, small_dir):
-    games = load(spark, small_dir, "silver_games")
-    assert_ratings(strength.fit_strengths(games, max_broadcast_players=0), small_dir)
+def test_strengths_converge_where_one_player_has_a_third_of_the_games(spark, tmp_path):
+    random = np.random.default_rng(0)
+    games = [
+        {"white": f"p{white * (n % 3 > 0)}", "black": f"p{black}", "result": [*POINTS][n % 7 % 3]}
+        for n, (white, black) in enumerate(random.integers(1, 200, (1500, 2)))
+    ]
+    data_dir = export(tmp_path, silver_games=games)
+    assert_ratings(models.player_strength_fit(spark, data_dir), data_dir)
 
 
 @pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 0), ("sf0.1", 0.04)])
