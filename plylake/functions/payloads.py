@@ -37,5 +37,5 @@ def string_member(payload: Column, name: str) -> Column:
 
 
 def nested_string_member(element: Column, name: str) -> Column:
-    """As `string_member`, for a part of a payload that has already been checked as a whole."""
-    return _if_string(F.from_json(element, StructType([StructField(name, VariantType())]))[name])
+    """The member `name` of a variant, if that is an object and the member a string, else null."""
+    return _if_string(F.try_variant_get(element, f"$.{name}", "variant"))

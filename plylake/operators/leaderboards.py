@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, VariantType
 
 from plylake.functions import fields, payloads
 from plylake.operators.parsing import with_archive_fields
@@ -33,7 +33,7 @@ def top_players(snapshots: DataFrame, selection: Selection) -> DataFrame:
         "members",
         F.when(
             F.expr("status = 200"),
-            payloads.object_members(F.col("payload"), {category: ArrayType(StringType())}),
+            payloads.object_members(F.col("payload"), {category: ArrayType(VariantType())}),
         ),
     )
     entries = members[category]

@@ -41,11 +41,14 @@ def store_games(lake: Lake, claimed: inbox.Claim, run_time: str, scratch: Scratc
     """Quarantine the bad games of the claimed files and append the new ones. The files stay."""
     if not claimed.files:
         return IngestReport()
-    stored = lake.games.read_checked("game_id") if lake.games.exists() else lake.games.read()
+    games = lake.games
+    stored = games.read_checked("game_id", merge_schema=False) if games.exists() else games.read()
 
-    raw_games = parsing.split_games(inbox.read_text(claimed))
+    judged = parsing.judge_games(parsing.split_games(inbox.read_text(claimed)))
+    undecodable = F.when(F.col("raw_text").contains(inbox.BAD_BYTE), "bad_encoding")
+    judged = judged.withColumn("reason", F.coalesce("reason", undecodable))
     judged, counts = scratch.keep_measured(
-        parsing.with_game_columns(parsing.judge_games(raw_games)).selectExpr(
+        parsing.with_game_columns(judged).selectExpr(
             *parsing.PARSED_COLUMNS,
             "game_index",
             "reason",

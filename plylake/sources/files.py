@@ -4,12 +4,17 @@ Spark's own file sources cannot serve here: they skip empty files and names that
 underscore, which usernames may, and its writers cannot choose a file's name.
 """
 
+import contextlib
+import functools
 import hashlib
+import itertools
 import logging
 import math
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,43 +37,38 @@ def tasks_for(spark: SparkSession, files: int, size_bytes: int) -> int:
     return max(parallelism(spark), math.ceil(work / _BYTES_PER_TASK))
 
 
-def _entries(folder: str, below: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+def _from_info(name: str, info: fs.FileInfo) -> tuple[str, int, int, bool]:
+    return name, info.size or 0, (info.mtime_ns or 0) // 1000, info.type == fs.FileType.Directory
+
+
+def _children(folder: str, below: str) -> Iterator[tuple[str, int, int, bool]]:
+    """The entries of one folder. Those of a mounted file system are read as they are asked for;
+    from other file systems Arrow hands over a folder's names only all at once."""
     system, root = paths.resolve(folder)
-    selector = fs.FileSelector(f"{root}/{below}", allow_not_found=True, recursive=recursive)
-    found = system.get_file_info(selector)
-    for start in range(0, len(found), _ENTRIES_PER_BATCH):
-        entries = found[start : start + _ENTRIES_PER_BATCH]
-        yield pa.record_batch(
-            {
-                "name": [entry.path[len(root) + 1 :] for entry in entries],
-                "size_bytes": [entry.size or 0 for entry in entries],
-                "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-            }
-        )
-
-
-def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """(name, location, size_bytes, modified_at) of each file; `name` is relative to `folder`.
+    if system.type_name != "local":
+        found = system.get_file_info(fs.FileSelector(f"{root}/{below}", allow_not_found=True))
+        yield from (_from_info(info.path[len(root) + 1 :], info) for info in found)
+        return
+    # A folder or file that is moved away meanwhile is simply not listed.
+    with contextlib.suppress(FileNotFoundError), os.scandir(f"{root}/{below}") as entries:
+        for entry in entries:
+            with contextlib.suppress(FileNotFoundError):
+                name, status = entry.path[len(root) + 1 :], entry.stat()
+                yield name, status.st_size, status.st_mtime_ns // 1000, entry.is_dir()
 
-    Sub-folders are listed in parallel. A missing folder is an empty one. Spark cannot estimate a
-    listing's size, so write it down before a join that might broadcast it.
-    """
 
-    def list_top(batches: Batches) -> Batches:
-        for _ in batches:
-            yield from _entries(folder, "", recursive=False)
+def _descendants(folder: str, below: str) -> Iterator[tuple[str, int, int, bool]]:
+    for name, size, modified, is_folder in _children(folder, below):
+        yield from _descendants(folder, name) if is_folder else [(name, size, modified, False)]
 
-    def descend(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch
-            for name in batch["name"].filter(batch["is_folder"]).to_pylist():
-                yield from _entries(folder, name, recursive=True)
-
-    entries = map_batches(spark.range(1, numPartitions=1), list_top, _ENTRY)
-    entries = entries.repartition(parallelism(spark), "name")
-    if recursive:
-        entries = map_batches(entries, descend, _ENTRY)
+
+def _pages(entries: Iterator[tuple[str, int, int, bool]]) -> Batches:
+    names = [field.split()[0] for field in _ENTRY.split(", ")]
+    while page := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*page, strict=True))), names)
+
+
+def _as_listing(entries: DataFrame, folder: str) -> DataFrame:
     return entries.where("NOT is_folder").select(
         "name",
         F.concat(F.lit(f"{folder}/"), "name").alias("location"),
@@ -77,6 +77,46 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     )
 
 
+def list_files(
+    spark: SparkSession, folder: str, recursive: bool = True, parallel_levels: int = 1
+) -> DataFrame:
+    """(name, location, size_bytes, modified_at) of each file; `name` is relative to `folder`.
+
+    Tasks pass entries on page by page, and share out the sub-folders of the first
+    `parallel_levels`. A missing folder is an empty one. Spark cannot estimate a listing's size, so
+    write it down before a join that might broadcast it.
+    """
+
+    def open_folders(batches: Batches, to_any_depth: bool) -> Batches:
+        walk = functools.partial(_descendants if to_any_depth else _children, folder)
+        for batch in batches:
+            is_file = pc.invert(batch["is_folder"])
+            yield pa.record_batch(batch.columns, batch.column_names).filter(is_file)
+            folders = batch["name"].filter(batch["is_folder"]).to_pylist()
+            yield from _pages(itertools.chain.from_iterable(map(walk, folders)))
+
+    def one_level(entries: DataFrame, to_any_depth: bool = False) -> DataFrame:
+        return map_batches(entries, lambda batches: open_folders(batches, to_any_depth), _ENTRY)
+
+    entries = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS name", "0L AS size_bytes", "0L AS modified_micros", "true AS is_folder"
+    )
+    for _ in range(parallel_levels if recursive else 1):
+        entries = one_level(entries).repartition(parallelism(spark), "name")
+    return _as_listing(one_level(entries, to_any_depth=True) if recursive else entries, folder)
+
+
+def look_up_files(locations: DataFrame, folder: str) -> DataFrame:
+    """The rows of `list_files` for each `location` in `folder` that still holds a file."""
+
+    def look_up(batches: Batches) -> Batches:
+        for batch in batches:
+            found = {x[len(folder) + 1 :]: paths.info(x) for x in batch["location"].to_pylist()}
+            yield from _pages(_from_info(name, x) for name, x in found.items() if x.is_file)
+
+    return _as_listing(map_batches(locations.select("location"), look_up, _ENTRY), folder)
+
+
 def write_files(files: DataFrame, staging: str) -> DataFrame:
     """Write each row's binary `content` to its `location`, whole or not at all.
 

@@ -1,5 +1,6 @@
 """The inbox of raw PGN files."""
 
+import codecs
 import io
 import re
 from typing import NamedTuple
@@ -18,6 +19,9 @@ from plylake.sources.lake import Lake
 
 PIECE_BYTES = 8 << 20
 
+# A byte that is not UTF-8 is read as this mark, led by a non-character, and its two hex digits.
+BAD_BYTE = "\uffff0x"
+
 # Hadoop gives a file this suffix until its upload is complete.
 _UPLOADING = "._COPYING_"
 
@@ -50,9 +54,16 @@ def deliver(lake: Lake, raw_files: DataFrame) -> None:
     files.write_all_files(located, lake.staging)
 
 
-def waiting_files(lake: Lake) -> DataFrame:
-    """The listing of the inbox at any depth, with the `source_file` of each file."""
-    listing, name = files.list_files(lake.spark, lake.inbox), F.col("name")
+def waiting_files(lake: Lake, among: DataFrame | None = None) -> DataFrame:
+    """The listing of the inbox at any depth, with the `source_file` of each file.
+
+    Given rows with a `location`, only those files are looked up and no folder is listed.
+    """
+    name = F.col("name")
+    if among is None:
+        listing = files.list_files(lake.spark, lake.inbox)
+    else:
+        listing = files.look_up_files(among, lake.inbox)
     return listing.where(~name.endswith(_UPLOADING)).withColumn("source_file", _source_of(name))
 
 
@@ -88,12 +99,19 @@ def _next_game_start(file: io.BufferedReader, offset: int) -> int:
     return position
 
 
+def _mark_bad_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return f"{BAD_BYTE}{error.object[error.start]:02X}", error.start + 1
+
+
+codecs.register_error("plylake.mark", _mark_bad_byte)
+
+
 def _read_piece(location: str, start: int, length: int) -> str:
     """The games between two offsets. Neighbouring pieces agree on the border between them."""
     with io.BufferedReader(paths.open_file(location)) as file:
         first, last = _next_game_start(file, start), _next_game_start(file, start + length)
         file.seek(first)
-        return file.read(last - first).decode("utf-8", errors="replace")
+        return file.read(last - first).decode("utf-8", errors="plylake.mark")
 
 
 def _read_pieces(pieces: DataFrame, piece_bytes: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Ingestion of raw PGN files as they arrive in the inbox."""
 
+import math
+import time
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -16,10 +18,6 @@ from plylake.streaming.micro_batches import bounded_reader, start
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The files that Spark's file source passes over. It works from the oldest to the newest, so one
-# that is older than the present batch is too old for it, or has a name that it has seen before.
-_OVERLOOKED = "size_bytes = 0 OR name RLIKE '(^|/)[_.]' OR modified_at < batch_start"
-
 
 def utc_now() -> str:
     """The present time as a value for ingested_at."""
@@ -27,32 +25,41 @@ def utc_now() -> str:
 
 
 def follow_inbox(
-    lake: Lake, every: str | None = None, clock: Callable[[], str] = utc_now
+    lake: Lake,
+    every: str | None = None,
+    clock: Callable[[], str] = utc_now,
+    sweep_seconds: float = 300,
 ) -> StreamingQuery:
     """Ingest and archive each batch of new files, stamping its games with the time from `clock`.
 
     The game table is the memory of all earlier games, so no watermark limits how late a copy may
-    come, and a repeated batch appends nothing. The stream announces the files; each batch also
-    takes along those that Spark overlooks, such as names that start with an underscore.
+    come, and a repeated batch appends nothing. A batch takes the files that Spark announces. Spark
+    overlooks some: empty or old files, names that start with an underscore, and names that it has
+    seen before. So the first batch, and then one every `sweep_seconds`, takes the whole inbox.
     """
     paths.make_folder(lake.inbox)
     arrivals = (
         bounded_reader(lake.spark)
         .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(lake.inbox, format="binaryFile", schema=_FILES)
-        .selectExpr("path AS location", "modificationTime AS announced_at")
+        .selectExpr("path AS location")
     )
+    checkpoint, next_sweep = f"{lake.root}/silver/_ingest_checkpoint", -math.inf
+    if every:
+        # Ticks start batches while no file arrives, so that sweeps need no second writer.
+        ticks = lake.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+        arrivals = arrivals.union(ticks.selectExpr("string(NULL)"))
+        checkpoint += "_timed"
 
-    def ingest(announced: DataFrame, _: int) -> None:
-        waiting = (
-            inbox.waiting_files(lake)
-            .join(announced, "location", "left")
-            .withColumn("batch_start", announced.selectExpr("min(announced_at)").scalar())
-        )
-        due = waiting.where(f"announced_at IS NOT NULL OR {_OVERLOOKED}")
-        silver.ingest_files(lake, due.drop("announced_at", "batch_start"), clock())
+    def ingest(batch: DataFrame, _: int) -> None:
+        nonlocal next_sweep
+        if time.monotonic() >= next_sweep:
+            silver.ingest_files(lake, inbox.waiting_files(lake), clock())
+            next_sweep = time.monotonic() + sweep_seconds
+        elif not (announced := batch.dropna()).isEmpty():
+            silver.ingest_files(lake, inbox.waiting_files(lake, announced), clock())
 
-    return start(arrivals, f"{lake.root}/silver/_ingest_checkpoint", ingest, every)
+    return start(arrivals, checkpoint, ingest, every)
 
 
 def drain_inbox(lake: Lake, clock: Callable[[], str] = utc_now) -> None:

@@ -2,14 +2,16 @@
 
 import json
 import os
+import time
 from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from plylake import paths
 from plylake.operators import parsing
-from plylake.operators.leaderboards import Selection
+from plylake.operators.leaderboards import Selection, top_players
 from plylake.plans import bronze, gold, refresh, silver
 from plylake.plans.silver import IngestReport
 from plylake.plans.stages import StageError
@@ -80,6 +82,39 @@ def test_a_failed_leaderboard_gives_the_fallback_players(lake, site):
     assert rows(report, "username", "outcome") == [("quiet", "no_data")]
 
 
+def test_an_entry_that_only_spells_an_object_is_no_player(spark):
+    payload = json.dumps({"x": [json.dumps({"username": "ghost"})]})
+    snapshots = table(spark, "leaderboards", [{"status": 200, "payload": payload}])
+    found = top_players(snapshots, Selection(category="x", fallback=["known"]))
+    assert rows(found, "username", "fallback") == [("known", True)]
+
+
+def test_a_game_that_is_not_utf8_is_quarantined_with_its_bytes(lake):
+    latin = linked_game(1, White="Müller").encode("latin-1")
+    put_files(lake.inbox, {"a_2024_01_1.pgn": latin + linked_game(2, White="Mü\ufffd").encode()})
+    assert silver.ingest_inbox(lake, NOW) == IngestReport(1, 2, 1, 1, 1, 1)
+    assert rows(lake.games.read(), "game_id", "white") == [("2", "Mü\ufffd")]
+    marked = linked_game(1, White=f"M{inbox.BAD_BYTE}FCller")
+    assert rows(lake.quarantine.read(), "reason", "raw_text") == [("bad_encoding", marked)]
+
+
+@pytest.mark.parametrize(
+    ("sweep_seconds", "names"), [(1, ["a", "_alone", "a"]), (3600, ["a", "sub dir/b%20é"])]
+)
+def test_a_running_stream_leaves_no_file_waiting(lake, sweep_seconds, names):
+    query = follow_inbox(lake, every="500 milliseconds", sweep_seconds=sweep_seconds)
+    try:
+        for number, name in enumerate(names):
+            location, deadline = f"{lake.inbox}/{name}_2024_01_1.pgn", time.monotonic() + 90
+            paths.write_bytes(location, linked_game(number).encode(), lake.staging)
+            while paths.exists(location) and query.isActive and time.monotonic() < deadline:
+                time.sleep(0.1)
+        assert query.exception() is None
+    finally:
+        query.stop()
+    assert rows(lake.games.read(), "game_id") == [(str(n),) for n in range(len(names))]
+
+
 def test_a_name_that_no_file_can_have_stops_no_other(spark, lake, site):
     requests = spark.createDataFrame([("a" * 300, 2024, 3), ("b", 2024, 3)], REQUEST_KEY)
     report = bronze.land_archives(lake, replace(site, get=lambda url: (200, "text")), requests)
