@@ -1,11 +1,15 @@
 """Labels self-play positions as soon as their game's end is reported.
 
 A position and its end may be any time apart, so a stream-stream join would have to hold every
-position in its state for ever. Here only the positions that still wait are carried from batch to
-batch, in a table, and the written samples are the memory of what has been labelled.
+position in its state for ever. Here only the positions that still wait are kept, in a table, and
+the written samples are the memory of what has been labelled. A batch reads and changes only the
+waiting positions of its own games.
 """
 
-from pyspark.sql import DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,31 +32,42 @@ def labelled_samples(lake: Lake) -> AppendTable:
 
 def waiting_positions(lake: Lake) -> PublishedTable:
     """The positions whose game has not been reported as ended."""
-    return lake.table(f"{_FOLDER}/waiting")
+    return lake.table(f"{_FOLDER}/waiting", keys=tuple(PLY_KEY), removed_when="labelled")
 
 
 def _ended_games(lake: Lake) -> AppendTable:
     return AppendTable(lake.spark, f"{lake.root}/{_FOLDER}/ends", "game_id bigint, score int")
 
 
+def _id_ranges(events: DataFrame, newest: int) -> Column:
+    """A filter that holds for the events' games and lets Parquet skip most of the history.
+
+    Ids are grouped by the binary order of their distance from the newest, which gives at most 65
+    ranges and a narrow one to each stray late game.
+    """
+    distance = F.floor(F.log2(F.lit(float(newest)) - F.col("game_id") + 1))
+    ranges = events.groupBy(distance).agg(F.min("game_id"), F.max("game_id")).collect()
+    tests = (F.col("game_id").between(low, high) for _, low, high in ranges)
+    return functools.reduce(operator.or_, tests, F.lit(False))
+
+
 def _label_batch(lake: Lake, batch: DataFrame, scratch: Scratch) -> None:
     """Positions leave the waiting table last, so a batch can be repeated from any point."""
     samples, waiting, ended = labelled_samples(lake), waiting_positions(lake), _ended_games(lake)
-    events = batch.withColumn("new_id", F.col("game_id"))
-    if waiting.exists():
-        events = events.unionByName(waiting.read(), allowMissingColumns=True)
-    distinct = events.groupBy(*batch.columns).agg(F.expr("max(new_id) AS new_id"))
-    events, ids = scratch.keep_measured(distinct, low="min(new_id)", high="max(new_id)")
-    # Only this batch's games can change. Their range lets Parquet skip the rest of the history.
-    in_range = F.col("game_id").between(ids["low"], ids["high"])
-
-    ended.append(events.where("score IS NOT NULL").select("game_id", "score"))
-    ends = ended.read().where(in_range).distinct()
-    moves = events.where("score IS NULL").drop("score", "new_id")
-    labelled = selfplay.with_rewards(moves.join(ends, "game_id"))
-    written = samples.read().where(in_range)
+    events, ids = scratch.keep_measured(batch.distinct(), newest="coalesce(max(game_id), 0)")
+    nearby = _id_ranges(events, ids["newest"])
+
+    new_ends = events.where("score IS NOT NULL").select("game_id", "score")
+    ended.append(new_ends)
+    ends = ended.read().where(nearby).distinct()
+    moves = events.where("score IS NULL").drop("score")
+    earlier = waiting.read().where(nearby) if waiting.exists() else moves.limit(0)
+    released = earlier.select(*moves.columns).join(new_ends, "game_id", "left_semi")
+    labelled = selfplay.with_rewards(moves.unionByName(released).distinct().join(ends, "game_id"))
+    written = samples.read().where(nearby)
     samples.append(not_yet_in(labelled.select(*written.columns), written, PLY_KEY))
-    waiting.replace(moves.join(ends, "game_id", "left_anti"))
+    unended = moves.join(ends, "game_id", "left_anti").withColumn("labelled", F.lit(False))
+    waiting.merge(unended.unionByName(released.withColumn("labelled", F.lit(True))))
 
 
 def follow_selfplay(lake: Lake, every: str | None = None) -> StreamingQuery:

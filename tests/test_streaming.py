@@ -78,6 +78,16 @@ def test_positions_wait_for_their_end_in_either_order(spark, lake, run_twice):
     assert set(rows(rewards.labelled_samples(lake).read(), "policy", "value")) == {(783, -1)}
 
 
+def test_a_batch_does_not_rewrite_the_positions_of_other_games(spark, lake):
+    logged = {"board": "b", "white_to_move": True, "uci": "e2e4"}
+    for game_id, plies in [(5, 500), (1, 1), (9, 1), (7, 1)]:
+        positions = [logged | {"game_id": game_id, "ply": ply} for ply in range(plies)]
+        lake.selfplay_positions.append(table(spark, "selfplay_positions", positions))
+        rewards.follow_selfplay(lake).awaitTermination()
+    waiting = rewards.waiting_positions(lake)
+    assert spark.read.parquet(f"{waiting.path}/rows-*").count() == waiting.read().count() == 503
+
+
 def test_the_window_ignores_late_old_shards_and_checks_rewritten_ones(spark, lake, run_twice):
     def deliver(*objects):
         records = [
