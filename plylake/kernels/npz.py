@@ -10,7 +10,7 @@ import math
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -108,24 +108,33 @@ def write(
     stream.write(b"PK\5\6" + struct.pack("<4x2H2L2x", *extent, min(start, see_zip64)))
 
 
-def _read_array(member: BinaryIO, sample_shape: tuple[int, ...]) -> np.ndarray | None:
-    """One array, with states packed block by block; None if its shape or type is wrong."""
+def _blocks(member: BinaryIO, sample_shape: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """One array in at least one block, with states packed; none if its shape or type is wrong."""
     is_short = npy.read_magic(member) == (1, 0)
     read_header = npy.read_array_header_1_0 if is_short else npy.read_array_header_2_0
     shape, by_column, number_type = read_header(member)
     if number_type.kind not in "iuf" or not shape or shape[0] < 0 or shape[1:] != sample_shape:
-        return None
-    blocks, left = [], shape[0]
-    while left or not blocks:
-        count = left if by_column else min(left, _SAMPLES_PER_READ)
+        return
+    step = max(shape[0], 1) if by_column else _SAMPLES_PER_READ
+    for start in range(0, max(shape[0], 1), step):
+        count = min(step, shape[0] - start)
         raw = member.read(count * math.prod(sample_shape) * number_type.itemsize)
         block = np.frombuffer(raw, number_type)
         block = block.reshape((count, *sample_shape), order="F" if by_column else "C")
         if sample_shape:
             block = np.packbits(block.reshape(count, STATE_CELLS) != 0).reshape(count, PACKED_BYTES)
-        blocks.append(block)
-        left -= count
-    return np.concatenate(blocks)
+        yield block
+
+
+def _read_array(member: BinaryIO, sample_shape: tuple[int, ...]) -> np.ndarray | None:
+    blocks = list(_blocks(member, sample_shape))
+    return np.concatenate(blocks) if blocks else None
+
+
+def stream_array(file: BinaryIO, name: str) -> Iterator[np.ndarray]:
+    """One array of a sound shard of any size, block by block. Damage is an error."""
+    with zipfile.ZipFile(file) as archive, archive.open(f"{name}.npy") as member:
+        yield from _blocks(member, ARRAYS[name])
 
 
 def read(content: bytes | None) -> Shard:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plylake.kernels import encoding, rules
 from plylake.operators import book, replay, samples
 from plylake.operators.book import POSITION
+from plylake.relational import look_up
 from plylake.runtime import Batches, extended_schema, map_batches
 from plylake.scratch import write_measured
 
@@ -67,7 +68,9 @@ def fit(games: DataFrame, path: str) -> None:
     moves = len(encoding.VOCABULARY)
     best = f"max(if(visits >= {BOOK_VISITS}, visits * {moves} + policy, NULL))"
     visits = samples.with_policy(book.move_visits(games))
-    known = visits.groupBy(*POSITION).agg(F.expr(f"int({best} % {moves}) AS book_policy"))
+    known = visits.groupBy(*POSITION).agg(
+        F.expr(f"int({best} % {moves}) AS book_policy"), F.expr("sum(visits) AS all_visits")
+    )
     write_measured(known, f"{path}/book")
 
     positions = replay.labelled_positions(games).select(*POSITION, "policy")
@@ -101,7 +104,7 @@ def predict(positions: DataFrame, path: str) -> DataFrame:
     """Add `seen` and pred_policy to rows with a board and white_to_move, by the model at `path`.
 
     The rates go to every task; the board's size bounds their number. The book grows with the
-    games and is joined.
+    games and is joined, with its most visited positions apart.
     """
     spark = positions.sparkSession
     rates = _pattern_rates(spark.read.parquet(f"{path}/patterns").toArrow())
@@ -118,13 +121,9 @@ def predict(positions: DataFrame, path: str) -> DataFrame:
             yield batch.append_column("pattern_policy", pa.array(chosen))
 
     schema = extended_schema(positions, positions.columns, "pattern_policy int")
-    known = spark.read.parquet(f"{path}/book").withColumn("seen", F.lit(True))
-    return (
-        map_batches(positions, choose, schema)
-        .join(known, POSITION, "left")
-        .selectExpr(
-            *positions.columns,
-            "seen IS NOT NULL AS seen",
-            "coalesce(book_policy, pattern_policy) AS pred_policy",
-        )
+    guessed, known = map_batches(positions, choose, schema), spark.read.parquet(f"{path}/book")
+    return look_up(guessed, known, POSITION, "all_visits").selectExpr(
+        *positions.columns,
+        "found IS NOT NULL AS seen",
+        "coalesce(found.book_policy, pattern_policy) AS pred_policy",
     )

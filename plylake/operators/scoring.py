@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plylake.kernels import encoding
 from plylake.operators.feed import with_batch_index
+from plylake.relational import thinned_out
 from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
 
 Model = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -57,9 +58,9 @@ def score_positions(positions: DataFrame, model: Model) -> DataFrame:
 
 def score_logged_positions(positions: DataFrame, model: Model) -> DataFrame:
     """The scores of each ply in the self-play log, however often it was logged."""
-    plies = positions.select("game_id", "ply", "board").distinct()
+    plies = thinned_out(positions.select("game_id", "ply", "board"))
     partitions = busy_partitions(positions.sparkSession)
-    return score_positions(plies.repartition(partitions, "game_id", "ply"), model)
+    return score_positions(plies.repartition(partitions, "game_id", "ply").distinct(), model)
 
 
 def sample_losses(samples: DataFrame, models: Mapping[str, Model]) -> DataFrame:

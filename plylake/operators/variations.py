@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.operators import replay
+from plylake.relational import look_up
 from plylake.scratch import Scratch
 
 
@@ -34,13 +35,13 @@ def _junction_plies(played: DataFrame, least_occurrences: int, scratch: Scratch)
     """Per game, the plies at which it stands in a junction.
 
     Hashes are enough here: a collision only adds a junction, which changes no variation. The
-    repeated ones are written first, because adaptive execution splits the start position's
-    partition only in a join of two plain shuffles.
+    most frequent, such as the start position, are looked up apart.
     """
     plies = played.selectExpr("game", "posexplode(hashes) AS (ply, hash)")
     repeated = plies.groupBy("hash").count().where(f"count >= {least_occurrences}")
     return (
-        plies.join(scratch.keep(repeated.select("hash")), "hash", "left_semi")
+        look_up(plies, scratch.keep(repeated), ["hash"], "count")
+        .where("found IS NOT NULL")
         .groupBy("game")
         .agg(F.expr("sort_array(collect_list(ply)) AS junctions"))
     )

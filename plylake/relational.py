@@ -41,21 +41,44 @@ def computed_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def thinned_out(rows: DataFrame) -> DataFrame:
+    """`rows` without the copies that share an Arrow batch. It needs no shuffle."""
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return map_batches(rows, thin_out, rows.schema)
+
+
 def without_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, from a table or a stream in which rows with equal keys are copies.
 
     A stream remembers only the keys. Spark does not thin out its copies before the shuffle, as it
-    does for a table, so that is done here for each Arrow batch.
+    does for a table, so that is done here.
     """
-    if not rows.isStreaming:
-        return rows.distinct()
+    return thinned_out(rows).dropDuplicates(keys) if rows.isStreaming else rows.distinct()
 
-    def thin_out(batches: Batches) -> Batches:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return map_batches(rows, thin_out, rows.schema).dropDuplicates(keys)
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], frequency: str, broadcast_rows: int = 10_000
+) -> DataFrame:
+    """Add `found`: a struct of the other columns of the key's one row in `table`, or null.
+
+    The `broadcast_rows` keys with the highest `frequency` are looked up by broadcast. Their rows
+    then pass through the join with the whole table spread by all their columns, not by the key.
+    """
+    found = F.struct(*table.drop(*keys).columns)
+    frequent = table.orderBy(F.desc(frequency), *keys).limit(broadcast_rows)
+    route = F.when(F.isnull("_frequent"), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
+    routed = table.select(*keys, F.xxhash64(*keys).alias("_route"), found.alias("_rare"))
+    return (
+        rows.join(F.broadcast(frequent.select(*keys, found.alias("_frequent"))), keys, "left")
+        .withColumn("_route", route)
+        .join(routed, [*keys, "_route"], "left")
+        .select(*rows.columns, F.coalesce("_frequent", "_rare").alias("found"))
+    )
 
 
 def top_per_key(

@@ -5,6 +5,7 @@ A table of shards has path, size_bytes and modified_at, and either the shard's `
 long arrays boards, policies and values.
 """
 
+import io
 import itertools
 from collections.abc import Iterator
 from operator import itemgetter
@@ -12,7 +13,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plylake import paths
@@ -28,6 +29,7 @@ CHECKSUMS = ("samples", "state_checksum", "policy_checksum", "value_sum")
 
 _RUN_ARRAYS = ["boards", "policies", "values"]
 _SAMPLES_AT_ONCE = 8192
+_READ_BYTES = 1 << 20
 _SAMPLE = pa.schema(
     {
         "path": pa.string(),
@@ -97,20 +99,15 @@ def audit(shards: DataFrame) -> DataFrame:
 
 
 def _checksums(location: str) -> tuple[int, int, int, int]:
-    shard = npz.read(paths.read_bytes(location))
-    if shard.status != "ok":
-        raise OSError(f"The shard {location} has the status {shard.status}.")
-    count = len(shard.values)
-    cells = np.zeros(encoding.STATE_CELLS, np.int64)
-    for start in range(0, count, _SAMPLES_AT_ONCE):
-        states = np.unpackbits(shard.packed[start : start + _SAMPLES_AT_ONCE], axis=1)
-        cells += states.sum(axis=0, dtype=np.uint16)
-    return (
-        count,
-        cells @ np.arange(encoding.STATE_CELLS),
-        shard.policies @ np.arange(1, count + 1),
-        int(shard.values.sum(dtype=np.float64)),
-    )
+    cells, count, weighted = np.zeros(encoding.STATE_CELLS, np.int64), 0, 0
+    with io.BufferedReader(paths.open_file(location), _READ_BYTES) as file:
+        for packed in npz.stream_array(file, "states"):
+            cells += np.unpackbits(packed, axis=1).sum(axis=0, dtype=np.uint16)
+        for policies in npz.stream_array(file, "policies"):
+            weighted += policies @ np.arange(count + 1, count + len(policies) + 1)
+            count += len(policies)
+        value_sum = sum(values.sum(dtype=np.float64) for values in npz.stream_array(file, "values"))
+    return count, cells @ np.arange(encoding.STATE_CELLS), weighted, int(value_sum)
 
 
 def with_checksums(lake: Lake, written: DataFrame) -> DataFrame:
@@ -232,7 +229,8 @@ def write_scattered(lake: Lake, runs: DataFrame, order: list[str], types: tuple[
 
     def write_all(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (name, count), parts in itertools.groupby(rows, itemgetter("file_name", "samples")):
+        for name, parts in itertools.groupby(rows, itemgetter("file_name")):
+            count = next(parts)["size"]
             arrays = (
                 (npz.Segment(row["size"], row["crc"], row["deflated"]) for row in segments)
                 for _, segments in itertools.groupby(parts, itemgetter("array"))
@@ -243,11 +241,11 @@ def write_scattered(lake: Lake, runs: DataFrame, order: list[str], types: tuple[
 
     columns = "portion bigint, array bigint, size bigint, crc bigint, deflated binary"
     segments = map_batches(runs, compress_all, extended_schema(runs, key, columns))
-    state_bytes = encoding.STATE_CELLS * np.dtype(types[0]).itemsize
-    samples = F.sum(F.expr(f"if(array = 0, size div {state_bytes}, 0)"))
+    # Ahead of its segments, each file gets one row with its number of samples.
+    counts = runs.groupBy("file_name").agg(F.expr("sum(size(values)) AS size")).where("size > 0")
     ordered = (
-        segments.repartition(busy_partitions(lake.spark), "file_name")
-        .withColumn("samples", samples.over(Window.partitionBy("file_name")))
+        segments.unionByName(counts.withColumn("array", F.lit(-1)), allowMissingColumns=True)
+        .repartition(busy_partitions(lake.spark), "file_name")
         .sortWithinPartitions("file_name", "array", *order, "portion")
     )
     return run_measured(map_batches(ordered, write_all, "file_name string"))["rows"]

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from plylake.operators import book, parsing, replay
+from plylake.operators import book, parsing, replay, samples
 from plylake.queries import catalog
+from plylake.relational import look_up
+from plylake.scratch import Scratch
 from plylake.sources.tables import load, spread
 
 
@@ -38,6 +41,28 @@ def test_the_replay_needs_no_shuffle_and_the_book_only_one(spark, small_dir, pla
         assert plan(summary(book.move_visits(games))).count("Exchange") == 1
 
 
+def test_shards_and_scores_take_one_shuffle_and_no_copy_of_the_text(spark, small_dir, plan):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    runs = samples.chunked_runs(load(spark, small_dir, "silver_games"), Scratch(spark, "only-ids"))
+    assert plan(runs).count("Exchange") == 1
+    assert "full_pgn" not in spark.read.parquet(f"{shared}/only-ids-*/*").columns
+    assert plan(catalog()["score_positions"](spark, small_dir)).count("Exchange") == 1
+
+
+def test_material_is_counted_in_the_jvm(spark, small_dir, plan):
+    assert "EvalPython" not in plan(catalog()["value_model"](spark, small_dir))
+
+
+def test_a_look_up_spreads_the_rows_of_a_frequent_key(spark, plan, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    plies = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS position")
+    known = plies.where("position < 15000").groupBy("position").count()
+    found = look_up(plies, known, ["position"], "count", broadcast_rows=5)
+    sizes = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert max(size for _, size, _ in sizes) < 1.2 * 30_000 / 8
+    assert sum(matches for *_, matches in sizes) == 20_000
+
+
 def test_a_table_with_a_file_per_core_is_not_spread(spark, tmp_path, plan):
     spark.range(1000).write.parquet(str(tmp_path / "table"))
     assert "Exchange" not in plan(spread(spark.read.parquet(str(tmp_path / "table"))))
