@@ -107,6 +107,44 @@ def job_status_counts(polls: DataFrame) -> DataFrame:
     return counts.withColumn("total_jobs", counts.agg(F.sum("jobs")).scalar())
 
 
+def job_latency(polls: DataFrame) -> DataFrame:
+    """Per script: its jobs, how many failed, and how many seconds the successful ones took.
+
+    Jobs are counted per duration first, so the exact median comes from those counts.
+    """
+    words = F.split("entrypoint", r"[\x20\x09-\x0D]")
+    script = F.coalesce(F.get(F.filter(words, lambda word: word.endswith(".py")), 0), F.lit("-"))
+    start, end = (
+        F.when(F.col(name).rlike(r"\A[0-9]{1,18}\z"), F.col(name).try_cast("bigint"))
+        for name in ("start_time", "end_time")
+    )
+    millis = F.when((F.col("status") == "SUCCEEDED") & (end >= start), end - start)
+    counts = (
+        job_listing(polls)
+        .select("status", script.alias("script"), millis.alias("millis"))
+        .groupBy("script", "millis")
+        .agg(
+            F.expr("count(*) AS jobs"),
+            F.expr("count_if(status = 'SUCCEEDED') AS succeeded"),
+            F.expr("count_if(status = 'FAILED') AS failed"),
+            F.expr("count(millis) AS timed"),
+        )
+    )
+    of_script, timed = Window.partitionBy("script"), F.sum("timed")
+    ranked = counts.withColumns(
+        {"total": timed.over(of_script), "reached": timed.over(of_script.orderBy("millis"))}
+    )
+    lower, upper = (f"min(if(2 * reached {beyond} total, millis, NULL))" for beyond in (">=", ">"))
+    return ranked.groupBy("script").agg(
+        *(F.sum(name).alias(name) for name in ("jobs", "succeeded", "failed")),
+        F.expr("try_divide(sum(failed), sum(succeeded + failed)) AS error_rate"),
+        F.expr("sum(timed) AS timed"),
+        F.expr("try_divide(sum(double(millis) * timed), sum(timed)) / 1000 AS mean_seconds"),
+        F.expr(f"({lower} + {upper}) / 2000 AS median_seconds"),
+        F.expr("max(millis) / 1000 AS max_seconds"),
+    )
+
+
 def storage_inventory(objects: DataFrame) -> DataFrame:
     """Objects and bytes per bucket, and one row for the whole store, even if that is empty."""
     buckets = objects.groupBy("bucket").agg(

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plylake.operators import tracking
-from plylake.sources.tables import load
+from plylake.plans.upkeep import migrate_table
+from plylake.scratch import new_folder
+from plylake.sources.tables import exported_path, load
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,17 @@ def job_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.job_status_counts(load(spark, data_dir, "job_polls"))
 
 
+def job_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each script, how often its jobs fail and how long the successful ones take."""
+    return tracking.job_latency(load(spark, data_dir, "job_polls"))
+
+
+def game_table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the game table from Parquet to ORC; the rows of the copy."""
+    source, target = exported_path(data_dir, "silver_games"), new_folder(spark, "games")
+    return migrate_table(spark, source, "parquet", target, "orc")
+
+
 def storage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects and bytes in each bucket and in the whole store."""
     return tracking.storage_inventory(load(spark, data_dir, "store_objects"))

@@ -65,3 +65,21 @@ SELECT grouping(bucket) = 1 AS is_total, coalesce(bucket, '*') AS bucket,
        count(DISTINCT bucket) AS buckets, count(*) AS objects,
        coalesce(sum(size_bytes), 0)::BIGINT AS size_bytes
 FROM store_objects GROUP BY ROLLUP (store_objects.bucket)"""
+
+JOB_LATENCY_REPORT = rf"""
+WITH jobs AS (
+    SELECT status,
+           coalesce(list_filter(regexp_split_to_array(entrypoint, '[\x20\x09-\x0D]'),
+                                lambda word: suffix(word, '.py'))[1], '-') AS script,
+           CASE WHEN regexp_full_match(start_time || ' ' || end_time, '\d{{1,18}} \d{{1,18}}')
+                THEN (end_time::BIGINT - start_time::BIGINT) / 1000 END AS elapsed,
+           CASE WHEN status = 'SUCCEEDED' AND elapsed >= 0 THEN elapsed END AS seconds
+    FROM ({JOB_LISTING})
+)
+SELECT script, count(*) AS jobs, count(*) FILTER (status = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (status = 'FAILED') AS failed,
+       failed / nullif(succeeded + failed, 0) AS error_rate, count(seconds) AS timed,
+       avg(seconds) AS mean_seconds, median(seconds) AS median_seconds, max(seconds) AS max_seconds
+FROM jobs GROUP BY script"""
+
+GAME_TABLE_MIGRATION = "SELECT * FROM silver_games"
