@@ -10,16 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plylake.models.network import MAIN_MODEL
-from plylake.models.residual import ResidualNetwork
 from plylake.models.trainer import LEARNING_RATE
 from plylake.operators.arena import PROMOTION_WIN_RATE
 from plylake.operators.feed import FeedSettings
 from plylake.operators.leaderboards import Selection
+from plylake.operators.tracking import storage_inventory
 from plylake.plans import bronze, generation, gold, refresh, registry, selfplay, silver, training
 from plylake.plans.stages import StageError
+from plylake.plans.upkeep import migrate_table, publish_listing
 from plylake.queries import catalog
 from plylake.runtime import build_session
-from plylake.sources import inbox
+from plylake.sources import inbox, store
 from plylake.sources.lake import Lake
 from plylake.sources.site import HttpSite, RecordedSite, Site
 from plylake.sources.tables import MissingTableError, from_records
@@ -119,14 +120,6 @@ def _train(lake: Lake, options: Options) -> DataFrame:
     )
 
 
-def _train_residual(lake: Lake, options: Options) -> DataFrame:
-    """Train the full residual network on the newest shards."""
-    shards, network = generation.available_shards(lake), ResidualNetwork(seed=options.seed)
-    return training.train_residual_network(
-        lake, shards, options.name, network, _feed(options), options.learning_rate
-    )
-
-
 def _generation(lake: Lake, options: Options) -> DataFrame:
     """Export self-play, train a challenger and judge it."""
     return generation.run_generation(
@@ -136,7 +129,7 @@ def _generation(lake: Lake, options: Options) -> DataFrame:
 
 def _register(lake: Lake, options: Options) -> DataFrame:
     """Register finished training runs as model versions."""
-    return registry.register_due_runs(lake, lake.training_runs.read())
+    return registry.register_due_runs(lake, lake.tracked_runs())
 
 
 def _assign(lake: Lake, options: Options) -> DataFrame:
@@ -153,7 +146,7 @@ def _judge(lake: Lake, options: Options) -> DataFrame:
 
 def _plan_cleanup(lake: Lake, options: Options) -> DataFrame:
     """List the model versions and checkpoint folders that may be deleted."""
-    return registry.plan_cleanup(lake, lake.store_objects.read())
+    return registry.plan_cleanup(lake, store.model_objects(lake))
 
 
 def _stream(lake: Lake, options: Options) -> None:
@@ -168,6 +161,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     lake, site, time, feed = (group.add_argument for group in groups.values())
     lake("--lake", required=True, help="root folder of the lake")
     lake("--export", help="read-only folder of exported tables that the lake starts from")
+    lake("--games-format", help="file format of the game table and its export; default: parquet")
     time("--run-time", type=_iso_time, default=ingest.utc_now(), help="default: now, in UTC")
 
     site("--category", default=Selection.category)
@@ -210,7 +204,6 @@ def build_parser() -> argparse.ArgumentParser:
     command("report", _report)
     command("export-selfplay", _export_selfplay)
     command("train", _train, "feed").add_argument("--model", default=MAIN_MODEL)
-    command("train-residual", _train_residual, "feed")
     command("generation", _generation, "feed").add_argument("--model", default=MAIN_MODEL)
     command("register", _register)
     assign = command("assign", _assign)
@@ -223,6 +216,13 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch every interval: "1 minute"')
 
+    listing = commands.add_parser("list-store", help="List a store's files; show its inventory.")
+    listing.add_argument("root", help="folder whose sub-folders are the buckets")
+    listing.add_argument("target", help="place of the listing, outside the store")
+    migrate = commands.add_parser("migrate", help="Copy a table into another file format.")
+    for name in ("source", "source_format", "target", "target_format"):
+        migrate.add_argument(name)
+
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on exported tables.")
     query.add_argument("name", choices=catalog(), metavar="NAME")
@@ -232,8 +232,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: Options) -> object:
+    if options.command == "list-store":
+        return storage_inventory(publish_listing(spark, options.root, options.target))
+    if options.command == "migrate":
+        source = options.source, options.source_format
+        return migrate_table(spark, *source, options.target, options.target_format)
     if options.command != "query":
-        return options.run(Lake(spark, options.lake, options.export), options)
+        return options.run(Lake(spark, options.lake, options.export, options.games_format), options)
     result = catalog()[options.name](spark, options.export)
     return result.write.parquet(options.output) if options.output else result
 

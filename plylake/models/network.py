@@ -4,6 +4,7 @@ import functools
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,6 @@ class Network(ABC):
         for name, part in self.parts(self.vector).items():
             if name.endswith(".weights"):
                 part[...] = random.uniform(-1, 1, part.shape) / math.sqrt(part[0].size)
-            elif name.endswith((".scale", ".variance")):
-                part[...] = 1
 
     def parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Named views into a vector of parameters or gradients."""
@@ -48,32 +47,49 @@ class Network(ABC):
     @abstractmethod
     def loss_and_gradient(
         self, states: np.ndarray, policies: np.ndarray, values: np.ndarray
-    ) -> tuple[float, np.ndarray]:
+    ) -> tuple["BatchLoss", np.ndarray]:
         """The loss of one mini-batch and its gradient with respect to `vector`."""
 
 
+class BatchLoss(NamedTuple):
+    """A mini-batch's two loss terms, and how many of its samples lacked a label, or both."""
+
+    policy: float
+    value: float
+    flawed_samples: int
+    unusable_samples: int
+
+
 def batch_loss(
     logits: np.ndarray, value_sums: np.ndarray, policies: np.ndarray, values: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Mean cross-entropy plus mean squared value error, with its slopes at both heads' sums.
+) -> tuple[BatchLoss, np.ndarray, np.ndarray]:
+    """Mean cross-entropy and mean squared value error, with their slopes at both heads' sums.
 
-    A sample whose policy has no logit, or whose value is not finite, takes no part.
+    A policy without a logit takes no part in the first, and a value that is not finite none in the
+    second. The sample's other label still counts.
     """
-    usable = (policies >= 0) & (policies < logits.shape[1]) & np.isfinite(values)
-    share = (usable / max(usable.sum(), 1)).astype(logits.dtype)
-    each, policies = np.arange(len(logits)), policies * usable
+    has_policy, has_value = (policies >= 0) & (policies < logits.shape[1]), np.isfinite(values)
+    share, value_share = (
+        (usable / max(usable.sum(), 1)).astype(logits.dtype) for usable in (has_policy, has_value)
+    )
+    each, policies = np.arange(len(logits)), policies * has_policy
 
     shifted = logits - logits.max(axis=1, keepdims=True)
     # The floor keeps vanishing probabilities out of the slow, subnormal range of floats.
     weights = np.exp(np.maximum(shifted, -30))
     totals = weights.sum(axis=1)
     predicted = np.tanh(value_sums[:, 0])
-    errors = predicted - np.where(usable, values, 0)
-    loss = share @ (np.log(totals) - shifted[each, policies] + errors**2)
+    errors = predicted - np.where(has_value, values, 0)
+    loss = BatchLoss(
+        policy=float(share @ (np.log(totals) - shifted[each, policies])),
+        value=float(value_share @ errors**2),
+        flawed_samples=np.count_nonzero(~has_policy | ~has_value),
+        unusable_samples=np.count_nonzero(~has_policy & ~has_value),
+    )
 
     logit_slopes = weights * (share / totals)[:, None]
     logit_slopes[each, policies] -= share
-    return float(loss), logit_slopes, (2 * share * errors * (1 - predicted**2))[:, None]
+    return loss, logit_slopes, (2 * value_share * errors * (1 - predicted**2))[:, None]
 
 
 def linear(parts: dict[str, np.ndarray], layer: str, inputs: np.ndarray) -> np.ndarray:

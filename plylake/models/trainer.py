@@ -5,6 +5,7 @@ mini-batches. Spark then averages the workers' weights and moments, block by blo
 copy of the network comes back however many workers there are. A lost task is simply run again.
 """
 
+import collections
 import copy
 import io
 import json
@@ -29,16 +30,28 @@ LEARNING_RATE = 0.0001
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 _BLOCK_SIZE = 1 << 14
-_BLOCKS = "block bigint, batches bigint, samples bigint, loss_sum double, numbers array<float>"
+_TOTALS = ("batches", "samples", "scored_batches", "flawed_samples", "policy_sum", "value_sum")
+_BLOCKS = f"block bigint, {' double, '.join(_TOTALS)} double, numbers array<float>"
+
+
+class NothingToTrainOn(ValueError):
+    """No shard holds a sample with a usable label."""
 
 
 class EpochReport(NamedTuple):
-    """What all workers saw in an epoch. `loss` is the mean batch loss, each before its update."""
+    """What all workers saw in an epoch.
+
+    `loss` is the mean batch loss, each before its update, and the sum of its two parts. A batch
+    without any usable label has no loss. `flawed_samples` lacked a usable policy or value.
+    """
 
     epoch: int
     batches: int
     samples: int
     loss: float
+    policy_loss: float | None = None
+    value_loss: float | None = None
+    flawed_samples: int = 0
 
 
 def best_epoch(history: list[EpochReport]) -> int:
@@ -67,10 +80,10 @@ def _tensors(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 def _average_block(copies: pa.Table) -> pa.Table:
     """One block of all workers' states, weighted by the number of their mini-batches."""
-    copies = copies.sort_by("loss_sum")
+    copies = copies.sort_by([(name, "ascending") for name in _TOTALS])
     numbers = copies["numbers"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
     mean = np.average(numbers, axis=0, weights=copies["batches"].to_numpy()).astype(np.float32)
-    totals = {name: [copies[name].to_numpy().sum()] for name in ("batches", "samples", "loss_sum")}
+    totals = {name: [copies[name].to_numpy().sum()] for name in _TOTALS}
     return pa.table({"block": copies["block"][:1], **totals, "numbers": [mean]})
 
 
@@ -83,19 +96,24 @@ def _run_epoch(
     def train(batches: Batches) -> Batches:
         own_network, own_state = map(copy.copy, start.value)
         own_network.vector = own_state[0]
-        losses, samples = [], 0
+        totals = collections.Counter()
         for states, policies, values in _tensors(batches):
             loss, gradient = own_network.loss_and_gradient(states, policies, values)
-            losses.append(loss)
-            samples += len(states)
-            adam_step(own_state, gradient, steps + len(losses), learning_rate)
-        if losses:
+            totals.update(
+                batches=1,
+                samples=len(states),
+                scored_batches=int(loss.unusable_samples < len(states)),
+                flawed_samples=loss.flawed_samples,
+                policy_sum=loss.policy,
+                value_sum=loss.value,
+            )
+            adam_step(own_state, gradient, steps + totals["batches"], learning_rate)
+        if totals:
             sizes = np.diff([*range(0, own_state.size, _BLOCK_SIZE), own_state.size])
-            totals = {"batches": len(losses), "samples": samples, "loss_sum": math.fsum(losses)}
             yield pa.record_batch(
                 {
                     "block": np.arange(len(sizes)),
-                    **{name: [total] * len(sizes) for name, total in totals.items()},
+                    **{name: np.full(len(sizes), totals[name], float) for name in _TOTALS},
                     "numbers": encoding.as_lists(own_state.ravel(), sizes),
                 }
             )
@@ -108,6 +126,15 @@ def _run_epoch(
         start.unpersist()
 
 
+def _report(epoch: int, blocks: pa.Table) -> EpochReport:
+    totals = [blocks[name][0].as_py() if len(blocks) else 0 for name in _TOTALS]
+    batches, samples, scored, flawed, policy_sum, value_sum = totals
+    if not scored:
+        raise NothingToTrainOn(f"Nothing to train on in epoch {epoch}: no shard is usable.")
+    parts = policy_sum / scored, value_sum / scored
+    return EpochReport(epoch, int(batches), int(samples), sum(parts), *parts, int(flawed))
+
+
 class Checkpoints:
     """The checkpoints of one training run, and the file that says how far the run has got.
 
@@ -172,11 +199,8 @@ def fit(
         )
         steps = math.ceil(sum(report.batches for report in history) / settings.workers)
         blocks = _run_epoch(dealt, network, state, steps, learning_rate)
-        if not len(blocks):
-            raise ValueError(f"There is nothing to train on in epoch {epoch}: no shard is usable.")
+        history.append(_report(epoch, blocks))
         state = blocks["numbers"].combine_chunks().flatten().to_numpy().reshape(state.shape)
-        batches, samples, loss = (blocks[x][0].as_py() for x in ("batches", "samples", "loss_sum"))
-        history.append(EpochReport(epoch, batches, samples, loss / batches))
         checkpoints.save(state, history)
     checkpoints.restore_best(network)
     return history

@@ -82,11 +82,16 @@ def judge_challengers(
 
 
 def plan_cleanup(lake: Lake, objects: DataFrame) -> DataFrame:
-    """Publish which versions and trainer folders may go. Nothing is deleted."""
-    retention = registry.version_retention(lake.model_versions.read(), lake.alias_events.read())
+    """Publish which versions, and which of this lake's trainer folders among `objects`, may go.
+
+    Nothing is deleted.
+    """
+    folder = lake.models_prefix.rstrip("/")
+    versions, events = lake.model_versions.read(), lake.alias_events.read()
+    retention = registry.version_retention(versions, events, folder)
     retention = lake.publish("reports/version_retention", retention)
     unreadable = retention.where("kept AND checkpoint_uri IS NULL")
     lake.report_problems(
         "unreadable_pointers", unreadable.select(*registry.VERSION_KEY, "pointer_json")
     )
-    return lake.publish("reports/cleanup", registry.cleanup_plan(retention, objects))
+    return lake.publish("reports/cleanup", registry.cleanup_plan(retention, objects, folder))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import asdict
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,12 @@ from plylake.functions import pointers
 from plylake.layout import TRAINER_FOLDER_PREFIX
 from plylake.models import trainer
 from plylake.models.network import MAIN_MODEL, DenseNetwork, load_networks
-from plylake.models.residual import ResidualNetwork
 from plylake.models.trainer import LEARNING_RATE, Checkpoints, EpochReport
 from plylake.operators import feed
 from plylake.operators.feed import FeedSettings
 from plylake.plans import registry
 from plylake.scratch import Scratch
-from plylake.sources import shards
+from plylake.sources import files, shards
 from plylake.sources.lake import Lake
 from plylake.sources.tables import from_records
 
@@ -29,7 +29,10 @@ EXPERIMENT = "challenger_training"
 
 def publish_pool(lake: Lake) -> DataFrame:
     """Read all shard files of the lake into one table of samples, and report the unusable ones."""
-    decoded = lake.publish("gold/pool", shards.decode(shards.in_lake(lake)))
+    with Scratch(lake.spark, "pool") as scratch:
+        listing, found = scratch.keep_measured(shards.in_lake(lake), size="sum(size_bytes)")
+        tasks = files.tasks_for(lake.spark, found["rows"], found["size"] or 0)
+        decoded = lake.publish("gold/pool", shards.decode(listing.repartition(tasks, "path")))
     lake.report_problems("skipped_shards", shards.skipped_of(decoded))
     return shards.samples_of(decoded).withColumn("origin", shards.origin())
 
@@ -74,6 +77,27 @@ def _store_weights(lake: Lake, network: DenseNetwork, checkpoint_uri: str) -> No
     lake.model_weights.append_new(units.coalesce(1), ["weights_path", "layer", "unit"])
 
 
+def _track(lake: Lake, record: dict[str, Any], status: str) -> DataFrame:
+    ended = None if status == "RUNNING" else datetime.now(UTC)
+    closed = record | {"status": status, "end_time": ended}
+    run = from_records(lake.spark, [closed], schemas.TABLES["training_runs"])
+    lake.own_runs.merge(run)
+    return run
+
+
+def _results(history: list[EpochReport], checkpoints: Checkpoints) -> dict[str, Any]:
+    last, best = history[-1], trainer.best_epoch(history)
+    epochs = [{"epoch": report.epoch, "loss": report.loss} for report in history]
+    epochs[best]["checkpoint_uri"] = checkpoints.uri(best)
+    metrics = {
+        "final_loss": last.loss,
+        "policy_loss": last.policy_loss,
+        "value_loss": last.value_loss,
+        "flawed_samples": last.flawed_samples,
+    }
+    return {"metrics": metrics, "epochs": epochs}
+
+
 def train_challenger(
     lake: Lake,
     available: DataFrame,
@@ -84,52 +108,34 @@ def train_challenger(
 ) -> DataFrame:
     """Train from the champion's weights, and register the best checkpoint as the challenger.
 
-    Returns one row per epoch. Calling it again with the same `run_id` resumes that run and
-    registers nothing twice.
+    Returns one row per epoch. The tracker shows the run as RUNNING from the start, and then as
+    FINISHED or, if an error is raised, FAILED. Calling it again with the same `run_id` resumes
+    that run and registers nothing twice.
     """
-    started = datetime.now(UTC)
-    network = _champion_or_random(lake, model, settings.seed)
-    checkpoints = checkpoints_of(lake, model, run_id)
-    batches = publish_feed(lake, available, settings)
-    history = trainer.fit(network, batches, settings, checkpoints, learning_rate)
-
-    best = trainer.best_epoch(history)
-    _store_weights(lake, network, checkpoints.uri(best))
     parameters = asdict(settings) | {"learning_rate": learning_rate}
+    parameters["num_workers"] = parameters.pop("workers")
     record = {
         "run_id": run_id,
         "experiment_id": EXPERIMENT,
         "experiment_name": EXPERIMENT,
         "model": model,
-        "status": "FINISHED",
-        "start_time": started,
-        "end_time": datetime.now(UTC),
+        "start_time": datetime.now(UTC),
         "params": {name: str(value) for name, value in parameters.items()},
-        "metrics": {"final_loss": history[-1].loss},
-        "epochs": [{"epoch": report.epoch, "loss": report.loss} for report in history],
+        "metrics": {},
+        "epochs": [],
     }
-    record["epochs"][best]["checkpoint_uri"] = checkpoints.uri(best)
-    run = from_records(lake.spark, [record], schemas.TABLES["training_runs"])
-    lake.training_runs.append_new(run, ["run_id"])
+    _track(lake, record, "RUNNING")
+    try:
+        network = _champion_or_random(lake, model, settings.seed)
+        checkpoints = checkpoints_of(lake, model, run_id)
+        batches = publish_feed(lake, available, settings)
+        history = trainer.fit(network, batches, settings, checkpoints, learning_rate)
+        _store_weights(lake, network, checkpoints.uri(trainer.best_epoch(history)))
+    except BaseException as error:
+        _track(lake, record, "FAILED" if isinstance(error, Exception) else "KILLED")
+        raise
+    if flawed := history[-1].flawed_samples:
+        log.warning("%d samples of run %s lack a usable policy or value.", flawed, run_id)
+    run = _track(lake, record | _results(history, checkpoints), "FINISHED")
     registry.register_due_runs(lake, run)
     return _epoch_table(lake, history)
-
-
-def train_residual_network(
-    lake: Lake,
-    available: DataFrame,
-    run_id: str,
-    network: ResidualNetwork,
-    settings: FeedSettings,
-    learning_rate: float = LEARNING_RATE,
-    model: str = "residual_net",
-) -> DataFrame:
-    """Train the full network, resuming the run `run_id` if it has checkpoints; one row per epoch.
-
-    A step is costly here, so mini-batches are dealt out singly: were whole shards dealt, all
-    workers would wait for the one with the largest.
-    """
-    worker = F.expr(f"pmod(hash(path, epoch) + bigint(batch_index), {settings.workers})")
-    batches = publish_feed(lake, available, settings).withColumn("worker", worker.cast("int"))
-    checkpoints = checkpoints_of(lake, model, run_id)
-    return _epoch_table(lake, trainer.fit(network, batches, settings, checkpoints, learning_rate))

@@ -1,12 +1,13 @@
 """Shards, the trainer's feed, and the scoring and training of networks."""
 
+import contextlib
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plylake.models.network import load_networks
-from plylake.models.residual import ResidualNetwork
+from plylake.models.trainer import NothingToTrainOn
 from plylake.operators import feed, scoring
 from plylake.operators.feed import FeedSettings
 from plylake.operators.registry import ROLES
@@ -86,10 +87,25 @@ def generation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return generation.run_generation(trial_lake(spark, data_dir), uuid.uuid4().hex, FeedSettings())
 
 
-def residual_net_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the full residual network for an epoch, and resume it for a second; one row each."""
-    lake, available = trial_lake(spark), listed_shards(spark, data_dir)
-    run_id, settings = uuid.uuid4().hex, FeedSettings(epochs=1, workers=8, batch_size=32)
-    training.train_residual_network(lake, available, run_id, ResidualNetwork(), settings)
-    longer = replace(settings, epochs=2)
-    return training.train_residual_network(lake, available, run_id, ResidualNetwork(), longer)
+def training_run_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train before any shard is there, and then on the shards; both runs as they are tracked."""
+    lake, run_ids = trial_lake(spark, data_dir), [uuid.uuid4().hex, uuid.uuid4().hex]
+    for run_id, available in zip(
+        run_ids, (shards.in_lake(lake), listed_shards(spark, data_dir)), strict=True
+    ):
+        with contextlib.suppress(NothingToTrainOn):
+            training.train_challenger(lake, available, run_id, FeedSettings())
+    attempt = F.array_position(F.lit(run_ids), F.col("run_id")).cast("int")
+    runs = lake.tracked_runs().where(F.col("run_id").isin(run_ids)).withColumn("attempt", attempt)
+    return runs.join(lake.model_versions.read(), "run_id", "left").selectExpr(
+        "attempt",
+        "run_id",
+        "status",
+        "int(params.num_workers) AS num_workers",
+        "int(params.batch_size) AS batch_size",
+        "double(params.learning_rate) AS learning_rate",
+        "int(params.epochs) AS epochs",
+        "size(epochs) AS reports",
+        *(f"metrics.{name} AS {name}" for name in ("final_loss", "policy_loss", "value_loss")),
+        "version",
+    )

@@ -11,14 +11,13 @@ from plylake.layout import BUCKET
 from plylake.models import trainer
 from plylake.models.exported import OnnxModel
 from plylake.models.network import DenseNetwork, load_networks
-from plylake.models.residual import ResidualNetwork
-from plylake.operators import scoring
+from plylake.operators import scoring, tracking
 from plylake.operators.feed import FeedSettings
-from plylake.plans import generation
+from plylake.plans import generation, registry
 from plylake.plans import training as jobs
 from plylake.plans.stages import StageError
 from plylake.queries import registry_sql, training
-from plylake.sources import shards
+from plylake.sources import shards, store
 from plylake.sources.lake import Lake
 from plylake.sources.tables import load
 from tests import slow_chess
@@ -165,9 +164,8 @@ def test_without_a_network_nothing_is_scored(spark, awkward_dir):
     assert rows(training.epoch_loss(spark, awkward_dir), "samples", "loss") == [(0, math.inf)] * 2
 
 
-@pytest.mark.parametrize("network", [DenseNetwork(), ResidualNetwork(blocks=2, filters=4)])
-def test_gradients_match_finite_differences(network):
-    random = np.random.default_rng(0)
+def test_gradients_match_finite_differences():
+    network, random = DenseNetwork(), np.random.default_rng(0)
     network.vector = network.vector + random.normal(0, 0.05, network.vector.shape)
     states, policies, values = shard_arrays(5).values()
     policies[0] = 9999
@@ -176,9 +174,9 @@ def test_gradients_match_finite_differences(network):
     for name, part in network.parts(network.vector).items():
         direction = random.normal(0, 1e-7, part.shape)
         part += direction
-        above = network.loss_and_gradient(*batch)[0]
+        above = sum(network.loss_and_gradient(*batch)[0][:2])
         part -= 2 * direction
-        below = network.loss_and_gradient(*batch)[0]
+        below = sum(network.loss_and_gradient(*batch)[0][:2])
         part += direction
         expected = pytest.approx((above - below) / 2, rel=1e-4, abs=1e-13)
         assert np.vdot(gradients[name], direction) == expected, name
@@ -203,8 +201,8 @@ def test_the_challenger_learns_and_is_registered_once(small_dir, exported_lake):
     assert [row[4] for row in epochs] == [loss == min(losses) for loss in losses]
 
     assert rows(jobs.train_challenger(lake, available, "new", FeedSettings())) == epochs
-    (run,) = lake.training_runs.read_appended().collect()
-    assert (run.params["learning_rate"], run.metrics) == ("0.0001", {"final_loss": losses[4]})
+    (run,) = lake.own_runs.read().collect()
+    assert (run.params["learning_rate"], run.metrics["final_loss"]) == ("0.0001", losses[4])
     ((version,),) = rows(lake.model_versions.read_appended(), "version")
     assert rows(lake.alias_events.read_appended(), "alias", "version") == [("challenger", version)]
 
@@ -226,6 +224,54 @@ def test_training_fails_clearly_without_a_usable_shard(lake):
     assert not lake.model_versions.exists()
 
 
+def test_a_sample_without_a_policy_unit_still_teaches_its_value(lake):
+    arrays = shard_arrays(9) | {"policies": np.full(9, 9999), "values": np.r_[np.ones(8), np.nan]}
+    put_files(lake.shards, {"a.npz": shard_bytes(**arrays)})
+    epochs = jobs.train_challenger(lake, shards.in_lake(lake), "new", FeedSettings(epochs=1))
+    error = np.mean((DenseNetwork()(arrays["states"][:8])[1] - 1) ** 2)
+    assert rows(epochs) == [(0, 2, 9, pytest.approx(error, rel=1e-5), True)]
+    assert lake.own_runs.read().first().metrics["flawed_samples"] == 9
+
+
+def test_failed_and_finished_runs_are_tracked(spark, small_dir):
+    failed, finished = rows(training.training_run_tracking(spark, small_dir).drop("run_id"))
+    assert failed == (1, "FAILED", 4, 8, 0.0001, 5, 0, None, None, None, None)
+    assert finished[:7] == (2, "FINISHED", 4, 8, 0.0001, 5, 5)
+    loss, policy_loss, value_loss, version = finished[7:]
+    assert min(policy_loss, value_loss) > 0 and policy_loss + value_loss == pytest.approx(loss)
+    known = stored(small_dir, "model_versions") + stored(small_dir, "alias_events")
+    assert version == 1 + max(row["version"] or 0 for row in known if row["model"] == "main_net")
+
+
+def test_a_lake_of_any_name_tracks_its_runs_and_protects_its_challenger(
+    spark, tmp_path, monkeypatch
+):
+    lake, settings = Lake(spark, str(tmp_path / "mine")), FeedSettings(epochs=1)
+    fit, statuses = trainer.fit, []
+
+    def watched_fit(*arguments):
+        statuses.append(rows(lake.tracked_runs(), "run_id", "status")[-1])
+        return fit(*arguments)
+
+    monkeypatch.setattr(trainer, "fit", watched_fit)
+    with pytest.raises(trainer.NothingToTrainOn):
+        jobs.train_challenger(lake, shards.in_lake(lake), "a", settings)
+    put_files(lake.shards, {"a.npz": shard_bytes(**shard_arrays(9))})
+    for run_id in "bc":
+        jobs.train_challenger(lake, shards.in_lake(lake), run_id, settings)
+
+    assert statuses == [(run_id, "RUNNING") for run_id in "abc"]
+    latest = tracking.latest_runs(lake.tracked_runs()).where("end_time > start_time")
+    assert rows(latest, "position", "status") == [(1, "FINISHED"), (2, "FINISHED"), (3, "FAILED")]
+    assert rows(tracking.loss_curves(lake.tracked_runs()), "run_id") == list(zip("bbcc"))
+    assert rows(registry.plan_cleanup(lake, store.model_objects(lake)), "name", "action") == [
+        ("1", "delete"),
+        ("2", "keep"),
+        ("TorchTrainer_b", "delete"),
+        ("TorchTrainer_c", "keep"),
+    ]
+
+
 def test_only_the_best_and_the_latest_checkpoint_are_kept(lake):
     checkpoints, history = jobs.checkpoints_of(lake, "m", "run"), []
     for epoch, loss in enumerate([3.0, 1.0, 1.0, 2.0, 4.0]):
@@ -240,10 +286,10 @@ def test_a_resumed_run_ends_like_an_uninterrupted_one(lake):
     put_files(lake.shards, {f"{n}.npz": shard_bytes(**shard_arrays(17 * n, n)) for n in (1, 2, 3)})
 
     def train(run_id, epochs):
-        network, available = ResidualNetwork(blocks=1, filters=8), shards.in_lake(lake)
-        settings = FeedSettings(epochs=epochs, workers=3)
-        report = jobs.train_residual_network(lake, available, run_id, network, settings, 0.01)
-        return dict(rows(report, "epoch", "loss")), network.vector.tobytes()
+        network, settings = DenseNetwork(), FeedSettings(epochs=epochs, workers=3)
+        feed = jobs.publish_feed(lake, shards.in_lake(lake), settings)
+        history = trainer.fit(network, feed, settings, jobs.checkpoints_of(lake, "m", run_id), 0.01)
+        return [report.loss for report in history], network.vector.tobytes()
 
     train("stopped", epochs=1)
     losses, weights = train("whole", epochs=3)
@@ -251,11 +297,6 @@ def test_a_resumed_run_ends_like_an_uninterrupted_one(lake):
     assert losses[2] < losses[0] - 1
 
 
-def test_the_full_residual_network_learns(spark, small_dir):
-    losses = dict(rows(training.residual_net_training(spark, small_dir), "epoch", "loss"))
-    assert 0 < losses[1] < losses[0]
-
-
 def test_a_generation_resumes_at_its_failure_and_awaits_the_arena(exported_lake, monkeypatch):
     lake, settings = exported_lake, FeedSettings(epochs=1)
     with pytest.raises(StageError) as failure:
