@@ -38,17 +38,31 @@ def _largest_first(available: np.ndarray) -> np.ndarray:
     return pattern
 
 
-def _greedy_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A pattern for each size in demand, used until it exhausts a size. They are independent."""
-    left, is_open = demand.astype(float), demand > 0
-    patterns, counts = np.zeros((is_open.sum(), len(demand)), np.int64), np.zeros(is_open.sum())
-    for number in range(len(counts)):
-        patterns[number] = pattern = _largest_first(is_open * np.maximum(np.ceil(left), 1))
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of a basis whose column `leaving` gives way to one in this `direction`."""
+    row = inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, row)
+    inverse[leaving] = row
+
+
+def _greedy_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each size in demand, a pattern and the count that exhausts it; and their inverse.
+
+    The inverse is built by pivots, since OpenBLAS's threaded solver can hang in a process that has
+    forked, as one that started Spark has.
+    """
+    left, is_open, present = demand.astype(float), demand > 0, np.flatnonzero(demand)
+    patterns = np.zeros((len(present), len(demand)), np.int64)
+    counts, inverse = np.zeros(len(present)), np.eye(len(present))
+    while is_open.any():
+        pattern = _largest_first(is_open * np.maximum(np.ceil(left), 1))
         used = np.flatnonzero(pattern)
         exhausted = used[(left[used] / pattern[used]).argmin()]
-        counts[number], is_open[exhausted] = left[exhausted] / pattern[exhausted], False
-        left = np.maximum(left - counts[number] * pattern, 0)
-    return patterns, counts
+        place = np.searchsorted(present, exhausted)
+        patterns[place], counts[place] = pattern, left[exhausted] / pattern[exhausted]
+        _pivot(inverse, inverse @ pattern[present], place)
+        left, is_open[exhausted] = np.maximum(left - counts[place] * pattern, 0), False
+    return patterns, counts, inverse
 
 
 def relaxed_solution(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -60,8 +74,7 @@ def relaxed_solution(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray,
     Every basis holds the whole demand.
     """
     present = np.flatnonzero(demand)
-    patterns, counts = _greedy_basis(demand)
-    inverse = np.linalg.inv(patterns[:, present].T)
+    patterns, counts, inverse = _greedy_basis(demand)
     steady = (demand > 0) * np.arange(1, len(demand) + 1) / len(demand)
     duals = np.zeros(len(demand))
     for _ in range(_PIVOTS_PER_SIZE * len(present)):
@@ -79,10 +92,10 @@ def relaxed_solution(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray,
         steps = counts[shrinking] / direction[shrinking]
         tied = shrinking[steps <= steps.min() + _TOLERANCE]
         leaving = tied[direction[tied].argmax()]
-        row, step = inverse[leaving] / direction[leaving], counts[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
+        step = counts[leaving] / direction[leaving]
+        _pivot(inverse, direction, leaving)
         counts = np.maximum(counts - step * direction, 0)
-        patterns[leaving], inverse[leaving], counts[leaving] = entering, row, step
+        patterns[leaving], counts[leaving] = entering, step
     return patterns, counts
 
 

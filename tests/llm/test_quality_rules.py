@@ -32,7 +32,7 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-PARTS = ["a ", "a ", "a b c d e ", "\n", "\n", "é😀", "#|", "\r", "\x00", "\u00a0", "longer-than-eight"]
+PARTS = ["a ", "a ", "a b c d e ", "\n", "\n", "é😀", "#|", "\r", "\x00", "\u00a0", "over-8-bytes"]
 
 
 @given(st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=40).map("".join), min_size=1))
