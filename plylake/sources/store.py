@@ -30,7 +30,7 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_objects(lake: Lake) -> DataFrame:
-    """The files in the lake's models folder, and the logged objects that none of them supersedes."""
+    """The files in the lake's models folder, and the logged objects that no file supersedes."""
     own = lake.publish("reports/model_files", _objects(lake.spark, lake.models, lake.models_prefix))
     logged = lake.store_objects.read().drop("content")
     return own.unionByName(logged.join(own, "path", "left_anti"))
