@@ -5,8 +5,12 @@ bins, in fractions of patterns, that hold the histogram. Its cost depends on the
 not on the number of items. In all arrays here, position i stands for the size i + 1.
 """
 
+import math
+
 import numpy as np
 
+from plylake.llm.arrays import borders
+
 _TOLERANCE = 1e-9
 _PIVOTS_PER_SIZE = 20
 _SMOOTHING = 0.9
@@ -122,3 +126,60 @@ def cutting_plan(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     while left.any():
         take(_largest_first(left), np.inf)
     return plan
+
+
+def _wasteful(counts: np.ndarray, held: np.ndarray, room: int, waste_percent: float) -> np.ndarray:
+    """Which patterns to give up, emptiest first, so that at most `waste_percent` is wasted.
+
+    The `counts` bins of each pattern hold `held` in all. What is given up fills bins to the brim.
+    """
+    order = np.argsort(held / counts, kind="stable")
+    bins = counts.sum() - borders(counts[order]) + -(-borders(held[order]) // room)
+    enough = (bins * room * (1 - waste_percent / 100) <= held.sum()) | (bins == bins[-1])
+    return np.isin(np.arange(len(counts)), order[: enough.argmax()])
+
+
+class Layout:
+    """Where each item goes, given only its rank by size. Bins have a room of len(histogram).
+
+    The `cutting_plan` counts sizes in at most `classes` equal steps, and its slots are ranked like
+    the items. Some histograms have no good plan, such as one in which most items are a little over
+    half a bin. Then the items of the emptiest patterns are laid end to end after the other bins,
+    across the bins' borders, until at most `waste_percent` is wasted or no bin can be saved.
+    """
+
+    def __init__(self, histogram: np.ndarray, classes: int, waste_percent: float):
+        self._room = len(histogram)
+        self._items_below = borders(histogram)[:-1]
+        self._total_below = borders(histogram * np.arange(1, self._room + 1))
+
+        step = math.ceil(self._room / classes)
+        demand = np.add.reduceat(histogram, step * np.arange(self._room // step))
+        plan = cutting_plan(demand)
+        patterns = np.array([pattern for pattern, _ in plan], np.int64).reshape(-1, len(demand))
+        counts = np.array([count for _, count in plan], np.int64)
+
+        # A run is the slots for one size in all bins of one pattern.
+        size, pattern = np.nonzero(patterns.T)
+        self._first_rank = borders(patterns[pattern, size] * counts[pattern])
+        ahead = self._total_ahead(self._first_rank)
+        held = np.zeros(len(plan), np.int64)
+        np.add.at(held, pattern, np.diff(ahead))
+
+        given_up = _wasteful(counts, held, self._room, waste_percent)
+        first_bin = borders(counts * ~given_up)
+        self._first_bin, self._bins = first_bin[pattern], counts[pattern]
+        self._is_loose = given_up[pattern]
+        self._shift = first_bin[-1] * self._room + borders(np.diff(ahead) * self._is_loose) - ahead
+
+    def _total_ahead(self, ranks: np.ndarray) -> np.ndarray:
+        """The total size of the items that rank before each of `ranks`."""
+        size = np.searchsorted(self._items_below, ranks, side="right")
+        return self._total_below[size - 1] + (ranks - self._items_below[size - 1]) * size
+
+    def positions(self, ranks: np.ndarray) -> np.ndarray:
+        """Along all bins in a row: where an item's bin starts, or where a loose item does."""
+        run = np.searchsorted(self._first_rank, ranks, side="right") - 1
+        bins = self._first_bin[run] + (ranks - self._first_rank[run]) % self._bins[run]
+        loose = self._shift[run] + self._total_ahead(ranks)
+        return np.where(self._is_loose[run], loose, bins * self._room)

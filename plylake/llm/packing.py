@@ -2,23 +2,22 @@
 
 A document is cut into full sequences and one rest. A cutting-stock plan over the histogram of the
 pieces' lengths says which lengths share a sequence. The pieces are then ranked by length, and each
-finds its sequence from its rank alone, so no task ever gathers the pieces of one length.
+finds its sequence from its rank alone, so no task ever gathers the pieces of one length. A rest is
+cut once more only where whole ones would leave too much padding.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plylake.llm.arrays import as_binaries, borders, expand
-from plylake.llm.cutting_stock import cutting_plan
+from plylake.llm.arrays import as_binaries, expand
+from plylake.llm.cutting_stock import Layout
 from plylake.llm.frames import keep_decisions
 from plylake.llm.texts import slices
 from plylake.llm.tokens import TOKEN, read_tokenizer, word_encoder
 from plylake.operators.numbering import with_row_number
-from plylake.runtime import Batches, map_batches
+from plylake.runtime import Batches, map_batches, ship_package
 from plylake.scratch import Scratch
 
 
@@ -54,58 +53,78 @@ def token_pieces(
     return map_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut, schema)
 
 
-def _sequence_of_rank(plan: list[tuple[np.ndarray, int]], sizes: int, rank: str) -> Column:
-    """The sequence of the piece with this rank by size. The plan's slots are ranked likewise."""
-    patterns = np.array([pattern for pattern, _ in plan], np.int64).reshape(-1, sizes)
-    counts = np.array([count for _, count in plan], np.int64)
-    size, pattern = np.nonzero(patterns.T)
-    first_rank = borders(patterns[pattern, size] * counts[pattern])
-    first_sequence, sequences = borders(counts)[pattern], counts[pattern]
+def _positions(lengths: DataFrame, layout: Layout, scratch: Scratch) -> DataFrame:
+    """(serial, position): where each piece starts, counting through all sequences in a row."""
 
     def look_up(ranks: pa.Array) -> pa.Array:
-        ranks = ranks.to_numpy()
-        run = np.searchsorted(first_rank, ranks, side="right") - 1
-        return pa.array(first_sequence[run] + (ranks - first_rank[run]) % sequences[run])
+        return pa.array(layout.positions(ranks.to_numpy()))
+
+    ship_package(lengths.sparkSession)
+    through = F.sum("length").over(Window.partitionBy("base").orderBy(F.desc("row_number")))
+    return (
+        with_row_number(lengths, ["length", "doc_id", "start", "serial"], scratch)
+        .withColumn("base", F.arrow_udf(look_up, "bigint")("row_number"))
+        .select("serial", (through + F.expr("base - length")).alias("position"))
+    )
 
-    return F.arrow_udf(look_up, "bigint")(rank)
 
+def _cut_at_borders(placed: DataFrame, context: int) -> DataFrame:
+    """Each `piece` at its `position`, in two if it runs over the end of a sequence."""
+    room = f"{context} - position % {context}"
+    parts = placed.selectExpr(
+        "*", f"explode(if(piece.length > {room}, array(0L, {room}), array(0L))) AS skipped"
+    ).selectExpr("piece", "skipped", "position + skipped AS position")
+    skipped, length = F.col("skipped"), F.expr(f"least(piece.length - skipped, {room})")
+    ids = F.substring("piece.ids", skipped * TOKEN.itemsize + 1, length * TOKEN.itemsize)
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skipped)
+        .withField("length", length)
+        .withField("ids", ids)
+    )
+    return parts.withColumn("piece", part).selectExpr(
+        "piece.*", f"position div {context} AS sequence_id", f"position % {context} AS offset"
+    )
 
-def place_pieces(pieces: DataFrame, context: int = 1024, length_classes: int = 256) -> DataFrame:
-    """Add sequence_id, from 0, and the `offset` there to pieces with doc_id, start and length.
+
+def place_pieces(
+    pieces: DataFrame, context: int = 1024, padding_percent: float = 1, length_classes: int = 256
+) -> DataFrame:
+    """Add sequence_id, from 0, and the `offset` there to `token_pieces`.
 
     The plan counts lengths in steps of `context` / `length_classes`, which keeps its linear
     program small at any context and costs half a step of padding per piece. Equal lengths are
-    ranked by doc_id and start, so the result does not depend on partitioning. Pieces are not cut
-    again: where no short piece is left to join a long one, the rest of the sequence is padding.
+    ranked by doc_id and start, so the result does not depend on partitioning.
+
+    Padding is at most `padding_percent` of all sequences, or less than one sequence. If the plan
+    leaves more, the pieces of its emptiest sequences are laid end to end and cut where a sequence
+    ends. At 100 percent no piece is cut again.
     """
-    step = math.ceil(context / length_classes)
-    sizes = context // step
-    stored = Scratch(pieces.sparkSession, "pieces").keep(
+    spark = pieces.sparkSession
+    stored = Scratch(spark, "pieces").keep(
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial"))
     )
     lengths = stored.select("serial", "piece.length", "piece.doc_id", "piece.start")
+    histogram = np.zeros(context, np.int64)
+    for length, count in lengths.groupBy("length").count().collect():
+        histogram[length - 1] = count
 
-    demand = np.zeros(sizes, np.int64)
-    histogram = lengths.groupBy(F.expr(f"least(ceil(length / {step}), {sizes})")).count()
-    for size, count in histogram.collect():
-        demand[size - 1] = count
-
-    sequence = _sequence_of_rank(cutting_plan(demand), sizes, "row_number")
-    through = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("row_number")))
-    with Scratch(pieces.sparkSession, "ranks") as scratch:
-        ranked = with_row_number(lengths, ["length", "doc_id", "start", "serial"], scratch)
-        places = ranked.withColumn("sequence_id", sequence).select(
-            "serial", "sequence_id", (through - F.col("length")).alias("offset")
-        )
-        places, _ = keep_decisions(places, row_bytes=24)
-    return stored.join(places, "serial").select("piece.*", "sequence_id", "offset")
+    layout = Layout(histogram, length_classes, padding_percent)
+    with Scratch(spark, "ranks") as scratch:
+        positions, _ = keep_decisions(_positions(lengths, layout, scratch), row_bytes=16)
+    return _cut_at_borders(stored.join(positions, "serial"), context)
 
 
 def pack(
-    docs: DataFrame, context: int = 1024, end_id: int = 0, tokenizer_path: str | None = None
+    docs: DataFrame,
+    context: int = 1024,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+    padding_percent: float = 1,
 ) -> DataFrame:
     """The `token_pieces` of the documents, each with its place from `place_pieces`."""
-    return place_pieces(token_pieces(docs, context, end_id, tokenizer_path), context)
+    pieces = token_pieces(docs, context, end_id, tokenizer_path)
+    return place_pieces(pieces, context, padding_percent)
 
 
 def sequences(packed: DataFrame, context: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -59,9 +59,10 @@ def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutting_stock_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    pieces = packing.token_pieces(corpus_table(spark, data_dir, "documents"), CONTEXT)
-    columns = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return packing.place_pieces(pieces.selectExpr(*columns), CONTEXT)
+    return packing.pack(corpus_table(spark, data_dir, "documents"), CONTEXT).selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset"),
+    )
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,41 @@ def test_odd_rows_come_back_from_the_sequences(spark):
     assert rows(found) == rows(cut)
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.sampled_from([0, 0, 0, 1, 3, 200]), min_size=1, max_size=24).map(np.array),
+    st.sampled_from([3, 7, 24]),
+    st.sampled_from([0, 1, 20, 100]),
+)
+def test_a_layout_has_no_gaps_or_overlaps_and_bounded_waste(histogram, classes, percent):
+    room, sizes = len(histogram), np.repeat(np.arange(1, len(histogram) + 1), histogram)
+    bases = cutting_stock.Layout(histogram, classes, percent).positions(np.arange(len(sizes)))
+    taken, cells = collections.Counter(), []
+    for base, size in zip(bases.tolist(), sizes.tolist(), strict=True):
+        cells += range(base + taken[base], base + taken[base] + size)
+        taken[base] += size
+        assert percent < 100 or (base % room == 0 and taken[base] <= room)
+    filled = collections.Counter(cell // room for cell in cells)
+    assert sorted(cells) == [n * room + at for n in range(len(filled)) for at in range(filled[n])]
+    waste = room * len(filled) - len(cells)
+    assert waste < room or 100 * waste <= percent * room * len(filled)
+
+
+def test_copies_of_over_half_a_sequence_are_cut_rather_than_padded(spark):
+    copy, short = TOKENIZER.decode(plain_ids(prose(90, 1))[:59]), "a few words"
+    docs = documents(spark, [copy] * 300 + [short] * 20 + [None])
+    whole = packing.pack(docs, context=100, padding_percent=100).toArrow().to_pylist()
+    assert (len(whole), assert_gapless(whole, 100)) == (321, 300)
+
+    pieces, ids = packing.pack(docs, context=100).toArrow().to_pylist(), [[] for _ in range(321)]
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        own = ids[piece["doc_id"]]
+        assert (piece["start"], 4 * piece["length"]) == (len(own), len(piece["ids"]))
+        own += np.frombuffer(piece["ids"], "<u4").tolist()
+    assert ids == [[*plain_ids(text), 0] for text in [copy] * 300 + [short] * 20 + [None]]
+    assert sum(map(len, ids)) >= 99 * assert_gapless(pieces, 100)
+
+
 def test_the_query_places_every_id_with_little_padding(spark, medium_dir):
     pieces = queries.cutting_stock_packing(spark, medium_dir).toArrow().to_pylist()
     ids = {row["doc_id"]: [*plain_ids(row["text"]), 0] for row in stored(medium_dir, "documents")}
