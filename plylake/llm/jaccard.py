@@ -14,19 +14,23 @@ transpose. Four steps make the matrix small without losing a link, and then it i
    block is cut into tiles of bounded size. A tile accumulates exact overlaps, discards the pairs
    below the bound that their sizes set, and reports link counts and a spanning forest, not pairs.
 
+Where only the classes are wanted, rows that are known to be connected need not meet. Each stripe of
+a block is then first multiplied with itself and the block's most central row, and only the rows
+that this leaves unconnected meet all others. So a large group of near copies costs linear time.
+
 Shingles are compared by their 64-bit hashes.
 """
 
 import itertools
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plylake.llm.arrays import as_binaries, as_lists, borders, mix, runs
@@ -145,7 +149,8 @@ def _shared_entries(cells: pa.Table, hot: _HotShingles) -> list[np.ndarray]:
 
 
 def _gather_rows(cells: pa.Table) -> pa.Table:
-    """Each document's columns, rarest first, and the weight that is left from each of them on."""
+    """Each document's columns, rarest first, the weight that is left from each of them on, and
+    the sum of its overlaps with all documents."""
     doc_id, frequency, column, leader = _BY_DOCUMENT.unpack(cells)
     order = np.lexsort((column, frequency, doc_id))
     starts, counts = runs(doc_id[order], column[order])
@@ -157,6 +162,7 @@ def _gather_rows(cells: pa.Table) -> pa.Table:
         {
             "doc_id": doc_id[merged[first]],
             "repeats": np.add.reduceat(counts - weights, first),
+            "overlaps": np.add.reduceat(weights * frequency[merged], first),
             "columns": as_binaries(column[merged], sizes),
             "weights": as_binaries(weights, sizes),
             "leaders": as_lists(leader[merged], sizes),
@@ -169,7 +175,8 @@ def _reduced_rows(
     texts: DataFrame, width: int, percent: int, blocking: Blocking, scratch: Scratch
 ) -> DataFrame:
     """One row per document. Those that can have a link carry their columns, the leaders of their
-    blocks, and a `form` that is equal where the reduced rows are."""
+    blocks, and a `form` that is equal where the reduced rows are. Their `centrality` grows like
+    the sum of their cosines with all rows, so an original outranks its copies and excerpts."""
     spark = texts.sparkSession
     margins, figures = scratch.keep_measured(
         _margins(texts, width), total="coalesce(sum(if(shingle IS NULL, entries, 0)), 0)"
@@ -195,7 +202,7 @@ def _reduced_rows(
         .groupBy("block")
         .applyInArrow(
             _gather_rows,
-            "doc_id bigint, repeats bigint, columns binary, weights binary, "
+            "doc_id bigint, repeats bigint, overlaps bigint, columns binary, weights binary, "
             "leaders array<bigint>, remaining array<bigint>",
         )
     )
@@ -210,6 +217,7 @@ def _reduced_rows(
             "doc_id",
             "n_shingles",
             "remaining[0] AS shared",
+            f"if({linkable}, overlaps / sqrt(n_shingles), NULL) AS centrality",
             f"if({linkable}, {form}, NULL) AS form",
             f"if({linkable}, columns, NULL) AS columns",
             f"if({linkable}, weights, NULL) AS weights",
@@ -263,24 +271,23 @@ def _multiply_tile(rows: list[dict], percent: int) -> list[np.ndarray]:
     return [values[links > 0] for values in (ids, anchors, links)]
 
 
-def _multiply(forms: DataFrame, percent: int, blocking: Blocking) -> DataFrame:
-    """(doc_id, anchor, links) for each tile in which a merged row has links."""
-    members = forms.drop("form", "shared").withColumn("leader", F.explode("leaders"))
-    stripes = F.greatest(
-        F.ceil(F.count("*") / blocking.stripe_rows),
-        F.least(F.count("*"), F.ceil(F.sum(F.length("columns") / 4) / blocking.block_entries)),
-    )
-    blocks = members.groupBy("leader").agg(stripes.alias("stripes"), F.expr("count(*) AS size"))
+def _multiply(striped: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, anchor, links) for each tile in which a row has links.
+
+    A row goes to the tile of its `stripe` and the stripe `facing` it. Of the rows that a tile
+    connects, the most central is the anchor.
+    """
     tile = ["leader", "low_stripe", "high_stripe"]
     tiles = (
-        join_salted(members, blocks.where("size > 1").drop("size"), "leader", "doc_id", "inner")
-        .withColumn("stripe", F.expr("pmod(xxhash64(doc_id), stripes)"))
-        .withColumn("facing", F.expr("explode(sequence(0, stripes - 1))"))
-        .withColumn("low_stripe", F.least("stripe", "facing"))
-        .withColumn("high_stripe", F.greatest("stripe", "facing"))
-        .drop("stripes", "facing")
-        .repartition(busy_partitions(forms.sparkSession), *tile)
-        .sortWithinPartitions(*tile, "stripe", "doc_id")
+        striped.selectExpr(
+            *("doc_id", "n_shingles", "copies", "centrality", "columns", "weights", "leaders"),
+            "leader",
+            "stripe",
+            "least(stripe, facing) AS low_stripe",
+            "greatest(stripe, facing) AS high_stripe",
+        )
+        .repartition(busy_partitions(striped.sparkSession), *tile)
+        .sortWithinPartitions(*tile, "stripe", F.desc("centrality"), "doc_id")
     )
 
     def multiply(batches: Batches) -> Batches:
@@ -293,6 +300,69 @@ def _multiply(forms: DataFrame, percent: int, blocking: Blocking) -> DataFrame:
     return map_batches(tiles, multiply, "doc_id bigint, anchor bigint, links bigint")
 
 
+def _members(forms: DataFrame) -> DataFrame:
+    """Each merged row once for every block that it goes to, with the entries that it brings."""
+    return forms.selectExpr("*", "length(columns) / 4 AS entries", "explode(leaders) AS leader")
+
+
+def _stripes(among: Column, blocking: Blocking) -> Column:
+    """An aggregate: the stripes of bounded size that the rows `among` a block's members fill."""
+    rows, entries = F.count_if(among), F.sum(F.when(among, F.col("entries")).otherwise(0))
+    by_entries = F.least(rows, F.ceil(entries / blocking.block_entries))
+    return F.greatest(F.ceil(rows / blocking.stripe_rows), by_entries)
+
+
+def _facing_all(members: DataFrame, blocking: Blocking) -> DataFrame:
+    """Stripe `members` so that any two of a block meet in one tile, unless both are `settled`."""
+    settled = F.col("settled")
+    blocks = members.groupBy("leader").agg(
+        F.count("*").alias("size"),
+        _stripes(~settled, blocking).alias("open"),
+        _stripes(settled, blocking).alias("closed"),
+    )
+    stripe = "if(settled, open, 0) + pmod(xxhash64(doc_id), if(settled, closed, open))"
+    facing = "explode(sequence(0, open - 1 + if(settled, 0, closed)))"
+    rows = join_salted(members, blocks.where("size > 1 AND open > 0"), "leader", "doc_id", "inner")
+    return rows.selectExpr("*", f"{stripe} AS stripe", f"{facing} AS facing")
+
+
+def _all_links(forms: DataFrame, percent: int, blocking: Blocking, scratch: Scratch) -> DataFrame:
+    """A forest, as `_multiply` gives it, that counts every link once."""
+    members = _members(forms).withColumn("settled", F.lit(False))
+    return scratch.keep(_multiply(_facing_all(members, blocking), percent))
+
+
+def _spanning_links(
+    forms: DataFrame, percent: int, blocking: Blocking, scratch: Scratch
+) -> DataFrame:
+    """A forest that connects the same rows as `_all_links`, but whose counts mean nothing."""
+    members = _members(forms)
+    blocks = scratch.keep(
+        members.groupBy("leader")
+        .agg(
+            F.count("*").alias("members"),
+            _stripes(F.lit(True), blocking).alias("stripes"),
+            F.expr("min_by(doc_id, struct(-centrality, doc_id)) AS centre"),
+        )
+        .where("members > 1")
+    )
+    own = "if(doc_id = centre, sequence(0, stripes - 1), array(pmod(xxhash64(doc_id), stripes)))"
+    with_centre = (
+        join_salted(members, blocks, "leader", "doc_id", "inner")
+        .withColumn("stripe", F.explode(F.expr(own)))
+        # Every block needs its own links to its centre, so none is left to an earlier leader.
+        .withColumns({"facing": F.col("stripe"), "leaders": F.array("leader")})
+    )
+    first = scratch.keep(_multiply(with_centre, percent))
+    reached = first.selectExpr("doc_id", "anchor AS centre", "true AS settled").distinct()
+    divided = scratch.keep(
+        join_salted(members, blocks.where("stripes > 1"), "leader", "doc_id", "inner")
+        .join(reached, ["doc_id", "centre"], "left")
+        .fillna({"settled": False})
+    )
+    return first.union(scratch.keep(_multiply(_facing_all(divided, blocking), percent)))
+
+
 def _linked_forms(forms: DataFrame, forest: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(form, component_id, n_links) of the merged rows whose documents have any link."""
     edges = forest.selectExpr("greatest(doc_id, anchor) AS high", "least(doc_id, anchor) AS low")
@@ -310,19 +380,13 @@ def _linked_forms(forms: DataFrame, forest: DataFrame, percent: int, scratch: Sc
     )
 
 
-def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, blocking: Blocking = Blocking()
+def _classes(
+    docs: DataFrame,
+    shingle_words: int,
+    percent: int,
+    blocking: Blocking,
+    find_links: Callable[[DataFrame, int, Blocking, Scratch], DataFrame],
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every document.
-
-    A document's set is its distinct runs of `shingle_words` words, with A-Z in lower case. Two
-    documents link if their sets' intersection is at least `percent` of their union. component_id
-    is the smallest doc_id that links lead to, and n_links counts a document's direct partners.
-
-    A text with fewer words is one shingle. A null or blank text has none and links with nothing.
-    Rows with one doc_id are one document, whose set is the union of theirs. Rows without a doc_id
-    cannot be named and get no result.
-    """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent between 1 and 100.")
     spark = docs.sparkSession
@@ -335,7 +399,7 @@ def similarity_classes(
             .groupBy("form")
             .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS copies"), *equal)
         )
-        forest = scratch.keep(_multiply(forms, percent, blocking))
+        forest = find_links(forms, percent, blocking, scratch)
         linked = _linked_forms(forms, forest, percent, scratch)
         classes = join_salted(rows, linked, "form", spread_by="doc_id").selectExpr(
             "doc_id",
@@ -346,12 +410,35 @@ def similarity_classes(
         return Scratch(spark, "similarity-classes").keep(classes)
 
 
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, blocking: Blocking = Blocking()
+) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) for every document.
+
+    A document's set is its distinct runs of `shingle_words` words, with A-Z in lower case. Two
+    documents link if their sets' intersection is at least `percent` of their union. component_id
+    is the smallest doc_id that links lead to, and n_links counts a document's direct partners.
+
+    A text with fewer words is one shingle. A null or blank text has none and links with nothing.
+    Rows with one doc_id are one document, whose set is the union of theirs. Rows without a doc_id
+    cannot be named and get no result.
+    """
+    return _classes(docs, shingle_words, percent, blocking, _all_links)
+
+
+def duplicate_classes(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, blocking: Blocking = Blocking()
+) -> DataFrame:
+    """The `similarity_classes` without n_links, which spares a large group its inner pairs."""
+    return _classes(docs, shingle_words, percent, blocking, _spanning_links).drop("n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest doc_id of each of the `similarity_classes`.
+    """Keep the document with the smallest doc_id of each of the `duplicate_classes`.
 
     Of several rows with that id, the one with the first text stays. Rows without an id all stay.
     """
-    classes = similarity_classes(docs, shingle_words, percent)
+    classes = duplicate_classes(docs, shingle_words, percent)
     rows = boxed(docs).withColumn("doc_id", F.col("row.doc_id"))
     named = rows.where("doc_id IS NOT NULL")
     # Only the few ids that go, or that have several rows, are joined to the texts.

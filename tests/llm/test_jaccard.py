@@ -72,6 +72,34 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, percent,
     assert len({links for *_, links in expected}) > 10
 
 
+def test_classes_without_counts_equal_those_of_all_pairs(spark):
+    docs = list(enumerate(tangled_texts(), start=-20))
+    blocking = jaccard.Blocking(500, stripe_rows=3, hot_documents=9, max_hot_shingles=150)
+    found = jaccard.duplicate_classes(documents(spark, docs), 5, 80, blocking)
+    assert rows(found) == [row[:3] for row in brute_force(docs, 5, 80)]
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+    words, tile_rows, multiply = prose(120, "base").split(), [], jaccard._multiply
+    places = itertools.combinations(range(5, 115, 5), 2)
+    copies = [
+        " ".join(f"edit{n}" if at in pair else word for at, word in enumerate(words))
+        for n, pair in enumerate(places)
+    ]
+    # Most copies link only through their original. The last two texts share a block, not a link.
+    texts = [*copies, " ".join(words), " ".join(words[:60]), " ".join(words[:59])]
+
+    def counted(striped, percent):
+        tile_rows.append(striped.count())
+        return multiply(striped, percent)
+
+    monkeypatch.setattr(jaccard, "_multiply", counted)
+    docs, blocking = list(enumerate(texts)), jaccard.Blocking(stripe_rows=8)
+    found = jaccard.duplicate_classes(documents(spark, docs), 5, 80, blocking)
+    assert rows(found) == [row[:3] for row in brute_force(docs, 5, 80)]
+    assert sum(tile_rows) < 8 * len(docs) < len(docs) ** 2 / 8 / 3
+
+
 def test_odd_rows(spark):
     long, base = prose(150_000, "long"), prose(23, "base").split()
     docs = [
