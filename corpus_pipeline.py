@@ -1,39 +1,64 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus's tables. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, extra ones included, whatever their names. Every
+stage works on whole texts of any length, and gives an empty result for an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake.llm import decontamination, jaccard, line_dedup, packing, quality_rules
 from plylake.llm.queries import CONTEXT, corpus_table
+from plylake.runtime import build_session
 from plylake.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or an outlier for its language and source."""
+    """Drop what is too short, too repetitive, or an outlier for its language and source.
+
+    Null and empty texts go. A null lang or source is a group of its own, a value on a threshold
+    stays, and repeated rows and rows without a doc_id are judged like any other.
+    """
     return quality_rules.drop_low_quality(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line to its first document, and drop those with nothing else."""
+    """Leave each repeated line to its first document, and drop those with nothing else.
+
+    Null and empty texts, and rows without a doc_id, stay as they are. Rows with one doc_id count
+    as one document, so they take no line from each other.
+    """
     return line_dedup.drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are 80 percent alike."""
+    """Keep one of each group of documents whose five-word shingles are 80 percent alike.
+
+    The smallest doc_id stays, and of several rows with one id the one with the first text. Null
+    and empty texts, and rows without a doc_id, resemble nothing and stay.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Each row is judged by its text alone, repeated or without a doc_id.
+    """
     return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and their place."""
+    """One row per piece of a document, with its token ids, their checksum and their place.
+
+    A null or empty text is the end id alone. Every row is packed, repeated or without a doc_id.
+    Pieces of equal length are placed in order of doc_id. Other columns are left out.
+    """
     return packing.pack(docs, CONTEXT).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -57,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = scratch
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    packing.sequences(run(spark, options.tables), CONTEXT).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
