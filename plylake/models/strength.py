@@ -14,6 +14,10 @@ from plylake.scratch import Scratch
 BASE_RATING = 1500
 RATING_SCALE = 400 / math.log(10)
 
+# The parts into which a player's pairs are split for a join.
+_SALTS = "ceil(games / 1000)"
+_SALTED_PLAYERS = 10_000
+
 
 def pairings(games: DataFrame) -> DataFrame:
     """Per pair of different, known players: their finished games and the first one's points."""
@@ -32,11 +36,28 @@ def pairings(games: DataFrame) -> DataFrame:
     )
 
 
+def _salted(pairs: DataFrame, players: DataFrame) -> DataFrame:
+    """Add first_salt and second_salt, which split the pairs of the busiest players.
+
+    Only those are broadcast, and any other player has too small a share of the games to matter.
+    """
+    busiest = players.orderBy(F.desc("games"), "player").limit(_SALTED_PLAYERS)
+    for side in ("first", "second"):
+        salts = F.broadcast(busiest.selectExpr(f"player AS {side}", f"{_SALTS} AS salts"))
+        salt = f"pmod(xxhash64(first, second), coalesce(salts, 1)) AS {side}_salt"
+        pairs = pairs.join(salts, side, "left").selectExpr("* EXCEPT (salts)", salt)
+    return pairs
+
+
 def _with_both_players(pairs: DataFrame, players: DataFrame, column: str) -> DataFrame:
-    """Add first_<column> and second_<column>. Adaptive execution splits a busy player's pairs."""
+    """Add first_<column> and second_<column> to `_salted` pairs."""
     for side in ("first", "second"):
-        of_side = players.selectExpr(f"player AS {side}", f"{column} AS {side}_{column}")
-        pairs = pairs.join(of_side, side)
+        of_side = players.selectExpr(
+            f"player AS {side}",
+            f"explode(sequence(0, {_SALTS} - 1)) AS {side}_salt",
+            f"{column} AS {side}_{column}",
+        )
+        pairs = pairs.join(of_side, [side, f"{side}_salt"])
     return pairs
 
 
@@ -98,6 +119,7 @@ def fit_strengths(games: DataFrame, tolerance: float = 0.01, max_passes: int = 2
             .agg(F.expr("sum(games) AS games"), F.expr("sum(points) AS points"))
         )
         start = players.withColumn("strength", F.lit(0.0))
+        pairs = scratch.keep(_salted(pairs, players))
         fitted = _descend(pairs, start, tolerance / RATING_SCALE, max_passes)
     return fitted.selectExpr(
         "player", "games", "points", f"{BASE_RATING} + {RATING_SCALE}D * strength AS rating"

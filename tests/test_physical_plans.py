@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from plylake.models import strength
 from plylake.operators import book, parsing, replay, samples
 from plylake.queries import catalog
 from plylake.relational import look_up
@@ -63,6 +64,18 @@ def test_a_look_up_spreads_the_rows_of_a_frequent_key(spark, plan, settings):
     assert sum(matches for *_, matches in sizes) == 20_000
 
 
+@pytest.mark.parametrize(("busy", "other"), [("first", "second"), ("second", "first")])
+def test_a_busy_players_pairs_are_spread(spark, plan, settings, busy, other):
+    settings("spark.sql.adaptive.enabled", "false")
+    pairs = spark.range(90_000).selectExpr(f"if(id % 3 = 0, -1, id) AS {busy}", f"id AS {other}")
+    sides = pairs.selectExpr("explode(array(first, second)) AS player")
+    players = sides.groupBy("player").agg(F.count("*").alias("games"))
+    joined = strength._with_both_players(strength._salted(pairs, players), players, "games")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 1.5 * 90_000 / 8
+    assert joined.groupBy(busy, f"{busy}_salt").count().agg(F.max("count")).first()[0] < 1200
+
+
 def test_a_table_with_a_file_per_core_is_not_spread(spark, tmp_path, plan):
     spark.range(1000).write.parquet(str(tmp_path / "table"))
     assert "Exchange" not in plan(spread(spark.read.parquet(str(tmp_path / "table"))))
