@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,15 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Spark's own file system for `path`, and the path there. Not usable inside tasks."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` as Spark spells it, with its scheme, so that Spark and Arrow mean the same place."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system, hadoop_path = in_hadoop(spark, path)
     return system.makeQualified(hadoop_path).toString()
 
 

@@ -73,7 +73,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self._folder = new_folder(spark, label)
+        self._spark, self._folder = spark, new_folder(spark, label)
 
     def __enter__(self) -> Self:
         return self
@@ -82,10 +82,9 @@ class Scratch:
         self.discard()
 
     def discard(self) -> None:
-        """Remove the tables that this object wrote."""
-        if paths.exists(self._folder):
-            system, path = paths.resolve(self._folder)
-            system.delete_dir(path)
+        """Remove the tables that this object wrote, on any file system that Spark can write to."""
+        system, own_folder = paths.in_hadoop(self._spark, self._folder)
+        system.delete(own_folder, True)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once and return it as read from a written table."""

@@ -71,6 +71,17 @@ def test_an_interrupted_file_leaves_the_old_one_and_no_draft(lake):
     assert files_in(lake.root) == {"file": b"old"}
 
 
+def test_scratch_works_where_only_spark_can_write(spark, tmp_path, monkeypatch, settings):
+    link = "fs.viewfs.mounttable.shared.link./scratch"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    settings(link, tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://shared/scratch")
+    with scratch.Scratch(spark, "mounted") as mounted:
+        assert mounted.keep(spark.range(5)).count() == 5
+        assert any(tmp_path.iterdir())
+    assert not any(tmp_path.iterdir())
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = local(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
