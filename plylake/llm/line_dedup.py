@@ -4,12 +4,16 @@ One filter has the bits that some line sets, the other those that are set at lea
 that occurs twice has all its bits in the second, so only such suspects are shuffled. They are
 confirmed on the SHA-256 of their key, and the smallest doc_id keeps the line.
 
-The filters are blocked: a line's bits lie in one 32-bit word. Tasks send the words that they
-touch, and each segment of the filters is merged by a task of its own.
+The filters are blocked: a line has one bit in each byte of one 32-bit word. They grow with the
+corpus and are never whole in one place: tasks send the words that they touch, and each segment is
+merged by a task of its own. Only a word of the second filter with a bit in every byte can stand for
+a repeat. Those words are folded into the filter that is broadcast, so its size follows the number
+of different repeated lines, not that of all lines.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +29,11 @@ from plylake.scratch import Scratch
 
 MAX_FILTER_BYTES = 128 << 20
 
-_FILTER_BYTES_PER_LINE = 2
-_BITS_PER_KEY = 4
-_SEGMENT_WORDS = 1 << 14
-_WORDS = Cells(word=np.uint16, once=np.uint32, twice=np.uint32)
+_WORD_BYTES = 4
+_WORDS_PER_LINE = 4
+_SEGMENT_WORDS = 1 << 20
+_PAGE_WORDS = 1 << 14
+_WORDS = Cells(word=np.uint32, once=np.uint32, twice=np.uint32)
 
 
 def _line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -44,8 +49,20 @@ def _filter_bits(keys: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's word in a filter of so many words, and its bits there."""
     texts = Texts(keys)
     hashes = texts.hashes(texts.lines)
-    bits = [np.uint64(1) << (hashes >> 5 * draw & 31) for draw in range(_BITS_PER_KEY)]
-    return (hashes >> 5 * _BITS_PER_KEY) % words, np.bitwise_or.reduce(bits).astype(np.uint32)
+    bits = [np.uint64(1 << 8 * byte) << (hashes >> 3 * byte & 7) for byte in range(_WORD_BYTES)]
+    return (hashes >> 3 * _WORD_BYTES) % words, np.bitwise_or.reduce(bits).astype(np.uint32)
+
+
+@dataclass(frozen=True)
+class _FoldedFilter:
+    """A filter of so many `words`, each laid over the one at its index modulo len(`folded`)."""
+
+    words: int
+    folded: np.ndarray
+
+    def may_hold(self, keys: pa.Array) -> np.ndarray:
+        word, bits = _filter_bits(keys, self.words)
+        return self.folded[word % len(self.folded)] & bits == bits
 
 
 def _merged(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -63,19 +80,46 @@ def _merged(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.n
 
 
 def _merge_segment(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
+    """(word, bits) wherever a segment of the second filter has a bit in every byte."""
     seen_once, seen_twice = np.zeros((2, _SEGMENT_WORDS), np.uint32)
     for batch in batches:
         word, once, twice = _merged(*_WORDS.unpack(batch))
         seen_twice[word] |= twice | (seen_once[word] & once)
         seen_once[word] |= once
-    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [seen_twice.tobytes()]})
+    word = np.flatnonzero(seen_twice)
+    word = word[seen_twice[word].view(np.uint8).reshape(-1, _WORD_BYTES).all(axis=1)]
+    first = key[0].as_py() * _SEGMENT_WORDS
+    yield pa.record_batch({"word": first + word, "bits": seen_twice[word].view(np.int32)})
+
+
+def _merge_page(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
+    page = np.zeros(_PAGE_WORDS, np.int32)
+    for batch in batches:
+        np.bitwise_or.at(page, batch["word"].to_numpy() % _PAGE_WORDS, batch["bits"].to_numpy())
+    yield pa.record_batch({"page": [key[0].as_py()], "bits": [page.tobytes()]})
+
+
+def _fold(words: DataFrame, max_bytes: int) -> np.ndarray:
+    """Fold (word, bits) into as many words as there are rows, or into `max_bytes`, page by page."""
+    with Scratch(words.sparkSession, "filter-words") as scratch:
+        words, figures = scratch.keep_measured(words)
+        pages = max(1, math.ceil(min(figures["rows"], max_bytes / _WORD_BYTES) / _PAGE_WORDS))
+        merged = (
+            words.withColumn("page", F.expr(f"word div {_PAGE_WORDS} % {pages}"))
+            .groupBy("page")
+            .applyInArrow(_merge_page, "page bigint, bits binary")
+        )
+        folded = np.zeros((pages, _PAGE_WORDS), np.uint32)
+        for page, bits in merged.collect():
+            folded[page] = np.frombuffer(bits, np.uint32)
+    return folded.ravel()
 
 
-def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> np.ndarray:
-    """The second filter, sized for the number of lines up to `max_bytes`."""
+def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> _FoldedFilter:
+    """The second filter, sized for the number of lines and folded into `max_bytes` at most."""
     count = "coalesce(sum(octet_length(text) - octet_length(replace(text, '\\n', '')) + 1), 0)"
-    size = min(texts.selectExpr(count).first()[0] * _FILTER_BYTES_PER_LINE, max_bytes)
-    segments = max(1, math.ceil(size / (4 * _SEGMENT_WORDS)))
+    lines = texts.selectExpr(count).first()[0]
+    segments = max(1, math.ceil(lines * _WORDS_PER_LINE / _SEGMENT_WORDS))
 
     def touched_words(batches: Batches) -> Batches:
         for batch in batches:
@@ -88,21 +132,18 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> np.ndarray:
     merged = (
         map_batches(texts.select("text"), touched_words, _WORDS.schema)
         .groupBy("block")
-        .applyInArrow(_merge_segment, "segment bigint, twice binary")
+        .applyInArrow(_merge_segment, "word bigint, bits int")
     )
-    seen_twice = np.zeros((segments, _SEGMENT_WORDS), np.uint32)
-    for segment, twice in merged.collect():
-        seen_twice[segment] = np.frombuffer(twice, np.uint32)
-    return seen_twice.ravel()
+    return _FoldedFilter(segments * _SEGMENT_WORDS, _fold(merged, max_bytes))
 
 
 def suspected_lines(
     docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
-    """(doc_id, text_hash, line, digest) of every repeated line and of about 1 in 100 others.
+    """(doc_id, text_hash, line, digest) of every repeated line and of about 1 in 400 others.
 
-    The broadcast filter never outgrows `max_filter_bytes`. With more lines than half that number
-    it lets more of the others through, which costs time and changes no result.
+    The broadcast filter takes four bytes for each different repeated line, in pages of 64 KB, up to
+    `max_filter_bytes`. Beyond that it lets more others through, which changes no result.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -110,8 +151,7 @@ def suspected_lines(
 
     def suspects(some: pa.Array) -> pa.Array:
         text, number, keys = _line_keys(some, min_chars)
-        word, bits = _filter_bits(keys, len(seen_twice.value))
-        suspect = seen_twice.value[word] & bits == bits
+        suspect = seen_twice.value.may_hold(keys)
         fields = [number[suspect].astype(np.int32), keys.filter(suspect)]
         found = pa.StructArray.from_arrays(fields, ["line", "key"])
         return as_lists(found, np.bincount(text[suspect], minlength=len(some)))

@@ -49,6 +49,20 @@ def test_few_single_lines_are_suspected_and_no_repeat_is_missed(spark):
     assert len(suspects) - 400 < 0.02 * 400 * 50
 
 
+@pytest.mark.parametrize(
+    ("repeats", "max_filter_bytes"), [(10, 1 << 16), (100, line_dedup.MAX_FILTER_BYTES)]
+)
+def test_single_lines_take_no_room_in_the_broadcast_filter(spark, repeats, max_filter_bytes):
+    line = f"concat('line ', n, ' of ', if(n < {repeats}, id % 500, id))"
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id", f"array_join(transform(sequence(0, 999), n -> {line}), '\\n') AS text"
+    )
+    suspects = line_dedup.suspected_lines(docs, max_filter_bytes=max_filter_bytes)
+    repeated, total = suspects.selectExpr(f"count_if(line < {repeats})", "count(*)").first()
+    assert repeated == 1000 * repeats
+    assert total - repeated < 0.004 * 1000 * (1000 - repeats)
+
+
 def test_the_filter_rewrites_texts_and_drops_emptied_documents(spark):
     docs = ["a shared line", "a shared line\nown é", "a shared line\n ", None, ""]
     given = with_clashing_columns(documents(spark, docs))
