@@ -10,8 +10,8 @@ import math
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -25,6 +25,28 @@ GAME_TYPES = ("i1", "<i4", "<f4")
 SELFPLAY_TYPES = ("<f4", "<i8", "<f4")
 
 _SAMPLES_PER_READ = 1024
+_KEPT_BLOCKS = 32
+
+
+class StorageError(Exception):
+    """A file's bytes could not be fetched, which says nothing about its content."""
+
+
+class StoredFile(io.BufferedReader):
+    """A file whose failed reads cannot be mistaken for damage, as `zipfile` would an OSError."""
+
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        # `zipfile` probes ahead of a short file's start, and expects an OSError there.
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise OSError(str(error)) from error
 
 
 class Segment(NamedTuple):
@@ -36,12 +58,14 @@ class Segment(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """A shard's status and, if that is "ok" or "empty", its samples with packed states."""
+    """A shard's status and, if that is "ok" or "empty", its number of samples and their blocks.
+
+    Each block has packed states, policies and values. The blocks can be iterated once.
+    """
 
     status: str
-    packed: np.ndarray | None = None
-    policies: np.ndarray | None = None
-    values: np.ndarray | None = None
+    samples: int | None = None
+    blocks: Iterable[tuple[np.ndarray, ...]] = ()
 
 
 _FINAL_BLOCK = Segment(0, 0, b"\x03\x00")
@@ -123,12 +147,14 @@ def _blocks(member: BinaryIO, sample_shape: tuple[int, ...]) -> Iterator[np.ndar
         block = block.reshape((count, *sample_shape), order="F" if by_column else "C")
         if sample_shape:
             block = np.packbits(block.reshape(count, STATE_CELLS) != 0).reshape(count, PACKED_BYTES)
-        yield block
+        yield from np.split(block, range(_SAMPLES_PER_READ, count, _SAMPLES_PER_READ))
 
 
-def _read_array(member: BinaryIO, sample_shape: tuple[int, ...]) -> np.ndarray | None:
-    blocks = list(_blocks(member, sample_shape))
-    return np.concatenate(blocks) if blocks else None
+def _scan(member: BinaryIO, sample_shape: tuple[int, ...]) -> tuple[int | None, list[np.ndarray]]:
+    """An array's length, or None if its shape or type is wrong, and its first blocks."""
+    blocks = _blocks(member, sample_shape)
+    first = list(islice(blocks, _KEPT_BLOCKS))
+    return sum(map(len, chain(first, blocks))) if first else None, first
 
 
 def stream_array(file: BinaryIO, name: str) -> Iterator[np.ndarray]:
@@ -137,26 +163,38 @@ def stream_array(file: BinaryIO, name: str) -> Iterator[np.ndarray]:
         yield from _blocks(member, ARRAYS[name])
 
 
-def read(content: bytes | None) -> Shard:
-    """Open and validate a shard. Damage of any kind gives a status, never an error."""
-    found = {}
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                name = entry.filename.removesuffix(".npy")
-                with archive.open(entry) as member:
-                    if name in ARRAYS:
-                        found[name] = _read_array(member, ARRAYS[name])
-                    # Reaching a member's end is what checks its CRC.
-                    while member.read(1 << 20):
-                        pass
-    except MemoryError:
-        raise
-    except Exception:
-        return Shard("unreadable")
-    if len(found) < len(ARRAYS):
+def read(open_file: Callable[[], BinaryIO]) -> Shard:
+    """Validate a shard of any size. Damage of any kind gives a status, never an error.
+
+    Validation keeps the first blocks, so most shards are read once. Further blocks are read again
+    as they are asked for. Only an array in Fortran order has to be held whole.
+    """
+    lengths, first = {}, {}
+    with open_file() as file:
+        try:
+            with zipfile.ZipFile(file) as archive:
+                for entry in archive.infolist():
+                    name = entry.filename.removesuffix(".npy")
+                    with archive.open(entry) as member:
+                        if name in ARRAYS:
+                            lengths[name], first[name] = _scan(member, ARRAYS[name])
+                        # Reaching a member's end is what checks its CRC.
+                        while member.read(1 << 20):
+                            pass
+        except (MemoryError, StorageError):
+            raise
+        except Exception:
+            return Shard("unreadable")
+    if len(lengths) < len(ARRAYS):
         return Shard("missing_array")
-    if any(array is None for array in found.values()) or len(set(map(len, found.values()))) > 1:
+    samples = lengths["states"]
+    if samples is None or len(set(lengths.values())) > 1:
         return Shard("bad_shape")
-    policies, values = found["policies"].astype(np.int64), found["values"].astype(np.float32)
-    return Shard("ok" if len(policies) else "empty", found["states"], policies, values)
+
+    def blocks_of(name: str) -> Iterator[np.ndarray]:
+        yield from first[name]
+        if samples > _KEPT_BLOCKS * _SAMPLES_PER_READ:
+            with open_file() as again:
+                yield from islice(stream_array(again, name), _KEPT_BLOCKS, None)
+
+    return Shard("ok" if samples else "empty", samples, zip(*map(blocks_of, ARRAYS), strict=True))

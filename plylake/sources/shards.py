@@ -5,10 +5,12 @@ A table of shards has path, size_bytes and modified_at, and either the shard's `
 long arrays boards, policies and values.
 """
 
+import functools
 import io
 import itertools
 from collections.abc import Iterator
 from operator import itemgetter
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +78,16 @@ def _sources(shards: DataFrame) -> DataFrame:
     return shards.select([x for x in ("path", "content", "location") if x in shards.columns])
 
 
+def _open(location: str | None, content: bytes | None = None) -> BinaryIO:
+    if location:
+        return npz.StoredFile(paths.open_file(location), _READ_BYTES)
+    return io.BytesIO(content)
+
+
 def _open_each(batch: pa.RecordBatch) -> Iterator[tuple[str, npz.Shard]]:
     for row in batch.to_pylist():
-        location = row.get("location")
-        yield row["path"], npz.read(paths.read_bytes(location) if location else row.get("content"))
+        open_file = functools.partial(_open, row.get("location"), row.get("content"))
+        yield row["path"], npz.read(open_file)
 
 
 def audit(shards: DataFrame) -> DataFrame:
@@ -90,7 +98,7 @@ def audit(shards: DataFrame) -> DataFrame:
             statuses, counts = [], []
             for _, shard in _open_each(batch):
                 statuses.append(shard.status)
-                counts.append(None if shard.values is None else len(shard.values))
+                counts.append(shard.samples)
             columns = [batch["path"], pa.array(statuses, pa.string()), pa.array(counts, pa.int64())]
             yield pa.record_batch(columns, names=["path", "status", "samples"])
 
@@ -100,7 +108,7 @@ def audit(shards: DataFrame) -> DataFrame:
 
 def _checksums(location: str) -> tuple[int, int, int, int]:
     cells, count, weighted = np.zeros(encoding.STATE_CELLS, np.int64), 0, 0
-    with io.BufferedReader(paths.open_file(location), _READ_BYTES) as file:
+    with _open(location) as file:
         for packed in npz.stream_array(file, "states"):
             cells += np.unpackbits(packed, axis=1).sum(axis=0, dtype=np.uint16)
         for policies in npz.stream_array(file, "policies"):
@@ -133,12 +141,14 @@ def _sample_rows(path: str, shard: npz.Shard) -> Batches:
     if shard.status != "ok":
         yield pa.RecordBatch.from_pylist([{"path": path, "status": shard.status}], _SAMPLE)
         return
-    for start in range(0, len(shard.values), _SAMPLES_AT_ONCE):
-        rows = np.arange(start, min(start + _SAMPLES_AT_ONCE, len(shard.values)), dtype=np.int32)
-        packed = encoding.from_matrix(shard.packed[rows], pa.binary())
+    done = 0
+    for states, policies, values in shard.blocks:
+        rows = np.arange(done, done + len(values), dtype=np.int32)
+        packed = encoding.from_matrix(states, pa.binary())
         names = [pa.repeat(text, len(rows)) for text in (path, shard.status)]
-        labels = [shard.policies[rows], shard.values[rows]]
+        labels = [policies.astype(np.int64), values.astype(np.float32)]
         yield pa.record_batch([*names, rows, packed, *labels], schema=_SAMPLE)
+        done += len(rows)
 
 
 def decode(shards: DataFrame) -> DataFrame:
