@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake.llm import (
+    bpe,
     capture_index,
     decontamination,
+    filter_audit,
     jaccard,
     licenses,
     line_dedup,
@@ -132,3 +134,21 @@ def bloom_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of the text that is left."""
     kept = line_dedup.deduplicate_lines(corpus_table(spark, data_dir, "documents"), min_chars=10)
     return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary = bpe.read_vocabulary()
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.tokenize(docs, vocabulary).select(
+        "row.doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of all their orders."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(docs, labels)

@@ -19,3 +19,42 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
         AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+FILTER_STEPS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+        concat(CASE WHEN len(words) < 200 THEN 'A' END,
+               CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+               CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body)
+                    THEN 'C' END,
+               CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+               CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END) AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_min(list_filter([1, 2, 3, 4, 5], lambda n: contains(fails, filter_order[n]))),
+                 6) AS goes_at
+    FROM judged, steps
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (goes_at > step) AS kept,
+    count(*) FILTER (goes_at = step) AS removed,
+    count(*) FILTER (goes_at < step AND contains(fails, letter)) AS redundant,
+    count(*) FILTER (fails = letter) AS unique_fails,
+    count(*) FILTER (goes_at = step AND good) AS good_lost,
+    count(*) FILTER (goes_at = step AND toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
