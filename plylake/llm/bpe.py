@@ -4,29 +4,30 @@ A text is split into pre-tokens by a pattern. Within each, the neighbouring part
 the lowest rank are merged, leftmost first, until no pair has a rank. Searching all pairs for every
 merge takes time quadratic in the pre-token, which a line of base64 or a text without blanks makes
 felt. Here the parts are a linked list and their pairs wait in a `RankQueue`, so that a merge costs
-nearly the same in a pre-token of any length.
+nearly the same in a pre-token of any length. All new pre-tokens of a batch share one list and one
+queue, and the pairs of a rank are merged together.
 
 Both directions are column functions: no text is shuffled, and only the vocabulary is broadcast.
 Ids are little-endian unsigned 32-bit numbers in a binary column, as in `packing`.
 """
 
 import base64
-import heapq
 import os
 import re
-import struct
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plylake.llm.arrays import as_binaries, raw_bytes
+from plylake.llm.arrays import as_binaries, borders, expand, raw_bytes, runs
 from plylake.llm.frames import boxed
-from plylake.llm.texts import text_function
+from plylake.llm.texts import slices, text_function
+from plylake.runtime import ship_package
 
 # The published split pattern of GPT-2, which the 50k rank files go with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,8 +45,17 @@ _LATER_CODE_POINTS = """
 _LATER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _LATER_CODE_POINTS)
 _LATER_CHARACTER = re.compile(rf"[^\0-\xff](?<=[{_LATER_RANGES}])")
 
-_REMEMBERED_PRETOKENS = 1 << 18
-_REMEMBERED_CHARS = 32
+# No match of SPLIT_PATTERN goes on from an ASCII character to one of a lower kind. The kinds are
+# 3 for letters, 2 for other visible characters and 1 for white space.
+_KINDS = np.array(
+    [bytes([x]).isspace() + 2 * (32 < x < 127) + bytes([x]).isalpha() for x in range(256)], np.uint8
+)
+
+# Stands between two pre-tokens, and is the rank of a pair that is no token.
+_NONE = (1 << 31) - 1
+_BATCH_BYTES = 4 << 20
+_MERGED_BYTES = 1 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -68,29 +78,29 @@ def read_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
 
 
 class RankQueue:
-    """Positions, handed out by lowest rank and then leftmost.
+    """Buckets of positions, handed out by lowest rank.
 
-    Each rank has a bucket. A leaf word has a bit for each of 64 buckets that holds anything, a
-    branch word one for each of 64 leaves, and the root one for each branch. So three
-    find-first-set steps lead to the lowest rank, however many ranks there are.
+    A leaf word has a bit for each of 64 buckets that holds anything, a branch word one for each of
+    64 leaves, and the root one for each branch. So three find-first-set steps lead to the lowest
+    rank, however many ranks there are.
     """
 
     def __init__(self, ranks: int):
-        self._buckets = [[] for _ in range(ranks)]
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._leaves = [0] * ((ranks >> 6) + 1)
         self._branches = [0] * ((ranks >> 12) + 1)
         self._root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if not bucket:
+    def push(self, rank: int, positions: np.ndarray) -> None:
+        if rank not in self._buckets:
+            self._buckets[rank] = []
             self._leaves[rank >> 6] |= 1 << (rank & 63)
             self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
             self._root |= 1 << (rank >> 12)
-        heapq.heappush(bucket, position)
+        self._buckets[rank].append(positions)
 
-    def pop(self) -> tuple[int, int] | None:
-        """Remove and return the first (rank, position), or None if the queue is empty."""
+    def pop(self) -> tuple[int, np.ndarray] | None:
+        """Remove and return the lowest rank with its positions, or None if the queue is empty."""
         if not (root := self._root):
             return None
         branch = (root & -root).bit_length() - 1
@@ -98,74 +108,162 @@ class RankQueue:
         leaf = (branch << 6) + (leaves & -leaves).bit_length() - 1
         buckets = self._leaves[leaf]
         rank = (leaf << 6) + (buckets & -buckets).bit_length() - 1
-        bucket = self._buckets[rank]
-        if len(bucket) == 1:
-            # The bits on the way here are the lowest of their words, which x & (x - 1) clears.
-            self._leaves[leaf] = buckets = buckets & (buckets - 1)
-            if not buckets:
-                self._branches[branch] = leaves = leaves & (leaves - 1)
-                if not leaves:
-                    self._root = root & (root - 1)
-        return rank, heapq.heappop(bucket)
-
-
-def merged_ids(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue is empty before and after."""
-    if piece in ranks:
-        return [ranks[piece]]
-    # A part is known by its first byte's position, and so is the pair that it begins.
-    size = len(piece)
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    pair_rank = [ranks.get(piece[at : at + 2]) for at in range(size - 1)] + [None]
-    for at, rank in enumerate(pair_rank):
-        if rank is not None:
-            queue.push(rank, at)
-
-    for rank, at in iter(queue.pop, None):
-        # A pair only ever grows, so an entry with another rank is of a pair that is gone.
-        if pair_rank[at] != rank:
-            continue
-        absorbed = after[at]
-        pair_rank[at] = pair_rank[absorbed] = None
-        after[at] = after[absorbed]
-        before[after[at]] = at
-        for start in (before[at], at):
-            if start >= 0 and after[start] < size:
-                pair_rank[start] = rank = ranks.get(piece[start : after[after[start]]])
-                if rank is not None:
-                    queue.push(rank, start)
-
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
-class _Encoder(dict[str, bytes]):
-    """Maps pre-tokens to their ids. It remembers a bounded number of short ones."""
+        # The bits on the way here are the lowest of their words, which x & (x - 1) clears.
+        self._leaves[leaf] = buckets = buckets & (buckets - 1)
+        if not buckets:
+            self._branches[branch] = leaves = leaves & (leaves - 1)
+            if not leaves:
+                self._root = root & (root - 1)
+        return rank, np.concatenate(self._buckets.pop(rank))
+
+
+class _PairRanks:
+    """The rank of the token that two tokens make together, for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._keys, self._ranks = np.array([*sorted(pairs), (_NONE << 32 | _NONE, _NONE)]).T.copy()
+        self.size = max(ranks.values()) + 1
+
+    def __call__(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = left << 32 | right
+        found = self._keys.searchsorted(keys)
+        return np.where(self._keys[found] == keys, self._ranks[found], _NONE)
+
+
+class _Parts:
+    """A linked list of ids in which _NONE closes each pre-token. A pair is known by the position
+    of its left part."""
+
+    def __init__(self, ids: np.ndarray, rank_of: _PairRanks):
+        self._ids, self._rank_of, self._queue = ids, rank_of, RankQueue(rank_of.size)
+        self._after, self._before = (np.roll(np.arange(len(ids)), step) for step in (-1, 1))
+        self._pair_rank = np.full(len(ids), _NONE, np.int32)
+        self._pretoken = np.cumsum(ids == _NONE, dtype=np.int32)
+
+    def _enqueue(self, at: np.ndarray) -> None:
+        self._pair_rank[at] = ranks = self._rank_of(self._ids[at], self._ids[self._after[at]])
+        order = ranks.argsort()
+        ranks, at = ranks[order], at[order]
+        ends, start = [*((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(at)], 0
+        for end in ends:
+            if start < end and (rank := ranks.item(start)) != _NONE:
+                self._queue.push(rank, at[start:end])
+            start = end
+
+    def _due(self, rank: int, at: np.ndarray) -> np.ndarray:
+        """Of a rank's pairs, in ascending order, those that merging one by one would take next.
+
+        That is every other one where they overlap. It stops, within a pre-token, after a merge that
+        gives a pair of a lower rank.
+        """
+        ids, place = self._ids, np.arange(len(at))
+        overlaps = np.append(False, self._after[at[:-1]] == at[1:])
+        at = at[(place - np.maximum.accumulate(place * ~overlaps)) % 2 == 0]
+        left, following = ids[self._before[at]], self._after[self._after[at]]
+        left[1:][following[:-1] == at[1:]] = rank
+        stops = np.minimum(self._rank_of(left, rank), self._rank_of(rank, ids[following])) < rank
+        stops_ahead = np.cumsum(stops) - stops
+        firsts, sizes = runs(self._pretoken[at])
+        return at[stops_ahead == np.repeat(stops_ahead[firsts], sizes)]
+
+    def merged(self) -> np.ndarray:
+        """The ids that are left when no pair has a rank any more."""
+        ids, after, before, pair_rank = self._ids, self._after, self._before, self._pair_rank
+        self._enqueue(np.flatnonzero(ids != _NONE))
+        while bucket := self._queue.pop():
+            rank, waiting = bucket
+            # A pair only ever grows, so an entry with another rank is of a pair that is gone.
+            waiting = waiting[pair_rank[waiting] == rank]
+            if not len(waiting):
+                continue
+            waiting.sort()
+            owner = self._pretoken[waiting]
+            at = self._due(rank, waiting) if (owner[1:] == owner[:-1]).any() else waiting
+            absorbed = after[at]
+            ids[at], ids[absorbed], pair_rank[absorbed] = rank, -1, _NONE
+            after[at] = following = after[absorbed]
+            before[following] = at
+            left = before[at]
+            self._enqueue(np.concatenate([at, left[:1], left[1:][left[1:] != at[:-1]]]))
+            if len(at) < len(waiting):
+                self._queue.push(rank, waiting)
+        return ids[ids >= 0]
+
+
+def _joined(pieces: pa.Array, edges: np.ndarray) -> pa.Array:
+    """The binaries between each two `edges` as one."""
+    content, piece_edges = raw_bytes(pieces)
+    return as_binaries(content, np.diff(piece_edges[edges]))
+
+
+class Encoder:
+    """Encodes batches of texts. It cuts them into words, which no pre-token crosses, and splits and
+    merges only those that are not in its bounded memory of earlier words."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ranks, self._pattern = vocabulary.ranks, regex.compile(vocabulary.pattern)
-        self._queue = RankQueue(max(vocabulary.ranks.values()) + 1)
-
-    def __missing__(self, pretoken: str) -> bytes:
-        ids = merged_ids(pretoken.encode(errors="surrogateescape"), self._ranks, self._queue)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(pretoken) <= _REMEMBERED_CHARS:
-            if len(self) >= _REMEMBERED_PRETOKENS:
-                self.clear()
-            self[pretoken] = packed
-        return packed
-
-    def _split(self, text: str) -> list[str]:
-        as_unassigned, replaced = _LATER_CHARACTER.subn("\uffff", text)
-        if replaced:
-            return [text[slice(*found.span())] for found in self._pattern.finditer(as_unassigned)]
-        return self._pattern.findall(text)
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, self._split(text.decode(errors="surrogateescape"))))
+        ranks = vocabulary.ranks
+        self._pattern, self._rank_of = regex.compile(vocabulary.pattern), _PairRanks(ranks)
+        self._kinds = _KINDS * (vocabulary.pattern == SPLIT_PATTERN)
+        self._tokens, self._token_ids = pa.array(ranks.keys()), np.fromiter(ranks.values(), int)
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+        self._words = self._word_ids = pa.array([], pa.binary())
+
+    def _split(self, word: bytes) -> list[str]:
+        text = word.decode(errors="surrogateescape")
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_LATER_CHARACTER.sub("\uffff", text))
+        return [text[match.start() : match.end()] for match in matches]
+
+    def _of_pretokens(self, pretokens: pa.Array) -> pa.Array:
+        """A pre-token that is a token starts as that one part, and any other as its bytes."""
+        content, edges = raw_bytes(pretokens)
+        whole = pc.index_in(pretokens, self._tokens).fill_null(-1).to_numpy()
+        sizes = np.where(whole < 0, np.diff(edges), 1) + 1
+        pretoken, place = expand(sizes)
+        ids = self._byte_ids[np.append(content, np.uint8(0))[edges[pretoken] + place]]
+        ids[borders(sizes)[:-1][whole >= 0]] = self._token_ids[whole[whole >= 0]]
+        ids[borders(sizes)[1:] - 1] = _NONE
+        ids = _Parts(ids, self._rank_of).merged()
+        sizes = np.diff(np.flatnonzero(ids == _NONE), prepend=-1) - 1
+        return as_binaries(ids[ids != _NONE].astype("<u4"), sizes)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        pieces, edges = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            pieces += self._split(word)
+            edges.append(len(pieces))
+        pretokens = pa.array([x.encode(errors="surrogateescape") for x in pieces], pa.binary())
+        distinct = pretokens.dictionary_encode()
+        return _joined(self._of_pretokens(distinct.dictionary).take(distinct.indices), edges)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        content, text_edges = raw_bytes(texts.cast(pa.binary()).fill_null(b""))
+        kinds, is_edge = self._kinds[content], np.zeros(len(content) + 1, bool)
+        is_edge[1:-1] = (kinds[:-1] > kinds[1:]) & (kinds[1:] > 0)
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        words = as_binaries(content, np.diff(edges)).dictionary_encode()
+
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._words = self._word_ids = pa.array([], pa.binary())
+        recalled = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        known = np.full(len(words.dictionary), -1)
+        known[recalled[recalled >= 0]] = np.flatnonzero(recalled >= 0)
+        new = words.dictionary.filter(known < 0)
+        known[known < 0] = len(self._words) + np.arange(len(new))
+        new_ids = (self._of_words(new[part]) for part in slices(new, _MERGED_BYTES))
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._words = pa.concat_arrays([self._words, new])
+        ids = self._word_ids.take(known).take(words.indices)
+        return _joined(ids, edges.searchsorted(text_edges))
 
 
 def encoded(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -173,13 +271,15 @@ def encoded(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) ->
 
     A null or empty text has no ids. Bytes that are not UTF-8 are split like punctuation and kept.
     """
-    encoder = spark.sparkContext.broadcast(_Encoder(vocabulary))
+    encoder = spark.sparkContext.broadcast(Encoder(vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return pa.array(map(encoder.value.encode, contents), pa.binary())
+        batches = (texts[part] for part in slices(texts, _BATCH_BYTES))
+        return pa.concat_arrays(list(map(encoder.value.encode, batches)))
 
-    return text_function(spark, encode, "binary")(text)
+    ship_package(spark)
+    # Catalyst would compute a deterministic function once more for each use of its result.
+    return F.arrow_udf(encode, "binary").asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -198,8 +298,7 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
         tokens = table.value.take(np.minimum(raw.view("<u4"), len(table.value) - 1))
         if tokens.null_count:
             raise ValueError("An id is not in the vocabulary.")
-        content, token_edges = raw_bytes(tokens)
-        return as_binaries(content, np.diff(token_edges[edges // ID_BYTES]))
+        return _joined(tokens, edges // ID_BYTES)
 
     return text_function(spark, decode, "binary")(ids)
 

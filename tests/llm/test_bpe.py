@@ -2,11 +2,12 @@
 
 import base64
 import hashlib
-import heapq
 import random
 import struct
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -48,33 +49,45 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@given(st.lists(st.none() | st.tuples(st.sampled_from([0, 1, 63, 64, 4095, 4096]), st.integers())))
-def test_the_queue_hands_out_what_a_heap_does(actions):
-    queue, heap = bpe.RankQueue(4097), []
-    for entry in actions + [None] * (len(actions) + 1):
-        if entry:
-            queue.push(*entry)
-            heapq.heappush(heap, entry)
+def assert_same_ids(encoder: bpe.Encoder, library: tiktoken.Encoding, texts: list[str]) -> None:
+    expected = [packed(library.encode_ordinary(text)) for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+@given(st.lists(st.sampled_from([None, 0, 1, 63, 64, 4095, 4096])))
+def test_the_queue_hands_out_the_bucket_of_the_lowest_rank(ranks):
+    queue, buckets = bpe.RankQueue(4097), {}
+    for position, rank in enumerate(ranks + [None] * 7):
+        if rank is not None:
+            queue.push(rank, np.array([position]))
+            buckets.setdefault(rank, []).append(position)
+        elif buckets:
+            lowest, positions = queue.pop()
+            assert (lowest, positions.tolist()) == (min(buckets), buckets.pop(lowest))
         else:
-            assert queue.pop() == (heapq.heappop(heap) if heap else None)
+            assert queue.pop() is None
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=60))
-def test_merges_are_right_when_a_token_ranks_ahead_of_its_parts(tokens, text):
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), min_size=8, unique=True),
+    st.lists(st.text("ab", max_size=60), max_size=6),
+)
+def test_merges_are_right_when_a_token_ranks_ahead_of_its_parts(tokens, texts):
     ranks = {token: rank for rank, token in enumerate([*map(str.encode, tokens), *BYTES])}
-    expected = library_for(bpe.Vocabulary(ranks, ".+")).encode_ordinary(text)
-    assert bpe.merged_ids(text.encode(), ranks, bpe.RankQueue(len(ranks))) == expected
+    own = bpe.Vocabulary(ranks, ".+")
+    assert_same_ids(bpe.Encoder(own), library_for(own), [*texts, "".join(texts + tokens)])
 
 
 def test_a_pretoken_ten_times_as_long_takes_about_ten_times_as_long(vocabulary):
+    encoder = bpe.Encoder(vocabulary)
+
     def seconds(words: int) -> float:
-        piece, queue = prose(words, 1).replace(" ", "").encode(), bpe.RankQueue(1 << 16)
-        started = time.process_time()
-        bpe.merged_ids(piece, vocabulary.ranks, queue)
+        text, started = pa.array([prose(words, 1).replace(" ", "")]), time.process_time()
+        encoder.encode(text)
         return time.process_time() - started
 
-    assert seconds(100_000) < 40 * seconds(10_000)
+    assert seconds(200_000) < 30 * seconds(20_000)
 
 
 def test_odd_and_random_texts_get_the_librarys_ids_and_come_back(spark, vocabulary):
@@ -90,17 +103,20 @@ def test_odd_and_random_texts_get_the_librarys_ids_and_come_back(spark, vocabula
     ]
 
 
-def test_forgetting_pretokens_changes_no_id(vocabulary, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_PRETOKENS", 10)
-    encoder, text = bpe._Encoder(vocabulary), f"{prose(50, 1)} " * 3 + "x" * 100
-    assert encoder.encode(text.encode()) == packed(library_for(vocabulary).encode_ordinary(text))
-    assert 0 < len(encoder) <= 10 and max(map(len, encoder)) < 100
+@pytest.mark.parametrize("remembered_bytes", [0, 5000, 1 << 20])
+def test_remembering_and_forgetting_words_changes_no_id(vocabulary, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr(bpe, "_MERGED_BYTES", 200)
+    encoder, library = bpe.Encoder(vocabulary), library_for(vocabulary)
+    for seed in (1, 1, 2, 3, 1, 4, 2):
+        assert_same_ids(encoder, library, [prose(100, seed), prose(10, 1)])
+        assert encoder._words.nbytes + encoder._word_ids.nbytes < remembered_bytes + 4000
 
 
 def test_the_characters_of_all_scripts_are_split_as_by_the_library(vocabulary):
-    encoder, library = bpe._Encoder(vocabulary), library_for(vocabulary)
     text = "".join(f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000)
-    assert encoder.encode(text.encode()) == packed(library.encode_ordinary(text))
+    ascii_pairs = [f"a{chr(first)}{chr(second)}s" for first in range(128) for second in range(128)]
+    assert_same_ids(bpe.Encoder(vocabulary), library_for(vocabulary), [text, *ascii_pairs])
 
 
 def test_repeated_rows_and_other_columns_stay(spark, vocabulary):
