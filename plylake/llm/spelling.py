@@ -6,8 +6,9 @@ of those that do not overlap. One edit spares one pivot. So of two near words, t
 ends earlier in the order has a pivot in the other's prefix.
 
 The edit lies on one side of that pivot. Counted from the other end of the word, the pivot has the
-same position in both words, behind the same letters. These limits are part of the join key, which
-keeps its buckets small. Those that are still large are cut into tiles. No pair is lost.
+same position in both words, behind the same letters. These limits are part of the join key. A
+pivot close to that end would still have a large bucket, which is split by the half of the word that
+the edit spares. Buckets that stay large are cut into tiles. No pair is lost.
 """
 
 import heapq
@@ -57,8 +58,9 @@ def occurrences(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTE
     A null or empty text has none. Every row counts, also if it is repeated or has no doc_id.
     """
     runs = F.regexp_extract_all("text", F.lit(f"{letters}{{{min_length},}}"), 0)
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn(
-        "word", F.translate("word", ascii_uppercase, ascii_lowercase)
+    lowered = f"translate(run, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return docs.select("doc_id", F.explode(runs).alias("run")).selectExpr(
+        "doc_id", f"if(run RLIKE '[A-Z]', {lowered}, run) AS word"
     )
 
 
@@ -105,14 +107,23 @@ def _with_signatures(words: DataFrame) -> DataFrame:
 def _entries(signed: DataFrame, grams: str, reach: int) -> DataFrame:
     """A `bucket` for each of the `grams`, seen from either end, among the words of each length
     within `reach`. It is a hash, whose collisions only add candidates."""
-    placed = signed.selectExpr("word", "n", "last", f"explode({grams}) AS at").selectExpr(
-        "*",
-        "substr(word, at + 1, 2) AS gram",
-        """stack(2, at, left(word, at),
-                    at - length(word), substr(word, at + 3)) AS (position, flank)""",
+    both_ends = "stack(2, word, at, reverse(word), length(word) - 2 - at) AS (letters, position)"
+    length = F.length("word")
+    placed = (
+        signed.selectExpr("word", "n", "last", f"explode({grams}) AS at")
+        .selectExpr("*", both_ends)
+        .withColumn("size", F.explode(F.sequence(length - reach, length + reach)))
+        .withColumn("half", F.expr("int(size div 2) + 1"))
     )
-    return placed.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS longer").selectExpr(
-        "xxhash64(gram, position, flank, length(word) + longer) AS bucket", "word", "n", "last"
+    # Two near words agree up to `half`, or else from there on.
+    split = placed.selectExpr(
+        "*", "explode(if(position + 2 < half, array(false, true), array(false))) AS edit_is_early"
+    )
+    agreed = """if(edit_is_early, left(letters, position + 2) || right(letters, size - half),
+                   left(letters, greatest(position + 2, half)))"""
+    return split.selectExpr(
+        f"xxhash64(substr(letters, position + 1, 2), position, size, {agreed}) AS bucket",
+        *("word", "n", "last"),
     )
 
 
@@ -184,12 +195,9 @@ def group_variants(found: DataFrame, grouping: Grouping = Grouping()) -> DataFra
     Null words are left out, words of any length are compared whole, other columns are ignored, and
     an empty table gives no rows.
     """
-    counted = (
-        found.where(F.length("word") >= grouping.min_length)
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= grouping.min_count)
-    )
+    # On its own, the condition on the length would be pushed down to every occurrence.
+    qualifies = f"if(length(word) >= {grouping.min_length}, n, NULL) >= {grouping.min_count}"
+    counted = found.groupBy("word").agg(F.count("*").alias("n")).where(qualifies)
     dominates = f"-best.rarity >= {grouping.dominance} * n"
     with Scratch(found.sparkSession, "spelling") as scratch:
         words = scratch.keep(counted)

@@ -68,7 +68,7 @@ def test_no_near_pair_is_lost_where_bigrams_repeat(spark, letters, tile_words):
 
 def test_a_bucket_with_most_of_the_words_is_cut_into_tiles(spark):
     endings = map("".join, itertools.product("ab", repeat=12))
-    words = word_table(spark, [f"wxyz{ending}" for ending in endings])
+    words = word_table(spark, [f"mnopqrstuvwxyz{ending}" for ending in endings])
     with Scratch(spark, "test") as scratch:
         for side in spelling.candidate_tiles(words, scratch, tile_words=256):
             assert side.groupBy("bucket").agg(F.count_distinct("word").alias("n")).where(
