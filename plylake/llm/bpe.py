@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from plylake.llm.arrays import as_binaries, borders, expand, raw_bytes, runs
 from plylake.llm.frames import boxed
 from plylake.llm.texts import slices, text_function
-from plylake.runtime import ship_package
+from plylake.runtime import Batches, extended_schema, map_batches, ship_package
 
 # The published split pattern of GPT-2, which the 50k rank files go with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -266,6 +266,25 @@ class Encoder:
         return _joined(ids, edges.searchsorted(text_edges))
 
 
+class Decoder:
+    """Decodes batches of packed ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        # The last entry is null and stands for all higher ids.
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 2)))
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The bytes of each text."""
+        raw, edges = raw_bytes(packed.fill_null(b""))
+        if (edges % ID_BYTES).any():
+            raise ValueError("The last id of a text is cut off.")
+        tokens = self._tokens.take(np.minimum(raw.view("<u4"), len(self._tokens) - 1))
+        if tokens.null_count:
+            raise ValueError("An id is not in the vocabulary.")
+        return _joined(tokens, edges // ID_BYTES)
+
+
 def encoded(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text, without special tokens: their strings are ordinary text.
 
@@ -287,20 +306,8 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
 
     Null ids give no bytes. An id that the vocabulary lacks, or one that is cut off, is an error.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    # The last entry is null and stands for all higher ids.
-    table = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2))))
-
-    def decode(packed: pa.Array) -> pa.Array:
-        raw, edges = raw_bytes(packed.fill_null(b""))
-        if (edges % ID_BYTES).any():
-            raise ValueError("The last id of a text is cut off.")
-        tokens = table.value.take(np.minimum(raw.view("<u4"), len(table.value) - 1))
-        if tokens.null_count:
-            raise ValueError("An id is not in the vocabulary.")
-        return _joined(tokens, edges // ID_BYTES)
-
-    return text_function(spark, decode, "binary")(ids)
+    decoder = spark.sparkContext.broadcast(Decoder(vocabulary))
+    return text_function(spark, lambda packed: decoder.value.decode(packed), "binary")(ids)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -311,3 +318,23 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     rows = boxed(docs).withColumn("ids", encoded(docs.sparkSession, "row.text", vocabulary))
     return rows.withColumn("n_tokens", F.expr(f"octet_length(ids) div {ID_BYTES}"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, ids, decoded): every row's text `encoded`, and those ids `decoded` again.
+
+    One Python worker does both and hands on small batches, which takes half the memory of applying
+    the two column functions in turn. Odd rows are treated as by `tokenize`.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast((Encoder(vocabulary), Decoder(vocabulary)))
+
+    def there_and_back(batches: Batches) -> Batches:
+        encoder, decoder = codec.value
+        for batch in batches:
+            for part in slices(batch["text"], _BATCH_BYTES):
+                ids = encoder.encode(batch["text"][part])
+                columns = {"ids": ids, "decoded": decoder.decode(ids)}
+                yield pa.record_batch({"doc_id": batch["doc_id"][part]} | columns)
+
+    schema = extended_schema(docs, ["doc_id"], "ids binary, decoded binary")
+    return map_batches(docs.select("doc_id", "text"), there_and_back, schema)

@@ -138,13 +138,12 @@ def bloom_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.tokenize(docs, vocabulary).select(
-        "row.doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+    docs = corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, bpe.read_vocabulary()).selectExpr(
+        "doc_id",
+        f"octet_length(ids) div {bpe.ID_BYTES} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -101,6 +101,7 @@ def test_odd_and_random_texts_get_the_librarys_ids_and_come_back(spark, vocabula
         (number, len(ids), packed(ids), (texts[number] or "").encode())
         for number, ids in enumerate(expected)
     ]
+    assert rows(bpe.round_trip(documents(spark, texts), vocabulary)) == rows(found.drop("n_tokens"))
 
 
 @pytest.mark.parametrize("remembered_bytes", [0, 5000, 1 << 20])
@@ -124,7 +125,10 @@ def test_repeated_rows_and_other_columns_stay(spark, vocabulary):
     found = bpe.tokenize(docs.withColumn("n_tokens", F.lit(-1)), vocabulary)
     assert rows(found.select("row.doc_id", "n_tokens")) == [(1, 2), (1, 2), (None, 1)]
     assert_columns_survive(found.select("row.*").drop("n_tokens"), docs)
-    assert rows(bpe.tokenize(documents(spark, []), vocabulary)) == []
+    both_ways = rows(bpe.round_trip(docs, vocabulary), "doc_id", "decoded")
+    assert both_ways == [(1, b"a b"), (1, b"a b"), (None, b"a")]
+    for operator in (bpe.tokenize, bpe.round_trip):
+        assert rows(operator(documents(spark, []), vocabulary)) == []
 
 
 def test_bytes_that_are_not_utf8_come_back(spark, vocabulary):
@@ -169,4 +173,4 @@ def test_the_query_matches_the_library_without_a_shuffle(spark, medium_dir, voca
     assert rows(result) == rows(expected)
     result.explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 2
+    assert "Exchange" not in plan and plan.count("Arrow") == 1
