@@ -12,9 +12,14 @@ from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from plylake.object_store import ObjectStore, S3Bucket
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The buckets that this process knows, by "scheme://name". `map_batches` hands them on to tasks.
+mounted: dict[str, ObjectStore] = {}
+
 
 def in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Spark's own file system for `path`, and the path there. Not usable inside tasks."""
@@ -22,14 +27,37 @@ def in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def mount(bucket: str, store: ObjectStore) -> None:
+    """Reach the locations below `bucket`, such as "gs://name", through `store`."""
+    mounted[bucket] = store
+
+
+def mount_as_configured(spark: SparkSession, location: str) -> None:
+    """Give an s3a location's bucket the endpoint and the credentials that Spark has for it."""
+    uri = _URI.fullmatch(location)
+    if uri and uri["scheme"] == "s3a" and (bucket := f"s3a://{uri['host']}") not in mounted:
+        mount(bucket, S3Bucket.configured(uri["host"], spark._jsc.hadoopConfiguration().get))
+
+
+def store_of(location: str) -> tuple[ObjectStore | None, str]:
+    """The mounted bucket that holds `location`, if any, and the key there."""
+    if not (uri := _URI.fullmatch(location)):
+        return None, location
+    return mounted.get(f"{uri['scheme']}://{uri['host']}"), (uri["path"] or "/")[1:]
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` as Spark spells it, with its scheme, so that Spark and Arrow mean the same place."""
     system, hadoop_path = in_hadoop(spark, path)
-    return system.makeQualified(hadoop_path).toString()
+    location = system.makeQualified(hadoop_path).toString()
+    mount_as_configured(spark, location)
+    return location
 
 
 @functools.cache
-def _remote_system(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
+def _remote_system(scheme: str, host: str, store: ObjectStore | None) -> tuple[fs.FileSystem, str]:
+    if store:
+        return store.file_system()
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
 
 
@@ -40,7 +68,7 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), os.path.abspath(location)
     if uri["scheme"] == "file":
         return fs.LocalFileSystem(), uri["path"]
-    system, root = _remote_system(uri["scheme"], uri["host"] or "")
+    system, root = _remote_system(uri["scheme"], uri["host"] or "", store_of(location)[0])
     return system, root.rstrip("/") + (uri["path"] or "")
 
 

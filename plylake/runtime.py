@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a session, and this package on the executors."""
 
+import functools
 import os
 import tempfile
 import weakref
@@ -13,6 +14,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plylake import paths
+
 Batches = Iterator[pa.RecordBatch]
 
 _contexts_with_package = weakref.WeakSet()
@@ -88,8 +91,15 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for functions that use this package. All columns of the result are nullable."""
+    buckets = dict(paths.mounted)
+
+    @functools.wraps(function)
+    def in_task(batches: Batches) -> Batches:
+        paths.mounted.update(buckets)
+        return function(batches)
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema if isinstance(schema, str) else schema.toNullable())
+    return frame.mapInArrow(in_task, schema if isinstance(schema, str) else schema.toNullable())
 
 
 def extended_schema(frame: DataFrame, keep: list[str], added: str) -> StructType:

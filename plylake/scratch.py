@@ -31,12 +31,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _observed(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
+def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """`frame`, and what will hold its `rows` and the SQL aggregates in `metrics` once it ran."""
     observation = Observation()
-    columns = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
+    columns = [F.expr(sql).alias(name) for name, sql in {"rows": "count(*)", **metrics}.items()]
     return frame.observe(observation, *columns), observation
 
 
+def write(frame: DataFrame, folder: str, mode: str, file_format: str, **options: Any) -> None:
+    """Write a table, with any further options of Spark's writer."""
+    # Hadoop commits every finished task that it finds under the attempt's number, 0 by default.
+    # That would include those of an append that was killed, whose rows are being written again.
+    options["mapreduce.job.application.attempt.id"] = 1 + secrets.randbits(30)
+    if file_format == "parquet":
+        # Boards and states come out several times smaller with Zstandard than with Spark's default.
+        settings = frame.sparkSession.conf
+        options["compression"] = settings.get("spark.sql.parquet.compression.codec", "zstd")
+    frame.write.save(folder, file_format, mode, **options)
+
+
 def write_measured(
     frame: DataFrame,
     folder: str,
@@ -45,21 +58,14 @@ def write_measured(
     **metrics: str,
 ) -> dict[str, Any]:
     """Write a table and return `rows` and the SQL aggregates in `metrics`, all in one pass."""
-    frame, observation = _observed(frame, metrics)
-    # Hadoop commits every finished task that it finds under the attempt's number, 0 by default.
-    # That would include those of an append that was killed, whose rows are being written again.
-    options = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-    if file_format == "parquet":
-        # Boards and states come out several times smaller with Zstandard than with Spark's default.
-        settings = frame.sparkSession.conf
-        options["compression"] = settings.get("spark.sql.parquet.compression.codec", "zstd")
-    frame.write.save(folder, file_format, mode, **options)
+    frame, observation = observed(frame, **metrics)
+    write(frame, folder, mode, file_format)
     return observation.get
 
 
 def run_measured(frame: DataFrame, **metrics: str) -> dict[str, Any]:
     """Compute `frame` for what its tasks do, and return the figures of `write_measured`."""
-    frame, observation = _observed(frame, metrics)
+    frame, observation = observed(frame, **metrics)
     frame.write.format("noop").mode("append").save()
     return observation.get
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from plylake import paths
 from plylake.runtime import Batches, extended_schema, map_batches, parallelism
-from plylake.scratch import run_measured
+from plylake.scratch import Scratch, run_measured
+from plylake.sources import paging
 
 log = logging.getLogger(__name__)
 
@@ -78,14 +79,26 @@ def _as_listing(entries: DataFrame, folder: str) -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession, folder: str, recursive: bool = True, parallel_levels: int = 1
+    spark: SparkSession,
+    folder: str,
+    recursive: bool = True,
+    parallel_levels: int = 1,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """(name, location, size_bytes, modified_at) of each file; `name` is relative to `folder`.
 
     Tasks pass entries on page by page, and share out the sub-folders of the first
     `parallel_levels`. A missing folder is an empty one. Spark cannot estimate a listing's size, so
     write it down before a join that might broadcast it.
+
+    A folder of an object store is shared out by ranges of names instead, and listed right away into
+    tables of the `scratch`.
     """
+    store, key = paths.store_of(folder)
+    if store and store.can_page:
+        prefix, scratch = key and f"{key.rstrip('/')}/", scratch or Scratch(spark, "listing")
+        objects = paging.list_objects(spark, store, prefix, recursive, scratch)
+        return _as_listing(objects.withColumn("is_folder", F.lit(False)), folder)
 
     def open_folders(batches: Batches, to_any_depth: bool) -> Batches:
         walk = functools.partial(_descendants if to_any_depth else _children, folder)

@@ -54,14 +54,16 @@ def deliver(lake: Lake, raw_files: DataFrame) -> None:
     files.write_all_files(located, lake.staging)
 
 
-def waiting_files(lake: Lake, among: DataFrame | None = None) -> DataFrame:
+def waiting_files(
+    lake: Lake, among: DataFrame | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """The listing of the inbox at any depth, with the `source_file` of each file.
 
     Given rows with a `location`, only those files are looked up and no folder is listed.
     """
     name = F.col("name")
     if among is None:
-        listing = files.list_files(lake.spark, lake.inbox)
+        listing = files.list_files(lake.spark, lake.inbox, scratch=scratch)
     else:
         listing = files.look_up_files(among, lake.inbox)
     return listing.where(~name.endswith(_UPLOADING)).withColumn("source_file", _source_of(name))
