@@ -4,6 +4,7 @@ BUCKET = "game-lake"
 INBOX = "bronze/raw_pgn"
 ARCHIVE = "bronze/archive_pgn"
 SHARDS = "gold/tensors"
+RETIRED_SHARDS = "gold/retired_tensors"
 MODELS = "models"
 SELFPLAY_PREFIX = "selfplay_"
 TRAINER_FOLDER_PREFIX = "TorchTrainer_"

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plylake.operators import parsing
-from plylake.relational import stored_keys
 from plylake.scratch import Scratch
 from plylake.sources import files, inbox
 from plylake.sources.lake import Lake
+from plylake.sources.tables import PublishedTable, empty
 
 log = logging.getLogger(__name__)
 
+_LEDGER = "source_file string, found bigint, rejected bigint, appended bigint"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -37,13 +39,32 @@ def _quarantine(lake: Lake, rejected: DataFrame) -> None:
     lake.quarantine.append_new(rejected, [*parsing.GAME_KEY, "raw_text"])
 
 
-def store_games(lake: Lake, claimed: inbox.Claim, run_time: str, scratch: Scratch) -> IngestReport:
-    """Quarantine the bad games of the claimed files and append the new ones. The files stay."""
+def _per_file(judged: DataFrame, new: DataFrame) -> DataFrame:
+    fates = judged.selectExpr("source_file", "reason", "false AS is_new").union(
+        new.selectExpr("source_file", "NULL", "true")
+    )
+    return fates.groupBy("source_file").agg(
+        F.expr("count_if(NOT is_new) AS found"),
+        F.expr("count(reason) AS rejected"),
+        F.expr("count_if(is_new) AS appended"),
+    )
+
+
+def store_games(
+    lake: Lake,
+    claimed: inbox.Claim,
+    run_time: str,
+    scratch: Scratch,
+    ledger: PublishedTable | None = None,
+) -> IngestReport:
+    """Quarantine the bad games of the claimed files and append the new ones. The files stay.
+
+    A `ledger` is replaced by the counts of each file with games: found, rejected and appended.
+    """
     if not claimed.files:
+        if ledger:
+            ledger.replace(empty(lake.spark, _LEDGER))
         return IngestReport()
-    games = lake.games
-    stored = games.read_checked("game_id", merge_schema=False) if games.exists() else games.read()
-
     judged = parsing.judge_games(parsing.split_games(inbox.read_text(claimed)))
     undecodable = F.when(F.col("raw_text").contains(inbox.BAD_BYTE), "bad_encoding")
     judged = judged.withColumn("reason", F.coalesce("reason", undecodable))
@@ -58,34 +79,45 @@ def store_games(lake: Lake, claimed: inbox.Claim, run_time: str, scratch: Scratc
         accepted="count_if(reason IS NULL)",
     )
     report = IngestReport(claimed.files, counts["rows"], counts["accepted"])
-    if report.accepted < report.found:
-        _quarantine(lake, parsing.rejected_games(judged))
 
     accepted = judged.where("reason IS NULL")
     ids = accepted.select("game_id").distinct()
-    known = stored_keys(ids, stored, ["game_id"]).distinct().withColumn("known", F.lit(True))
+    known = lake.games.stored_ids(ids).distinct().withColumn("known", F.lit(True))
     ids, counts = scratch.keep_measured(ids.join(known, "game_id", "left"), known="count(known)")
     report = replace(report, distinct=counts["rows"])
-    if counts["known"] == report.distinct:
-        return report
+
+    if report.accepted < report.found:
+        _quarantine(lake, parsing.rejected_games(judged))
     new = parsing.first_copies(accepted).join(ids.where("known"), "game_id", "left_anti")
-    rows = new.select(*parsing.PARSED_COLUMNS, F.lit(run_time).alias("ingested_at"))
-    return replace(report, appended=lake.games.append(rows))
+    if counts["known"] < report.distinct:
+        rows = new.select(*parsing.PARSED_COLUMNS, F.lit(run_time).alias("ingested_at"))
+        report = replace(report, appended=lake.games.append(rows))
+    if ledger:
+        ledger.replace(_per_file(judged, new))
+    return report
 
 
 def ingest_files(
-    lake: Lake, listing: DataFrame, run_time: str, archive: bool = True
+    lake: Lake,
+    listing: DataFrame,
+    run_time: str,
+    archive: bool = True,
+    ledger: PublishedTable | None = None,
 ) -> IngestReport:
     """Store the games of the listed inbox files and then, if `archive`, move the files away."""
     with Scratch(lake.spark, "ingest") as scratch:
         claimed = inbox.claim(listing, scratch)
-        report = store_games(lake, claimed, run_time, scratch)
+        report = store_games(lake, claimed, run_time, scratch, ledger)
         if archive and claimed.files:
             report = replace(report, archived=files.move_files(claimed.listing, lake.archive))
     log.info("Ingestion at %s: %s", run_time, report)
     return report
 
 
-def ingest_inbox(lake: Lake, run_time: str, archive: bool = True) -> IngestReport:
+def ingest_inbox(
+    lake: Lake, run_time: str, archive: bool = True, ledger: PublishedTable | None = None
+) -> IngestReport:
     """Ingest every waiting file. New rows get the ISO time `run_time` as their ingested_at."""
-    return ingest_files(lake, inbox.waiting_files(lake), run_time, archive)
+    with Scratch(lake.spark, "inbox") as scratch:
+        waiting = inbox.waiting_files(lake, scratch=scratch)
+        return ingest_files(lake, waiting, run_time, archive, ledger)

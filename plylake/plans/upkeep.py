@@ -1,9 +1,11 @@
-"""Looking after the storage: listing the store, and moving a table to another format."""
+"""Looking after the storage: listing the store, and migrating and compacting tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plylake import paths
 from plylake.sources import store
+from plylake.sources.games import GAMES_PER_FILE, MONTH, GameTable
 from plylake.sources.tables import PublishedTable, read_table
 
 
@@ -31,3 +33,50 @@ def migrate_table(
     table = PublishedTable(spark, _outside(spark, target, source), file_format=target_format)
     table.replace(read_table(spark, source, source_format))
     return read_table(spark, target, target_format)
+
+
+def month_summary(games: DataFrame) -> DataFrame:
+    """Per archive month of a scanned game table: its files, and what they hold."""
+    per_file = games.withColumn("file", F.input_file_name()).groupBy(*MONTH, "file")
+    contents = {
+        "games": ("count(*)", F.sum),
+        "plies": ("sum(ply_count)", F.sum),
+        "pgn_bytes": ("sum(octet_length(full_pgn))", F.sum),
+        "first_game_id": ("min(game_id)", F.min),
+        "last_game_id": ("max(game_id)", F.max),
+    }
+    files = per_file.agg(*(F.expr(sql).alias(name) for name, (sql, _) in contents.items()))
+    totals = (total(name).alias(name) for name, (_, total) in contents.items())
+    return files.groupBy(*MONTH).agg(F.count("*").alias("files"), *totals)
+
+
+def compact_games(
+    source: GameTable, target: GameTable, games_per_file: int = GAMES_PER_FILE
+) -> DataFrame:
+    """Compact a game table into `target`, which may be the same table.
+
+    Returns the `month_summary` of the result, with the number of files before and after.
+    """
+    before = month_summary(source.read()).select(
+        F.struct(*MONTH).alias("key"), F.col("files").alias("files_before")
+    )
+    target.compact(source, games_per_file)
+    after = month_summary(target.read()).withColumnRenamed("files", "files_after")
+    compared = after.join(before, F.struct(*MONTH) == F.col("key"))
+    return compared.select(*MONTH, "files_before", *after.drop(*MONTH).columns)
+
+
+def compact_table(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    games_per_file: int = GAMES_PER_FILE,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """`compact_games` from one place to another, where it replaces an earlier copy.
+
+    At `silver/games` in a new lake, the copy is that lake's game table.
+    """
+    places = paths.qualify(spark, source), _outside(spark, target, source)
+    tables = (GameTable(spark, place, file_format=file_format) for place in places)
+    return compact_games(*tables, games_per_file)

@@ -1,15 +1,19 @@
 """Where everything lies in a lake."""
 
 import logging
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plylake import paths, schemas
-from plylake.layout import ARCHIVE, INBOX, MODELS, SHARDS
+from plylake.layout import ARCHIVE, INBOX, MODELS, RETIRED_SHARDS, SHARDS
+from plylake.sources.games import GameTable
 from plylake.sources.tables import AppendTable, MissingTableError, PublishedTable, exported_path
 
 log = logging.getLogger(__name__)
 
+Table = TypeVar("Table", bound=AppendTable)
+
 
 class Lake:
     """The folders and tables below `root`.
@@ -36,14 +40,17 @@ class Lake:
         self.inbox = f"{self.root}/{INBOX}"
         self.archive = f"{self.root}/{ARCHIVE}"
         self.shards = f"{self.root}/{SHARDS}"
-        self.retired_shards = f"{self.root}/gold/retired_tensors"
+        self.retired_shards = f"{self.root}/{RETIRED_SHARDS}"
         self.models = f"{self.root}/{MODELS}"
-        # How a listing of the store spells that folder: the lake's own folder is its bucket.
-        self.models_prefix = f"{self.root.rstrip('/').rpartition('/')[2]}/{MODELS}/"
+        # In a listing of the store, the lake's own folder is its bucket.
+        self.bucket = self.root.rstrip("/").rpartition("/")[2]
+        self.models_prefix = f"{self.bucket}/{MODELS}/"
 
-        self.games = self._input("silver/games", "silver_games", self._settle_format(games_format))
+        games_format = self._settle_format(games_format)
+        self.games = self._input("silver/games", "silver_games", games_format, GameTable)
         self.quarantine = AppendTable(spark, f"{self.root}/silver/quarantine", schemas.QUARANTINE)
         self.features = self.table("gold/features", keys=("game_id",))
+        self.manifest = self.table("gold/manifest", keys=("file_name",))
 
         self.leaderboards = self._input("logs/leaderboards", "leaderboards")
         self.archive_responses = self._input("logs/archive_responses", "archive_responses")
@@ -88,10 +95,12 @@ class Lake:
             paths.write_bytes(note, given.encode(), self.staging)
         return given or remembered
 
-    def _input(self, folder: str, name: str, file_format: str = "parquet") -> AppendTable:
+    def _input(
+        self, folder: str, name: str, file_format: str = "parquet", kind: type[Table] = AppendTable
+    ) -> Table:
         base = self.export and exported_path(self.export, name, file_format)
         path = f"{self.root}/{folder}"
-        return AppendTable(self.spark, path, schemas.TABLES[name], base, file_format)
+        return kind(self.spark, path, schemas.TABLES[name], base, file_format)
 
     def tracked_runs(self) -> DataFrame:
         """One row per training run: those that others logged, and this lake's as they stand."""

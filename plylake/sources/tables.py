@@ -23,6 +23,8 @@ from plylake.relational import first_per_key, not_yet_in
 from plylake.runtime import parallelism
 from plylake.scratch import write_measured
 
+POINTER = "_current.json"
+
 _SPREAD_FILES = 64
 _SPREAD_BYTES_PER_CORE = 128 << 20
 
@@ -66,6 +68,7 @@ def spread(scan: DataFrame) -> DataFrame:
     files = scan._jdf.inputFiles()
     if not 0 < len(files) < min(cores, _SPREAD_FILES):
         return scan
+    paths.mount_as_configured(scan.sparkSession, files[0])
     size = sum(paths.info(unquote(file)).size for file in files)
     return scan.repartition(cores) if size < cores * _SPREAD_BYTES_PER_CORE else scan
 
@@ -98,16 +101,24 @@ class AppendTable:
     def base_folders(self) -> list[str]:
         return data_folders(self.spark, self.base) if self.base and paths.exists(self.base) else []
 
+    def open_folder(self) -> str:
+        """The folder that appends go to."""
+        return self.path
+
+    def _appended(self) -> list[str]:
+        return list(filter(paths.exists, [self.open_folder()]))
+
     def _locations(self) -> list[str]:
-        return self.base_folders() + ([self.path] if paths.exists(self.path) else [])
+        return self.base_folders() + self._appended()
 
     def exists(self) -> bool:
         return bool(self._locations())
 
     def _scan(self, locations: list[str]) -> DataFrame:
-        if not locations:
-            return empty(self.spark, self.schema)
-        return self.spark.read.load(locations, self.file_format, self.schema)
+        """Folders are scanned apart, since some may be partitioned and others not."""
+        declared = empty(self.spark, self.schema)
+        scans = [self.spark.read.load(x, self.file_format, self.schema) for x in locations]
+        return functools.reduce(DataFrame.unionByName, scans or [declared]).select(declared.columns)
 
     def read(self) -> DataFrame:
         """The declared columns of all rows. A table that is not there yet has no rows."""
@@ -115,7 +126,7 @@ class AppendTable:
 
     def read_appended(self) -> DataFrame:
         """The rows that were appended here, without those of `base`."""
-        return self._scan([self.path] if paths.exists(self.path) else [])
+        return self._scan(self._appended())
 
     def read_checked(self, *required: str, merge_schema: bool = True) -> DataFrame:
         """All rows with every column that any file has; other files read it as null.
@@ -126,18 +137,25 @@ class AppendTable:
         locations = self._locations()
         if not locations:
             raise MissingTableError(f"There is no table at {self.path}.")
-        declared = empty(self.spark, self.schema)
+        return self._checked(locations, required, merge_schema)
+
+    def _checked(
+        self, locations: list[str], required: Iterable[str], merge_schema: bool
+    ) -> DataFrame:
+        rows = empty(self.spark, self.schema)
         reader = self.spark.read.options(mergeSchema=merge_schema, ignoreCorruptFiles=False)
-        try:
-            stored = reader.load(locations, self.file_format)
-        except AnalysisException as error:
-            # A first append that stopped leaves a folder without any data file.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return declared
-            raise
-        if absent := sorted(set(required) - set(stored.columns)):
-            raise ValueError(f"The table at {self.path} lacks the columns {absent}.")
-        return declared.unionByName(stored, allowMissingColumns=True)
+        for location in locations:
+            try:
+                stored = reader.load(location, self.file_format)
+            except AnalysisException as error:
+                # A first append that stopped leaves a folder without any data file.
+                if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    continue
+                raise
+            if absent := sorted(set(required) - set(stored.columns)):
+                raise ValueError(f"The table at {location} lacks the columns {absent}.")
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        return rows
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows`, which may bring new columns, and return their number."""
@@ -173,7 +191,7 @@ class PublishedTable:
 
     @property
     def _pointer(self) -> str:
-        return f"{self.path}/_current.json"
+        return f"{self.path}/{POINTER}"
 
     def exists(self) -> bool:
         return paths.exists(self._pointer)
@@ -215,6 +233,12 @@ class PublishedTable:
         self._point_to(layers, rows.schema, current["marks"] | marks)
         return count
 
+    def adopt(self, layers: list[str], schema: StructType, **marks: Any) -> None:
+        """Replace the table by sub-folders that the caller wrote. Without keys, all rows count."""
+        if not self.exists():
+            self._note_replaced(self.path)
+        self._point_to(dict.fromkeys(layers, 0), schema, marks)
+
     def mark(self, **marks: Any) -> None:
         """Change marks and no rows."""
         current = self._current()
@@ -235,7 +259,13 @@ class PublishedTable:
         layer, count = self._write_layer(rows if first else self._live(rows))
         return {name: layers[name] for name in names[:first]} | {layer: count}
 
+    def _note_replaced(self, folder: str) -> None:
+        """The time of this file tells an expiry plan since when the folder's rows are unused."""
+        paths.write_bytes(f"{folder}/_replaced", b"", f"{self.path}/_staging")
+
     def _point_to(self, layers: dict[str, int], schema: StructType, marks: dict[str, Any]) -> None:
+        for layer in self._current()["layers"].keys() - layers.keys():
+            self._note_replaced(f"{self.path}/{layer}")
         pointer = dict(layers=list(layers), rows=layers, schema=schema.jsonValue(), marks=marks)
         paths.write_bytes(self._pointer, json.dumps(pointer).encode(), f"{self.path}/_staging")
 
@@ -246,7 +276,9 @@ class PublishedTable:
         folders = (f"{self.path}/{layer}" for layer in layers)
         rows, *newer = [self.spark.read.load(x, self.file_format, schema) for x in folders]
         keys = list(self.keys)
-        if newer and self.additive:
+        if not keys:
+            rows = functools.reduce(DataFrame.unionByName, newer, rows)
+        elif newer and self.additive:
             totals = [F.sum(name).alias(name) for name in schema.names if name not in keys]
             rows = functools.reduce(DataFrame.union, newer, rows).groupBy(*keys).agg(*totals)
         elif newer:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plylake.operators import arena, book, registry, statistics
 from plylake.sources.lake import Lake
 from plylake.sources.tables import PublishedTable
-from plylake.streaming.micro_batches import appends_to, keep_current, start
+from plylake.streaming.micro_batches import appends_to, games_for, keep_current, start
 
 
 def opening_stats(lake: Lake) -> PublishedTable:
@@ -17,8 +17,8 @@ def opening_stats(lake: Lake) -> PublishedTable:
 
 def follow_opening_stats(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the outcomes and the mean rating of each opening current as games are appended."""
-    totals = statistics.opening_stats(appends_to(lake.games))
-    return keep_current(opening_stats(lake), totals, every)
+    table = opening_stats(lake)
+    return keep_current(table, statistics.opening_stats(games_for(table, lake.games)), every)
 
 
 def position_book(lake: Lake) -> PublishedTable:
@@ -38,7 +38,7 @@ def follow_position_book(lake: Lake, every: str | None = None) -> StreamingQuery
         if batch > table.marks().get("batch", -1):
             table.merge(book.move_visits(games), batch=batch)
 
-    games = appends_to(lake.games).select("result", "full_pgn")
+    games = games_for(table, lake.games).select("result", "full_pgn")
     return start(games, f"{table.path}/_checkpoint", add, every)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plylake import paths
 from plylake.plans import silver
 from plylake.runtime import default_settings, parallelism
+from plylake.scratch import Scratch
 from plylake.sources import inbox
 from plylake.sources.lake import Lake
 from plylake.streaming.micro_batches import bounded_reader, start
@@ -54,7 +55,8 @@ def follow_inbox(
     def ingest(batch: DataFrame, _: int) -> None:
         nonlocal next_sweep
         if time.monotonic() >= next_sweep:
-            silver.ingest_files(lake, inbox.waiting_files(lake), clock())
+            with Scratch(lake.spark, "inbox") as scratch:
+                silver.ingest_files(lake, inbox.waiting_files(lake, scratch=scratch), clock())
             next_sweep = time.monotonic() + sweep_seconds
         elif not (announced := batch.dropna()).isEmpty():
             silver.ingest_files(lake, inbox.waiting_files(lake, announced), clock())

@@ -4,16 +4,21 @@ Each takes `every`, an interval such as "1 minute". Without it the job handles w
 and stops.
 """
 
+import functools
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from plylake import paths
 from plylake.runtime import default_settings, is_local, parallelism
+from plylake.sources.games import MONTH, GameTable
 from plylake.sources.tables import AppendTable, PublishedTable
 
 _BYTES_PER_CORE = 64 << 20
+_GAME_FILE = r"(?:/appended-([0-9]+))?/year=([^/]*)/month=([^/]*)/[^/]*\z"
 
 # No row is ever too late here, so state is never dropped. RocksDB keeps it on disk, not the heap.
 _STATE_SETTINGS = {
@@ -29,16 +34,40 @@ def bounded_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", parallelism(spark) * _BYTES_PER_CORE)
 
 
-def appends_to(table: AppendTable) -> DataFrame:
-    """The rows that `table` has and those that will be appended to it, as a stream."""
+def _file_streams(table: AppendTable, base_folders: list[str]) -> list[DataFrame]:
     paths.make_folder(table.path)
     reader = bounded_reader(table.spark).format(table.file_format).schema(table.schema)
-    stream = reader.load(table.path)
-    for base in table.base_folders():
-        # A file stream takes a single file only by way of a pattern.
-        folder, _, name = base.rpartition("/")
-        stream = stream.union(reader.load(f"{folder}/{{{name}}}"))
-    return stream
+    # A file stream takes a single file, or a folder that has expired, only by way of a pattern.
+    patterns = ("{0}/{{{2}}}".format(*base.rpartition("/")) for base in base_folders)
+    return [reader.load(place, recursiveFileLookup=True) for place in (table.path, *patterns)]
+
+
+def appends_to(table: AppendTable) -> DataFrame:
+    """The rows that `table` has and those that will be appended to it, as a stream."""
+    return functools.reduce(DataFrame.union, _file_streams(table, table.base_folders()))
+
+
+def games_for(consumer: PublishedTable, games: GameTable) -> DataFrame:
+    """As `appends_to`, with each game once however often the table is compacted meanwhile.
+
+    The stream that keeps `consumer` notes where the table's games lay when it first started. It
+    reads those and all that is appended from then on, and never a later compaction's files.
+    """
+    note = f"{consumer.path}/_first_games.json"
+    if not paths.exists(note):
+        state = {"folders": games.base_folders(), "compactions": games.compactions()}
+        paths.write_bytes(note, json.dumps(state).encode(), f"{consumer.path}/_staging")
+    first = json.loads(paths.read_bytes(note))
+
+    compactions, *month = (
+        F.regexp_extract("_metadata.file_path", _GAME_FILE, group).try_cast("bigint")
+        for group in (1, 2, 3)
+    )
+    appended, *earlier = _file_streams(games, first["folders"])
+    appended = appended.where(F.coalesce(compactions, F.lit(0)) >= first["compactions"])
+    from_path = {name: F.coalesce(name, x) for name, x in zip(MONTH, month, strict=True)}
+    streams = (stream.withColumns(from_path) for stream in (appended, *earlier))
+    return functools.reduce(DataFrame.union, streams)
 
 
 def start(
