@@ -1,5 +1,7 @@
 """Columns of the game table, derived from file names and tag values."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ UNKNOWN_PLAYER = "?"
 UNKNOWN_DATE = "????.??.??"
 
 
+def utc_time(text: str) -> datetime:
+    """The instant that a time in ISO form stands for; one without an offset is in UTC."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at `instant`, whatever the session's time zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,22 +1,25 @@
 """Training samples: the move vocabulary, state encodings and the cutting of games into chunks."""
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake.functions import features
 from plylake.kernels import encoding
 from plylake.operators import replay
 from plylake.operators.numbering import with_row_number
-from plylake.runtime import busy_partitions, ship_package
+from plylake.operators.ranges import TASK_BYTES, in_ranges
+from plylake.runtime import ship_package
 from plylake.scratch import Scratch
 
 GAMES_PER_CHUNK = 100
 
+# The bytes of a game's samples, by its written plies. No count is trusted beyond any real game's.
+_SAMPLE_BYTES = f"{encoding.STATE_CELLS + 8} * greatest(least(coalesce(ply_count, 80), 10000), 1)"
+
 
 def action_vocabulary(spark: SparkSession) -> DataFrame:
     """All 4,408 moves as rows of (policy, uci). Its fixed size makes it safe to broadcast."""
@@ -62,44 +65,20 @@ def with_chunk(games: DataFrame, scratch: Scratch, size: int = GAMES_PER_CHUNK)
     return numbered.selectExpr("* EXCEPT (row_number)", f"row_number div {size} AS chunk")
 
 
-def _range_of(game_id: Column, borders: list[str]) -> Column:
-    """How many of the ascending `borders` are at or below `game_id`, by binary search."""
-    table = F.lit(borders).cast("array<string>")
-    strides = F.lit([1 << power for power in range(len(borders).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(table, passed + stride - 1) <= game_id, stride).otherwise(0)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _in_chunks(games: DataFrame, scratch: Scratch, size: int) -> DataFrame:
-    """As `with_chunk`, with each chunk's games in order in one partition, after one shuffle.
-
-    Only the ids are sorted beforehand. They give a border per partition that falls between chunks.
-    """
-    ids = games.select("game_id")
-    partitions = busy_partitions(games.sparkSession)
-    per_range = size * max(1, math.ceil(ids.count() / size / partitions))
-    firsts = with_row_number(ids, ["game_id"], scratch).where(f"row_number % {per_range} = 0")
-    borders = [row.game_id for row in sorted(firsts.select("row_number", "game_id").collect())]
-    # The low 33 bits of the increasing id count a partition's rows.
-    place = f"spark_partition_id() * {per_range}L + monotonically_increasing_id() % {1 << 33}"
-    return (
-        games.repartitionById(partitions, _range_of(F.col("game_id"), borders[1:]))
-        .sortWithinPartitions("game_id")
-        .withColumn("chunk", F.expr(f"({place}) div {size}"))
-    )
-
-
-def chunked_runs(games: DataFrame, scratch: Scratch, size: int = GAMES_PER_CHUNK) -> DataFrame:
+def chunked_runs(
+    games: DataFrame, scratch: Scratch, size: int = GAMES_PER_CHUNK, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """One row per game with its chunk and its samples as arrays: boards, policies and values.
 
-    A chunk's games follow each other in one partition. They are shuffled as text, before their
-    replay makes them many times larger.
+    A chunk's games follow each other in one partition, which yields about `task_bytes` of samples.
+    They are shuffled as text, before their replay makes them many times larger.
     """
     keep = ["game_id", "year", "month", "score"]
-    ordered = _in_chunks(replay.with_score(games).select(*keep, "full_pgn"), scratch, size)
+    texts = replay.with_score(games).select(*keep, "ply_count", "full_pgn")
+    ranged = in_ranges(texts, "game_id", size, _SAMPLE_BYTES, scratch, task_bytes=task_bytes)
+    # The low 33 bits of the increasing id count a partition's rows.
+    place = f"first_row + monotonically_increasing_id() % {1 << 33}"
+    ordered = ranged.withColumn("chunk", F.expr(f"({place}) div {size}"))
     played = replay.replay(ordered, [*keep, "chunk"], ["plies", "bad_token", "boards", "policies"])
     first_value = features.seen_by(F.col("score"), F.col("white_starts"))
     return played.withColumn("score", first_value).selectExpr(

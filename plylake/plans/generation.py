@@ -12,7 +12,7 @@ from plylake.models.trainer import LEARNING_RATE
 from plylake.operators.feed import FeedSettings
 from plylake.plans import registry, selfplay, training
 from plylake.plans.stages import stage
-from plylake.sources import shards
+from plylake.sources import manifest, shards
 from plylake.sources.lake import Lake
 from plylake.sources.tables import from_records
 
@@ -23,21 +23,19 @@ _SUMMARY = (
 
 
 def available_shards(lake: Lake) -> DataFrame:
-    """The lake's shard files, and the shards in its store listing that no file supersedes.
+    """The manifest's current shards, and those in the store listing that the lake never had.
 
     An exported self-play shard is as new as its last game. Otherwise a first export would make
     the oldest games as fresh as the newest.
     """
-    files = shards.in_lake(lake)
+    files = manifest.current(lake)
     if (index := lake.table(selfplay.SELFPLAY_INDEX)).exists():
-        played = index.read().selectExpr("file_name AS name", "finished_at")
-        files = files.join(played, "name", "left")
+        files = files.join(index.read().select("file_name", "finished_at"), "file_name", "left")
         files = files.withColumn("modified_at", F.coalesce("finished_at", "modified_at"))
-    files = lake.publish(
-        "gold/shard_files", files.select("path", "size_bytes", "modified_at", "location")
-    )
-    listed = shards.among(lake.store_objects.read()).join(files, "path", "left_anti")
-    return files.unionByName(listed, allowMissingColumns=True)
+    files = files.select("path", "size_bytes", "modified_at", "location", "pieces")
+    listed = shards.among(lake.store_objects.read())
+    unknown = listed.join(manifest.entries(lake).select("path"), "path", "left_anti")
+    return files.unionByName(unknown, allowMissingColumns=True)
 
 
 def run_generation(

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from plylake.kernels import npz
 from plylake.operators import replay, report, samples, statistics
+from plylake.operators.ranges import TASK_BYTES
 from plylake.operators.samples import GAMES_PER_CHUNK
 from plylake.scratch import Scratch
-from plylake.sources import files, shards
+from plylake.sources import manifest, shards
 from plylake.sources.lake import Lake
 from plylake.sources.tables import empty
 
 log = logging.getLogger(__name__)
 
 SHARD_INDEX = "gold/shard_index"
+WRITER = "gold_tensors"
 
 _SHARD_INDEX_SCHEMA = (
     "game_id string, year bigint, month bigint, chunk bigint, setup_error string, plies int, "
-    "bad_token string, file_name string"
+    "bad_token string, file_name string, size_bytes bigint, stored_at timestamp"
 )
 
 
@@ -74,31 +76,36 @@ def publish_replay_rejects(lake: Lake, games: DataFrame) -> DataFrame:
     return lake.publish("gold/quarantine", replay.replay_rejects(games))
 
 
-def _retire_other_chunks(lake: Lake, index: DataFrame) -> int:
-    chunks = shards.in_lake(lake).where(
-        (shards.origin() == "games") & F.col("name").rlike(r"_chunk_[0-9]+\.npz\z")
-    )
-    current = index.where("plies > 0").selectExpr("file_name AS name").distinct()
-    return files.move_files(chunks.join(current, "name", "left_anti"), lake.retired_shards)
-
-
-def rebuild_shards(lake: Lake, run_id: str, games_per_chunk: int = GAMES_PER_CHUNK) -> DataFrame:
+def rebuild_shards(
+    lake: Lake,
+    run_id: str,
+    games_per_chunk: int = GAMES_PER_CHUNK,
+    run_time: str | None = None,
+    task_bytes: int = TASK_BYTES,
+) -> DataFrame:
     """Write all games' samples as `<run_id>_chunk_<n>.npz`, then retire earlier runs' chunks.
 
     Returns the published index: each game with its chunk, file_name and number of samples
-    (`plies`). Retired files move to a folder of their own and self-play shards stay. An empty
-    game table changes nothing.
+    (`plies`). The manifest changes from the old chunks to the new ones in one step, dated
+    `run_time`. Retired files move to a folder of their own and self-play shards stay. An empty
+    game table changes nothing. A task writes about `task_bytes` of samples before compression.
     """
     games = stored_games(lake)
     if games.isEmpty():
         log.warning("The game table is empty; the shards stay as they are.")
         return empty(lake.spark, _SHARD_INDEX_SCHEMA)
+    manifest.take_in(lake)
     name = F.format_string("%s_chunk_%d.npz", F.lit(run_id), "chunk")
     with Scratch(lake.spark, "chunks") as scratch:
-        runs = samples.chunked_runs(games, scratch, games_per_chunk).withColumn("file_name", name)
+        runs = samples.chunked_runs(games, scratch, games_per_chunk, task_bytes)
+        runs = runs.withColumn("file_name", name)
         index = lake.publish(SHARD_INDEX, shards.write_adjacent(lake, runs, npz.GAME_TYPES))
     lake.report_problems("replay_failures", replay.failures(index))
-    log.info("Retired %d chunk files.", _retire_other_chunks(lake, index))
+
+    files = index.where("plies > 0").groupBy("file_name", "size_bytes", "stored_at")
+    written = files.agg(F.sum("plies").alias("samples"))
+    is_chunk = F.expr("origin = 'games'") & F.col("file_name").rlike(r"_chunk_[0-9]+\.npz\z")
+    log.info("Retired %d chunk files.", manifest.record(lake, written, WRITER, run_time, is_chunk))
     return index
 
 

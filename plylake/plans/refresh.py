@@ -30,7 +30,7 @@ def refresh(lake: Lake, site: Site, selection: Selection, run_time: str) -> Data
     with stage("rebuild features"):
         features = gold.rebuild_features(lake)
     with stage("rebuild shards"):
-        index = gold.rebuild_shards(lake, run_id_at(run_time))
+        index = gold.rebuild_shards(lake, run_id_at(run_time), run_time=run_time)
 
     month = ["year", "month"]
     rows = lake.games.read().selectExpr(*month, "true AS is_stored")

@@ -7,19 +7,23 @@ from plylake.kernels import npz
 from plylake.layout import SELFPLAY_PREFIX
 from plylake.operators import selfplay
 from plylake.scratch import Scratch
-from plylake.sources import shards
+from plylake.sources import manifest, shards
 from plylake.sources.lake import Lake
+from plylake.sources.pieces import PIECE_SAMPLES
 
 SELFPLAY_INDEX = "gold/selfplay_index"
+WRITER = "selfplay_export"
 
 
-def export_selfplay(lake: Lake) -> DataFrame:
+def export_selfplay(
+    lake: Lake, run_time: str | None = None, piece_samples: int = PIECE_SAMPLES
+) -> DataFrame:
     """Write `selfplay_<batch>.npz` for each worker batch, beside the other shards.
 
     Returns the published index: each file's games, samples and the end of its last game. The logs
-    only grow, so a file that exists and would not gain a sample is left as it is.
+    only grow, so a file of an earlier export that would not gain a sample is left as it is. The
+    manifest records the others as of `run_time`, with pieces of `piece_samples` for their readers.
     """
-    index = lake.table(SELFPLAY_INDEX)
     rewards = selfplay.trajectory_rewards(lake.selfplay_positions.read(), lake.engine_games.read())
     # A slash in a batch's name must not lead out of the shard folder.
     name = F.expr(f"'{SELFPLAY_PREFIX}' || replace(batch, '/', '%2F') || '.npz'")
@@ -31,11 +35,12 @@ def export_selfplay(lake: Lake) -> DataFrame:
             F.expr("sum(size(values)) AS samples"),
             F.expr("max(finished_at) AS finished_at"),
         )
-        if index.exists():
-            present = scratch.keep(shards.in_lake(lake).selectExpr("name AS file_name"))
-            current = index.read().join(present, "file_name", "left_semi")
-            stale = contents.join(current, ["file_name", "samples"], "left_anti")
-            runs = runs.join(stale, "file_name", "left_semi")
-        shards.write_scattered(lake, runs, ["game_id", "run"], npz.SELFPLAY_TYPES)
-        index.replace(contents)
-    return index.read()
+        exported = manifest.current(lake).where(F.col("writer") == WRITER)
+        if lake.manifest.exists():
+            stale = contents.join(exported, ["file_name", "samples"], "left_anti")
+            runs = runs.join(scratch.keep(stale.select("file_name")), "file_name", "left_semi")
+        written = shards.write_scattered(
+            lake, runs, ["game_id", "run"], npz.SELFPLAY_TYPES, scratch, piece_samples
+        )
+        manifest.record(lake, written, WRITER, run_time)
+        return lake.publish(SELFPLAY_INDEX, contents)

@@ -18,7 +18,7 @@ from plylake.operators import feed
 from plylake.operators.feed import FeedSettings
 from plylake.plans import registry
 from plylake.scratch import Scratch
-from plylake.sources import files, shards
+from plylake.sources import manifest, shards
 from plylake.sources.lake import Lake
 from plylake.sources.tables import from_records
 
@@ -28,11 +28,10 @@ EXPERIMENT = "challenger_training"
 
 
 def publish_pool(lake: Lake) -> DataFrame:
-    """Read all shard files of the lake into one table of samples, and report the unusable ones."""
+    """Read the manifest's current shards into one table of samples, and report unusable ones."""
     with Scratch(lake.spark, "pool") as scratch:
-        listing, found = scratch.keep_measured(shards.in_lake(lake), size="sum(size_bytes)")
-        tasks = files.tasks_for(lake.spark, found["rows"], found["size"] or 0)
-        decoded = lake.publish("gold/pool", shards.decode(listing.repartition(tasks, "path")))
+        decoded = shards.decode_in_parallel(manifest.current(lake), scratch)
+        decoded = lake.publish("gold/pool", decoded)
     lake.report_problems("skipped_shards", shards.skipped_of(decoded))
     return shards.samples_of(decoded).withColumn("origin", shards.origin())
 
@@ -43,7 +42,8 @@ def publish_feed(lake: Lake, available: DataFrame, settings: FeedSettings) -> Da
     Each is returned with float states, 64-bit policies and float values. States are stored packed.
     """
     with Scratch(lake.spark, "feed") as scratch:
-        decoded = scratch.keep(shards.decode(feed.window_shards(available, settings.window)))
+        window = feed.window_shards(available, settings.window)
+        decoded = scratch.keep(shards.decode_in_parallel(window, scratch))
         lake.report_problems("skipped_shards", shards.skipped_of(decoded))
         batches = feed.training_feed(shards.samples_of(decoded), settings)
         return feed.with_float_states(lake.publish("gold/feed", batches))

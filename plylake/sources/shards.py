@@ -1,14 +1,14 @@
 """Training shards as a source and a sink.
 
 A table of shards has path, size_bytes and modified_at, and either the shard's `content` or the
-`location` of its file. Samples are written from runs: rows with a `file_name` and the equally
-long arrays boards, policies and values.
+`location` of its file; it may have a large file's `pieces`. Samples are written from runs: rows
+with a `file_name` and the equally long arrays boards, policies and values.
 """
 
 import functools
 import io
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -17,13 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plylake import paths
 from plylake.kernels import encoding, npz
 from plylake.layout import BUCKET, SELFPLAY_PREFIX, SHARDS
 from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
-from plylake.scratch import run_measured
-from plylake.sources import files
+from plylake.scratch import Scratch
+from plylake.sources import files, pieces
 from plylake.sources.lake import Lake
 
 SHARD_FOLDER = f"{BUCKET}/{SHARDS}/"
@@ -32,6 +34,12 @@ CHECKSUMS = ("samples", "state_checksum", "policy_checksum", "value_sum")
 _RUN_ARRAYS = ["boards", "policies", "values"]
 _SAMPLES_AT_ONCE = 8192
 _READ_BYTES = 1 << 20
+_COMPRESSED_SAMPLE_BYTES = 64
+_STORED = "size_bytes bigint, stored_at timestamp"
+_WRITTEN = f"file_name string, samples bigint, {_STORED}, pieces {pieces.TYPE}"
+_DECODED = (
+    "path string, status string, sample_index int, packed_state binary, policy bigint, value float"
+)
 _SAMPLE = pa.schema(
     {
         "path": pa.string(),
@@ -61,9 +69,9 @@ def among(objects: DataFrame, folder: str = SHARD_FOLDER) -> DataFrame:
     return objects.where(path.startswith(folder) & path.endswith(".npz") & directly_inside)
 
 
-def in_lake(lake: Lake) -> DataFrame:
+def in_lake(lake: Lake, scratch: Scratch | None = None) -> DataFrame:
     """The shard files of a lake, under the paths that a listing of the store would give them."""
-    listing = files.list_files(lake.spark, lake.shards, recursive=False)
+    listing = files.list_files(lake.spark, lake.shards, recursive=False, scratch=scratch)
     return among(listing.withColumn("path", F.concat(F.lit(SHARD_FOLDER), "name")))
 
 
@@ -137,15 +145,11 @@ def with_checksums(lake: Lake, written: DataFrame) -> DataFrame:
     return map_batches(dealt, add_up, extended_schema(written, written.columns, added))
 
 
-def _sample_rows(path: str, shard: npz.Shard) -> Batches:
-    if shard.status != "ok":
-        yield pa.RecordBatch.from_pylist([{"path": path, "status": shard.status}], _SAMPLE)
-        return
-    done = 0
-    for states, policies, values in shard.blocks:
+def _sample_rows(path: str, blocks: Iterable[tuple[np.ndarray, ...]], done: int = 0) -> Batches:
+    for states, policies, values in blocks:
         rows = np.arange(done, done + len(values), dtype=np.int32)
         packed = encoding.from_matrix(states, pa.binary())
-        names = [pa.repeat(text, len(rows)) for text in (path, shard.status)]
+        names = [pa.repeat(text, len(rows)) for text in (path, "ok")]
         labels = [policies.astype(np.int64), values.astype(np.float32)]
         yield pa.record_batch([*names, rows, packed, *labels], schema=_SAMPLE)
         done += len(rows)
@@ -159,11 +163,57 @@ def decode(shards: DataFrame) -> DataFrame:
 
     def read_all(batches: Batches) -> Batches:
         for batch in batches:
-            for path, shard in _open_each(batch):
-                yield from _sample_rows(path, shard)
+            for path, (status, _, blocks) in _open_each(batch):
+                if status == "ok":
+                    yield from _sample_rows(path, blocks)
+                else:
+                    yield pa.RecordBatch.from_pylist([{"path": path, "status": status}], _SAMPLE)
+
+    return map_batches(_sources(shards), read_all, _DECODED)
+
+
+def _opened_pieces(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
+    for batch in batches:
+        for piece in batch.to_pylist():
+            with paths.open_file(piece["location"]) as file:
+                yield piece, file
+
+
+def _changed_files(batches: Batches) -> Batches:
+    for piece, file in _opened_pieces(batches):
+        if file.size() != piece["size_bytes"] or not pieces.is_intact(file, piece["extents"]):
+            yield pa.record_batch({"path": [piece["path"]], "has_changed": [True]})
+
+
+def _piece_samples(batches: Batches) -> Batches:
+    for piece, file in _opened_pieces(batches):
+        blocks = pieces.read_piece(file, piece["extents"])
+        yield from _sample_rows(piece["path"], blocks, piece["first_sample"])
 
-    columns = "sample_index int, packed_state binary, policy bigint, value float"
-    return map_batches(_sources(shards), read_all, f"path string, status string, {columns}")
+
+def decode_in_parallel(shards: DataFrame, scratch: Scratch) -> DataFrame:
+    """As `decode`, in as many tasks as the bytes call for. A shard's pieces go to different ones.
+
+    The pieces' checksums are tested first. A file that no longer matches is read whole instead, so
+    it too gives all its samples or none.
+    """
+    if "pieces" not in shards.columns:
+        shards = shards.withColumn("pieces", F.lit(None).cast(pieces.TYPE))
+    totals = shards.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)", "count(pieces)")
+    count, size, with_pieces = totals.first()
+    tasks = files.tasks_for(shards.sparkSession, count, size)
+    if not with_pieces:
+        return decode(shards.repartition(max(min(tasks, count), 1), "path"))
+
+    def dealt_pieces(rows: DataFrame) -> DataFrame:
+        cut = rows.select("path", "location", "size_bytes", F.inline("pieces"))
+        return cut.repartition(tasks, "path", "first_sample")
+
+    changed = map_batches(dealt_pieces(shards), _changed_files, "path string, has_changed boolean")
+    checked = shards.join(scratch.keep(changed.distinct()), "path", "left")
+    whole = checked.where("pieces IS NULL OR has_changed").repartition(tasks, "path")
+    in_pieces = dealt_pieces(checked.where("has_changed IS NULL"))
+    return decode(whole).union(map_batches(in_pieces, _piece_samples, _DECODED))
 
 
 def samples_of(decoded: DataFrame) -> DataFrame:
@@ -186,13 +236,20 @@ def _compress(runs: pa.RecordBatch, types: tuple[str, ...]) -> Iterator[list[npz
         yield [npz.segment(np.asarray(array, number_type)) for array, number_type in arrays]
 
 
+def _as_stored(location: str) -> dict:
+    info = paths.info(location)
+    return {"size_bytes": info.size, "stored_at": info.mtime_ns // 1000}
+
+
 def write_adjacent(lake: Lake, runs: DataFrame, types: tuple[str, ...]) -> DataFrame:
     """Write shards whose runs follow each other, in order, within one partition.
 
-    Meant for files of bounded size. Returns the runs without their arrays; the files are written
-    when that result is computed. Runs without any sample give no file.
+    Meant for files of bounded size. Returns the runs without their arrays, and with their file's
+    size_bytes and stored_at; the files are written when that result is computed. Runs without any
+    sample give no file.
     """
     kept = [name for name in runs.columns if name not in _RUN_ARRAYS]
+    added = to_arrow_schema(StructType.fromDDL(_STORED))
     folder, staging = lake.shards, lake.staging
 
     def stretches(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -204,24 +261,38 @@ def write_adjacent(lake: Lake, runs: DataFrame, types: tuple[str, ...]) -> DataF
 
     def write_all(batches: Batches) -> Batches:
         for name, parts in itertools.groupby(stretches(batches), itemgetter(0)):
-            portions, count = [], 0
+            portions, described, count, stored = [], [], 0, {}
             for _, part in parts:
                 portions.extend(_compress(part, types))
                 count += len(part["values"].flatten())
-                yield part.select(kept)
+                described.append(part.select(kept))
             if count:
                 with paths.atomic_output(f"{folder}/{name}", staging) as stream:
                     npz.write(stream, count, types, zip(*portions, strict=True))
+                stored = _as_stored(f"{folder}/{name}")
+            for part in described:
+                facts = (pa.repeat(pa.scalar(stored.get(x.name), x.type), len(part)) for x in added)
+                yield pa.record_batch([*part.columns, *facts], [*kept, *added.names])
 
-    return map_batches(runs, write_all, runs.select(*kept).schema)
+    return map_batches(runs, write_all, extended_schema(runs, kept, _STORED))
 
 
-def write_scattered(lake: Lake, runs: DataFrame, order: list[str], types: tuple[str, ...]) -> int:
-    """Write shards of any size from runs in any place, and return the number of files.
+def write_scattered(
+    lake: Lake,
+    runs: DataFrame,
+    order: list[str],
+    types: tuple[str, ...],
+    scratch: Scratch,
+    piece_samples: int = pieces.PIECE_SAMPLES,
+) -> DataFrame:
+    """Write shards of any size from runs in any place. Returns each file_name with its samples,
+    size_bytes, stored_at and, if it has more than one, its pieces.
 
     Runs are encoded and compressed where they lie, which is nearly all of the work. Only the
     compressed segments are shuffled, and the task that owns a file streams them into it.
     """
+    result = StructType.fromDDL(_WRITTEN)
+    result_in_arrow = to_arrow_schema(result)
     key = ["file_name", *order]
     folder, staging = lake.shards, lake.staging
 
@@ -246,16 +317,21 @@ def write_scattered(lake: Lake, runs: DataFrame, order: list[str], types: tuple[
                 for _, segments in itertools.groupby(parts, itemgetter("array"))
             )
             with paths.atomic_output(f"{folder}/{name}", staging) as stream:
-                npz.write(stream, count, types, arrays)
-            yield pa.record_batch({"file_name": [name]})
+                cut = pieces.write_noting_pieces(stream, count, types, arrays, piece_samples)
+            file = {"file_name": name, "samples": count, "pieces": cut}
+            file |= _as_stored(f"{folder}/{name}")
+            yield pa.RecordBatch.from_pylist([file], result_in_arrow)
 
     columns = "portion bigint, array bigint, size bigint, crc bigint, deflated binary"
     segments = map_batches(runs, compress_all, extended_schema(runs, key, columns))
     # Ahead of its segments, each file gets one row with its number of samples.
-    counts = runs.groupBy("file_name").agg(F.expr("sum(size(values)) AS size")).where("size > 0")
+    counts, totals = scratch.keep_measured(
+        runs.groupBy("file_name").agg(F.expr("sum(size(values)) AS size")).where("size > 0"),
+        bytes=f"coalesce(sum(size), 0) * {_COMPRESSED_SAMPLE_BYTES}",
+    )
     ordered = (
         segments.unionByName(counts.withColumn("array", F.lit(-1)), allowMissingColumns=True)
-        .repartition(busy_partitions(lake.spark), "file_name")
+        .repartition(files.tasks_for(lake.spark, totals["rows"], totals["bytes"]), "file_name")
         .sortWithinPartitions("file_name", "array", *order, "portion")
     )
-    return run_measured(map_batches(ordered, write_all, "file_name string"))["rows"]
+    return scratch.keep(map_batches(ordered, write_all, result))
