@@ -25,14 +25,15 @@ def land_archives(lake: Lake, site: Site, requests: DataFrame) -> DataFrame:
     """
     paths.make_folder(lake.inbox)
     outcome = """CASE WHEN status IS NULL THEN 'error'
-                      WHEN status = 200 AND body != '' THEN 'saved'
+                      WHEN status = 200 AND length(body) > 0 THEN 'saved'
                       ELSE 'no_data' END"""
     name = fields.archive_name(*(F.col(column) for column in (*REQUEST_KEY, "fetched_at")))
+    asked = [*REQUEST_KEY, "attempts", "status"]
     answers = site.fetch(requests).select(
-        *REQUEST_KEY,
+        *asked,
         F.expr(f"{outcome} AS outcome"),
         F.concat(F.lit(f"{INBOX}/"), name).alias("source_file"),
-        F.expr(f"if({outcome} = 'saved', CAST(body AS binary), NULL) AS content"),
+        F.expr(f"if({outcome} = 'saved', body, NULL) AS content"),
     )
     described = answers.withColumns(
         {
@@ -48,7 +49,7 @@ def land_archives(lake: Lake, site: Site, requests: DataFrame) -> DataFrame:
         f"if(outcome = 'saved', {column}, NULL) AS {column}"
         for column in ("source_file", "size_bytes", "sha256")
     ]
-    report = landed.selectExpr(*REQUEST_KEY, "outcome", *of_the_file, "write_error")
+    report = landed.selectExpr(*asked, "outcome", *of_the_file, "write_error")
     return lake.publish(FETCH_REPORT, report)
 
 

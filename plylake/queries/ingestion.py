@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plylake.operators import leaderboards, parsing, statistics
 from plylake.operators.leaderboards import Selection
-from plylake.plans import bronze, refresh, silver
+from plylake.plans import backfill, bronze, refresh, silver
 from plylake.queries import inputs
 from plylake.queries.inputs import RUN_TIME, raw_files, trial_lake
 from plylake.scratch import Scratch
 from plylake.sources import inbox
-from plylake.sources.site import RecordedSite
+from plylake.sources.site import RecordedSite, ReplayedSite
 from plylake.sources.tables import load, spread
+from plylake.web import Retries
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def leaderboard_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the top players' recorded archives in an inbox; the outcome of each request."""
     site = _recorded_site(spark, data_dir)
-    return bronze.fetch_top_players(trial_lake(spark), site, Selection()).drop("write_error")
+    report = bronze.fetch_top_players(trial_lake(spark), site, Selection())
+    return report.drop("attempts", "status", "write_error")
 
 
 def archive_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,14 @@ def archive_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.plan_backfill(lake, _snapshots(spark, data_dir), waiting, Selection())
 
 
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the missing months in up to three attempts and ingest them; what each one brought."""
+    responses = load(spark, data_dir, "archive_responses")
+    site = ReplayedSite(_snapshots(spark, data_dir), responses, Retries(attempts=3, first_wait=0))
+    waiting = load(spark, data_dir, "bronze_files")
+    return backfill.backfill(trial_lake(spark, data_dir), site, waiting, Selection(), RUN_TIME)
+
+
 def pgn_split_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game of the raw files, as read from an inbox folder."""
     lake = trial_lake(spark)

@@ -147,6 +147,38 @@ WITH {TOP_PLAYERS}, {RAW_GAMES}, counted AS (
 )
 SELECT *, stored_games + waiting_files = 0 AS needs_fetch FROM counted"""
 
+ARCHIVE_BACKFILL = f"""
+WITH turns AS (
+    SELECT *, lower(username) AS player,
+           row_number() OVER (PARTITION BY lower(username), year, month
+                              ORDER BY fetched_at, response_id) AS turn,
+           coalesce(status != 429 AND status NOT BETWEEN 500 AND 599, false) AS is_final
+    FROM archive_responses
+), last_turns AS (
+    SELECT * FROM turns WHERE turn <= 3
+    QUALIFY row_number() OVER (PARTITION BY player, year, month
+                               ORDER BY CASE WHEN is_final THEN turn ELSE 9 - turn END) = 1
+), fetched AS (
+    SELECT player, year, month, (CASE WHEN is_final THEN turn ELSE 3 END)::INTEGER AS attempts,
+           status,
+           CASE WHEN status IS NULL THEN 'error'
+                WHEN status != 200 OR coalesce(body, '') = '' THEN 'no_data'
+                ELSE 'saved' END AS outcome,
+           CASE WHEN outcome = 'saved' THEN printf('bronze/raw_pgn/%s_%d_%02d_%s.pgn', player, year,
+               month, strftime(make_timestamp(epoch_us(fetched_at)), '%Y%m%d%H%M%S'))
+           END AS source_file, body
+    FROM ({ARCHIVE_BACKFILL_PLAN}) LEFT JOIN last_turns USING (player, year, month)
+    WHERE needs_fetch
+), landed AS (
+    SELECT source_file, body AS content FROM fetched WHERE outcome = 'saved'
+), {RAW_GAMES.replace("bronze_files", "landed")}
+SELECT * EXCLUDE (body),
+       (SELECT count(*) FROM judged WHERE source_file = f.source_file) AS found,
+       (SELECT count(reason) FROM judged WHERE source_file = f.source_file) AS rejected,
+       (SELECT count(*) FROM first_copies WHERE source_file = f.source_file
+            AND game_id NOT IN (SELECT game_id FROM silver_games)) AS appended
+FROM fetched f"""
+
 PGN_SPLIT_GAMES = f"WITH {RAW_GAMES} SELECT * FROM raw_games"
 
 PGN_TAGS = f"WITH {RAW_GAMES} SELECT * FROM tags"

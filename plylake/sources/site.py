@@ -1,8 +1,7 @@
 """The game site: live over HTTP, or as a table of recorded answers."""
 
-import http.client
-import urllib.error
-import urllib.request
+import itertools
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake import schemas
-from plylake.relational import first_per_key
+from plylake.relational import first_per_key, top_per_key
 from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
 from plylake.schemas import REQUEST_KEY
+from plylake.web import Answer, Retries, http_get
 
-Answer = tuple[int | None, str | None]
-
+_ACCOUNT_MONTH = ["account", "year", "month"]
 _ANSWER = pa.schema(
-    {"fetched_at": pa.timestamp("us", "UTC"), "status": pa.int32(), "body": pa.string()}
+    {"status": pa.int32(), "body": pa.binary(), "fetched_at": pa.int64(), "attempts": pa.int32()}
 )
 
 
@@ -30,7 +29,31 @@ class Site(Protocol):
         """Leaderboard answers: snapshot_id, fetched_at, status and payload."""
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Each (username, year, month) with fetched_at, status and body; no status if it failed."""
+        """Each (username, year, month) with its number of attempts, and the last one's status,
+        body and fetched_at. It has no status if the site did not answer."""
+
+
+def _answered(
+    queue: DataFrame, asker: Callable[[dict], Callable[[], tuple]], retries: Retries
+) -> DataFrame:
+    """Answer requests in tasks. `asker(request)` makes an attempt whenever it is called, and gives
+    the status, the body and the time in microseconds."""
+
+    def fetch_all(batches: Batches) -> Batches:
+        for batch in batches:
+            schema = pa.unify_schemas([batch.select(REQUEST_KEY).schema, _ANSWER])
+            for request in batch.to_pylist():
+                answer, attempts = retries.persist(asker(request))
+                row = request | dict(zip(_ANSWER.names, (*answer, attempts), strict=True))
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+    added = "status int, body binary, fetched_at bigint, attempts int"
+    answers = map_batches(queue, fetch_all, extended_schema(queue, REQUEST_KEY, added))
+    return answers.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
+
+
+def _by_account(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("account", F.lower("username"))
 
 
 @dataclass(frozen=True)
@@ -43,32 +66,49 @@ class RecordedSite:
     def snapshots(self) -> DataFrame:
         return self.leaderboards
 
+    def _with_recorded(self, requests: DataFrame, recorded: DataFrame) -> DataFrame:
+        tasks = busy_partitions(requests.sparkSession)
+        queue = _by_account(requests.select(*REQUEST_KEY)).repartition(tasks, *_ACCOUNT_MONTH)
+        return queue.join(recorded.drop("username"), _ACCOUNT_MONTH, "left")
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        newest_first = [F.desc("fetched_at"), F.desc("response_id")]
+        latest = first_per_key(_by_account(self.responses), _ACCOUNT_MONTH, newest_first)
+        return self._with_recorded(requests, latest).selectExpr(
+            *REQUEST_KEY, "status", "binary(body) AS body", "fetched_at", "1 AS attempts"
+        )
+
+
+@dataclass(frozen=True)
+class ReplayedSite(RecordedSite):
+    """Gives a request's attempts its recorded responses one after the other, oldest first.
+
+    The last response repeats, and a request without any always times out.
+    """
+
+    retries: Retries = Retries(first_wait=0)
+
     def fetch(self, requests: DataFrame) -> DataFrame:
-        key = ["account", "year", "month"]
-        asked = requests.withColumn("account", F.lower("username"))
-        responses = self.responses.withColumn("account", F.lower("username")).drop("username")
-        latest = first_per_key(responses, key, [F.desc("fetched_at"), F.desc("response_id")])
-        queue = asked.repartition(busy_partitions(requests.sparkSession), *key)
-        return queue.join(latest, key, "left").select(*REQUEST_KEY, "fetched_at", "status", "body")
-
-
-def http_get(url: str, timeout: float = 15) -> Answer:
-    """The status and text of a GET request; neither if the server cannot be reached."""
-    request = urllib.request.Request(url, headers={"User-Agent": "plylake"})
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status or 200, response.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as error:
-        return error.code, None
-    except (OSError, http.client.HTTPException):
-        return None, None
+        def asker(request: dict) -> Callable[[], tuple]:
+            recorded = [(x["status"], x["body"], x["micros"]) for x in request["responses"] or []]
+            last = recorded[-1] if recorded else (None, None, None)
+            return itertools.chain(recorded, itertools.repeat(last)).__next__
+
+        oldest_first, attempts = ["fetched_at", "response_id"], self.retries.attempts
+        reached = top_per_key(_by_account(self.responses), _ACCOUNT_MONTH, oldest_first, attempts)
+        response = "position, status, binary(body) AS body, unix_micros(fetched_at) AS micros"
+        in_turn = reached.groupBy(*_ACCOUNT_MONTH).agg(
+            F.expr(f"sort_array(collect_list(struct({response}))) AS responses")
+        )
+        return _answered(self._with_recorded(requests, in_turn), asker, self.retries)
 
 
 @dataclass(frozen=True)
 class HttpSite:
     """Fetches from tasks, with at most `connections` requests under way at a time.
 
-    `archive_url` is a format string with the fields username, year and month.
+    `archive_url` is a format string with the fields username, year and month. A connection rests
+    while its request waits for another attempt, so a busy site also gets fewer new requests.
     """
 
     spark: SparkSession
@@ -76,26 +116,22 @@ class HttpSite:
     archive_url: str
     connections: int = 8
     get: Callable[[str], Answer] = http_get
+    retries: Retries = Retries()
 
     def snapshots(self) -> DataFrame:
+        (status, body), _ = self.retries.persist(lambda: self.get(self.leaderboard_url))
+        payload = body.decode(errors="replace") if isinstance(body, bytes) else body
         now = datetime.now(UTC)
-        snapshot = (int(now.timestamp()), now, *self.get(self.leaderboard_url))
+        snapshot = (int(now.timestamp()), now, status, payload)
         return self.spark.createDataFrame([snapshot], schemas.TABLES["leaderboards"])
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         get, archive_url = self.get, self.archive_url
 
-        def answered(request: dict) -> dict:
+        def asker(request: dict) -> Callable[[], tuple]:
             account = quote(request["username"], safe="")
-            status, body = get(archive_url.format_map(request | {"username": account}))
-            return request | {"fetched_at": datetime.now(UTC), "status": status, "body": body}
-
-        def fetch_all(batches: Batches) -> Batches:
-            for batch in batches:
-                schema = pa.unify_schemas([batch.schema, _ANSWER])
-                for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([answered(request)], schema)
+            url = archive_url.format_map(request | {"username": account})
+            return lambda: (*get(url), time.time_ns() // 1000)
 
-        added = "fetched_at timestamp, status int, body string"
         queue = requests.select(*REQUEST_KEY).repartition(self.connections)
-        return map_batches(queue, fetch_all, extended_schema(requests, REQUEST_KEY, added))
+        return _answered(queue, asker, self.retries)
