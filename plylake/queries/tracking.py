@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plylake.operators import tracking
+from plylake.plans.expiry import plan_shard_expiry
 from plylake.plans.upkeep import migrate_table
+from plylake.queries.inputs import RUN_TIME, trial_lake
 from plylake.scratch import new_folder
 from plylake.sources.tables import exported_path, load
 
@@ -59,3 +61,8 @@ def game_table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def storage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects and bytes in each bucket and in the whole store."""
     return tracking.storage_inventory(load(spark, data_dir, "store_objects"))
+
+
+def storage_expiry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each object in the shard folder, whether it may go after 30 days, and why."""
+    return plan_shard_expiry(trial_lake(spark), load(spark, data_dir, "store_objects"), RUN_TIME)

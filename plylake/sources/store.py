@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake import paths
+from plylake.scratch import Scratch
 from plylake.sources import files
 from plylake.sources.lake import Lake
 
@@ -29,6 +30,12 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     return _objects(spark, root, "").where("path != bucket")
 
 
+def lake_files(lake: Lake, scratch: Scratch) -> DataFrame:
+    """The listing of a whole lake, with the `path` that each file has in the store."""
+    listing = files.list_files(lake.spark, lake.root, True, _PARALLEL_LEVELS, scratch)
+    return listing.withColumn("path", F.concat(F.lit(f"{lake.bucket}/"), "name"))
+
+
 def model_objects(lake: Lake) -> DataFrame:
     """The files in the lake's models folder, and the logged objects that no file supersedes."""
     own = lake.publish("reports/model_files", _objects(lake.spark, lake.models, lake.models_prefix))
