@@ -5,26 +5,31 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plylake.models.network import MAIN_MODEL
 from plylake.models.trainer import LEARNING_RATE
 from plylake.operators.arena import PROMOTION_WIN_RATE
+from plylake.operators.expiry import savings
 from plylake.operators.feed import FeedSettings
 from plylake.operators.leaderboards import Selection
 from plylake.operators.tracking import storage_inventory
 from plylake.plans import bronze, generation, gold, refresh, registry, selfplay, silver, training
+from plylake.plans.backfill import backfill
+from plylake.plans.expiry import RETENTION, plan_expiry
 from plylake.plans.stages import StageError
-from plylake.plans.upkeep import migrate_table, publish_listing
+from plylake.plans.upkeep import compact_games, compact_table, migrate_table, publish_listing
 from plylake.queries import catalog
 from plylake.runtime import build_session
-from plylake.sources import inbox, store
+from plylake.sources import inbox, manifest, store
+from plylake.sources.games import GAMES_PER_FILE
 from plylake.sources.lake import Lake
-from plylake.sources.site import HttpSite, RecordedSite, Site
+from plylake.sources.site import HttpSite, RecordedSite, ReplayedSite, Site
 from plylake.sources.tables import MissingTableError, from_records
 from plylake.streaming import aggregates, ingest, rewards, window
+from plylake.web import Retries
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +57,11 @@ def _selection(options: Options) -> Selection:
 
 
 def _site(lake: Lake, options: Options) -> Site:
+    retries = Retries(options.attempts, options.first_wait)
     if options.site:
-        return HttpSite(lake.spark, *options.site, connections=options.connections)
-    return RecordedSite(lake.leaderboards.read(), lake.archive_responses.read())
+        return HttpSite(lake.spark, *options.site, options.connections, retries=retries)
+    recorded = lake.leaderboards.read(), lake.archive_responses.read()
+    return ReplayedSite(*recorded, retries) if options.replay else RecordedSite(*recorded)
 
 
 def _feed(options: Options) -> FeedSettings:
@@ -69,10 +76,9 @@ def _fetch(lake: Lake, options: Options) -> DataFrame:
 
 
 def _backfill(lake: Lake, options: Options) -> DataFrame:
-    """Land only the ranked players' months that are neither stored nor waiting."""
-    site = _site(lake, options)
-    bronze.plan_backfill(lake, site.snapshots(), inbox.waiting_files(lake), _selection(options))
-    return bronze.land_archives(lake, site, lake.table(bronze.REQUESTS).read())
+    """Fetch and ingest the ranked players' months that are neither stored nor waiting."""
+    site, waiting = _site(lake, options), inbox.waiting_files(lake)
+    return backfill(lake, site, waiting, _selection(options), options.run_time)
 
 
 def _ingest(lake: Lake, options: Options) -> silver.IngestReport:
@@ -80,6 +86,11 @@ def _ingest(lake: Lake, options: Options) -> silver.IngestReport:
     return silver.ingest_inbox(lake, options.run_time)
 
 
+def _compact(lake: Lake, options: Options) -> DataFrame:
+    """Rewrite the game table as few sorted files per month."""
+    return compact_games(lake.games, lake.games, options.games_per_file)
+
+
 def _features(lake: Lake, options: Options) -> DataFrame | str:
     """Rebuild the feature table, or bring it up to date."""
     if options.incremental:
@@ -94,7 +105,7 @@ def _samples(lake: Lake, options: Options) -> DataFrame:
 
 def _shards(lake: Lake, options: Options) -> DataFrame:
     """Rebuild the training shards of real games."""
-    return gold.rebuild_shards(lake, refresh.run_id_at(options.run_time))
+    return gold.rebuild_shards(lake, refresh.run_id_at(options.run_time), run_time=options.run_time)
 
 
 def _refresh(lake: Lake, options: Options) -> DataFrame:
@@ -109,7 +120,18 @@ def _report(lake: Lake, options: Options) -> DataFrame:
 
 def _export_selfplay(lake: Lake, options: Options) -> DataFrame:
     """Write logged self-play games as training shards."""
-    return selfplay.export_selfplay(lake)
+    return selfplay.export_selfplay(lake, options.run_time)
+
+
+def _take_in(lake: Lake, options: Options) -> DataFrame:
+    """Record in the manifest the shards that others have added, changed or removed."""
+    log.info("%d shards have changed.", manifest.take_in(lake))
+    return manifest.overview(lake).dropna(subset="window_position").orderBy("window_position")
+
+
+def _pool(lake: Lake, options: Options) -> DataFrame:
+    """Read all current shards into one table of samples."""
+    return training.publish_pool(lake).drop("packed_state")
 
 
 def _train(lake: Lake, options: Options) -> DataFrame:
@@ -149,6 +171,11 @@ def _plan_cleanup(lake: Lake, options: Options) -> DataFrame:
     return registry.plan_cleanup(lake, store.model_objects(lake))
 
 
+def _plan_expiry(lake: Lake, options: Options) -> DataFrame:
+    """List the retired shards, replaced table copies and leftovers that may be deleted."""
+    return savings(plan_expiry(lake, options.run_time, timedelta(days=options.retention_days)))
+
+
 def _stream(lake: Lake, options: Options) -> None:
     """Run a streaming job over what has arrived, or keep it running."""
     if options.job == "inbox":
@@ -170,6 +197,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     site("--month", type=int)
     site("--fallback", nargs="+", default=Selection.fallback, help="players if the list fails")
     site("--connections", type=int, default=HttpSite.connections)
+    site("--attempts", type=int, default=Retries.attempts, help="per request, while it is refused")
+    site("--first-wait", type=float, default=Retries.first_wait, help="seconds; later waits double")
+    site("--replay", action="store_true", help="take recorded answers in turn, not only the latest")
     site(
         "--site",
         nargs=2,
@@ -195,14 +225,17 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("fetch", _fetch, "site")
-    command("backfill", _backfill, "site")
+    command("backfill", _backfill, "site", "time")
     command("ingest", _ingest, "time")
+    command("compact", _compact).add_argument("--games-per-file", type=int, default=GAMES_PER_FILE)
     command("features", _features).add_argument("--incremental", action="store_true")
     command("samples", _samples)
     command("shards", _shards, "time")
     command("refresh", _refresh, "site", "time")
     command("report", _report)
-    command("export-selfplay", _export_selfplay)
+    command("export-selfplay", _export_selfplay, "time")
+    command("take-in", _take_in)
+    command("pool", _pool)
     command("train", _train, "feed").add_argument("--model", default=MAIN_MODEL)
     command("generation", _generation, "feed").add_argument("--model", default=MAIN_MODEL)
     command("register", _register)
@@ -212,6 +245,8 @@ def build_parser() -> argparse.ArgumentParser:
     assign.add_argument("--model", default=MAIN_MODEL)
     command("judge", _judge).add_argument("--threshold", type=float, default=PROMOTION_WIN_RATE)
     command("plan-cleanup", _plan_cleanup)
+    expiry = command("plan-expiry", _plan_expiry, "time")
+    expiry.add_argument("--retention-days", type=float, default=RETENTION.days)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running, with a batch every interval: "1 minute"')
@@ -222,6 +257,11 @@ def build_parser() -> argparse.ArgumentParser:
     migrate = commands.add_parser("migrate", help="Copy a table into another file format.")
     for name in ("source", "source_format", "target", "target_format"):
         migrate.add_argument(name)
+    copy = commands.add_parser("compact-copy", help="Compact a game table into another place.")
+    copy.add_argument("source")
+    copy.add_argument("target")
+    copy.add_argument("--games-per-file", type=int, default=GAMES_PER_FILE)
+    copy.add_argument("--format", default="parquet")
 
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on exported tables.")
@@ -237,6 +277,9 @@ def _run(spark: SparkSession, options: Options) -> object:
     if options.command == "migrate":
         source = options.source, options.source_format
         return migrate_table(spark, *source, options.target, options.target_format)
+    if options.command == "compact-copy":
+        places = options.source, options.target
+        return compact_table(spark, *places, options.games_per_file, options.format)
     if options.command != "query":
         return options.run(Lake(spark, options.lake, options.export, options.games_format), options)
     result = catalog()[options.name](spark, options.export)
