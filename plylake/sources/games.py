@@ -86,8 +86,7 @@ class GameTable(AppendTable):
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` to their months. A busy month is shared among tasks by ranges of ids."""
-        declared = empty(self.spark, self.schema).select(*MONTH)
-        rows = rows.unionByName(declared, allowMissingColumns=True)
+        rows = rows.withColumns({x: F.expr("bigint(NULL)") for x in MONTH if x not in rows.columns})
         order = [name for name in _ORDER if name in rows.columns]
         rows, observation = observed(rows.repartitionByRange(*order))
         by = [] if self._is_flat() else MONTH
@@ -112,7 +111,9 @@ class GameTable(AppendTable):
         spans = skipping.spans_of(games, "game_id")
         scans = (self._ids_near(folder, spans) for folder in self._locations())
         near = functools.reduce(DataFrame.union, scans, empty(self.spark, "game_id string"))
-        return stored_keys(games, near.where(skipping.within("game_id", spans)), ["game_id"])
+        near = near.where(skipping.within("game_id", spans))
+        # Catalyst would copy that long condition to every side that the bare column is joined with.
+        return stored_keys(games, near.selectExpr("game_id || '' AS game_id"), ["game_id"])
 
     def _write_ranges(self, folder: str) -> int:
         """Note each file's lowest and highest id, as read back, and return the number of games."""
