@@ -12,7 +12,7 @@ import functools
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigin
 
 _BLANK = ord(" ")
 _BETWEEN_TEXTS = sys.maxunicode + 1
+# Where the scripts without blanks begin and end: Thai to Myanmar, Khmer, Chinese and Japanese.
+_UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0x20000, 0x40000])
 _GRAM_MULTIPLIER = 0x9E3779B1
 _BUCKET_BITS = 22
 _STRETCH_CHARS = 1 << 16
@@ -40,8 +42,12 @@ class Tolerance:
     """What counts as a leak, in characters of folded text.
 
     An item is cut into passages of `passage_chars`, one every `stride_chars`; a shorter item is
-    one passage. Items under `min_item_chars` would match by chance and are not searched for. A
-    passage may have `edit_percent` edits, or as many as are certain to leave a q-gram whole.
+    one passage. A passage may have `edit_percent` edits, or as many as are certain to leave a
+    q-gram whole.
+
+    With edits, an item under `min_item_chars` would match by chance. It must occur verbatim and in
+    whole words, and if it is a single word, as the whole text. In scripts without blanks, every
+    character counts as a word.
     """
 
     passage_chars: int = 80
@@ -83,21 +89,31 @@ def _gram_buckets(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes >> (32 - _BUCKET_BITS)
 
 
+def _is_spaced_letter(codes: np.ndarray) -> np.ndarray:
+    unspaced = np.searchsorted(_UNSPACED, codes, side="right") % 2 == 1
+    return (codes != _BLANK) & (codes != _BETWEEN_TEXTS) & ~unspaced
+
+
 class PassageIndex:
-    """The passages of some benchmark items, and where each q-gram occurs in them."""
+    """The passages of benchmark items of at least q characters, and where each q-gram occurs."""
 
     def __init__(self, item_ids: pa.Array, texts: list[str | None], tolerance: Tolerance):
         self._item_ids, self._q, width = item_ids, tolerance.q, tolerance.passage_chars
         codes, sizes, _ = fold(texts)
         stride, lengths = tolerance.stride_chars, sizes - 1
         passages = 1 + -(-np.maximum(lengths - width, 0) // stride)
-        self._item, number = expand(passages * (lengths >= max(tolerance.min_item_chars, self._q)))
+        self._item, number = expand(passages * (lengths >= self._q))
         self._length = np.minimum(lengths[self._item], width)
         offset = np.minimum(number * stride, lengths[self._item] - self._length)
         self._codes = np.pad(codes, (0, width))
         self._start = borders(sizes)[self._item] + offset
 
-        allowed = self._length * tolerance.edit_percent // 100
+        self._is_short = lengths[self._item] < tolerance.min_item_chars
+        breaks = borders(~_is_spaced_letter(codes))
+        unbroken = breaks[self._start + self._length] == breaks[self._start]
+        self._is_word = self._is_short & (unbroken | (self._length == 1))
+
+        allowed = ~self._is_short * self._length * tolerance.edit_percent // 100
         self._edits = np.minimum(allowed, self._length // self._q - 1)
         self._needed = self._length + 1 - self._q * (self._edits + 1)
         self._slack = int(self._edits.max(initial=0))
@@ -172,6 +188,16 @@ class PassageIndex:
             passage, origin, scores = (x[alive & ~ended] for x in (passage, origin, scores))
         return np.hstack(found)
 
+    def _stands_alone(self, codes: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """For each alignment, whether its surroundings are those that a short item must have."""
+        passage, start, end, _ = found
+        starts_in_word, ends_in_word = (
+            _is_spaced_letter(codes[at - 1]) & _is_spaced_letter(codes[at]) for at in (start, end)
+        )
+        whole_words = ~self._is_short[passage] | ~(starts_in_word | ends_in_word)
+        whole_text = (codes[start - 1] == _BETWEEN_TEXTS) & (codes[end + 1] == _BETWEEN_TEXTS)
+        return np.where(self._is_word[passage], whole_text, whole_words)
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it leaks, as `with_leaks` describes them."""
         folded, sizes, original = fold(texts.to_pylist())
@@ -185,7 +211,8 @@ class PassageIndex:
             for bands in self._bands(buckets, low, low + _STRETCH_CHARS + self._reach):
                 for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
                     found.append(self._align(codes, *bands[:, first : first + _BANDS_AT_ONCE]))
-        passage, start, end, edits = np.hstack(found)
+        found = np.hstack(found)
+        passage, start, end, edits = found[:, self._stands_alone(codes, found)]
 
         text = np.searchsorted(shifted, (start + end) // 2, side="right") - 1
         start, last = (
@@ -215,10 +242,18 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
 
 
 def _leaks_of_block(spark: SparkSession, items: pa.Table, tolerance: Tolerance) -> Column:
-    index = spark.sparkContext.broadcast(
-        PassageIndex(items["item_id"].combine_chunks(), items["text"].to_pylist(), tolerance)
-    )
-    return text_function(spark, lambda texts: index.value.leaks(texts), _LEAKS)("row.text")
+    """Items too short for a q-gram get indexes of their own, with the power of two that fits."""
+    lengths = fold(items["text"].to_pylist())[1] - 1
+    fitting = 2 ** np.log2(lengths.clip(1)).astype(int)
+    fitting[(lengths < 1) | (lengths >= tolerance.q)] = tolerance.q
+
+    def search(q: int) -> Column:
+        own = items.filter(fitting == q)
+        ids, texts = own["item_id"].combine_chunks(), own["text"].to_pylist()
+        index = spark.sparkContext.broadcast(PassageIndex(ids, texts, replace(tolerance, q=q)))
+        return text_function(spark, lambda texts: index.value.leaks(texts), _LEAKS)("row.text")
+
+    return F.concat(*map(search, sorted({tolerance.q, *fitting.tolist()})))
 
 
 def with_leaks(

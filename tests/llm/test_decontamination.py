@@ -65,7 +65,7 @@ def test_odd_rows_in_one_block_or_several(spark, block_chars):
     items.append((None, prose(20, 4)))
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     docs = [
-        *[(1, None), (2, ""), (3, "yes"), (4, first), (4, first), (4, "same id, clean")],
+        *[(1, None), (2, ""), (3, "yes, no"), (4, first), (4, first), (4, "same id, clean")],
         (5, f"😀 é: {second.upper().replace(' ', ',\n  ')}!"),
         (6, f"{prose(30, 5)} {' '.join(first.split()[10:17])} {prose(30, 6)}"),
         (7, f"{filler} {first[100:260]} and {second}"),
@@ -85,6 +85,23 @@ def test_odd_rows_in_one_block_or_several(spark, block_chars):
     assert decontamination.drop_contaminated(given, benchmark.limit(0)).count() == len(docs)
 
 
+def test_short_items_are_found_verbatim_and_in_whole_words(spark):
+    items = ["What is the capital of Peru?", "秘鲁的首都是哪一座城市呢", "首都在哪", "2 + 2", "Lima"]
+    texts = {
+        "Quiz: WHAT is the capital  of Peru? Discuss.": (0,),
+        "Somewhat is the capital of Peru, what is the capital of Perugia, or of Pera": (),
+        "请问秘鲁的首都是哪一座城市呢我不知道": (1,),
+        "他问首都在哪里": (2,),
+        "so 2+2 makes four": (3,),
+        "so 12+2 and 2+21 do not": (),
+        " lima! ": (4,),
+        "a trip to Lima": (),
+    }
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.with_leaks(documents(spark, list(texts)), benchmark)
+    assert dict(rows(found.selectExpr("row.text", "leaks.item_id"))) == texts
+
+
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, medium_dir):
     items = [folded(row["text"]) for row in stored(medium_dir, "benchmark")]
     texts = {row["doc_id"]: folded(row["text"]) for row in stored(medium_dir, "documents")}
