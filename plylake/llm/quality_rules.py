@@ -41,8 +41,9 @@ class Rule:
 class Fences:
     """Fences stand `reach` interquartile ranges beyond the quartiles.
 
-    A source with fewer than `min_documents` in a language takes the fences of that language, and
-    a language that small takes those of the corpus.
+    A source's sketch is blended with `prior_documents` that are spread like those of its language,
+    and a language's likewise with the corpus. So a small source borrows its language's fences, and
+    grows into its own one document at a time.
     """
 
     rules: tuple[Rule, ...] = (
@@ -55,7 +56,7 @@ class Fences:
         Rule("stutter_share", 0.04),
     )
     reach: float = 4.0
-    min_documents: int = 50
+    prior_documents: int = 50
 
 
 def _ratio(name: str) -> Column:
@@ -63,6 +64,13 @@ def _ratio(name: str) -> Column:
     return F.expr(f"counts.{numerator} / greatest(counts.{denominator}, 1)")
 
 
+def _fails_base() -> Column:
+    return F.expr(
+        f"counts.n_words < {MIN_WORDS} "
+        f"OR 100 * counts.n_repeat_words > {MAX_REPEAT_PERCENT} * counts.n_words"
+    )
+
+
 def _bucket_middle(value: Column) -> Column:
     upper = F.pow(_BUCKET_GROWTH, F.ceil(F.log(_BUCKET_GROWTH, value)))
     return F.when(value >= _SMALLEST_RATIO, upper * 2 / (1 + _BUCKET_GROWTH)).otherwise(0.0)
@@ -98,16 +106,38 @@ def _fence(rule: Rule, reach: float) -> Column:
     return let(F.percentile(value, [0.25, 0.75], F.col("documents")), around).alias(rule.ratio)
 
 
+def _typical(documents: int) -> Column:
+    """Aggregates sketches to the (ratio, value) of so many documents at evenly spaced quantiles."""
+    shares = ", ".join(f"{(place + 0.5) / documents}D" for place in range(documents))
+    quantiles = (
+        f"""transform(percentile(if(ratio = '{name}', value, NULL), array({shares}), documents),
+                      x -> struct('{name}' AS ratio, x AS value, 1L AS documents))"""
+        for name in RATIOS
+    )
+    return F.expr(f"concat({', '.join(quantiles)}) AS typical")
+
+
 def thresholds(sketched: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """(origin, limits) from `sketches`; limits has the `low` and `high` of each rule's ratio."""
     limits = F.struct(*(_fence(rule, fences.reach) for rule in fences.rules))
-    trusted = F.when(F.sum("documents") >= fences.min_documents * len(RATIOS), limits)
+    typical, bucket = _typical(fences.prior_documents), ["ratio", "value", "documents"]
     sketched = sketched.withColumn("language", F.struct("origin.lang"))
-    of_source = sketched.groupBy("origin", "language").agg(trusted.alias("own"))
-    of_language = sketched.groupBy("language").agg(trusted.alias("wider"))
-    of_corpus = sketched.agg(limits).scalar()
-    return join_salted(of_source, of_language, "language", spread_by="origin").select(
-        "origin", F.coalesce("own", "wider", of_corpus).alias("limits")
+    origins = sketched.select("origin", "language").distinct()
+
+    languages = origins.select("language").distinct()
+    from_corpus = languages.withColumn("typical", sketched.agg(typical).scalar())
+    of_language = (
+        sketched.select("language", *bucket)
+        .union(from_corpus.select("language", F.inline("typical")))
+        .groupBy("language")
+        .agg(typical)
+    )
+    from_language = join_salted(origins, of_language, "language", spread_by="origin")
+    return (
+        sketched.select("origin", *bucket)
+        .union(from_language.select("origin", F.inline("typical")))
+        .groupBy("origin")
+        .agg(limits.alias("limits"))
     )
 
 
@@ -123,17 +153,13 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
         return F.when(~within, ratio)
 
     broken = F.array_compact(F.array(*map(name_if_broken, limits.schema["limits"].dataType.names)))
-    base_failed = F.expr(
-        f"counts.n_words < {MIN_WORDS} "
-        f"OR 100 * counts.n_repeat_words > {MAX_REPEAT_PERCENT} * counts.n_words"
-    )
     limits, is_broadcast = keep_decisions(limits, "octet_length(to_json(struct(origin, limits)))")
     if is_broadcast:
         joined = rows.join(limits, "origin", "left")
     else:
         joined = join_salted(rows, limits, "origin", spread_by="row.doc_id")
     return (
-        joined.withColumns({"base_failed": base_failed, "broken_rules": broken})
+        joined.withColumns({"base_failed": _fails_base(), "broken_rules": broken})
         .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
         .drop("limits")
     )
@@ -141,7 +167,8 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
 
 def _judged_by_own_thresholds(rows: DataFrame, fences: Fences) -> DataFrame:
     with Scratch(rows.sparkSession, "quality-sketches") as scratch:
-        return judged(rows, thresholds(scratch.keep(sketches(rows)), fences))
+        sketched = scratch.keep(sketches(rows.where(~_fails_base())))
+        return judged(rows, thresholds(sketched, fences))
 
 
 def quality_verdicts(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -150,7 +177,8 @@ def quality_verdicts(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     A document fails the base if it has fewer than 20 words, as a null or empty text has, or more
     than 30 percent of them in repeated windows. It is kept if it neither fails the base nor lies
     outside a fence. A value on a fence is inside. A null lang or source is a group like any other.
-    Repeated rows each count and are judged alike, and so are rows without a doc_id.
+    Repeated rows each count and are judged alike, and so are rows without a doc_id. Documents that
+    fail the base move no fence, however many they are.
     """
     counted = measured(docs).withColumn("row", F.struct("row.doc_id"))
     rows = Scratch(docs.sparkSession, "text-counts").keep(counted)

@@ -58,6 +58,15 @@ def test_thresholds_follow_the_language_and_source(spark):
     ]
 
 
+def test_no_number_of_empty_texts_and_no_single_document_turns_a_sources_verdicts(spark):
+    docs = [(n, prose(60, n), "en", "essays") for n in range(600)]
+    docs += [(n, prose(60, n), "en", "with gaps") for n in range(100)]
+    docs += [(-1, text, "en", "with gaps") for text in (None, "") * 200]
+    docs += [(n, table_row(n), "en", f"{size} tables") for size in (49, 50) for n in range(size)]
+    verdicts = quality_rules.quality_verdicts(documents(spark, docs))
+    assert rows(verdicts.where("NOT kept"), "doc_id") == [(-1,)] * 400
+
+
 def test_merged_sketches_give_quartiles_within_one_percent(spark):
     texts = [" ".join(["w" * (3 + n % 40)] * 5 + ["ab"] * (n % 7)) for n in range(401)]
     halves = [
