@@ -15,6 +15,7 @@ _TOLERANCE = 1e-9
 _PIVOTS_PER_SIZE = 20
 _SMOOTHING = 0.9
 _NEGLIGIBLE_BINS = 0.5
+_MAX_CLASSES = 2048
 
 
 def best_pattern(prices: np.ndarray) -> np.ndarray:
@@ -139,6 +140,20 @@ def _wasteful(counts: np.ndarray, held: np.ndarray, room: int, waste_percent: fl
     return np.isin(np.arange(len(counts)), order[: enough.argmax()])
 
 
+def enough_classes(histogram: np.ndarray, classes: int, waste_percent: float) -> int:
+    """`classes`, doubled until rounding sizes up to them costs at most half the `waste_percent`.
+
+    Small items need fine classes. More than 2,048 would make the linear program too slow.
+    """
+    sizes = np.arange(1, len(histogram) + 1)
+    while 2 * classes <= _MAX_CLASSES:
+        rounding = -sizes % math.ceil(len(histogram) / classes)
+        if 200 * (histogram @ rounding) <= waste_percent * (histogram @ sizes):
+            break
+        classes *= 2
+    return classes
+
+
 class Layout:
     """Where each item goes, given only its rank by size. Bins have a room of len(histogram).
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plylake.llm.arrays import as_binaries, expand
-from plylake.llm.cutting_stock import Layout
+from plylake.llm.cutting_stock import Layout, enough_classes
 from plylake.llm.frames import keep_decisions
 from plylake.llm.texts import slices
 from plylake.llm.tokens import TOKEN, read_tokenizer, word_encoder
@@ -93,8 +93,8 @@ def place_pieces(
     """Add sequence_id, from 0, and the `offset` there to `token_pieces`.
 
     The plan counts lengths in steps of `context` / `length_classes`, which keeps its linear
-    program small at any context and costs half a step of padding per piece. Equal lengths are
-    ranked by doc_id and start, so the result does not depend on partitioning.
+    program small at any context and costs half a step of padding per piece. Short pieces get finer
+    steps. Equal lengths are ranked by doc_id and start, so partitioning does not affect the result.
 
     Padding is at most `padding_percent` of all sequences, or less than one sequence. If the plan
     leaves more, the pieces of its emptiest sequences are laid end to end and cut where a sequence
@@ -109,7 +109,8 @@ def place_pieces(
     for length, count in lengths.groupBy("length").count().collect():
         histogram[length - 1] = count
 
-    layout = Layout(histogram, length_classes, padding_percent)
+    classes = enough_classes(histogram, length_classes, padding_percent)
+    layout = Layout(histogram, classes, padding_percent)
     with Scratch(spark, "ranks") as scratch:
         positions, _ = keep_decisions(_positions(lengths, layout, scratch), row_bytes=16)
     return _cut_at_borders(stored.join(positions, "serial"), context)

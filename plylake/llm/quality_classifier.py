@@ -40,11 +40,13 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """The fit takes `steps` AdaGrad steps over at most `max_rows` labelled documents."""
+    """The fit takes `steps` AdaGrad steps over at most `max_rows` labelled documents, or as many
+    as it needs to see each of them `passes` times."""
 
     max_rows: int = 10_000
     rank: int = 8
     steps: int = 600
+    passes: int = 3
     batch_rows: int = 64
     rate: float = 0.3
     factor_rate: float = 0.02
@@ -122,7 +124,8 @@ def descend(
     rates = np.array([training.rate] + [training.factor_rate] * training.rank, np.float32)
     # Starting above zero keeps the first step of a rare word as small as its slope.
     squares = np.full(parameters.shape, 1e-3, np.float32)
-    for rows, labels in itertools.islice(itertools.cycle(batches), training.steps):
+    steps = max(training.steps, training.passes * len(batches))
+    for rows, labels in itertools.islice(itertools.cycle(batches), steps):
         bias_slope, present, slopes = model.gradient(rows, labels)
         slopes += training.decay * parameters[present]
         squares[present] += slopes**2

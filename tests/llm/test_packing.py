@@ -146,3 +146,11 @@ def test_the_query_places_every_id_with_little_padding(spark, medium_dir):
         assert piece["ids_crc32"] == zlib.crc32(part)
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert covered.total() > 0.99 * 1024 * assert_gapless(pieces, 1024)
+
+
+def test_short_pieces_are_all_placed_by_patterns():
+    short, mixed = np.zeros(1024, np.int64), np.full(1024, 100)
+    short[20:120] = 1000
+    assert cutting_stock.enough_classes(mixed, 256, 1) == 256
+    layout = cutting_stock.Layout(short, cutting_stock.enough_classes(short, 256, 1), 1)
+    assert not (layout.positions(np.arange(short.sum())) % 1024).any()
