@@ -2,6 +2,7 @@
 
 Patterns are Java regular expressions over normalised sentences: lower case, "licence" spelt
 "license", and one blank for everything but ASCII letters and digits, so that "2.0" is "2 0".
+A plus after a version reads "or later".
 """
 
 from typing import NamedTuple
@@ -22,29 +23,61 @@ KEYWORDS = (
     "advertising",
     "misrepresented",
     "domain",
-    "creativecommons",
+    "commons",
+    "cc0",
     "later",
     "vorbehalten",
     "droits",
     "derechos",
 )
 
+
+def _key(license_name: str) -> str:
+    return "".join(filter(str.isalnum, license_name.lower().removesuffix(".0")))
+
+
+_NOT_DENIED = "(?<! (?:not|never|longer|[a-z]{2,5}n t) [a-z]{0,12} ?)"
 _UNDER = (
-    "(?:(?<!not )(?:licensed|released|distributed|available|provided) under"
+    f"(?:{_NOT_DENIED}(?:licensed|released|distributed|available|provided) under"
     "(?: the terms of)?(?: the| an| a)?"
     "|redistribute it and or modify it under the terms of the|spdx license identifier|license)"
 )
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
+_GFDL = f"(?:{_UNDER}|terms of the) (?:gnu free documentation license|gfdl)"
 _VERSION = "(?: as published by the free software foundation)?(?: either)?(?: version | v |v| v| )"
 _CC_BY = (
     f"(?:{_UNDER} (?:cc by|creative commons attribution)|creativecommons org licenses by)"
 )
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
 
+# The titles of the GNU licences' own texts.
+_GNU_TITLES = {
+    "AGPL-3.0": "affero general public license version 3 19 november 2007",
+    "LGPL-3.0": "lesser general public license version 3 29 june 2007",
+    "LGPL-2.1": "lesser general public license version 2 1 february 1999",
+    "LGPL-2.0": "library general public license version 2 june 1991",
+    "GPL-3.0": "general public license version 3 29 june 2007",
+    "GPL-2.0": "general public license version 2 june 1991",
+    "GPL-1.0": "general public license version 1 february 1989",
+    "GFDL-1.3": "free documentation license version 1 3 3 november 2008",
+    "GFDL-1.2": "free documentation license version 1 2 november 2002",
+}
+
 SENTENCES = {
-    "copyright": "copyright (?:c )?(?:copyright )?[12][0-9]{3}",
+    "copyright": "copyright (?:c|copyright|[12][0-9]{3})",
+    "spdx_or": "spdx license alternative",
+    **{f"{_key(name)}_title": f"gnu {title}" for name, title in _GNU_TITLES.items()},
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies",
+    "apache2_title": "apache license version 2 0 january 2004",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    "mpl11_title": "(?<=^ )mozilla public license version 1 1",
+    "mpl2_title": "(?<=^ )mozilla public license version 2 0",
+    "artistic_title": "(?<=^ )the artistic license",
+    "artistic_intent": "to state the conditions under which a package may be copied",
+    "cc_title": "creative commons legal code",
+    "cc0_universal": "(?<=^ )cc0 1 0 universal",
     "rights_reserved": (
         "all rights reserved|alle rechte vorbehalten|tous droits r serv s"
         "|todos los derechos reservados"
@@ -69,13 +102,18 @@ SENTENCES = {
     "boost_named": f"{_UNDER} (?:boost software license|bsl 1 0)",
     "apache2_named": f"{_UNDER} apache(?: software)?(?: license)?{_VERSION}2",
     "apache_copy": "you may obtain a copy of the license at",
+    "mpl11_named": f"(?:{_UNDER}|subject to the) (?:mozilla public license|mpl){_VERSION}1 1",
     "mpl2_named": f"(?:{_UNDER}|terms of the) (?:mozilla public license|mpl){_VERSION}2",
     "epl2_named": f"{_UNDER} (?:eclipse public license|epl){_VERSION}2",
+    "gpl1_named": f"{_UNDER} {_GPL}{_VERSION}1",
     "gpl2_named": f"{_UNDER} {_GPL}{_VERSION}2",
     "gpl3_named": f"{_UNDER} {_GPL}{_VERSION}3",
+    "lgpl2_named": f"{_UNDER} {_LGPL}{_VERSION}2(?! 1 )",
     "lgpl21_named": f"{_UNDER} {_LGPL}{_VERSION}2 1",
     "lgpl3_named": f"{_UNDER} {_LGPL}{_VERSION}3",
     "agpl3_named": f"{_UNDER} {_AGPL}{_VERSION}3",
+    "gfdl12_named": f"{_GFDL}{_VERSION}1 2",
+    "gfdl13_named": f"{_GFDL}{_VERSION}1 3",
     "cc0_named": f"{_UNDER} (?:cc0|creative commons zero)|creativecommons org publicdomain zero",
     "cc_by_named": f"{_CC_BY}(?!{_NC}|{_SA}|{_ND})",
     "cc_by_sa_named": f"{_CC_BY}{_SA}",
@@ -84,32 +122,43 @@ SENTENCES = {
     "cc_by_nc_sa_named": f"{_CC_BY}{_NC}{_SA}",
     "cc_by_nc_nd_named": f"{_CC_BY}{_NC}{_ND}",
     "unlicense_grant": "free and unencumbered software released",
-    "public_domain": "(?<!not )(?:released|dedicated|placed) (?:in|into|to) the public domain",
+    "public_domain": f"{_NOT_DENIED}(?:released|dedicated|placed) (?:in|into|to) the public domain",
 }
 
 
 class Rule(NamedTuple):
-    """A licence, its category, and the sentences that state it, in their order."""
+    """A licence, its category, and the sentences that state it, in their order.
+
+    A licence's own text goes on with sample notices. The rule for it `absorbs` those sentences.
+    """
 
     license: str
     category: str
     sentences: tuple[str, ...]
+    absorbs: tuple[str, ...] = ()
 
 
 # From the most restrictive to the least.
 CATEGORIES = ("reserved", "restricted", "copyleft", "permissive", "public_domain")
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")
-_GNU = {
-    "AGPL-3.0": "agpl3_named",
-    "LGPL-3.0": "lgpl3_named",
-    "LGPL-2.1": "lgpl21_named",
-    "GPL-3.0": "gpl3_named",
-    "GPL-2.0": "gpl2_named",
-}
+_GNU = {name: f"{_key(name)}_named" for name in _GNU_TITLES}
+_SAMPLE = ("copyright", "rights_reserved", "as_is", "no_warranty", "or_later", "apache_copy")
+
+
+def _gnu_text(name: str) -> Rule:
+    opening = (f"{_key(name)}_title", "copyright", "gnu_verbatim")
+    return Rule(f"{name}-only", "copyleft", opening, (*_SAMPLE, _GNU[name]))
+
 
 # An earlier rule uses up its sentences, so the longer of two similar rules stands first.
 RULES = (
+    *map(_gnu_text, _GNU),
+    Rule("Apache-2.0", "permissive", ("apache2_title", "apache_terms"), _SAMPLE),
+    Rule("MPL-1.1", "copyleft", ("mpl11_title",), (*_SAMPLE, "mpl11_named")),
+    Rule("MPL-2.0", "copyleft", ("mpl2_title",), _SAMPLE),
+    Rule("Artistic-1.0", "permissive", ("artistic_title", "artistic_intent"), _SAMPLE),
+    Rule("CC0-1.0", "public_domain", ("cc_title", "cc0_universal"), _SAMPLE),
     Rule("BSD-4-Clause", "permissive", (*_BSD, "bsd_advertising", "bsd_endorse")),
     Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd_endorse")),
     Rule("BSD-2-Clause", "permissive", _BSD),
@@ -125,6 +174,7 @@ RULES = (
     Rule("Apache-2.0", "permissive", ("apache2_named",)),
     *(Rule(f"{name}-or-later", "copyleft", (named, "or_later")) for name, named in _GNU.items()),
     *(Rule(f"{name}-only", "copyleft", (named,)) for name, named in _GNU.items()),
+    Rule("MPL-1.1", "copyleft", ("mpl11_named",)),
     Rule("MPL-2.0", "copyleft", ("mpl2_named",)),
     Rule("EPL-2.0", "copyleft", ("epl2_named",)),
     Rule("CC-BY-NC-ND", "restricted", ("cc_by_nc_nd_named",)),

@@ -19,6 +19,8 @@ from plylake.relational import computed_once
 # Notices are wrapped at any word, so one line feed ends no sentence, nor does the stop in "v. 2".
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r#*/;-]*+\n"
 _OTHER, _UNKNOWN = "other", "unknown"
+_GRANTS = " (?:licensed under|spdx license identifier|is hereby granted|terms of this license) "
+_SPDX_OPERATOR = r"[ \t]{}[ \t(](?<=spdx-license-identifier:.{{0,500}})"
 # So many unrecognised sentences, such as the number of a clause, may stand between two of a rule.
 _BETWEEN = f"(?: (?:{_OTHER}|{_UNKNOWN})){{0,2}} "
 
@@ -27,8 +29,17 @@ def _has_keyword(lowered: Column) -> Column:
     return functools.reduce(operator.or_, map(lowered.contains, KEYWORDS))
 
 
+def _with_terms_apart(lowered: Column) -> Column:
+    """Each licence of an SPDX expression becomes a sentence of its own, and so does each OR."""
+    apart = F.regexp_replace(lowered, _SPDX_OPERATOR.format("and"), ". spdx-license-identifier: ")
+    alternative = ". spdx license alternative. spdx-license-identifier: "
+    apart = F.regexp_replace(apart, _SPDX_OPERATOR.format("or"), alternative)
+    return F.when(lowered.contains("spdx-"), apart).otherwise(lowered)
+
+
 def _normalised(sentence: Column) -> Column:
     spelt = F.regexp_replace(F.regexp_replace(sentence, "licenc", "licens"), "©", " copyright ")
+    spelt = F.regexp_replace(spelt, r"(gpl[^ ]{0,4}[0-9])\+", "$1 or later ")
     return F.regexp_replace(F.concat(F.lit(" "), spelt, F.lit(" ")), "[^a-z0-9]+", " ")
 
 
@@ -39,7 +50,7 @@ def _identifiers(sentence: Column) -> Column:
         for name, pattern in SENTENCES.items()
     ]
     known = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["col2"]
-    fallback = F.array(F.when(sentence.rlike(" licensed under "), _UNKNOWN).otherwise(_OTHER))
+    fallback = F.array(F.when(sentence.rlike(_GRANTS), _UNKNOWN).otherwise(_OTHER))
     return let(known, lambda names: F.when(F.size(names) > 0, names).otherwise(fallback))
 
 
@@ -54,44 +65,52 @@ def sentence_identifiers(text: Column | str) -> Column:
         return F.when(_has_keyword(sentence), known).otherwise(F.array(F.lit(_OTHER)))
 
     def identify_all(lowered: Column) -> Column:
-        names = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), identify))
+        names = F.flatten(F.transform(F.split(_with_terms_apart(lowered), _SENTENCE_END), identify))
         return F.when(_has_keyword(lowered), names).otherwise(F.array())
 
     return let(F.lower(text), identify_all)
 
 
 def matched_licenses(identifiers: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """The licences that the rules find, in the order of the text.
+    """The licences that the rules find, in the order of the text, as arrays of alternatives.
 
     "All rights reserved" just ahead of a licence belongs to its copyright line and is not reported.
     """
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "), F.lit(" "))
     for rule in rules:
         pattern = f"(?: copyright{_BETWEEN}rights_reserved)? {_BETWEEN.join(rule.sentences)}(?= )"
+        if rule.absorbs:
+            pattern += f"(?: (?:{'|'.join((_OTHER, _UNKNOWN, *rule.absorbs))})(?= ))*+"
         sequence = F.regexp_replace(sequence, pattern, f" <{rule.license}>")
-    found = F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>")))
+    sequence = F.regexp_replace(sequence, "> spdx_or <", " ")
+    found = F.transform(F.regexp_extract_all(sequence, F.lit("<(.+?)>")), lambda x: F.split(x, " "))
     return F.when(F.size(identifiers) > 0, found).otherwise(F.array())
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(doc_id, licenses, category, sentences) for every row.
 
-    category is that of the most restrictive licence. It is "unknown" if a licence is granted that
-    no rule knows, and "none" without any notice, as for a null or empty text. sentences lists the
-    recognised identifiers as evidence. Repeated rows and rows without a doc_id each get a result.
+    category is that of the most restrictive licence, where of two joined by an SPDX OR the less
+    restrictive counts. It is "unknown" if a licence is granted that no rule knows, and "none"
+    without any notice, as for a null or empty text. sentences lists the recognised identifiers as
+    evidence. Repeated rows and rows without a doc_id each get a result.
     """
-    licenses, identifiers = F.col("licenses"), F.col("identifiers")
-    category = F.when(F.array_contains(identifiers, _UNKNOWN), _UNKNOWN).otherwise("none")
-    for name in reversed(CATEGORIES):
-        members = F.array(*(F.lit(rule.license) for rule in rules if rule.category == name))
-        category = F.when(F.arrays_overlap(licenses, members), name).otherwise(category)
+    identifiers = F.col("identifiers")
+    places = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
+    freedom = F.map_from_arrays(F.lit(list(places)), F.lit(list(places.values())))
+    chosen = F.transform("choices", lambda xs: F.array_max(F.transform(xs, lambda x: freedom[x])))
+    is_granted = F.exists(identifiers, lambda name: name.rlike(f"{_UNKNOWN}|_grant|_title"))
+    category = F.coalesce(
+        F.get(F.lit(list(CATEGORIES)), F.array_min(chosen)),
+        F.when(is_granted, _UNKNOWN).otherwise("none"),
+    )
     matched = let(identifiers, lambda names: matched_licenses(names, rules))
     return (
         docs.select("doc_id", computed_once(sentence_identifiers("text")).alias("identifiers"))
-        .withColumn("licenses", computed_once(matched))
+        .withColumn("choices", computed_once(matched))
         .select(
             "doc_id",
-            "licenses",
+            F.array_distinct(F.flatten("choices")).alias("licenses"),
             category.alias("category"),
             F.array_remove(identifiers, _OTHER).alias("sentences"),
         )

@@ -1,5 +1,9 @@
 """The notices here are put together for the tests and license nothing."""
 
+from pathlib import Path
+
+import pytest
+
 from plylake.llm import licenses, queries
 from plylake.llm.license_catalog import RULES, SENTENCES
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -20,6 +24,7 @@ MIT = """Permission is hereby granted, free of charge, to any person obtaining a
 The above copyright notice and this permission notice shall be included in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS"."""
+SPDX = "// SPDX-License-Identifier:"
 LONG = prose(200_000, 1).replace("a ", ". ")
 
 CASES = [
@@ -37,6 +42,13 @@ CASES = [
     ("Released under CC0. Tous droits réservés.", ("CC0-1.0", "All-Rights-Reserved"), "reserved"),
     ("This is not licensed under the MIT License.", (), "unknown"),
     ("Licensed under the Friendly Wombat Terms.", (), "unknown"),
+    ("This was never released under the MIT License.", (), "none"),
+    ("It hasn't been released into the public domain.", (), "none"),
+    (f"{SPDX} Apache-2.0 AND GPL-2.0-only", ("Apache-2.0", "GPL-2.0-only"), "copyleft"),
+    (f"{SPDX} GPL-2.0+ OR MIT\nthis and BSD-2-Clause", ("GPL-2.0-or-later", "MIT"), "permissive"),
+    (f"{SPDX} (MIT OR ISC) AND (MPL-2.0)", ("MIT", "ISC", "MPL-2.0"), "copyleft"),
+    (f"{SPDX} Wombat-1.0", (), "unknown"),
+    (MIT.partition("\n")[0], (), "unknown"),
     ("A licensed plumber went to MIT and read about the Apache.", (), "none"),
     (f"{LONG}\nReleased under the MIT License", ("MIT",), "permissive"),
     (None, (), "none"),
@@ -53,8 +65,21 @@ def test_notices_look_alikes_and_odd_rows(spark):
     assert dict(rows(found, "doc_id", "sentences"))[5] == ("mit_grant", "mit_notice", "as_is")
 
 
+def test_the_licences_own_texts(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    names |= {x: x for x in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    names |= {x: f"{x}-only" for x in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    names |= {x: f"{x}.0-only" for x in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    if not all((folder / file).exists() for file in names):
+        pytest.skip("This system has no copies of the licences.")
+    texts = documents(spark, [(folder / file).read_text() for file in names])
+    found = rows(licenses.scan_licenses(texts), "doc_id", "licenses")
+    assert [own for _, own in found] == [(name,) for name in names.values()]
+
+
 def test_rules_name_only_known_sentences():
-    assert {name for rule in RULES for name in rule.sentences} <= SENTENCES.keys()
+    assert {name for rule in RULES for name in rule.sentences + rule.absorbs} <= SENTENCES.keys()
 
 
 def test_the_query_finds_every_licence_line(spark, medium_dir):
