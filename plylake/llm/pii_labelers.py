@@ -33,6 +33,8 @@ INSTITUTION_WORDS = """
     Inc Institute License Ltd Museum Park Public Road School Software Square States Street
     University
 """.split()
+PLACE_WORDS = "Cape Fort Lake Las Los Mount New Port Saint San Sankt Santa São".split()
+FORMS_OF_ADDRESS = "Dear Dr Frau Herr Madame Monsieur Mr Mrs Ms Prof Señor Señora".split()
 STREET_TYPES = """
     Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way
 """.split()
@@ -64,7 +66,8 @@ LEARNT_KINDS = {
     "access_key": rf"{_one_of(KEY_PREFIXES)}[A-Za-z0-9_-]{{16,}}+",
     "password": r"""(?<=[=:]|[=:][ "']|[=:] ["'])[A-Za-z0-9_!$%&*+#@-]{8,}+""",
     "name": (
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,24}}+(?: \p{{Lu}}\.)?(?: {_NAME}){{1,3}}(?!\p{{L}})"
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,24}}+(?= \p{{Lu}})(?<!{_one_of(FORMS_OF_ADDRESS)})"
+        rf"(?: \p{{Lu}}\.)?(?: {_NAME}){{1,3}}(?!\p{{L}})"
     ),
 }
 KINDS = BASE_KINDS | LEARNT_KINDS
@@ -179,9 +182,10 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
     "regex_strict_form": _strict_form,
     "regex_placeholder": _placeholder,
     "gazetteer_marker": lambda span: _vote(_by_kind(span, "value", _KNOWN_MARKERS)),
-    "gazetteer_given_name": lambda span: _verdict(_name_with(span, GIVEN_NAMES)),
+    "gazetteer_given_name": lambda span: _vote(_name_with(span, GIVEN_NAMES)),
     "gazetteer_family_name": lambda span: _vote(_name_with(span, FAMILY_NAMES)),
     "gazetteer_institution": lambda span: _vote(against=_name_with(span, INSTITUTION_WORDS)),
+    "gazetteer_place": lambda span: _vote(against=_name_with(span, PLACE_WORDS)),
     "context_cue": _cue,
     "context_counter_cue": _counter_cue,
     "context_continues": lambda span: _vote(against=span["after"].rlike(r"^(?:\w|[./-][0-9]|\()")),

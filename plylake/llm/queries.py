@@ -108,6 +108,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(_listed(_of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
+        (F.size("spans") > 0).alias("has_pii"),
     )
 
 
