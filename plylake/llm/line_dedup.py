@@ -215,10 +215,13 @@ def deduplicate_lines(
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 10, min_words: int = 1, min_percent: int = 0
+) -> DataFrame:
     """The documents with the texts that `deduplicate_lines` leaves, and any n_chars to match.
 
-    A document that loses all its words goes. One that loses no line stays exactly as it was.
+    A document that loses no line stays exactly as it was. Another goes if it is left with fewer
+    than `min_words` words, or with less than `min_percent` of its bytes.
     """
     rows = _deduplicated(docs, min_chars, MAX_FILTER_BYTES)
     changed = F.col("n_dropped") > 0
@@ -226,5 +229,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    has_word = F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")
-    return rows.where(~changed | has_word).select(row.alias("row")).select("row.*")
+    blank = r"\x20\x09-\x0D"
+    has_words = F.col("kept_text").rlike(rf"\A(?:[{blank}]*+[^{blank}]++){{{min_words}}}+")
+    has_share = F.expr(f"100L * octet_length(kept_text) >= {min_percent}L * octet_length(row.text)")
+    return rows.where(~changed | (has_words & has_share)).select(row.alias("row")).select("row.*")
