@@ -28,12 +28,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line to its first document, and drop those with nothing else.
+    """Leave each repeated line to its first document, and drop what that reduces to a remnant.
+
+    A remnant has under 20 words or under a fifth of its text. It is what a near copy leaves behind,
+    and the next stage would find it like nothing.
 
     Null and empty texts, and rows without a doc_id, stay as they are. Rows with one doc_id count
     as one document, so they take no line from each other.
     """
-    return line_dedup.drop_repeated_lines(docs)
+    return line_dedup.drop_repeated_lines(docs, min_words=quality_rules.MIN_WORDS, min_percent=20)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
