@@ -3,12 +3,14 @@
 Each task sorts its captures into runs of CDXJ lines and cuts them at common borders. The pieces
 between two borders go to one task, in blocks, and a loser tree merges them there. The blocks
 arrive in the order in which the merge will ask for them (Knuth's forecasting), so the task holds
-one block of each run. Borders are whole lines, so even one URL's captures spread over many tasks.
+one block of each run. Runs beyond a fixed fan-in are first merged into longer ones, pass by pass.
+Borders are whole lines, so even one URL's captures spread over many tasks.
 """
 
 import bisect
 import collections
 import itertools
+import math
 import operator
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +24,7 @@ from plylake.llm.frames import let
 from plylake.runtime import Batches, busy_partitions, map_batches
 from plylake.scratch import Scratch
 
+_LINES_PER_PART = 4_000_000
 _SAMPLES_PER_PART = 32
 _BLOCK_LINES = 256
 _BATCH_LINES = 10_000
@@ -107,11 +110,56 @@ def _runs_of(blocks: Iterator[dict]) -> list[Iterator[str]]:
     return [lines(run) for run in waiting]
 
 
-def merge_sorted(lines: DataFrame, parts: int, run_lines: int = 200_000) -> DataFrame:
+def _as_blocks(lines: Iterator[str], part: int, run: int) -> Iterator[dict]:
+    number, previous, block = 0, "", list(itertools.islice(lines, _BLOCK_LINES))
+    while block:
+        following = list(itertools.islice(lines, _BLOCK_LINES))
+        yield {
+            "part": part,
+            "needed_after": previous,
+            "number": number,
+            "run": run,
+            "is_last": not following,
+            "lines": "\n".join(block),
+        }
+        number, previous, block = number + 1, block[-1], following
+
+
+def _merged_groups(batches: Batches, *key: str) -> Iterator[tuple[object, Iterator[str]]]:
+    blocks = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    for group, own in itertools.groupby(blocks, operator.itemgetter(*key)):
+        yield group, loser_tree_merge(_runs_of(own))
+
+
+def _longer_runs(blocks: DataFrame, fan_in: int, tasks: int) -> DataFrame:
+    """Merge every `fan_in` consecutive runs of a part into one."""
+
+    def merge(batches: Batches) -> Batches:
+        for (part, run), lines in _merged_groups(batches, "part", "longer"):
+            yield from (pa.RecordBatch.from_pylist([x]) for x in _as_blocks(lines, part, run))
+
+    dealt = (
+        blocks.withColumn("longer", F.expr(f"run div {fan_in}"))
+        .repartition(tasks, "part", "longer")
+        .sortWithinPartitions("part", "longer", "needed_after", "number")
+    )
+    return map_batches(dealt, merge, _BLOCK)
+
+
+def merge_sorted(
+    lines: DataFrame,
+    parts: int,
+    run_lines: int = 200_000,
+    fan_in: int = 512,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """(part, number, line): the column `line`, without nulls or line feeds, in ascending order.
 
-    Lines are numbered from 0 in each of at most `parts` parts. A task sorts `run_lines` at a time.
+    Lines are numbered from 0 in each of at most `parts` parts. A task sorts `run_lines` at a time,
+    and merges at most `fan_in` runs at a time. The runs are kept in the `scratch`.
     """
+    if fan_in < 2:
+        raise ValueError("A merge needs a fan-in of at least two.")
     spark = lines.sparkSession
     drawn = lines.orderBy(F.xxhash64("line")).limit(parts * _SAMPLES_PER_PART).collect()
     sample = sorted(row.line for row in drawn)
@@ -122,15 +170,7 @@ def merge_sorted(lines: DataFrame, parts: int, run_lines: int = 200_000) -> Data
     def blocks_of(run: list[str], run_id: int) -> Iterator[dict]:
         cuts = [0, *(bisect.bisect_left(run, border) for border in borders.value), len(run)]
         for part, (low, high) in enumerate(itertools.pairwise(cuts)):
-            for number, start in enumerate(range(low, high, _BLOCK_LINES)):
-                yield {
-                    "part": part,
-                    "needed_after": run[start - 1] if number else "",
-                    "number": number,
-                    "run": run_id,
-                    "is_last": start + _BLOCK_LINES >= high,
-                    "lines": "\n".join(run[start : min(start + _BLOCK_LINES, high)]),
-                }
+            yield from _as_blocks(iter(run[low:high]), part, run_id)
 
     def sort_runs(batches: Batches) -> Batches:
         unsorted = itertools.chain.from_iterable(batch["line"].to_pylist() for batch in batches)
@@ -139,19 +179,26 @@ def merge_sorted(lines: DataFrame, parts: int, run_lines: int = 200_000) -> Data
             yield pa.RecordBatch.from_pylist(list(blocks_of(run, next(run_ids))))
 
     def merge(batches: Batches) -> Batches:
-        blocks = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        for part, own in itertools.groupby(blocks, operator.itemgetter("part")):
-            merged = enumerate(loser_tree_merge(_runs_of(own)))
+        for part, own in _merged_groups(batches, "part"):
+            merged = enumerate(own)
             while some := list(itertools.islice(merged, _BATCH_LINES)):
                 numbers, texts = map(list, zip(*some, strict=True))
                 yield pa.record_batch([[part] * len(some), numbers, texts], _MERGED.names)
 
-    dealt = (
-        map_batches(lines.select("line"), sort_runs, _BLOCK)
-        .repartitionById(parts, F.col("part").cast("int"))
-        .sortWithinPartitions("part", "needed_after", "number")
+    scratch, task, own_run = scratch or Scratch(spark, "runs"), "(run >> 32)", f"run % {1 << 32}"
+    blocks, last = scratch.keep_measured(
+        map_batches(lines.select("line"), sort_runs, _BLOCK),
+        task=f"coalesce(max({task}), 0)",
+        own_run=f"coalesce(max({own_run}), 0)",
     )
-    return map_batches(dealt, merge, from_arrow_schema(_MERGED))
+    per_task = last["own_run"] + 1
+    blocks = blocks.withColumn("run", F.expr(f"{task} * {per_task} + {own_run}"))
+    runs = (last["task"] + 1) * per_task
+    while runs > fan_in:
+        blocks, runs = scratch.keep(_longer_runs(blocks, fan_in, parts)), math.ceil(runs / fan_in)
+    dealt = blocks.repartitionById(parts, F.col("part").cast("int"))
+    in_order = dealt.sortWithinPartitions("part", "needed_after", "number")
+    return map_batches(in_order, merge, from_arrow_schema(_MERGED))
 
 
 def index_lines(records: DataFrame) -> DataFrame:
@@ -170,7 +217,9 @@ def capture_histories(records: DataFrame, parts: int | None = None) -> DataFrame
     """
     spark = records.sparkSession
     with Scratch(spark, "captures") as scratch:
-        merged = merge_sorted(scratch.keep(index_lines(records)), parts or busy_partitions(spark))
+        lines, figures = scratch.keep_measured(index_lines(records))
+        parts = parts or max(busy_partitions(spark), math.ceil(figures["rows"] / _LINES_PER_PART))
+        merged = merge_sorted(lines, parts, scratch=scratch)
         index = Scratch(spark, "capture-index").keep(
             merged.selectExpr("part", "number", "split(line, ' ', 3) AS entry").selectExpr(
                 "part", "number", "entry[0] AS url_key", "entry[1] AS timestamp", "entry[2] AS json"

@@ -83,6 +83,21 @@ def test_the_external_merge_sorts_and_spreads_a_hot_key(spark):
     assert max(collections.Counter(part for part, *_ in merged).values()) < 0.35 * len(lines)
 
 
+def test_thousands_of_runs_merge_with_a_fixed_fan_in(spark, monkeypatch):
+    longer_runs, runs_left = capture_index._longer_runs, []
+
+    def counting(*arguments):
+        blocks = longer_runs(*arguments)
+        runs_left.append(blocks.select("run").distinct().count())
+        return blocks
+
+    monkeypatch.setattr(capture_index, "_longer_runs", counting)
+    frame = spark.range(15_000, numPartitions=4).selectExpr("string(hash(id) % 900) AS line")
+    merged = rows(capture_index.merge_sorted(frame, parts=3, run_lines=3, fan_in=20))
+    assert [(line,) for *_, line in merged] == rows(frame)
+    assert runs_left == [250, 13]
+
+
 def test_url_keys(spark):
     keys = {
         "HTTPS://user@WWW.Example.org:443/A/b/?z=1&a=2#top": "org,example)/a/b?a=2&z=1",
