@@ -1,10 +1,19 @@
+import hashlib
+import string
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from plylake.llm import line_dedup, queries, queries_sql
-from tests.llm.corpus import assert_columns_survive, documents, prose, with_clashing_columns
-from tests.support import rows
+from tests.llm.corpus import (
+    ascii_lower,
+    assert_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
+from tests.support import rows, stored
 
 LONG_LINE = "y" * 400_000
 MANY_LINES = "\n".join(f"line number {number}" for number in range(30_000))
@@ -81,3 +90,16 @@ def test_the_query_equals_its_sql(spark, medium_dir):
         connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
         expected = pa.table(connection.sql(queries_sql.DEDUPLICATED_LINES))
     assert rows(queries.bloom_line_dedup(spark, medium_dir)) == rows(expected)
+
+
+def test_the_query_matches_a_dictionary_of_all_lines(spark, medium_dir):
+    owners, expected = {}, []
+    for doc in sorted(stored(medium_dir, "documents"), key=lambda doc: doc["doc_id"]):
+        doc_id, lines, kept = doc["doc_id"], doc["text"].split("\n"), []
+        for line in lines:
+            key = ascii_lower(line.strip(string.whitespace))
+            if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id:
+                kept.append(line)
+        digest = hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        expected.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    assert rows(queries.bloom_line_dedup(spark, medium_dir)) == expected

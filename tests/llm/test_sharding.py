@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -59,3 +60,6 @@ def test_the_query_places_every_document(spark, medium_dir):
     )
     assert_gapless(rows(placed, "shard", "slot"))
     assert set(rows(placed, "shard", "grown_shard")) == {(n, x) for n in range(8) for x in (n, 8)}
+    for doc_id, *shards in rows(placed, "doc_id", "shard", "grown_shard"):
+        key = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed=42)
+        assert shards == [plain_jump(key, 8), plain_jump(key, 9)]
