@@ -15,6 +15,12 @@ from pyarrow import fs
 from plylake.web import Answer, Retries, http_get
 
 _DEFAULT_REGION = "us-east-1"
+# Hadoop's settings for the credentials, and the environment variables that stand in for them.
+_CREDENTIALS = {
+    "access.key": "AWS_ACCESS_KEY_ID",
+    "secret.key": "AWS_SECRET_ACCESS_KEY",
+    "session.token": "AWS_SESSION_TOKEN",
+}
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -59,10 +65,13 @@ class S3Bucket:
     def configured(cls, name: str, setting: Callable[[str], str | None]) -> Self:
         """The bucket by its own Hadoop settings, else the general ones, else AWS's variables."""
 
-        def value(key: str, variable: str = "") -> str | None:
-            own, general = setting(f"fs.s3a.bucket.{name}.{key}"), setting(f"fs.s3a.{key}")
-            return own or general or os.environ.get(variable)
+        def value(key: str) -> str | None:
+            return setting(f"fs.s3a.bucket.{name}.{key}") or setting(f"fs.s3a.{key}") or None
 
+        credentials = list(map(value, _CREDENTIALS))
+        if not any(credentials):
+            credentials = list(map(os.environ.get, _CREDENTIALS.values()))
+        region = value("endpoint.region") or os.environ.get("AWS_REGION")
         endpoint = value("endpoint")
         if endpoint and "://" not in endpoint:
             is_plain = (value("connection.ssl.enabled") or "").lower() == "false"
@@ -70,12 +79,9 @@ class S3Bucket:
         return cls(
             name,
             endpoint and endpoint.rstrip("/"),
-            value("endpoint.region", "AWS_REGION")
-            or (_DEFAULT_REGION if endpoint else fs.resolve_s3_region(name)),
+            region or (_DEFAULT_REGION if endpoint else fs.resolve_s3_region(name)),
             (value("path.style.access") or "").lower() == "true",
-            value("access.key", "AWS_ACCESS_KEY_ID"),
-            value("secret.key", "AWS_SECRET_ACCESS_KEY"),
-            value("session.token", "AWS_SESSION_TOKEN"),
+            *credentials,
         )
 
     @property

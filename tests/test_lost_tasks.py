@@ -11,6 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from plylake.operators.leaderboards import Selection
 from plylake.plans import refresh, selfplay
 from plylake.runtime import build_session
+from plylake.sources import manifest
 from plylake.sources.lake import Lake
 from plylake.sources.site import RecordedSite
 from tests.support import files_in, rows
@@ -19,7 +20,9 @@ from tests.support import files_in, rows
 def _results_and_files(lake: Lake) -> list:
     site = RecordedSite(lake.leaderboards.read(), lake.archive_responses.read())
     results = refresh.refresh(lake, site, Selection(), "2025-01-15"), selfplay.export_selfplay(lake)
-    return [*map(rows, results), *map(files_in, (lake.inbox, lake.archive, lake.shards))]
+    folders = lake.inbox, lake.archive, lake.shards
+    recorded = manifest.overview(lake).select("file_name", "writer", "samples")
+    return [*map(rows, (*results, recorded)), *map(files_in, folders)]
 
 
 def _map_and_fail_once(frame, function, schema, map_in_arrow=DataFrame.mapInArrow):
