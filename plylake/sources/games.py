@@ -27,6 +27,7 @@ MONTH = ["year", "month"]
 GAMES_PER_FILE = 100_000
 
 _ORDER = [*MONTH, "game_id"]
+_NO_MONTH = "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"
 _RANGES = "_index/ranges"
 # A game's tags and other columns, and its moves.
 _GAME_BYTES = "1000 + 8 * greatest(least(ply_count, 10000), 0)"
@@ -88,9 +89,12 @@ class GameTable(AppendTable):
         """Add `rows` to their months. A busy month is shared among tasks by ranges of ids."""
         rows = rows.withColumns({x: F.expr("bigint(NULL)") for x in MONTH if x not in rows.columns})
         order = [name for name in _ORDER if name in rows.columns]
-        rows, observation = observed(rows.repartitionByRange(*order))
-        by = [] if self._is_flat() else MONTH
-        self._write(rows.sortWithinPartitions(*order), self.open_folder(), by, GAMES_PER_FILE)
+        ranged, observation = observed(rows.repartitionByRange(*order))
+        folder, by = self.open_folder(), [] if self._is_flat() else MONTH
+        self._write(ranged.sortWithinPartitions(*order), folder, by, GAMES_PER_FILE)
+        if by and not observation.get["rows"]:
+            # That wrote no file, and a stream creates its table only when one arrives.
+            write(rows.drop(*MONTH).limit(0), f"{folder}/{_NO_MONTH}", "append", self.file_format)
         return observation.get["rows"]
 
     def _ids_near(self, folder: str, spans: list[skipping.Span]) -> DataFrame:
