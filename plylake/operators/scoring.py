@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plylake.kernels import encoding
 from plylake.operators.feed import with_batch_index
 from plylake.relational import thinned_out
-from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
+from plylake.runtime import Batches, extended_schema, map_batches, sized_partitions
 
 Model = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -59,7 +59,7 @@ def score_positions(positions: DataFrame, model: Model) -> DataFrame:
 def score_logged_positions(positions: DataFrame, model: Model) -> DataFrame:
     """The scores of each ply in the self-play log, however often it was logged."""
     plies = thinned_out(positions.select("game_id", "ply", "board"))
-    partitions = busy_partitions(positions.sparkSession)
+    partitions = sized_partitions(positions)
     return score_positions(plies.repartition(partitions, "game_id", "ply").distinct(), model)
 
 
@@ -87,7 +87,7 @@ def sample_losses(samples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
     # Neighbouring samples resemble each other and compress well if they travel together.
     stretch = F.expr("sample_index div 64")
-    dealt = samples.repartition(busy_partitions(samples.sparkSession), "path", stretch)
+    dealt = samples.repartition(sized_partitions(samples), "path", stretch)
     schema = "alias string, path string, sample_index int, policy_loss double, value_loss double"
     return map_batches(dealt, score, schema).withColumn("loss", F.expr("policy_loss + value_loss"))
 

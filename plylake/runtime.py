@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a session, and this package on the executors."""
 
 import functools
+import math
 import os
 import tempfile
 import weakref
@@ -18,6 +19,10 @@ from plylake import paths
 
 Batches = Iterator[pa.RecordBatch]
 
+# Beyond this many partitions, keeping track of a shuffle costs more than smaller tasks save.
+_MAX_PARTITIONS = 1 << 17
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -68,6 +73,18 @@ def busy_partitions(spark: SparkSession) -> int:
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
+def sized_partitions(frame: DataFrame, task_bytes: int = 32 << 20) -> int:
+    """`busy_partitions`, or one for each `task_bytes` of the files under `frame` if that is more.
+
+    No job runs for this. A source whose size Spark does not know adds nothing.
+    """
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    known = sum(size for size in sizes if size < _UNKNOWN_BYTES)
+    wanted = min(math.ceil(known / task_bytes), _MAX_PARTITIONS)
+    return max(busy_partitions(frame.sparkSession), wanted)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, also on executors that join later.
 

@@ -4,6 +4,9 @@ import functools
 import secrets
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from plylake import paths
 from plylake.runtime import is_local
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -80,6 +85,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._folder = spark, new_folder(spark, label)
+        if clean_up := _clean_up.get():
+            clean_up.callback(self.discard)
 
     def __enter__(self) -> Self:
         return self
@@ -101,3 +108,15 @@ class Scratch:
         folder = f"{self._folder}/{uuid.uuid4().hex}"
         figures = write_measured(frame, folder, **metrics)
         return frame.sparkSession.read.schema(frame.schema).parquet(folder), figures
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Discard every `Scratch` that is made within the block when the block ends.
+
+    That includes those that operators leave for their results to read from, so the block must
+    itself write whatever is to outlast it.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
