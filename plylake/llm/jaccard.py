@@ -14,6 +14,11 @@ transpose. Four steps make the matrix small without losing a link, and then it i
    block is cut into tiles of bounded size. A tile accumulates exact overlaps, discards the pairs
    below the bound that their sizes set, and reports link counts and a spanning forest, not pairs.
 
+Sizes also bound an overlap from below. The core of a crowded block is the columns that most of its
+rows have, and two rows share at least the part of it that neither lacks. Rows for which that is
+enough form a clique, whose links are counted without multiplying them. So near copies that all
+resemble each other cost linear time, and only the rows outside the clique meet all others.
+
 Where only the classes are wanted, rows that are known to be connected need not meet. Each stripe of
 a block is then first multiplied with itself and the block's most central row, and only the rows
 that this leaves unconnected meet all others. So a large group of near copies costs linear time.
@@ -25,7 +30,7 @@ import itertools
 import math
 import operator
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +38,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plylake.llm.arrays import as_binaries, as_lists, borders, mix, runs
+from plylake.llm.arrays import as_binaries, as_lists, borders, mix, raw_bytes, runs
 from plylake.llm.components import connected_components, local_components
 from plylake.llm.frames import Cells, boxed, join_salted, keep_decisions
 from plylake.llm.texts import Texts, equal_pairs, slices, word_windows
 from plylake.relational import first_per_key
-from plylake.runtime import Batches, busy_partitions, map_batches
+from plylake.runtime import Batches, busy_partitions, map_batches, sized_partitions
 from plylake.scratch import Scratch
 
 _SLICE_BYTES = 2 << 20
 _FREQUENT_IN_SLICE = 4
 _PANEL_COLUMNS = 1024
+_NARROW_ROWS = 128
 
 _BY_SHINGLE = Cells(shingle=np.uint64, doc_id=np.int64)
 _BY_DOCUMENT = Cells(doc_id=np.int64, frequency=np.int64, column=np.uint64, leader=np.int64)
@@ -63,6 +69,10 @@ class Blocking:
     hot_documents: int = 1000
     max_hot_shingles: int = 1 << 19
 
+    def narrowed(self) -> "Blocking":
+        """For stripes that face no other, so that having more of them copies no rows."""
+        return replace(self, stripe_rows=min(self.stripe_rows, _NARROW_ROWS))
+
 
 @dataclass(frozen=True)
 class _HotShingles:
@@ -245,8 +255,9 @@ def _product(
 
 def _multiply_tile(rows: list[dict], percent: int) -> list[np.ndarray]:
     """(doc_id, anchor, links) of a tile's linked rows. Rows with one anchor are connected."""
-    ids, sizes, copies = (
-        np.array([row[name] for row in rows]) for name in ("doc_id", "n_shingles", "copies")
+    ids, sizes, copies, cliques = (
+        np.array([row[name] for row in rows])
+        for name in ("doc_id", "n_shingles", "copies", "clique")
     )
     tile = rows[0]
     split = sum(row["stripe"] == tile["low_stripe"] for row in rows)
@@ -257,6 +268,7 @@ def _multiply_tile(rows: list[dict], percent: int) -> list[np.ndarray]:
     weights = np.frombuffer(b"".join(row["weights"] for row in rows), np.int64)
     overlap = _product(columns, weights, left, right)
     linked = (100 + percent) * overlap >= percent * np.add.outer(sizes[left], sizes[right])
+    linked &= np.not_equal.outer(cliques[left], cliques[right])
     # A pair that meets under several leaders counts under the smallest.
     earlier = [np.array([x for x in row["leaders"] if x < tile["leader"]], int) for row in rows]
     linked &= _product(earlier, None, left, right) == 0
@@ -275,18 +287,17 @@ def _multiply(striped: DataFrame, percent: int) -> DataFrame:
     """(doc_id, anchor, links) for each tile in which a row has links.
 
     A row goes to the tile of its `stripe` and the stripe `facing` it. Of the rows that a tile
-    connects, the most central is the anchor.
+    connects, the most central is the anchor. Links within a `clique` are left out.
     """
     tile = ["leader", "low_stripe", "high_stripe"]
     tiles = (
         striped.selectExpr(
             *("doc_id", "n_shingles", "copies", "centrality", "columns", "weights", "leaders"),
-            "leader",
-            "stripe",
+            *("clique", "leader", "stripe"),
             "least(stripe, facing) AS low_stripe",
             "greatest(stripe, facing) AS high_stripe",
         )
-        .repartition(busy_partitions(striped.sparkSession), *tile)
+        .repartition(sized_partitions(striped), *tile)
         .sortWithinPartitions(*tile, "stripe", F.desc("centrality"), "doc_id")
     )
 
@@ -301,8 +312,11 @@ def _multiply(striped: DataFrame, percent: int) -> DataFrame:
 
 
 def _members(forms: DataFrame) -> DataFrame:
-    """Each merged row once for every block that it goes to, with the entries that it brings."""
-    return forms.selectExpr("*", "length(columns) / 4 AS entries", "explode(leaders) AS leader")
+    """Each merged row once for every block that it goes to, with the entries that it brings. So
+    far it is a clique of its own."""
+    return forms.selectExpr(
+        "*", "length(columns) / 4 AS entries", "doc_id AS clique", "explode(leaders) AS leader"
+    )
 
 
 def _stripes(among: Column, blocking: Blocking) -> Column:
@@ -326,10 +340,73 @@ def _facing_all(members: DataFrame, blocking: Blocking) -> DataFrame:
     return rows.selectExpr("*", f"{stripe} AS stripe", f"{facing} AS facing")
 
 
+def _core(stripe: pa.Table) -> pa.Table:
+    """The columns that most rows of one stripe of a block have, and their weight."""
+    cells = (stripe[name].combine_chunks() for name in ("columns", "weights"))
+    columns, weights = (raw_bytes(values)[0].view(np.int64) for values in cells)
+    distinct, first, counts = np.unique(columns, return_index=True, return_counts=True)
+    most = 2 * counts > len(stripe)
+    block = {name: stripe[name][:1] for name in ("leader", "members")}
+    return pa.table(
+        block | {"core": [distinct[most].tobytes()], "core_weight": [weights[first[most]].sum()]}
+    )
+
+
+def _core_overlaps(columns: pa.Array, weights: pa.Array, cores: pa.Array) -> pa.Array:
+    def overlap(*cells: bytes) -> int:
+        own, weight, core = (np.frombuffer(cell, np.int64) for cell in cells)
+        return weight[np.isin(own, core, kind="sort")].sum()
+
+    cells = (values.to_pylist() for values in (columns, weights, cores))
+    return pa.array(list(map(overlap, *cells)), pa.int64())
+
+
+def _cliques(members: DataFrame, percent: int, blocking: Blocking, scratch: Scratch) -> DataFrame:
+    """A forest, as `_multiply` gives it, of rows that must link with all others of their anchor.
+
+    Rows that hold a and b of a core of weight c share at least a + b - c. If each meets its half
+    of the condition for a link, any two meet the whole. That is so for any core, so the stripe from
+    which it is taken decides only how much work is spared.
+    """
+    crowded = scratch.keep(
+        members.groupBy("leader")
+        .agg(F.count("*").alias("members"), _stripes(F.lit(True), blocking).alias("stripes"))
+        .where("stripes > 1")
+    )
+    cores = scratch.keep(
+        join_salted(members, crowded, "leader", "doc_id", "inner")
+        .where("pmod(xxhash64(doc_id), stripes) = 0")
+        .select("leader", "members", "columns", "weights")
+        .groupBy("leader")
+        .applyInArrow(_core, "leader bigint, members bigint, core binary, core_weight bigint")
+    )
+    held = F.arrow_udf(_core_overlaps, "bigint").asNondeterministic()("columns", "weights", "core")
+    close = scratch.keep(
+        join_salted(members, cores, "leader", "doc_id", "inner")
+        .withColumn("held", held)
+        .where(f"{100 + percent} * (2 * held - core_weight) >= {2 * percent} * n_shingles")
+        .groupBy("doc_id", "copies")
+        .agg(F.expr("min_by(leader, struct(-members, leader)) AS leader"))
+    )
+    totals = close.groupBy("leader").agg(
+        F.expr("min(doc_id) AS anchor"), F.expr("sum(copies) AS total")
+    )
+    counted = join_salted(close, totals, "leader", "doc_id", "inner")
+    return scratch.keep(counted.selectExpr("doc_id", "anchor", "total - copies AS links"))
+
+
 def _all_links(forms: DataFrame, percent: int, blocking: Blocking, scratch: Scratch) -> DataFrame:
     """A forest, as `_multiply` gives it, that counts every link once."""
-    members = _members(forms).withColumn("settled", F.lit(False))
-    return scratch.keep(_multiply(_facing_all(members, blocking), percent))
+    cliques = _cliques(_members(forms), percent, blocking.narrowed(), scratch)
+    members = _members(forms.join(cliques.drop("links"), "doc_id", "left"))
+    sizes = members.where("anchor IS NOT NULL").groupBy("leader", "anchor").count()
+    largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, anchor)).anchor AS largest"))
+    divided = scratch.keep(
+        join_salted(members, largest, "leader", "doc_id")
+        .withColumn("clique", F.coalesce("anchor", "clique"))
+        .withColumn("settled", F.expr("clique <=> largest"))
+    )
+    return cliques.union(scratch.keep(_multiply(_facing_all(divided, blocking), percent)))
 
 
 def _spanning_links(
@@ -341,7 +418,7 @@ def _spanning_links(
         members.groupBy("leader")
         .agg(
             F.count("*").alias("members"),
-            _stripes(F.lit(True), blocking).alias("stripes"),
+            _stripes(F.lit(True), blocking.narrowed()).alias("stripes"),
             F.expr("min_by(doc_id, struct(-centrality, doc_id)) AS centre"),
         )
         .where("members > 1")
@@ -421,7 +498,8 @@ def similarity_classes(
 
     A text with fewer words is one shingle. A null or blank text has none and links with nothing.
     Rows with one doc_id are one document, whose set is the union of theirs. Rows without a doc_id
-    cannot be named and get no result.
+    cannot be named and get no result. Texts of any length are compared whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _classes(docs, shingle_words, percent, blocking, _all_links)
 

@@ -79,8 +79,36 @@ def test_classes_without_counts_equal_those_of_all_pairs(spark):
     assert rows(found) == [row[:3] for row in brute_force(docs, 5, 80)]
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
-    words, tile_rows, multiply = prose(120, "base").split(), [], jaccard._multiply
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each multiplication has sent to its tiles."""
+    counts, multiply = [], jaccard._multiply
+
+    def counted(striped, percent):
+        counts.append(striped.count())
+        return multiply(striped, percent)
+
+    monkeypatch.setattr(jaccard, "_multiply", counted)
+    return counts
+
+
+def test_the_links_of_a_close_group_are_counted_in_linear_work(spark, tile_rows):
+    draw, words = random.Random(5), prose(400, "base").split()
+    # The original is missing. The excerpts link with only some of its copies.
+    texts = [" ".join(words[:size]) for size in (361, 362, 363)]
+    for size in (300, 600):
+        while len(texts) < size:
+            edits = {at: f"edit{len(texts)}" for at in draw.sample(range(400), 3)}
+            copy = " ".join(edits.get(at, word) for at, word in enumerate(words))
+            texts += [copy] * draw.choice([1, 1, 1, 2])
+        docs, blocking = list(enumerate(texts)), jaccard.Blocking(stripe_rows=16)
+        found = jaccard.similarity_classes(documents(spark, docs), 4, 85, blocking)
+        assert rows(found) == brute_force(docs, 4, 85)
+    assert 0 < tile_rows[1] < 2.5 * tile_rows[0] < 5 * 300
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, tile_rows):
+    words = prose(120, "base").split()
     places = itertools.combinations(range(5, 115, 5), 2)
     copies = [
         " ".join(f"edit{n}" if at in pair else word for at, word in enumerate(words))
@@ -88,12 +116,6 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     ]
     # Most copies link only through their original. The last two texts share a block, not a link.
     texts = [*copies, " ".join(words), " ".join(words[:60]), " ".join(words[:59])]
-
-    def counted(striped, percent):
-        tile_rows.append(striped.count())
-        return multiply(striped, percent)
-
-    monkeypatch.setattr(jaccard, "_multiply", counted)
     docs, blocking = list(enumerate(texts)), jaccard.Blocking(stripe_rows=8)
     found = jaccard.duplicate_classes(documents(spark, docs), 5, 80, blocking)
     assert rows(found) == [row[:3] for row in brute_force(docs, 5, 80)]
