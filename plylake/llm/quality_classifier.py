@@ -23,6 +23,7 @@ from plylake.llm.arrays import as_binaries, borders, mix, raw_bytes, runs
 from plylake.llm.measures import RATIOS, count_all
 from plylake.llm.texts import Texts, text_function
 from plylake.relational import first_per_key
+from plylake.scratch import Scratch
 
 _WORD_BUCKETS = 1 << 17
 _OTHER_BUCKETS = 1 << 14
@@ -41,9 +42,11 @@ class Features(NamedTuple):
 @dataclass(frozen=True)
 class Training:
     """The fit takes `steps` AdaGrad steps over at most `max_rows` labelled documents, or as many
-    as it needs to see each of them `passes` times."""
+    as it needs to see each of them `passes` times. Their features, about 8 bytes for each distinct
+    word of a text and never over 1.1 MB, take at most `max_bytes` together."""
 
     max_rows: int = 10_000
+    max_bytes: int = 128 << 20
     rank: int = 8
     steps: int = 600
     passes: int = 3
@@ -157,6 +160,17 @@ def _unpacked(batch: pa.RecordBatch) -> tuple[Features, np.ndarray]:
     return rows, batch["label"].to_numpy()
 
 
+def _first_draws(sample: DataFrame, max_bytes: int) -> pa.Table:
+    """The examples in order of their draws, as far as their features fit into `max_bytes`."""
+    sized = sample.withColumn("bytes", F.octet_length("indices") + F.octet_length("values"))
+    with Scratch(sample.sparkSession, "examples") as scratch:
+        stored = scratch.keep(sized)
+        sizes = stored.select("draw", "bytes").toArrow().sort_by("draw")
+        beyond = sizes["draw"].filter(np.cumsum(sizes["bytes"], dtype=np.int64) > max_bytes)
+        fitting = stored.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else stored
+        return fitting.toArrow().sort_by("draw")
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -166,8 +180,10 @@ def fit(
     """Learn `labels` (doc_id, label from 0 to 1) from the texts and the `metadata` columns.
 
     The sample is the `training.max_rows` labelled documents whose ids have the smallest hashes, so
-    the model does not depend on partitioning. Null labels, and labels without a document, are left
-    out. Several labels of a document count as their mean, and several of its rows as one.
+    the model does not depend on partitioning. It ends earlier where it would pass
+    `training.max_bytes`; no text is shortened. Null labels, and labels without a document, are left
+    out. Several labels of a document count as their mean, and several of its rows as one. Without
+    any example, as from an empty table, the model scores everything 0.5.
     """
     chosen = (
         labels.where("label IS NOT NULL")
@@ -184,7 +200,7 @@ def fit(
         "draw", "label", pack("text", "metadata").alias("features")
     )
     sample = first_per_key(examples, ["draw"], ["features"]).select("draw", "label", "features.*")
-    batches = sample.toArrow().sort_by("draw").to_batches(training.batch_rows)
+    batches = _first_draws(sample, training.max_bytes).to_batches(training.batch_rows)
     return descend([_unpacked(batch) for batch in batches if len(batch)], training, metadata)
 
 
@@ -192,7 +208,7 @@ def quality_score(docs: DataFrame, model: FactorisationMachine) -> Column:
     """A column for `docs`: the probability of label 1.
 
     It depends on the row's text and metadata alone, so repeated rows score alike. A null text
-    scores as an empty one, and null metadata is a value of its own.
+    scores as an empty one, a long one is read whole, and null metadata is a value of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

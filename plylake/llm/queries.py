@@ -81,9 +81,12 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factorisation_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, from a model that never saw a quarter of the labels."""
+    """Every document's quality score, from a model that never saw a quarter of the labels.
+
+    A row without a doc_id is scored like any other and is not held out.
+    """
     docs = corpus_table(spark, data_dir, "documents")
-    held_out = F.expr("crc32(binary(string(doc_id))) % 4 = 2")
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
     labels = corpus_table(spark, data_dir, "labels").where(~held_out)
     targets = labels.selectExpr("doc_id", "quality AS label")
     model = quality_classifier.fit(docs, targets, metadata=["n_chars"])

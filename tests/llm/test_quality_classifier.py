@@ -1,5 +1,6 @@
 import itertools
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,18 @@ def random_machine() -> FactorisationMachine:
     return FactorisationMachine(0.3, draw.normal(size=6) / 3, draw.normal(size=(6, 3)) / 3)
 
 
-def test_the_linear_time_score_equals_the_sum_over_all_pairs():
-    model, first = random_machine(), list(zip(ROWS.indices[:4], ROWS.values[:4], strict=True))
-    logit = model.bias + sum(model.weights[i] * x for i, x in first)
-    for (i, x), (j, y) in itertools.combinations(first, 2):
+def plain_score(model: FactorisationMachine, indices: np.ndarray, values: np.ndarray) -> float:
+    features = list(zip(indices, values, strict=True))
+    logit = model.bias + sum(model.weights[i] * x for i, x in features)
+    for (i, x), (j, y) in itertools.combinations(features, 2):
         logit += model.factors[i] @ model.factors[j] * x * y
-    assert model.probabilities(ROWS)[0] == pytest.approx(1 / (1 + np.exp(-logit)))
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_the_linear_time_score_equals_the_sum_over_all_pairs():
+    model = random_machine()
+    expected = plain_score(model, ROWS.indices[:4], ROWS.values[:4])
+    assert model.probabilities(ROWS)[0] == pytest.approx(expected)
 
 
 def test_the_gradient_equals_finite_differences():
@@ -67,6 +74,44 @@ def test_odd_rows(spark):
     assert set(rows(given.select(quality_classifier.quality_score(given, untrained)))) == {(0.5,)}
 
 
+def test_every_sampled_row_is_seen_however_few_steps_are_set():
+    no_metadata = pa.array([[]], pa.list_(pa.int64()))
+    features = [quality_classifier.featurize(pa.array([f"w{n}"]), no_metadata) for n in range(20)]
+    model = quality_classifier.descend([(row, np.ones(1)) for row in features], Training(steps=2))
+    assert all(model.weights[row.indices[-1]] > 0 for row in features)
+
+
+def test_the_sample_ends_where_its_bytes_run_out(spark):
+    # Equal texts take equal bytes, so a bound on the bytes equals one on the rows.
+    text, no_metadata = prose(5000, 1), pa.array([[]], pa.list_(pa.int64()))
+    each = 8 * len(quality_classifier.featurize(pa.array([text]), no_metadata).indices)
+    docs = documents(spark, [text] * 30)
+    labels = spark.range(30).selectExpr("id AS doc_id", "id / 30 AS label")
+    by_bytes, by_rows, unbounded = (
+        quality_classifier.fit(docs, labels, training=Training(steps=5, **bound)).weights
+        for bound in ({"max_bytes": 8 * each - 1}, {"max_rows": 7}, {})
+    )
+    assert np.array_equal(by_bytes, by_rows) and not np.array_equal(by_bytes, unbounded)
+
+
+def test_the_query_scores_by_all_pairs_of_features(spark, tmp_path, monkeypatch):
+    texts = {n: prose(n, n).replace(" ", "$ " if n % 2 else " ") for n in range(40)}
+    docs = documents(spark, [*texts.items(), (None, "no id")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(40).selectExpr("id AS doc_id", "1 - id % 2 AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scoring = mock.Mock(wraps=quality_classifier.quality_score)
+    monkeypatch.setattr(quality_classifier, "quality_score", scoring)
+    result = queries.factorisation_quality_scores(spark, str(tmp_path)).collect()
+    found, model = {row.doc_id: row for row in result}, scoring.call_args.args[1]
+    assert found[None].held_out is False
+
+    hashes = quality_classifier._metadata_hashes(docs, model.metadata)
+    for doc_id, text, metadata in docs.select("doc_id", "text", hashes).collect():
+        indices, values, _ = quality_classifier.featurize(pa.array([text]), pa.array([metadata]))
+        assert found[doc_id].score == pytest.approx(plain_score(model, indices, values), abs=1e-5)
+
+
 def test_the_query_is_accurate_on_held_out_rows_and_blind_to_them(spark, medium_dir, tmp_path):
     scores = rows(queries.factorisation_quality_scores(spark, medium_dir))
     labels = {row["doc_id"]: row["quality"] for row in stored(medium_dir, "labels")}
