@@ -48,7 +48,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow the keys' hashes, a stable order that looks random. Rows with equal keys, null
     ones too, share a shard and take neighbouring slots. The text plays no part. Many tasks number
-    a shard, so it may be of any size.
+    a shard, so it may be of any size. Columns may have any name, and an empty table gives no rows.
     """
     spark, value = docs.sparkSession, F.col("row")[key]
     with Scratch(spark, "shards") as scratch:
@@ -71,10 +71,15 @@ def moved_rows(docs: DataFrame, shards: int, new_shards: int, key: str = "doc_id
     return boxed(docs).withColumns({"shard": old, "new_shard": new}).where("shard != new_shard")
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
+def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id") -> str:
     """Write Parquet to `folder`/shard=N, as many files per shard as its size calls for.
 
-    The folder must be new. A column named shard is replaced.
+    The folder must be new, and an empty table leaves no shard in it. All columns are kept: the name
+    shard gets as many trailing underscores as set it apart from theirs, and is returned.
     """
-    sharded = docs.withColumn("shard", shard_of(docs.sparkSession, key, shards))
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    name, taken = "shard", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    sharded = docs.withColumn(name, shard_of(docs.sparkSession, key, shards))
+    sharded.hint("rebalance", name).write.partitionBy(name).parquet(folder)
+    return name

@@ -48,8 +48,17 @@ def test_odd_rows(spark, tmp_path):
     shards = rows(placed.select("row.doc_id", "shard"))
     assert len(shards) == len(docs) and len(set(shards)) == 41
 
-    sharding.write_shards(given_docs, str(tmp_path / "shards"), 3)
-    assert rows(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "shard") == shards
+    assert sharding.write_shards(given_docs, str(tmp_path / "shards"), 3) == "shard_"
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows(written, "doc_id", "shard_") == shards
+    assert_columns_survive(written.drop("shard_"), given_docs)
+
+
+def test_an_empty_table_has_no_shards_and_no_moves(spark, tmp_path):
+    docs = documents(spark, [])
+    assert sharding.moved_rows(docs, 3, 4).collect() == []
+    assert sharding.write_shards(docs, str(tmp_path / "shards"), 3) == "shard"
+    assert not list((tmp_path / "shards").glob("shard=*"))
 
 
 def test_the_query_places_every_document(spark, medium_dir):
