@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plylake.llm import decontamination, jaccard, line_dedup, packing, quality_rules
 from plylake.llm.queries import CONTEXT, corpus_table
 from plylake.runtime import build_session
-from plylake.scratch import Scratch
+from plylake.scratch import Scratch, discarding_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +76,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is written as Parquet to the shared folder,
-    read again by the next stage, and removed once that stage's result is written."""
+    read again by the next stage, and removed once that stage's result is written. A stage's own
+    intermediate tables go when it ends, so only the last result stays."""
     docs, previous = corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         scratch = Scratch(spark, name)
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        with discarding_scratch():
+            docs = scratch.keep(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         previous = scratch
