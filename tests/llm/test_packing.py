@@ -154,3 +154,7 @@ def test_short_pieces_are_all_placed_by_patterns():
     assert cutting_stock.enough_classes(mixed, 256, 1) == 256
     layout = cutting_stock.Layout(short, cutting_stock.enough_classes(short, 256, 1), 1)
     assert not (layout.positions(np.arange(short.sum())) % 1024).any()
+
+
+def test_an_empty_table_gives_no_sequences(spark):
+    assert packing.sequences(packing.pack(documents(spark, []))).collect() == []
