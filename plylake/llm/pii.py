@@ -5,6 +5,9 @@ of the whole corpus are counted by pattern. From those counts, expectation-maxim
 the labelers' reliabilities and soft labels, which train a logistic span classifier. The classifier
 is then applied as a column expression. Valid e-mail addresses, IP addresses, card numbers and
 international phone numbers are spans whatever it says.
+
+Most names are in no list and follow no cue, so that no labeler votes on them. For those the
+classifier goes by the neighbouring words, which it learns from the names that did get votes.
 """
 
 import functools
@@ -17,23 +20,29 @@ from pyspark.sql import functions as F
 
 from plylake.llm.frames import let
 from plylake.llm.pii_labelers import KINDS, LABELERS, MARKS, base_check
-from plylake.llm.weak_supervision import estimate_reliabilities, fit_logistic
+from plylake.llm.weak_supervision import estimate_reliabilities, fit_logistic, fit_unvoted
 from plylake.scratch import Scratch
 
 _CONTEXT_CHARS = 32
 _LENGTH_BINS = 6
+# The two words before a span and the one after it.
+_NEIGHBOURS = [("before", r"(\S+)\s+\S+\s*\z"), ("before", r"(\S+)\s*\z"), ("after", r"(\S+)")]
+_NEIGHBOUR_BUCKETS = 1 << 14
 # Matches are fenced with one control character. Where a text has it, a like one stands in.
 _FENCE, _STAND_IN = "\x01", "\x02"
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' reliabilities, and the classifier's weights for votes, kinds and lengths."""
+    """The labelers' reliabilities, and the classifier's weights for votes, kinds and lengths. A
+    name without any vote has a bias of its own, and a weight for each hashed neighbour."""
 
     reliabilities: dict[str, float]
     vote_weights: list[float]
     kind_weights: list[float]
     length_weights: list[float]
+    unvoted_bias: float
+    neighbour_weights: list[float]
 
 
 def _running_totals(numbers: Column) -> Column:
@@ -71,11 +80,19 @@ def _matches(pieces: Column, kind_number: Column) -> Column:
     return F.when(F.array_size(pieces) > 1, matches).otherwise(F.array())
 
 
+def _neighbours(span: Column) -> Column:
+    words = (F.lower(F.regexp_extract(span[side], pattern, 1)) for side, pattern in _NEIGHBOURS)
+    hashes = (F.hash(F.lit(place), word) for place, word in enumerate(words))
+    buckets = F.array(*(F.pmod(value, F.lit(_NEIGHBOUR_BUCKETS)) for value in hashes))
+    return F.when(span["kind"] == "name", buckets)
+
+
 def _labelled(span: Column) -> Column:
     return F.struct(
         *(span[name].alias(name) for name in ("start", "kind_number", "end")),
         base_check(span).alias("valid"),
         F.array(*(vote(span) for vote in LABELERS.values())).alias("votes"),
+        _neighbours(span).alias("neighbours"),
     )
 
 
@@ -97,15 +114,29 @@ def _length_bin(span: Column) -> Column:
     return F.least(F.floor(F.log2(span["end"] - span["start"])), F.lit(_LENGTH_BINS - 1))
 
 
+def _fit_neighbours(labelled: DataFrame) -> tuple[float, list[float]]:
+    """Learn from all names that nothing speaks against. At most a row per bucket is collected."""
+    cue = f"votes[{list(LABELERS).index('context_cue')}]"
+    names = labelled.where("array_min(votes) >= 0").selectExpr(
+        f"{cue} > 0 AS cued",
+        f"size(array_remove(votes, 0)) > {cue} AS listed",
+        "explode(neighbours) AS bucket",
+    )
+    groups = ["listed AND NOT cued", "NOT listed AND NOT cued", "listed AND cued", "cued"]
+    counted = names.groupBy("bucket").agg(*(F.count_if(F.expr(group)) for group in groups))
+    counts = np.zeros((len(groups), _NEIGHBOUR_BUCKETS))
+    for bucket, *figures in counted.collect():
+        counts[:, bucket] = figures
+    bias, weights = fit_unvoted(*counts[:2], *counts[2:].sum(axis=1) / len(_NEIGHBOURS))
+    return bias, weights.tolist()
+
+
 def fit(found: DataFrame) -> SpanModel:
     """Fit on the column `candidates` of all rows. Without any, all labelers weigh the same."""
     span = F.col("span")
+    each = found.select(F.explode_outer("candidates").alias("span")).where(span.isNotNull())
     patterns = sorted(
-        found.select(F.explode_outer("candidates").alias("span"))
-        .where(span.isNotNull())
-        .groupBy(span["votes"], span["kind_number"], _length_bin(span))
-        .count()
-        .collect()
+        each.groupBy(span["votes"], span["kind_number"], _length_bin(span)).count().collect()
     )
     table = np.array([[*votes, *rest] for votes, *rest in patterns], int)
     table = table.reshape(-1, len(LABELERS) + 3)
@@ -117,17 +148,27 @@ def fit(found: DataFrame) -> SpanModel:
     weights = fit_logistic(features, positive, counts, prior)
     parts = np.split(weights, [len(LABELERS), len(LABELERS) + len(KINDS)])
     reliabilities = dict(zip(LABELERS, reliability.tolist(), strict=True))
-    return SpanModel(reliabilities, *(part.tolist() for part in parts))
+    unvoted = _fit_neighbours(each.select("span.*"))
+    return SpanModel(reliabilities, *(part.tolist() for part in parts), *unvoted)
 
 
 def spans(found: Column, model: SpanModel, min_score: float = 0.75) -> Column:
     """The `candidates` that are personal data, each with its kind, start, end and score."""
+    # One string reaches the JVM in one call, and is folded into an array before any task runs.
+    listed = F.lit(" ".join(f"{weight:.3f}" for weight in model.neighbour_weights))
+    neighbour_weights = F.split(listed, " ").cast("array<double>")
 
     def scored(span: Column) -> Column:
         terms = F.zip_with(span["votes"], F.lit(model.vote_weights), lambda x, weight: x * weight)
         bias = F.lit(model.kind_weights)[span["kind_number"]]
         bias += F.lit(model.length_weights)[_length_bin(span)]
-        logit = F.aggregate(terms, bias, lambda total, term: total + term)
+        by_votes = F.aggregate(terms, bias, lambda total, term: total + term)
+        by_neighbours = F.aggregate(
+            F.when(F.forall(span["votes"], lambda vote: vote == 0), span["neighbours"]),
+            F.lit(model.unvoted_bias),
+            lambda total, bucket: total + neighbour_weights[bucket],
+        )
+        logit = F.coalesce(by_neighbours, by_votes)
         return span.withField("score", 1 / (1 + F.exp(-logit)))
 
     def described(span: Column) -> Column:
@@ -146,7 +187,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.75) -> DataFrame:
 
     Spans count code points, end before `end`, and are ordered by start and then by kind. Those of
     one kind never overlap; those of different kinds may. A null or empty text has none. Repeated
-    rows and rows without a doc_id each count in the fit and get a result.
+    rows and rows without a doc_id each count in the fit and get a result. Texts of any length are
+    searched whole, other columns are ignored, and an empty table gives no rows.
     """
     found = Scratch(docs.sparkSession, "pii-candidates").keep(
         docs.select("doc_id", candidates("text").alias("candidates"))

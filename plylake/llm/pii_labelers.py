@@ -165,6 +165,11 @@ def _name_with(span: Column, words: list[str]) -> Column:
     return _by_kind(span, "value", {"name": f"(?:^| ){_one_of(words)}(?: |$)"})
 
 
+def _listed_name(span: Column, words: list[str]) -> Column:
+    """Places are named after people, so beside a place word a listed name says nothing."""
+    return _vote(_name_with(span, words) & ~_name_with(span, PLACE_WORDS))
+
+
 def _cue(span: Column) -> Column:
     """A cue shortly before speaks for a span. Dates and passwords are nothing without one."""
     cues = {kind: rf"(?iu)(?<!\p{{L}})(?:{words}){_NEAR}" for kind, words in _CUES.items()}
@@ -182,8 +187,8 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
     "regex_strict_form": _strict_form,
     "regex_placeholder": _placeholder,
     "gazetteer_marker": lambda span: _vote(_by_kind(span, "value", _KNOWN_MARKERS)),
-    "gazetteer_given_name": lambda span: _vote(_name_with(span, GIVEN_NAMES)),
-    "gazetteer_family_name": lambda span: _vote(_name_with(span, FAMILY_NAMES)),
+    "gazetteer_given_name": lambda span: _listed_name(span, GIVEN_NAMES),
+    "gazetteer_family_name": lambda span: _listed_name(span, FAMILY_NAMES),
     "gazetteer_institution": lambda span: _vote(against=_name_with(span, INSTITUTION_WORDS)),
     "gazetteer_place": lambda span: _vote(against=_name_with(span, PLACE_WORDS)),
     "context_cue": _cue,

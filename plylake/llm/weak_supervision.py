@@ -1,6 +1,7 @@
 """From the votes of weak labelers to a classifier, without labelled data.
 
-Both fits work on counts of distinct vote patterns, whose number does not grow with the corpus.
+All fits work on counts of vote patterns or of hashed features, whose number does not grow with the
+corpus.
 """
 
 import numpy as np
@@ -8,6 +9,8 @@ import numpy as np
 _PRIOR_RELIABILITY = 0.85
 _PRIOR_VOTES = 20
 _RELIABILITY_RANGE = (0.6, 0.99)
+_PRIOR_CANDIDATES = 5
+_BASE_RATE_RANGE = (0.01, 0.5)
 _MAX_STEPS = 200
 _SETTLED = 1e-8
 
@@ -16,6 +19,10 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def _logit(chances: np.ndarray) -> np.ndarray:
+    return np.log(chances / (1 - chances))
+
+
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeler is right when it votes, and each pattern's chance of being positive.
 
@@ -51,3 +58,20 @@ def fit_logistic(
         if np.abs(step).max() < _SETTLED:
             break
     return weights
+
+
+def fit_unvoted(
+    recognised: np.ndarray, unvoted: np.ndarray, cued_recognised: float, cued: float
+) -> tuple[float, np.ndarray]:
+    """A bias and a weight per feature for the candidates on which all labelers abstain.
+
+    Word lists know only a share of the positives, which shows in how many of the `cued` candidates
+    they recognise. So each `recognised` candidate with a feature stands for a known number of
+    positives among the `unvoted` with that feature (Elkan and Noto, 2008). Features add their
+    evidence as in naive Bayes. Without any, a candidate is at most as likely positive as not.
+    """
+    missed_per_hit = (cued - cued_recognised) / (cued_recognised + _PRIOR_CANDIDATES)
+    hidden = recognised * missed_per_hit
+    base = np.clip(hidden.sum() / (unvoted.sum() + _PRIOR_CANDIDATES), *_BASE_RATE_RANGE)
+    share = (np.minimum(hidden, unvoted) + _PRIOR_CANDIDATES * base) / (unvoted + _PRIOR_CANDIDATES)
+    return float(_logit(base)), _logit(share) - _logit(base)
