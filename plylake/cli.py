@@ -144,8 +144,9 @@ def _train(lake: Lake, options: Options) -> DataFrame:
 
 def _generation(lake: Lake, options: Options) -> DataFrame:
     """Export self-play, train a challenger and judge it."""
+    results = lake.arena_results.read()
     return generation.run_generation(
-        lake, options.name, _feed(options), options.learning_rate, options.model
+        lake, options.name, _feed(options), options.learning_rate, options.model, results
     )
 
 
@@ -161,6 +162,11 @@ def _assign(lake: Lake, options: Options) -> DataFrame:
     return lake.aliases.read()
 
 
+def _log_arena(lake: Lake, options: Options) -> DataFrame:
+    """Add the results that the arena has delivered to the log of ended games."""
+    return registry.log_arena_results(lake, lake.arena_results.read())
+
+
 def _judge(lake: Lake, options: Options) -> DataFrame:
     """Promote the challengers that have won enough arena games."""
     return registry.judge_challengers(lake, options.threshold)
@@ -243,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     assign.add_argument("alias")
     assign.add_argument("version", type=int)
     assign.add_argument("--model", default=MAIN_MODEL)
+    command("log-arena", _log_arena)
     command("judge", _judge).add_argument("--threshold", type=float, default=PROMOTION_WIN_RATE)
     command("plan-cleanup", _plan_cleanup)
     expiry = command("plan-expiry", _plan_expiry, "time")

@@ -10,20 +10,54 @@ from plylake.relational import without_copies
 PAIRING = ["model", "challenger", "champion"]
 PROMOTION_WIN_RATE = 0.55
 
+_FATE = """
+    CASE WHEN game_id IS NULL OR model IS NULL OR finished_at IS NULL THEN 'incomplete'
+         WHEN is_logged THEN 'known'
+         WHEN accounts > 1 THEN 'conflict'
+         ELSE 'new' END"""
 
-def match_tally(engine_games: DataFrame) -> DataFrame:
-    """The challenger's record in each pairing; a game without a winner is a draw.
 
-    Also takes a stream.
+def reconcile(results: DataFrame, engine_games: DataFrame) -> DataFrame:
+    """An arena's distinct results in the columns of the log of ended games, each with its `fate`.
+
+    A result is `incomplete` without an id, a model or a time, and `known` if the log has that very
+    row. It is a `conflict` if the log or another result tells otherwise of its id, and else `new`.
     """
+    columns = engine_games.columns
+    reported = results.withColumns({"kind": F.lit("arena"), "batch": F.expr("string(NULL)")})
+    logged = engine_games.join(results.select("game_id").distinct(), "game_id", "left_semi")
+    accounts = (
+        reported.selectExpr(*columns, "false AS in_log")
+        .union(logged.selectExpr(*columns, "true"))
+        .groupBy(*columns)
+        .agg(F.expr("bool_or(in_log) AS is_logged"), F.expr("bool_or(NOT in_log) AS is_reported"))
+    )
+    per_game = accounts.groupBy("game_id").agg(F.expr("count(*) AS accounts"))
+    return (
+        accounts.where("is_reported")
+        .join(per_game.where("accounts > 1"), "game_id", "left")
+        .selectExpr(*columns, f"{_FATE} AS fate")
+    )
+
+
+def scored_games(engine_games: DataFrame) -> DataFrame:
+    """Each arena game between two versions once, with the challenger's `score`: 1, 0 or -1."""
     score = features.seen_by(
         features.result_score(F.col("result")), F.expr("challenger_white IS NOT FALSE")
     )
     games = engine_games.where(
         "kind = 'arena' AND challenger IS NOT NULL AND champion IS NOT NULL"
     ).select("game_id", *PAIRING, score.alias("score"), "finished_at")
+    return without_copies(games, ["game_id"])
+
+
+def match_tally(engine_games: DataFrame) -> DataFrame:
+    """The challenger's record in each pairing; a game without a winner is a draw.
+
+    Also takes a stream.
+    """
     return (
-        without_copies(games, ["game_id"])
+        scored_games(engine_games)
         .groupBy(*PAIRING)
         .agg(
             F.expr("count(*) AS games"),

@@ -10,6 +10,7 @@ from plylake import paths
 from plylake.models.network import MAIN_MODEL
 from plylake.models.trainer import LEARNING_RATE
 from plylake.operators.feed import FeedSettings
+from plylake.operators.registry import ROLES
 from plylake.plans import registry, selfplay, training
 from plylake.plans.stages import stage
 from plylake.sources import manifest, shards
@@ -18,7 +19,7 @@ from plylake.sources.tables import from_records
 
 _SUMMARY = (
     "step int, stage string, status string, files bigint, samples bigint, loss double, "
-    "champion bigint, challenger bigint, games bigint, promoted boolean"
+    "champion bigint, challenger bigint, games bigint, win_rate double, promoted boolean"
 )
 
 
@@ -44,11 +45,13 @@ def run_generation(
     settings: FeedSettings,
     learning_rate: float = LEARNING_RATE,
     model: str = MAIN_MODEL,
+    arena_results: DataFrame | None = None,
 ) -> DataFrame:
     """Run the stages of the generation `name` that are not done yet; one row per stage.
 
-    The first failure raises a StageError, and the next call starts at that stage. Judging stays
-    "waiting", to be tried again, until the new challenger has arena games in the log.
+    The first failure raises a StageError, and the next call starts at that stage. Judging first
+    logs any `arena_results`. It stays "waiting", to be tried again, until the new challenger has
+    arena games in the log.
     """
 
     def export() -> dict[str, Any]:
@@ -63,8 +66,10 @@ def run_generation(
         return epochs.where("is_best").select("samples", "loss").first().asDict()
 
     def judge() -> dict[str, Any]:
+        if arena_results is not None:
+            registry.log_arena_results(lake, arena_results)
         verdicts = registry.judge_challengers(lake, model=model)
-        verdict = verdicts.select("champion", "challenger", "games", "promoted").first()
+        verdict = verdicts.select(*ROLES, "games", "win_rate", "promoted").first()
         return verdict.asDict() | {"status": "done" if verdict.games else "waiting"}
 
     location = f"{lake.root}/generations/{model}/{name}.json"

@@ -63,6 +63,22 @@ def register_due_runs(lake: Lake, runs: DataFrame) -> DataFrame:
     )
 
 
+def log_arena_results(lake: Lake, results: DataFrame) -> DataFrame:
+    """Add an arena's new results to the log of ended games; return how many met each fate.
+
+    Tallies take the log's rows with one id for copies, so a result that contradicts another would
+    count as a second game. It goes to the report `refused_arena_results`, like an incomplete one.
+    Giving the same results again adds nothing.
+    """
+    with Scratch(lake.spark, "arena-results") as scratch:
+        sorted_out = scratch.keep(arena.reconcile(results, lake.engine_games.read()))
+        refused = sorted_out.where("fate IN ('incomplete', 'conflict')")
+        lake.report_problems("refused_arena_results", refused)
+        lake.engine_games.append(sorted_out.where("fate = 'new'").drop("fate"))
+        fates = sorted_out.groupBy(*arena.PAIRING, "fate").agg(F.expr("count(*) AS games"))
+        return lake.publish("reports/arena_results", fates)
+
+
 def judge_challengers(
     lake: Lake, threshold: float = arena.PROMOTION_WIN_RATE, model: str | None = None
 ) -> DataFrame:

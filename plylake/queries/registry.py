@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plylake.operators import arena, lineage, registry
-from plylake.plans.registry import judge_challengers, plan_cleanup, register_due_runs
+from plylake.operators import arena, early_stopping, lineage, registry
+from plylake.plans.registry import (
+    judge_challengers,
+    log_arena_results,
+    plan_cleanup,
+    register_due_runs,
+)
 from plylake.queries.inputs import trial_lake
+from plylake.scratch import Scratch
 from plylake.sources.tables import load
 
 
@@ -39,6 +45,18 @@ def arena_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_challengers(trial_lake(spark, data_dir))
 
 
+def arena_result_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the arena's delivered results; per pairing, how many were new, known or refused."""
+    lake = trial_lake(spark, data_dir)
+    return log_arena_results(lake, lake.arena_results.read())
+
+
+def arena_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many games a sequential test would have ended each arena match, and how."""
+    games = load(spark, data_dir, "engine_games")
+    return early_stopping.early_verdicts(games, Scratch(spark, "running-tally"))
+
+
 def registry_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model versions and checkpoint folders to keep, and which to delete."""
     lake = trial_lake(spark, data_dir)

@@ -66,6 +66,42 @@ SELECT model, champion, challenger, coalesce(games, 0) AS games, coalesce(wins,
        CASE WHEN promoted THEN challenger ELSE champion END AS new_champion
 FROM contenders LEFT JOIN ({MATCH_TALLY}) USING (model, champion, challenger)"""
 
+ARENA_RESULT_INTAKE = """
+WITH reported AS (
+    SELECT DISTINCT game_id, 'arena' AS kind, NULL::VARCHAR AS batch, model, champion, challenger,
+           challenger_white, result, finished_at
+    FROM challenger_games
+), contested AS (
+    SELECT game_id FROM (FROM reported UNION FROM engine_games) GROUP BY game_id HAVING count(*) > 1
+), fates AS (
+    SELECT *, 'known' AS standing FROM (FROM reported INTERSECT FROM engine_games)
+    UNION ALL
+    SELECT *, CASE WHEN game_id IN (FROM contested) THEN 'conflict' ELSE 'new' END
+    FROM (FROM reported EXCEPT FROM engine_games)
+)
+SELECT model, challenger, champion,
+       CASE WHEN game_id IS NULL OR model IS NULL OR finished_at IS NULL THEN 'incomplete'
+            ELSE standing END AS fate,
+       count(*) AS games
+FROM fates GROUP BY ALL"""
+
+ARENA_EARLY_STOPPING = """
+WITH running AS (
+    SELECT model, challenger, champion, count(*) OVER so_far AS played,
+           count(*) FILTER (result = winning) OVER so_far AS won,
+           won * ln(0.6 / 0.5) + (played - won) * ln(0.4 / 0.5) AS ratio
+    FROM (SELECT DISTINCT *, CASE WHEN NOT challenger_white THEN '0-1' ELSE '1-0' END AS winning
+          FROM engine_games
+          WHERE kind = 'arena' AND challenger IS NOT NULL AND champion IS NOT NULL)
+    WINDOW so_far AS (PARTITION BY model, challenger, champion ORDER BY finished_at, game_id)
+)
+SELECT model, challenger, champion, max(played) AS games, max(won) AS wins,
+       min(played) FILTER (abs(ratio) >= ln(19)) AS games_needed,
+       coalesce(arg_min(CASE WHEN ratio > 0 THEN 'promote' ELSE 'reject' END, played)
+                    FILTER (abs(ratio) >= ln(19)), 'open') AS verdict,
+       20 * wins >= 11 * games AS passes_gate
+FROM running GROUP BY model, challenger, champion"""
+
 REGISTRY_CLEANUP = f"""
 WITH {_ROLES}, kept AS (
     SELECT * FROM roles SEMI JOIN model_versions USING (model, version)

@@ -84,7 +84,9 @@ def train_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export self-play, train and register a challenger, and judge it; one row per stage."""
-    return generation.run_generation(trial_lake(spark, data_dir), uuid.uuid4().hex, FeedSettings())
+    lake, name = trial_lake(spark, data_dir), uuid.uuid4().hex
+    results = lake.arena_results.read()
+    return generation.run_generation(lake, name, FeedSettings(), arena_results=results)
 
 
 def training_run_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

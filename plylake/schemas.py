@@ -21,6 +21,10 @@ TABLES = {
         "game_id bigint, kind string, batch string, model string, champion bigint, "
         "challenger bigint, challenger_white boolean, result string, finished_at timestamp"
     ),
+    "challenger_games": (
+        "game_id bigint, model string, champion bigint, challenger bigint, "
+        "challenger_white boolean, result string, finished_at timestamp"
+    ),
     "store_objects": (
         "path string, bucket string, size_bytes bigint, modified_at timestamp, content binary"
     ),

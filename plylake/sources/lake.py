@@ -56,6 +56,7 @@ class Lake:
         self.archive_responses = self._input("logs/archive_responses", "archive_responses")
         self.selfplay_positions = self._input("logs/selfplay_positions", "selfplay_positions")
         self.engine_games = self._input("logs/engine_games", "engine_games")
+        self.arena_results = self._input("logs/arena_results", "challenger_games")
         self.store_objects = self._input("logs/store_objects", "store_objects")
 
         self.training_runs = self._input("registry/runs", "training_runs")

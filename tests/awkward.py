@@ -137,6 +137,12 @@ def _engine_games(choose) -> list[dict]:
     return games + games[::3] + games[5:6] * 200
 
 
+def _arena_results(logged: list[dict]) -> list[dict]:
+    new = [game | {"game_id": game["game_id"] + 1000} for game in logged]
+    disputed = [game | {"result": "0-1"} for game in logged[:400:7] + new[:400:9]]
+    return logged[:100] + new + disputed + [new[0] | {"game_id": None}]
+
+
 def _selfplay_positions(choose) -> list[dict]:
     moves = ["e2e4", "e2e4", "a7a8q", "a2a1n", "h7a8b", "a7a8", "e2e2", "e4e5q"]
     moves += ["0000", "E2E4", None, "e2e4\n", "a2b8q", ""]
@@ -268,8 +274,7 @@ def write_tables(folder: Path) -> str:
         for n in range(len(PAYLOADS))
         for minute in (0, 2, 1, 2)
     ]
-    return export(
-        folder,
+    tables = dict(
         leaderboards=leaderboards,
         archive_responses=responses,
         job_polls=polls,
@@ -281,3 +286,4 @@ def write_tables(folder: Path) -> str:
         store_objects=_store_objects(choose),
         **_registry(choose),
     )
+    return export(folder, challenger_games=_arena_results(tables["engine_games"]), **tables)

@@ -315,3 +315,16 @@ def test_a_generation_resumes_at_its_failure_and_awaits_the_arena(exported_lake,
     assert rows(generation.run_generation(lake, "g", settings), "step", "promoted")[2] == (3, True)
     aliases = rows(lake.aliases.read(), "model", "alias", "version")
     assert ("main_net", "champion", judged.challenger) in aliases
+
+
+def test_a_generation_is_judged_by_the_delivered_arena_results(spark, small_dir):
+    *_, judged = stages = sorted(training.generation_cycle(spark, small_dir).collect())
+    assert [row.status for row in stages] == ["done"] * 3
+    pairing = {"model": "main_net", "champion": judged.champion, "challenger": judged.challenger}
+    won = {
+        game["game_id"]: game["result"] == ("0-1" if game["challenger_white"] is False else "1-0")
+        for game in stored(small_dir, "challenger_games")
+        if game.items() >= pairing.items()
+    }
+    assert (judged.games, judged.win_rate) == (len(won), sum(won.values()) / len(won))
+    assert judged.promoted == (judged.win_rate >= 0.55)
