@@ -1,6 +1,7 @@
 """Players' strengths from results alone: a Bradley-Terry model with a standard normal prior.
 
 The fit is an accelerated gradient descent made of joins, the same for any number of players.
+They are all shuffled: a broadcast would take every player through the driver in every pass.
 """
 
 import math
@@ -41,7 +42,8 @@ def _salted(pairs: DataFrame, players: DataFrame) -> DataFrame:
 
     Only those are broadcast, and any other player has too small a share of the games to matter.
     """
-    busiest = players.orderBy(F.desc("games"), "player").limit(_SALTED_PLAYERS)
+    busy = players.where(f"{_SALTS} > 1")
+    busiest = busy.orderBy(F.desc("games"), "player").limit(_SALTED_PLAYERS)
     for side in ("first", "second"):
         salts = F.broadcast(busiest.selectExpr(f"player AS {side}", f"{_SALTS} AS salts"))
         salt = f"pmod(xxhash64(first, second), coalesce(salts, 1)) AS {side}_salt"
@@ -57,10 +59,19 @@ def _with_both_players(pairs: DataFrame, players: DataFrame, column: str) -> Dat
             f"explode(sequence(0, {_SALTS} - 1)) AS {side}_salt",
             f"{column} AS {side}_{column}",
         )
-        pairs = pairs.join(of_side, [side, f"{side}_salt"])
+        pairs = pairs.join(of_side.hint("shuffle_hash"), [side, f"{side}_salt"])
     return pairs
 
 
+def _by_number(pairs: DataFrame, players: DataFrame) -> DataFrame:
+    """`_salted` pairs with each player's `number`, which is cheaper to shuffle than the name."""
+    return _with_both_players(pairs, players, "number").selectExpr(
+        "first_number AS first",
+        "second_number AS second",
+        "* EXCEPT (first, second, first_number, second_number)",
+    )
+
+
 def _with_slope(pairs: DataFrame, players: DataFrame) -> DataFrame:
     """Add the objective's `slope` at each `strength`, and where a safe step downhill leads."""
     surplus = "games * (1 + tanh((first_strength - second_strength) / 2)) / 2 - points"
@@ -71,7 +82,7 @@ def _with_slope(pairs: DataFrame, players: DataFrame) -> DataFrame:
         .groupBy("player")
         .agg(F.expr("sum(surplus) AS surplus"))
     )
-    return players.join(surpluses, "player").selectExpr(
+    return players.join(surpluses.hint("shuffle_hash"), "player").selectExpr(
         "* EXCEPT (surplus)",
         "surplus + strength AS slope",
         "strength - (surplus + strength) / (1 + games / 2) AS stepped",
@@ -102,7 +113,7 @@ def _descend(pairs: DataFrame, start: DataFrame, tolerance: float, max_passes: i
         centred = F.col("stepped") - figures["centre"]
         ahead = centred + (centred - F.col("previous")) * (momentum_passes / (momentum_passes + 3))
         players = state.select(
-            "player", "games", "points", ahead.alias("strength"), centred.alias("previous")
+            "player", "games", ahead.alias("strength"), centred.alias("previous")
         )
     raise RuntimeError(f"The strengths did not converge in {max_passes} passes.")
 
@@ -111,16 +122,18 @@ def fit_strengths(games: DataFrame, tolerance: float = 0.01, max_passes: int = 2
     """Each player's games, points and rating, which is within `tolerance` of the exact optimum."""
     with Scratch(games.sparkSession, "pairings") as scratch:
         pairs = scratch.keep(pairings(games))
-        players = scratch.keep(
+        players = Scratch(games.sparkSession, "players").keep(
             pairs.selectExpr(
                 "games", "stack(2, first, points, second, games - points) AS (player, points)"
             )
             .groupBy("player")
             .agg(F.expr("sum(games) AS games"), F.expr("sum(points) AS points"))
+            .withColumn("number", F.monotonically_increasing_id())
         )
-        start = players.withColumn("strength", F.lit(0.0))
-        pairs = scratch.keep(_salted(pairs, players))
+        start = players.selectExpr("number AS player", "games", "0D AS strength")
+        pairs = scratch.keep(_by_number(_salted(pairs, players), players))
         fitted = _descend(pairs, start, tolerance / RATING_SCALE, max_passes)
-    return fitted.selectExpr(
-        "player", "games", "points", f"{BASE_RATING} + {RATING_SCALE}D * strength AS rating"
+    ratings = fitted.selectExpr(
+        "player AS number", f"{BASE_RATING} + {RATING_SCALE}D * strength AS rating"
     )
+    return players.join(ratings.hint("shuffle_hash"), "number").drop("number")

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from plylake.models import strength
 from plylake.queries import models, positions, selfplay, statistics
 from plylake.queries.statistics_sql import TERMINATION_TYPE
-from tests.support import export, rows, run_sql, stored
+from tests.support import export, rows, run_sql, stored, table
 
 POINTS = {"1-0": 1.0, "1/2-1/2": 0.5, "0-1": 0.0}
 TABLES = ["medium_dir", "awkward_dir"]
@@ -51,6 +52,23 @@ def test_strengths_converge_where_one_player_has_a_third_of_the_games(spark, tmp
     assert_ratings(models.player_strength_fit(spark, data_dir), data_dir)
 
 
+def test_no_pass_of_the_fit_takes_players_or_pairs_through_the_driver(spark, monkeypatch, capsys):
+    with_slope, plans = strength._with_slope, []
+
+    def explained(frame):
+        frame.collect()
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return frame
+
+    monkeypatch.setattr(strength, "_with_slope", lambda *tables: explained(with_slope(*tables)))
+    games = [{"white": white, "black": black, "result": "1-0"} for white, black in ("ab", "bc")]
+    fitted = explained(strength.fit_strengths(table(spark, "silver_games", games), tolerance=10))
+    assert rows(fitted, "player", "games", "points") == [("a", 1, 1), ("b", 2, 1), ("c", 1, 0)]
+    assert len(plans) > 2
+    assert all("isFinalPlan=true" in plan and "Broadcast" not in plan for plan in plans)
+
+
 @pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 0), ("sf0.1", 0.04)])
 def test_outcomes_are_predicted_better_than_by_their_shares(spark, data_root, scale, gain):
     shares = Counter(
