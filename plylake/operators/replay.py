@@ -36,7 +36,8 @@ OUTPUTS = {
     "ending": "string",
 }
 
-_PLIES_AT_ONCE = 500_000
+# A task holds several copies of a slice's boards. Far smaller slices would slow the lockstep down.
+_PLIES_AT_ONCE = 100_000
 
 
 @column_steps

@@ -8,6 +8,7 @@ from plylake.functions import fields
 from plylake.layout import INBOX
 from plylake.operators import leaderboards
 from plylake.operators.leaderboards import Selection
+from plylake.runtime import small_batches
 from plylake.schemas import REQUEST_KEY
 from plylake.sources import files, inbox
 from plylake.sources.lake import Lake
@@ -50,7 +51,8 @@ def land_archives(lake: Lake, site: Site, requests: DataFrame) -> DataFrame:
         for column in ("source_file", "size_bytes", "sha256")
     ]
     report = landed.selectExpr(*asked, "outcome", *of_the_file, "write_error")
-    return lake.publish(FETCH_REPORT, report)
+    with small_batches(lake.spark):
+        return lake.publish(FETCH_REPORT, report)
 
 
 def fetch_top_players(lake: Lake, site: Site, selection: Selection) -> DataFrame:

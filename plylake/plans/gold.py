@@ -9,6 +9,7 @@ from plylake.kernels import npz
 from plylake.operators import replay, report, samples, statistics
 from plylake.operators.ranges import TASK_BYTES
 from plylake.operators.samples import GAMES_PER_CHUNK
+from plylake.runtime import small_batches
 from plylake.scratch import Scratch
 from plylake.sources import manifest, shards
 from plylake.sources.lake import Lake
@@ -96,7 +97,7 @@ def rebuild_shards(
         return empty(lake.spark, _SHARD_INDEX_SCHEMA)
     manifest.take_in(lake)
     name = F.format_string("%s_chunk_%d.npz", F.lit(run_id), "chunk")
-    with Scratch(lake.spark, "chunks") as scratch:
+    with Scratch(lake.spark, "chunks") as scratch, small_batches(lake.spark):
         runs = samples.chunked_runs(games, scratch, games_per_chunk, task_bytes)
         runs = runs.withColumn("file_name", name)
         index = lake.publish(SHARD_INDEX, shards.write_adjacent(lake, runs, npz.GAME_TYPES))

@@ -4,6 +4,7 @@ Spark's own file sources cannot serve here: they skip empty files and names that
 underscore, which usernames may, and its writers cannot choose a file's name.
 """
 
+import collections
 import contextlib
 import functools
 import hashlib
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plylake import paths
-from plylake.runtime import Batches, extended_schema, map_batches, parallelism
+from plylake.runtime import Batches, extended_schema, map_batches, parallelism, small_batches
 from plylake.scratch import Scratch, run_measured
 from plylake.sources import paging
 
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 _BYTES_PER_TASK = 64 << 20
 _OPENING_COST_BYTES = 32 << 10
 _ENTRIES_PER_BATCH = 10_000
+_BLOCK_BYTES = 512 << 10
 _ENTRY = "name string, size_bytes bigint, modified_micros bigint, is_folder boolean"
 
 
@@ -130,6 +132,17 @@ def look_up_files(locations: DataFrame, folder: str) -> DataFrame:
     return _as_listing(map_batches(locations.select("location"), look_up, _ENTRY), folder)
 
 
+def _in_blocks(files: DataFrame) -> DataFrame:
+    """Cut each `content` into at least one row, so that Python never holds a large file whole."""
+    later = f"greatest(length(content) - 1, 0) div {_BLOCK_BYTES}"
+    # Spark copies a binary column whenever it reads it, but not a lambda's argument.
+    blocks = f"""transform(array(content), whole -> transform(sequence(0, {later}),
+                     block -> substring(whole, block * {_BLOCK_BYTES} + 1, {_BLOCK_BYTES})))[0]"""
+    return files.withColumn("_later_blocks", F.expr(later)).withColumn(
+        "content", F.explode_outer(F.expr(blocks))
+    )
+
+
 def write_files(files: DataFrame, staging: str) -> DataFrame:
     """Write each row's binary `content` to its `location`, whole or not at all.
 
@@ -138,28 +151,36 @@ def write_files(files: DataFrame, staging: str) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "content"]
 
-    def write(location: str | None, content: bytes | None) -> str | None:
+    def write(location: str | None, blocks: Iterator[bytes | None]) -> str | None:
+        first = next(blocks)
         try:
-            if location is not None and content is not None:
-                paths.write_bytes(location, content, staging)
+            if location is not None and first is not None:
+                with paths.atomic_output(location, staging) as stream:
+                    stream.writelines(itertools.chain([first], blocks))
         except (OSError, pa.ArrowInvalid) as error:
             return str(error)
         return None
 
     def write_all(batches: Batches) -> Batches:
-        for batch in batches:
-            pairs = zip(batch["location"], batch["content"], strict=True)
-            errors = [write(location.as_py(), content.as_py()) for location, content in pairs]
-            yield batch.select(kept).append_column("write_error", pa.array(errors, pa.string()))
+        rows = (batch[at : at + 1] for batch in batches for at in range(len(batch)))
+        for first in rows:
+            # Should the rows end within a file, this raises and the file does not appear.
+            rest = (next(rows) for _ in range(first["_later_blocks"][0].as_py()))
+            blocks = (row["content"][0].as_py() for row in itertools.chain([first], rest))
+            error = write(first["location"][0].as_py(), blocks)
+            collections.deque(rest, maxlen=0)
+            yield first.select(kept).append_column("write_error", pa.array([error], pa.string()))
 
-    return map_batches(files, write_all, extended_schema(files, kept, "write_error string"))
+    schema = extended_schema(files, kept, "write_error string")
+    return map_batches(_in_blocks(files), write_all, schema)
 
 
 def write_all_files(files: DataFrame, staging: str) -> None:
     """Write files now, as `write_files` does, and fail if any of them could not be written."""
     written = write_files(files.select("location", "content"), staging)
-    if error := run_measured(written, error="min(write_error)")["error"]:
-        raise OSError(error)
+    with small_batches(files.sparkSession):
+        if error := run_measured(written, error="min(write_error)")["error"]:
+            raise OSError(error)
 
 
 def _digest(location: str) -> str:

@@ -19,6 +19,11 @@ from plylake.sources.lake import Lake
 
 PIECE_BYTES = 8 << 20
 
+_BATCH_BYTES = 2 << 20
+_PIECE = pa.schema(
+    dict(source_file=pa.string(), start=pa.int64(), games_before=pa.int64(), content=pa.string())
+)
+
 # A byte that is not UTF-8 is read as this mark, led by a non-character, and its two hex digits.
 BAD_BYTE = "\uffff0x"
 
@@ -121,14 +126,15 @@ def _read_pieces(pieces: DataFrame, piece_bytes: int) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             for piece in batch.to_pylist():
-                piece["content"] = _read_piece(piece.pop("location"), piece["start"], piece_bytes)
-                rows.append(piece)
-                size += len(piece["content"])
-                if size >= piece_bytes:
-                    yield pa.RecordBatch.from_pylist(rows)
+                # As a str, a text with a single emoji would take four bytes per character.
+                content = _read_piece(piece["location"], piece["start"], piece_bytes).encode()
+                rows.append(piece | {"content": content})
+                size += len(content)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _PIECE)
                     rows, size = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+            yield pa.RecordBatch.from_pylist(rows, _PIECE)
 
     return map_batches(
         pieces.select("location", "source_file", "start", "games_before"),
