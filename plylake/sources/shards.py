@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from plylake import paths
 from plylake.kernels import encoding, npz
 from plylake.layout import BUCKET, SELFPLAY_PREFIX, SHARDS
-from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches
+from plylake.runtime import Batches, busy_partitions, extended_schema, map_batches, small_batches
 from plylake.scratch import Scratch
 from plylake.sources import files, pieces
 from plylake.sources.lake import Lake
@@ -334,4 +334,5 @@ def write_scattered(
         .repartition(files.tasks_for(lake.spark, totals["rows"], totals["bytes"]), "file_name")
         .sortWithinPartitions("file_name", "array", *order, "portion")
     )
-    return scratch.keep(map_batches(ordered, write_all, result))
+    with small_batches(lake.spark):
+        return scratch.keep(map_batches(ordered, write_all, result))

@@ -5,14 +5,18 @@ import tracemalloc
 import uuid
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plylake.functions.boards import START_BOARD
+from plylake.kernels import npz
 from plylake.operators import replay
 from plylake.plans import bronze, gold
 from plylake.runtime import parallelism, small_batches
-from plylake.sources import files, inbox
-from tests.support import files_in, rows
+from plylake.scratch import Scratch
+from plylake.sources import files, inbox, shards
+from tests.support import files_in, local, rows
 
 MB = 1 << 20
 HUNDRED_PLIES = "Nf3 $1 Nf6 $1 Ng1 $2 Ng8 $2 " * 25
@@ -110,3 +114,19 @@ def test_small_batches_leave_the_session_as_it_was(spark, settings):
     with small_batches(spark):
         assert spark.conf.get(key) == "1000"
     assert spark.conf.get(key) == "1000"
+
+
+def test_scattered_runs_are_compressed_in_small_batches(spark, lake, most_held):
+    runs = spark.range(1000, numPartitions=1).selectExpr(
+        "id % 50 || '.npz' AS file_name",
+        "id",
+        f"array_repeat('{START_BOARD}', 100) AS boards",
+        "array_repeat(int(id), 100) AS policies",
+        "array_repeat(float(1), 100) AS values",
+    )
+    with Scratch(spark, "test") as scratch:
+        written = shards.write_scattered(lake, runs, ["id"], npz.SELFPLAY_TYPES, scratch)
+        assert rows(written, "samples") == [(2000,)] * 50
+    with np.load(local(f"{lake.shards}/7.npz")) as shard:
+        assert shard["policies"].tolist() == np.arange(7, 1000, 50).repeat(100).tolist()
+    assert most_held("batch") < 3 * MB
