@@ -4,64 +4,118 @@ Following the book move by move would join the whole book once per ply. But a po
 only once can be entered and left only along its own game. So each game is cut at its junctions,
 the few positions that occur again, and whole stretches between them become the edges of a much
 smaller graph. Walks first combine a few edges into strides, and then a few strides into a line.
+
+A game's boards are many times larger than its text. So games are replayed twice, to find the
+junctions and then to get their boards, and no other board is ever stored or shuffled.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plylake.kernels import encoding, rules
 from plylake.operators import replay
-from plylake.relational import look_up
+from plylake.runtime import sized_partitions, small_batches
 from plylake.scratch import Scratch
 
+_OCCURRENCES = "key bigint, game bigint, ply int, repeated boolean"
+_JUNCTION_BOARDS = (
+    "white_starts boolean, ucis array<string>, junctions array<int>, boards array<string>"
+)
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def _games_with_boards(games: DataFrame) -> DataFrame:
-    """Each game's moves and all its boards, including the last, with a hash of each."""
-    return (
-        replay.replay(games, [], ["ucis", "boards", "final_board"])
-        .withColumn("boards", F.array_append("boards", F.col("final_board")))
-        .selectExpr(
-            "monotonically_increasing_id() AS game",
-            "white_starts",
-            "ucis",
-            "boards",
-            "transform(boards, board -> xxhash64(board)) AS hashes",
-        )
+# So much compressed text holds a few million plies, which a task sorts without spilling.
+_TEXT_BYTES_PER_TASK = 8 << 20
+
+
+def _board_hashes(boards: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(boards), np.uint64)
+    for rank in np.ascontiguousarray(boards).view("<u8").T:
+        hashes = (hashes ^ rank) * _HASH_FACTOR
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)
+
+
+def _with_final(before_moves: np.ndarray, final: np.ndarray, plies: np.ndarray) -> np.ndarray:
+    """Game after game, an entry for the board before each move and one for the last board."""
+    return np.insert(before_moves, np.cumsum(plies), final, axis=0)
+
+
+def _first_entries(plies: np.ndarray) -> np.ndarray:
+    """Where each game begins in `_with_final`."""
+    return np.cumsum(plies + 1) - plies - 1
+
+
+def _occurrences(games: replay.PlayedGames) -> pa.RecordBatch:
+    """A row for each board of some games, `repeated` if these games alone reach it again.
+
+    One occurrence with the board's hash as its `key` tells all other games of it. The rest get
+    their game as the key, so that those of the start position do not gather in one task.
+    """
+    played, plies = games.played, games.played.plies
+    hashes = _with_final(_board_hashes(played.boards()), _board_hashes(played.final.board), plies)
+    _, first, board, counts = np.unique_all(hashes)
+    game = games.setups["game"].to_numpy().repeat(plies + 1)
+    key = game.copy()
+    key[first] = hashes[first]
+    ply = np.arange(len(game)) - _first_entries(plies).repeat(plies + 1)
+    return pa.record_batch(
+        {"key": key, "game": game, "ply": ply.astype(np.int32), "repeated": counts[board] > 1}
     )
 
 
-def _junction_plies(played: DataFrame, least_occurrences: int, scratch: Scratch) -> DataFrame:
-    """Per game, the plies at which it stands in a junction.
+def _junction_plies(texts: DataFrame, least_occurrences: int, tasks: int) -> DataFrame:
+    """Per game, the plies at which it stands in a junction. One or two occurrences make one.
 
-    Hashes are enough here: a collision only adds a junction, which changes no variation. The
-    most frequent, such as the start position, are looked up apart.
+    Hashes are enough here: a collision only adds a junction, which changes no variation.
     """
-    plies = played.selectExpr("game", "posexplode(hashes) AS (ply, hash)")
-    repeated = plies.groupBy("hash").count().where(f"count >= {least_occurrences}")
     return (
-        look_up(plies, scratch.keep(repeated), ["hash"], "count")
-        .where("found IS NOT NULL")
+        replay.map_played(texts, ["game"], _occurrences, _OCCURRENCES)
+        .repartition(tasks, "key")
+        .withColumn("count", F.expr("count(*) OVER (PARTITION BY key)"))
+        .where(f"repeated OR count >= {least_occurrences}")
+        .select("game", "ply")
+        .repartition(tasks, "game")
         .groupBy("game")
         .agg(F.expr("sort_array(collect_list(ply)) AS junctions"))
     )
 
 
-def _position_at(ply: str) -> str:
-    return f"boards[{ply}] || if(white_starts = ({ply} % 2 = 0), 'w', 'b')"
+def _junction_boards(games: replay.PlayedGames) -> pa.RecordBatch:
+    """Each game's moves, its `junctions` and the board at each of them."""
+    played, junctions = games.played, games.setups["junctions"]
+    counts = junctions.value_lengths().to_numpy()
+    entries = _first_entries(played.plies).repeat(counts) + junctions.flatten().to_numpy()
+    boards = _with_final(played.boards(), played.final.board, played.plies)[entries]
+    letters = encoding.from_matrix(rules.to_letters(boards), pa.string())
+    return pa.record_batch(
+        {
+            "white_starts": games.setups["white_starts"],
+            "ucis": games.ucis(),
+            "junctions": encoding.as_lists(junctions.flatten(), counts),
+            "boards": encoding.as_lists(letters, counts),
+        }
+    )
+
+
+def _position_at(place: str, ply: str) -> str:
+    return f"get(boards, {place}) || if(white_starts = ({ply} % 2 = 0), 'w', 'b')"
 
 
-def _best_stretches(played: DataFrame, junctions: DataFrame, longest: int) -> DataFrame:
+def _best_stretches(texts: DataFrame, longest: int) -> DataFrame:
     """Per junction: its visits, and the most played `line` from there to the `next` one, if any."""
     stretches = (
-        played.join(junctions, "game")
+        replay.map_played(texts, ["junctions"], _junction_boards, _JUNCTION_BOARDS)
         .selectExpr("*", "posexplode(junctions) AS (place, start)")
         .where("start < size(ucis)")
         .withColumn("stop", F.expr("get(junctions, place + 1)"))
         .selectExpr(
-            f"{_position_at('start')} AS position",
+            f"{_position_at('place', 'start')} AS position",
             f"array_join(slice(ucis, start + 1, least(stop - start, {longest})), ' ') AS line",
-            f"{_position_at('stop')} AS next",
+            f"{_position_at('place + 1', 'stop')} AS next",
         )
     )
     by_visits = Window.partitionBy("position").orderBy(F.desc("count"), "line")
@@ -117,11 +171,13 @@ def principal_variations(games: DataFrame, min_visits: int = 10, max_plies: int
     # One move more tells whether the last position of a full-length line is still in the book.
     spark, longest = games.sparkSession, max_plies + 1
     stride = math.ceil(math.sqrt(longest))
-    with Scratch(spark, "junctions") as scratch:
-        played = scratch.keep(_games_with_boards(games))
-        junctions = _junction_plies(played, min(2, min_visits), scratch)
+    with Scratch(spark, "junctions") as scratch, small_batches(spark):
+        texts = scratch.keep(games.selectExpr("monotonically_increasing_id() AS game", "full_pgn"))
+        tasks = sized_partitions(texts, _TEXT_BYTES_PER_TASK)
+        junctions = _junction_plies(texts, min(2, min_visits), tasks)
+        texts = texts.repartition(tasks, "game").join(junctions.hint("shuffle_hash"), "game")
         # `path` has an entry for each move of `line`: the junction it is made from, or null.
-        edges = _best_stretches(played, junctions, longest).selectExpr(
+        edges = _best_stretches(texts, longest).selectExpr(
             "position",
             f"visits >= {min_visits} AS well_known",
             "split(line, ' ') AS line",

@@ -1,13 +1,15 @@
 """The queries that build on the replay, against plain Python over the slow chess program."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from plylake.operators import openings, sketches, variations
+from plylake import scratch
+from plylake.operators import openings, replay, sketches, variations
 from plylake.queries import positions, selfplay, streams
 from tests import slow_chess
-from tests.support import assert_same_rows, export, rows, stored, table
+from tests.support import assert_same_rows, export, local, rows, stored, table
 
 SCORES = {"1-0": 1, "0-1": -1}
 
@@ -149,6 +151,47 @@ def test_variations_through_cycles_and_transpositions(spark, min_visits, max_pli
     assert_same_rows(variations.principal_variations(games, min_visits, max_plies), expected)
 
 
+def _random_moves(seed: int) -> str:
+    """A long game that, like a real one, soon leaves all positions that other games reach."""
+    chance, tokens = random.Random(seed), []
+    position = slow_chess.Position.from_fen(slow_chess.START)
+    while len(tokens) < 100 and (moves := position.legal_moves()):
+        move = chance.choice(moves)
+        tokens.append(next(x for x in position.spellings(move) if len(position.named_by(x)) == 1))
+        position = position.after(move)
+    return " ".join(tokens)
+
+
+def test_variations_store_no_table_much_larger_than_the_games(spark, monkeypatch):
+    write, sizes = scratch.write, []
+
+    def measured_write(frame, folder, *arguments):
+        write(frame, folder, *arguments)
+        sizes.append(sum(file.stat().st_size for file in local(folder).glob("*.parquet")))
+
+    monkeypatch.setattr(scratch, "write", measured_write)
+    texts = [{"full_pgn": _random_moves(seed)} for seed in range(60)]
+    games = scratch.Scratch(spark, "test").keep(table(spark, "silver_games", texts).coalesce(1))
+    expected = _variations([slow_chess.replay(game["full_pgn"]) for game in texts], 10, 20)
+    assert_same_rows(variations.principal_variations(games), list(expected))
+    assert max(sizes) < 2 * sizes[0]
+
+
+def test_the_start_position_is_no_hot_key_among_the_junctions(spark):
+    texts = spark.range(500, numPartitions=1).selectExpr("id AS game", "'e4 e5' AS full_pgn")
+    found = replay.map_played(texts, ["game"], variations._occurrences, variations._OCCURRENCES)
+    keys = Counter(rows(found.where("repeated"), "key"))
+    assert keys.total() == 1500 and max(keys.values()) == 3
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_variations_are_the_same_whichever_games_share_a_task(spark, tasks):
+    texts = ["e4 e6 d4 d5 e5", "d4 e6 e4", "Nf3 Nf6 Ng1 Ng8 Nf3", "e3 e6 e4 d5", "", "d4 e6 e4 c5"]
+    games = table(spark, "silver_games", [{"full_pgn": text} for text in texts]).repartition(tasks)
+    expected = list(_variations(map(slow_chess.replay, texts), 2, 6))
+    assert_same_rows(variations.principal_variations(games, 2, 6), expected)
+
+
 def test_frequent_positions_keep_their_error_bound(spark, medium_dir, outcomes):
     counts = {position: _visits(moves) for position, moves in outcomes.items()}
     error = 0.0001 * sum(counts.values())
