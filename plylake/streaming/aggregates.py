@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plylake.operators import arena, book, registry, statistics
+from plylake.runtime import small_batches
 from plylake.sources.lake import Lake
 from plylake.sources.tables import PublishedTable
 from plylake.streaming.micro_batches import appends_to, games_for, keep_current, start
@@ -36,7 +37,9 @@ def follow_position_book(lake: Lake, every: str | None = None) -> StreamingQuery
 
     def add(games: DataFrame, batch: int) -> None:
         if batch > table.marks().get("batch", -1):
-            table.merge(book.move_visits(games), batch=batch)
+            # A stream's batches run in a session of their own.
+            with small_batches(games.sparkSession):
+                table.merge(book.move_visits(games), batch=batch)
 
     games = games_for(table, lake.games).select("result", "full_pgn")
     return start(games, f"{table.path}/_checkpoint", add, every)

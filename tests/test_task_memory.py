@@ -16,6 +16,7 @@ from plylake.plans import bronze, gold
 from plylake.runtime import parallelism, small_batches
 from plylake.scratch import Scratch
 from plylake.sources import files, inbox, shards
+from plylake.streaming import aggregates
 from tests.support import files_in, local, rows
 
 MB = 1 << 20
@@ -130,3 +131,15 @@ def test_scattered_runs_are_compressed_in_small_batches(spark, lake, most_held):
     with np.load(local(f"{lake.shards}/7.npz")) as shard:
         assert shard["policies"].tolist() == np.arange(7, 1000, 50).repeat(100).tolist()
     assert most_held("batch") < 3 * MB
+
+
+def test_the_live_book_takes_a_backlog_a_few_games_at_a_time(spark, lake, most_held):
+    count = lake.games.append(long_games(spark, 6000 * parallelism(spark)))
+    aggregates.follow_position_book(lake).awaitTermination()
+    book = aggregates.position_book(lake).read()
+    assert rows(book, "uci", "visits", "value_sum") == [
+        (uci, 25 * count, 25 * count * value)
+        for uci, value in (("f3g1", 1), ("f6g8", -1), ("g1f3", 1), ("g8f6", -1))
+    ]
+    assert most_held("batch") < 3 * MB
+    assert most_held("allocated") < 64 * MB
