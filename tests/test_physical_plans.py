@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plylake.models import strength
-from plylake.operators import book, parsing, replay, samples
+from plylake.operators import book, parsing, replay, samples, selfplay
 from plylake.queries import catalog
 from plylake.relational import look_up
 from plylake.scratch import Scratch
 from plylake.sources.tables import load, spread
+from tests.support import table
 
 
 @pytest.fixture
@@ -19,13 +20,19 @@ def plan(capsys, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.maxMetadataStringLength", "1000")
 
-    def explained(frame) -> str:
-        frame.explain()
+    def explained(frame, mode: str = "simple") -> str:
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explained
 
 
+def shuffled_columns(formatted_plan: str) -> list[list[str]]:
+    """The names of the columns that each shuffle carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted_plan)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def test_parsing_stays_in_the_jvm_and_reads_each_header_once(spark, small_dir, plan):
     raw_games = parsing.split_games(load(spark, small_dir, "bronze_files"))
     parsed = plan(parsing.parsed_games(raw_games))
@@ -50,6 +57,26 @@ def test_shards_and_scores_take_one_shuffle_and_no_copy_of_the_text(spark, small
     assert plan(catalog()["score_positions"](spark, small_dir)).count("Exchange") == 1
 
 
+def test_logged_boards_are_shuffled_once_on_their_way_into_runs(spark, small_dir, plan):
+    logs = (load(spark, small_dir, name) for name in ("selfplay_positions", "engine_games"))
+    rewards = selfplay.trajectory_rewards(*logs).withColumn("file_name", F.col("batch"))
+    shuffles = shuffled_columns(plan(selfplay.sample_runs(rewards), "formatted"))
+    assert sum("board" in columns for columns in shuffles) == 1
+    assert not any("file_name" in columns for columns in shuffles)
+
+
+def test_a_very_long_game_is_labelled_by_many_tasks(spark, plan, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    positions = spark.range(100_000).selectExpr(
+        "1L AS game_id", "int(id) AS ply", "'b' AS board", "true AS white_to_move", "'e2e4' AS uci"
+    )
+    ends = table(spark, "engine_games", [{"game_id": 1, "kind": "selfplay"}])
+    with Scratch(spark, "test") as scratch:
+        rewards = selfplay.trajectory_rewards(scratch.keep(positions), ends)
+        sizes = [size for _, size in rewards.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
+
+
 def test_material_is_counted_in_the_jvm(spark, small_dir, plan):
     assert "EvalPython" not in plan(catalog()["value_model"](spark, small_dir))
 
