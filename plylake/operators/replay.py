Drop PGN tags before the game shuffle in shard_manifest

Symptom: The shard rebuild was the largest shuffle left in shard_manifest.
Evidence: It moved each game's whole PGN into chunk order, 69 MB on the large input, although the replay needs only the start position and the main line.
Fix: chunked_runs reduces the games with replay.game_setups ahead of the shuffle, and the replay accepts those rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 1375 s, shuffle 3.30 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 269 -> 155 MB; at 6 GB of input CPU 5923 -> 5433 s, shuffle 22.25 -> 10.74 GB, spill 3.32 -> 0.00 GB, read 5.08 -> 5.11 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 671 -> 202 MB; with hot keys, at 1 GB of input CPU 1457 -> 1285 s, shuffle 3.30 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 155 MB.

@@ -36,6 +36,8 @@ OUTPUTS = {
     "ending": "string",
 }
 
+_SETUP = ("setup_error", "white_starts", "start_board", "castling", "en_passant", "main_line")
+
 # A task holds several copies of a slice's boards. Far smaller slices would slow the lockstep down.
 _PLIES_AT_ONCE = 100_000
 
@@ -59,11 +61,15 @@ def _with_setup() -> Steps:
     }
 
 
-def _setups(games: DataFrame, keep: Sequence[str]) -> DataFrame:
-    texts = games.select(*keep, pgn.normalized(F.col("full_pgn")).alias("raw_text"))
-    return _with_setup(with_sections(texts)).select(
-        *keep, "setup_error", "white_starts", "start_board", "castling", "en_passant", "main_line"
-    )
+def game_setups(games: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` and all that a replay needs of `full_pgn`: no tags, no comments.
+
+    `map_played` and `replay` take these smaller rows in place of the games.
+    """
+    if not set(_SETUP) <= set(games.columns):
+        texts = games.select(*keep, pgn.normalized(F.col("full_pgn")).alias("raw_text"))
+        games = _with_setup(with_sections(texts))
+    return games.select(*keep, *_SETUP)
 
 
 def _start_positions(setups: pa.RecordBatch) -> rules.Positions:
@@ -158,7 +164,7 @@ def map_played(
         for batch in batches:
             yield from map(emit, _play_batch(batch, max_plies))
 
-    return map_batches(_setups(games, keep), play_all, schema)
+    return map_batches(game_setups(games, keep), play_all, schema)
 
 
 def replay(

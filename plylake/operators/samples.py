@@ -71,11 +71,12 @@ def chunked_runs(
     """One row per game with its chunk and its samples as arrays: boards, policies and values.
 
     A chunk's games follow each other in one partition, which yields about `task_bytes` of samples.
-    They are shuffled as text, before their replay makes them many times larger.
+    Only their start positions and main lines are shuffled, before the replay makes them many times
+    larger.
     """
     keep = ["game_id", "year", "month", "score"]
-    texts = replay.with_score(games).select(*keep, "ply_count", "full_pgn")
-    ranged = in_ranges(texts, "game_id", size, _SAMPLE_BYTES, scratch, task_bytes=task_bytes)
+    setups = replay.game_setups(replay.with_score(games), [*keep, "ply_count"])
+    ranged = in_ranges(setups, "game_id", size, _SAMPLE_BYTES, scratch, task_bytes=task_bytes)
     # The low 33 bits of the increasing id count a partition's rows.
     place = f"first_row + monotonically_increasing_id() % {1 << 33}"
     ordered = ranged.withColumn("chunk", F.expr(f"({place}) div {size}"))

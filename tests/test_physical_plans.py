@@ -57,6 +57,14 @@ def test_shards_and_scores_take_one_shuffle_and_no_copy_of_the_text(spark, small
     assert plan(catalog()["score_positions"](spark, small_dir)).count("Exchange") == 1
 
 
+def test_games_lose_their_tags_before_they_are_shuffled_into_chunks(spark, small_dir, plan):
+    with Scratch(spark, "test") as scratch:
+        runs = samples.chunked_runs(load(spark, small_dir, "silver_games"), scratch)
+        shuffled = sum(shuffled_columns(plan(runs, "formatted")), [])
+        assert "main_line" in shuffled and not {"full_pgn", "raw_text", "tags"} & set(shuffled)
+        assert plan(runs).count("regexp_extract(raw_text") == 1
+
+
 def test_logged_boards_are_shuffled_once_on_their_way_into_runs(spark, small_dir, plan):
     logs = (load(spark, small_dir, name) for name in ("selfplay_positions", "engine_games"))
     rewards = selfplay.trajectory_rewards(*logs).withColumn("file_name", F.col("batch"))
