@@ -26,6 +26,8 @@ SELFPLAY_TYPES = ("<f4", "<i8", "<f4")
 
 _SAMPLES_PER_READ = 1024
 _KEPT_BLOCKS = 32
+# zlib rewrites its tables whenever its 64 KB buffer fills. A full flush just before spares that.
+_BYTES_PER_FLUSH = 63 << 10
 
 
 class StorageError(Exception):
@@ -73,10 +75,16 @@ _FINAL_BLOCK = Segment(0, 0, b"\x03\x00")
 
 def segment(content: bytes | np.ndarray) -> Segment:
     """Compress part of an array so that it can follow any other segment."""
-    raw = memoryview(content).cast("B")
-    # States are mostly runs of zeros. Looking only for runs is faster, and saves a quarter too.
-    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS, memLevel=4, strategy=zlib.Z_RLE)
-    deflated = deflater.compress(raw) + deflater.flush(zlib.Z_SYNC_FLUSH)
+    numbers = memoryview(content)
+    raw = numbers.cast("B")
+    # A state of single bytes mostly repeats the one before it, and such matches inflate far faster
+    # than runs of zeros. Wider numbers come out smaller if only runs are looked for.
+    strategy = zlib.Z_DEFAULT_STRATEGY if numbers.itemsize == 1 else zlib.Z_RLE
+    deflater = zlib.compressobj(level=3, wbits=-zlib.MAX_WBITS, memLevel=6, strategy=strategy)
+    deflated = b"".join(
+        deflater.compress(raw[start : start + _BYTES_PER_FLUSH]) + deflater.flush(zlib.Z_FULL_FLUSH)
+        for start in range(0, len(raw), _BYTES_PER_FLUSH)
+    )
     return Segment(len(raw), zlib.crc32(raw), deflated)
 
 
